@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS
-from playmart.functions.events import SESSION, has, is_known_user, is_play
+from playmart.functions.events import SESSION, TRACK, has, is_known_user, is_play
 from playmart.functions.keys import nulls_last_key
 from playmart.functions.numbers import sum_or_zero, truncating_div
 from playmart.operators.ranking import ascending, top_per_key
@@ -14,7 +14,6 @@ from playmart.operators.sequences import with_next, with_running_totals
 from playmart.sources.scratch import materialise
 
 SKIP_WITHIN_MS = 30_000
-TRACK = ("artist", "song")
 
 
 def session_events(events: DataFrame) -> DataFrame:

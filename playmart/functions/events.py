@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.text import normalised
+
 PLAY_PAGE = "NextSong"
 OFFER_PAGE = "Upgrade"
 UPGRADE_PAGE = "Submit Upgrade"
@@ -12,6 +14,7 @@ ANONYMOUS_USER = 0
 
 # Two users may be given the same session id.
 SESSION = ("userid", "sessionid")
+TRACK = ("artist", "song")
 
 
 def is_play() -> Column:
@@ -37,3 +40,8 @@ def has(*columns: str) -> Column:
 def plays_and_listeners() -> list[Column]:
     """Aggregates over plays: their number and their distinct users."""
     return [F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners")]
+
+
+def normalised_track() -> list[Column]:
+    """The `TRACK` columns in the form that ignores case and padding."""
+    return [normalised(name).alias(name) for name in TRACK]

@@ -1,0 +1,151 @@
+"""Exact overlaps between sets, given as distinct rows of `owner` and `token`.
+
+Owners can only overlap where they hold the same token, but pairing up all holders of a common
+token would be quadratic. Both operators therefore use prefix filtering (Chaudhuri, Ganti and
+Kaushik, ICDE 2006): a pair that shares enough tokens also shares one of its rarer ones. Pairs are
+formed from those alone, and the commonest tokens are merely looked up for the pairs so found.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.numbers import truncating_div
+from playmart.operators.joins import lookup
+from playmart.operators.numbering import number_rows
+from playmart.operators.ranking import top_per_key
+from playmart.sources.scratch import materialise, materialise_measured
+
+# A token's holders are paired in tiles of about this many, so no task gets an unbounded group.
+TILE = 256
+
+
+def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) -> DataFrame:
+    """The owners `a` < `b` that share `at_least` tokens, and the number `shared`.
+
+    Each owner sets aside up to `at_least` - 1 of its commonest tokens, if they have `common_from`
+    holders or more. That threshold affects only the cost. `holdings` is read several times.
+    """
+    eligible = holdings.groupBy("owner").count().where(F.col("count") >= at_least)
+    held, measured = materialise_measured(
+        _with_holders(lookup(holdings, eligible, ["owner"], "left_semi")),
+        common=F.count_if(F.col("holders") >= common_from),
+    )
+    if at_least == 1 or not measured["common"]:
+        return _count_pairs(held).where(F.col("shared") >= at_least)
+
+    common = held.where(F.col("holders") >= common_from)
+    commonest_first = [F.desc("holders"), F.desc("token")]
+    aside = materialise(top_per_key(common, ["owner"], commonest_first, at_least - 1))
+    rarer = held.drop("holders").join(aside, ["owner", "token"], "left_anti")
+    pairs = materialise(_count_pairs(_with_holders(rarer)))
+
+    def also_shared(setter: str, other: str) -> DataFrame:
+        asked = lookup(pairs, aside.selectExpr(f"owner AS {setter}", "token"), [setter])
+        answers = common.selectExpr(f"owner AS {other}", "token")
+        return lookup(asked, answers, [other, "token"], "left_semi").select("a", "b", "token")
+
+    extra = also_shared("a", "b").unionByName(also_shared("b", "a")).distinct()
+    return (
+        pairs.unionByName(extra.selectExpr("a", "b", "1L AS shared"))
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= at_least)
+    )
+
+
+def similar_sets(holdings: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
+    """All owners `a` < `b` with `smallest` tokens or more and a Jaccard index from `threshold`.
+
+    Returns their exact number of `shared` tokens and their `similarity`. A pair is verified only
+    if several of its shared tokens come early enough in both sets, rarest first, for the rest to
+    reach the overlap it needs (Wang, Li and Feng, SIGMOD 2012).
+    """
+
+    def needed(size: Column, other_size: Column) -> Column:
+        return _ceil_times(size + other_size, threshold / (1 + threshold))
+
+    def early_hits(overlap: Column) -> Column:
+        return F.least(overlap, 2 + truncating_div(overlap, 10))
+
+    def is_early(after: Column, overlap: Column) -> Column:
+        return after >= overlap - early_hits(overlap)
+
+    rarest_first = [F.col(name) for name in ("owner", "holders", "token")]
+    ordered = number_rows(_with_holders(holdings), "ordinal", rarest_first)
+    sets = ordered.groupBy("owner").agg(F.count("*").alias("size"), F.max("ordinal").alias("last"))
+    size = F.col("size")
+    smallest_partner = F.greatest(_ceil_times(size, threshold), F.lit(smallest))
+    prefixes = (
+        lookup(ordered, sets.where(size >= smallest), ["owner"])
+        .selectExpr("token", "owner", "size", "last - ordinal AS after")
+        .where(is_early(F.col("after"), needed(size, smallest_partner)))
+    )
+
+    overlap = needed(F.col("a.size"), F.col("b.size"))
+    candidates = (
+        _pair_holders(_with_holders(prefixes), F.struct("size", "owner", "after"))
+        .where((F.col("a.size") >= overlap) & is_early(F.least("a.after", "b.after"), overlap))
+        .groupBy(
+            F.col("a.owner").alias("owner"),
+            F.col("b.owner").alias("larger"),
+            (F.col("a.size") + F.col("b.size")).alias("sizes"),
+            early_hits(overlap).alias("hits_needed"),
+        )
+        .count()
+        .where("count >= hits_needed")
+    )
+    asked = lookup(candidates, ordered.select("owner", "token"), ["owner"])
+    shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
+    return (
+        lookup(asked, ordered.selectExpr("owner AS larger", "token"), ["larger", "token"], "left_semi")
+        .groupBy(
+            F.least("owner", "larger").alias("a"), F.greatest("owner", "larger").alias("b"), "sizes"
+        )
+        .agg(F.count("*").alias("shared"))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("a", "b", "shared", (shared / either).alias("similarity"))
+    )
+
+
+def _with_holders(rows: DataFrame) -> DataFrame:
+    return lookup(rows, rows.groupBy("token").agg(F.count("*").alias("holders")), ["token"])
+
+
+def _count_pairs(rows: DataFrame) -> DataFrame:
+    return _pair_holders(rows, F.col("owner")).groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _pair_holders(rows: DataFrame, member: Column) -> DataFrame:
+    """The members `a` < `b` that hold one token, formed separately for each pair of its tiles."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.ceil(F.col("holders") / TILE)
+    cell = ("token", "low", "high")
+    return (
+        rows.where("holders > 1")
+        .select(
+            "token",
+            member.alias("member"),
+            F.pmod(F.xxhash64("owner"), tiles).alias("tile"),
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
+        )
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        # A fixed count keeps Spark from merging partitions that are small only before pairing.
+        .repartition(partitions, *cell)
+        .groupBy(*cell)
+        .agg(
+            F.expr("collect_list(member) FILTER (WHERE tile = low) AS lows"),
+            F.expr("collect_list(member) FILTER (WHERE tile = high) AS highs"),
+        )
+        .selectExpr("low < high AS across", "explode(lows) AS one", "highs")
+        .selectExpr("across", "one", "explode(highs) AS other")
+        .where("across OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+    )
+
+
+def _ceil_times(count: Column, share: Fraction) -> Column:
+    return truncating_div(count * share.numerator + (share.denominator - 1), share.denominator)

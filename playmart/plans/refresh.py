@@ -131,6 +131,10 @@ class Refresh:
                 break
         return results
 
+    def built(self, name: str) -> DataFrame:
+        """The rows that this run built for a table, whatever has become of the table since."""
+        return self._table(name).read_folders(self._recorded(name).folders)
+
     def _load_once(self, name: str) -> LoadResult:
         result = self._recorded(name)
         if result is None:
@@ -150,16 +154,16 @@ class Refresh:
             case "staging_events":
                 return self._stage_events()
             case "songplays":
-                staged = self._built("staging_events"), self._built("staging_songs")
+                staged = self.built("staging_events"), self.built("staging_songs")
                 return reload_fact(table, profile, *staged)
             case "users":
-                return reload_table(table, profile.users(self._built("staging_events")))
+                return reload_table(table, profile.users(self.built("staging_events")))
             case "songs":
-                return reload_table(table, profile.songs(self._built("staging_songs")))
+                return reload_table(table, profile.songs(self.built("staging_songs")))
             case "artists":
-                return reload_table(table, profile.artists(self._built("staging_songs")))
+                return reload_table(table, profile.artists(self.built("staging_songs")))
             case _:
-                return reload_table(table, profile.time(self._built("songplays")))
+                return reload_table(table, profile.time(self.built("songplays")))
 
     def _stage_events(self) -> LoadResult:
         return self._stage(EVENTS, self.events)
@@ -172,10 +176,6 @@ class Refresh:
         folders = self.warehouse.table(feed.staging).current().folders
         return LoadResult(feed.staging.name, PUBLISHED, rows, violating_rows=0, folders=folders)
 
-    def _built(self, name: str) -> DataFrame:
-        """The rows that this run built for a table, whatever has become of the table since."""
-        return self._table(name).read_folders(self._recorded(name).folders)
-
     def _table(self, name: str) -> StoredTable:
         specs = (schemas.STAGING_SONGS, schemas.STAGING_EVENTS, *self.profile.tables)
         return self.warehouse.table(next(spec for spec in specs if spec.name == name))

@@ -2,7 +2,7 @@
 
 from playmart.ingest.sql import STAGE_EVENTS, STAGE_SONGS
 from playmart.schemas import EVENT_COLUMNS
-from playmart.star.sql import LOAD_SONGPLAYS, STAR_KEYS, STAR_TABLES
+from playmart.star.sql import STAR_KEYS, STAR_TABLES
 
 # The staged raw files, standing in for the history that the star statements read.
 _STAGED = f"""
@@ -50,8 +50,6 @@ REFRESH_WAREHOUSE = _refreshed("main") + _REPORT
 REFRESH_WAREHOUSE_TOLERANT = _refreshed("tolerant") + _REPORT
 REFRESH_WAREHOUSE_TEMPLATE = _refreshed("template") + _REPORT
 
-FACT_FROM_RAW_FILES = _STAGED + LOAD_SONGPLAYS
-
 
 def _stored(table: str) -> str:
     published = f"(SELECT status = 'published' FROM report WHERE table_name = '{table}')"
