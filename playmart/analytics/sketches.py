@@ -10,7 +10,7 @@ from playmart.functions.calendar import utc_date, week_start
 from playmart.functions.events import SESSION, has, is_known_play
 from playmart.schemas import TableSpec
 
-# 2**14 registers: at most 8 KiB per sketch, for a standard error of 0.8%.
+# 2**14 registers: at most 16 KiB per sketch, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most the number of sessions divided by this.
 QUANTILE_ACCURACY = 2_000

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from playmart import schemas
 from playmart.ingest.fields import Field, Number, Text, UserId
 from playmart.schemas import WHOLE_NUMBER, TableSpec
+from playmart.sources.datasets import dataset_path
 from playmart.sources.raw_files import EVENT_FILES, SONG_FILES, FileSet
 
 
@@ -18,6 +19,10 @@ class Feed:
     quarantine: TableSpec
     fields: tuple[Field, ...]
 
+    def archive_in(self, data_dir: str) -> str:
+        """Where a data folder keeps its archive of this feed's files."""
+        return dataset_path(data_dir, self.files.archive)
+
     def with_pattern(self, pattern: str | None) -> Feed:
         """The same feed read from other files, if a pattern is given."""
         return replace(self, files=replace(self.files, pattern=pattern)) if pattern else self

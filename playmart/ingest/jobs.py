@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.ingest import reports
 from playmart.ingest.feeds import EVENTS, SONGS, Feed
-from playmart.ingest.staging import stage_files, stage_lines
-from playmart.sources.datasets import LOG_UPLOADS, dataset_path, read_dataset
+from playmart.ingest.staging import stage_archive, stage_lines
+from playmart.sources.datasets import LOG_UPLOADS, read_dataset
 from playmart.sources.frames import spread, union_all
 from playmart.sources.raw_files import read_lines, split_lines
 from playmart.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def rejected_records(spark: SparkSession, data_dir: str, warehouse: str | None =
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files found, lines read, records parsed and records loaded for each feed."""
     return union_all(
-        reports.reconcile(spark, feed, archive_path(data_dir, feed)) for feed in (EVENTS, SONGS)
+        reports.reconcile(spark, feed, feed.archive_in(data_dir)) for feed in (EVENTS, SONGS)
     )
 
 
@@ -58,14 +58,5 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.schema_drift(_archived_lines(spark, EVENTS, data_dir), EVENTS)
 
 
-def archive_path(data_dir: str, feed: Feed) -> str:
-    return dataset_path(data_dir, feed.files.archive)
-
-
-def stage_archive(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
-    stage_files(warehouse, feed, archive_path(data_dir, feed))
-    return warehouse.table(feed.staging).read()
-
-
 def _archived_lines(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
-    return read_lines(spark, archive_path(data_dir, feed), feed.files)
+    return read_lines(spark, feed.archive_in(data_dir), feed.files)

@@ -68,6 +68,12 @@ def stage_files(warehouse: Warehouse, feed: Feed, location: str) -> dict[str, in
     return counts
 
 
+def stage_archive(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
+    """Stage the feed's archive in a data folder and return the staging table."""
+    stage_files(warehouse, feed, feed.archive_in(data_dir))
+    return warehouse.table(feed.staging).read()
+
+
 def line_counts() -> list[Column]:
     """Aggregates over parsed lines. Lines read are always those loaded plus those rejected."""
     unreadable = F.col("reason").eqNullSafe(UNREADABLE)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.concurrency import run_together
 from playmart.ingest.feeds import EVENTS, SONGS
-from playmart.ingest.jobs import stage_archive
+from playmart.ingest.staging import stage_archive
 from playmart.maintenance import backfill, dimensions, event_history, rematch
 from playmart.maintenance.level_history import USER_LEVELS, level_periods
 from playmart.schemas import TableSpec

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +37,18 @@ def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
     prior = small_frame(examples.sparkSession, blanks, "features array<double>, label boolean")
     training = examples.select("features", "label").unionByName(prior.coalesce(1))
     learner = LogisticRegression(regParam=_PENALTY, tol=1e-5, family="binomial")
-    return learner.fit(_vectorised(training).withColumn("label", F.col("label").cast("double")))
+    vector = array_to_vector(F.col("features")).alias("features")
+    return learner.fit(training.select(vector, F.col("label").cast("double")))
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Replace `features` by the probability of a yes, in a column called `name`."""
-    kept = [column for column in rows.columns if column != "features"]
-    scored = model.transform(_vectorised(rows))
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(name))
+    """Replace `features` by the probability of a yes, in a column called `name`.
+
+    The model is applied as a column expression. Its own `transform` would send its training
+    summary to every task, and with it a session that cannot be serialised once it has observed.
+    """
+    terms = [F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, model.intercept)))).drop("features")
 
 
 def roc_auc(scored: DataFrame, probability: str) -> float | None:
@@ -77,7 +81,3 @@ def load(warehouse: Warehouse, spec: TableSpec) -> LogisticRegressionModel:
     """The model behind a table's current scores."""
     folder = warehouse.table(spec).current().notes["model"]
     return LogisticRegressionModel.load((warehouse.folder / folder).path)
-
-
-def _vectorised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -112,7 +112,8 @@ SELECT userid, sessionid, first_missing, iteminsession - 1 AS last_missing,
        (iteminsession - first_missing)::BIGINT AS missing_items
 FROM (SELECT *, 1 + lag(iteminsession, 1, -1)
                     OVER (PARTITION BY userid, sessionid ORDER BY iteminsession) AS first_missing
-      FROM app_events WHERE {KNOWN_USER} AND sessionid IS NOT NULL AND iteminsession >= 0)
+      FROM (SELECT DISTINCT userid, sessionid, iteminsession FROM app_events)
+      WHERE {KNOWN_USER} AND sessionid IS NOT NULL AND iteminsession >= 0)
 WHERE first_missing < iteminsession"""
 
 HOURLY_VOLUME_ALERTS = f"""
