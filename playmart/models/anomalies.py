@@ -45,9 +45,9 @@ def listening_signals(events: DataFrame) -> DataFrame:
 def score_listeners(events: DataFrame) -> DataFrame:
     """Add a `score`, its `main_signal` and `is_unusual` to each listener's signals.
 
-    Each signal counts by how many deviations its logarithm lies above the typical listener's, and
-    the score is the length of that vector. Percentiles define what is typical, so the outliers
-    themselves cannot shift it.
+    Each signal counts by how many deviations its logarithm lies above the typical listener's.
+    Percentiles define what is typical, so the outliers themselves cannot shift it. The score is
+    the greatest of these; all signals rise with volume, so a sum would flag every keen listener.
     """
     signals = materialise(listening_signals(events))
     logs = {name: F.log(F.greatest(name, F.lit(1))) for name in SIGNALS}
@@ -60,7 +60,7 @@ def score_listeners(events: DataFrame) -> DataFrame:
         excess[name] = F.greatest((value - median) / max(high - median, _LEAST_DEVIATION), F.lit(0))
     ranked = [F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excess.items()]
     return (
-        signals.withColumn("score", F.sqrt(sum(value * value for value in excess.values())))
+        signals.withColumn("score", F.greatest(*excess.values()))
         .withColumn("main_signal", F.when(F.col("score") > 0, F.greatest(*ranked)["name"]))
         .withColumn("is_unusual", F.col("score") >= UNUSUAL_FROM)
     )

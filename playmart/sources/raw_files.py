@@ -45,6 +45,12 @@ class FileSet:
         glob = f"{self.archive_folder}/{self.pattern}"
         return F.col("file_path").rlike(rf"\A{_regex(glob)}\z")
 
+    def selects_in(self, folder: Folder) -> Column:
+        """Whether a `file_path` that Spark gave as a URI is one of the files of `folder`."""
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        prefix = re.escape(folder.absolute_path())
+        return path.rlike(rf"\A[^:]+:(?://[^/]*)?{prefix}/{_regex(self.pattern)}\z")
+
 
 EVENT_FILES = FileSet("*.json", datasets.LOG_LINES, "log_data")
 SONG_FILES = FileSet("A/{A,B}/{A,B,C}/*.json", datasets.SONG_FILES, "song_data")
@@ -60,9 +66,7 @@ def read_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
         archive = spark.read.schema(files.archive.ddl).parquet(location)
         selected = spread(archive.where(files.selects_archived()))
         return split_lines(selected) if "content" in files.archive.columns else selected
-    if not Folder(spark, location).has_match(files.pattern):
-        return small_frame(spark, [], datasets.LOG_LINES.ddl)
-    return _read_folder(spark, location, files.pattern)
+    return _read_folder(Folder(spark, location), files)
 
 
 def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
@@ -73,10 +77,11 @@ def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
     if is_archive(location):
         paths = spark.read.schema(files.archive.ddl).parquet(location).select("file_path")
         return paths.distinct().withColumn("selected", files.selects_archived())
-    if not Folder(spark, location).exists():
+    folder = Folder(spark, location)
+    if not folder.exists():
         return small_frame(spark, [], "file_path string, selected boolean")
     everything = _file_paths(spark, location, recursiveFileLookup="true")
-    return everything.withColumn("selected", _matches(location, files.pattern))
+    return everything.withColumn("selected", files.selects_in(folder))
 
 
 def stream_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
@@ -86,7 +91,7 @@ def stream_lines(spark: SparkSession, location: str, files: FileSet) -> DataFram
         archive = reader.schema(files.archive.ddl).parquet(location, recursiveFileLookup=True)
         return archive.where(files.selects_archived())
     text = reader.schema("value string").options(**_TEXT_OPTIONS).format("text")
-    return _with_origin(text.load(f"{location}/{files.pattern}"), location, files.pattern)
+    return _with_origin(text.load(f"{location}/{files.pattern}"), Folder(spark, location), files)
 
 
 def finish_batch(batch: DataFrame) -> DataFrame:
@@ -113,24 +118,26 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_folder(spark: SparkSession, location: str, pattern: str) -> DataFrame:
-    glob = f"{location}/{pattern}"
+def _read_folder(folder: Folder, files: FileSet) -> DataFrame:
+    spark, glob = folder.spark, (folder / files.pattern).path
+    if not folder.has_match(files.pattern):
+        return small_frame(spark, [], datasets.LOG_LINES.ddl)
     text = spark.read.options(**_TEXT_OPTIONS).format("text").load(glob)
-    lines = _number_lines(_with_origin(text, location, pattern))
+    lines = _number_lines(_with_origin(text, folder, files))
     opened = lines.where(F.col("line_no") == 1).select("file_path")
     unopened = (
         _file_paths(spark, glob)
-        .where(_matches(location, pattern))
+        .where(files.selects_in(folder))
         .join(opened, "file_path", "left_anti")
         .selectExpr("file_path", "0L AS line_no", "CAST(NULL AS string) AS line")
     )
     return lines.unionByName(unopened)
 
 
-def _with_origin(text: DataFrame, location: str, pattern: str) -> DataFrame:
+def _with_origin(text: DataFrame, folder: Folder, files: FileSet) -> DataFrame:
     lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
     # Spark also reads what lies in a folder whose own name matches the pattern.
-    return lines.where(_matches(location, pattern))
+    return lines.where(files.selects_in(folder))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -172,11 +179,5 @@ def _file_paths(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return listing.select("_metadata.file_path")
 
 
-def _matches(location: str, pattern: str) -> Column:
-    folder_name = re.escape(str(location).rstrip("/").rpartition("/")[2])
-    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return plain_path.rlike(rf"/{folder_name}/{_regex(pattern)}\z")
-
-
 def _regex(glob: str) -> str:
     return "".join(_GLOB_AS_REGEX.get(character, re.escape(character)) for character in glob)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import ANONYMOUS_USER
-from playmart.ingest.feeds import EVENTS
+from playmart.ingest.feeds import EVENTS, Feed
 from playmart.ingest.records import BLANK, LOADED, REJECTED
 from playmart.ingest.staging import write_parsed
 from playmart.plans.refresh import Refresh
@@ -19,6 +22,14 @@ from playmart.streaming.sink import Batch, drain
 
 ALERT_RATE = 0.015
 
+# The stream appends to tables of its own, whose folders the staging tables then share. A full
+# refresh in between therefore cannot make it stage a file twice.
+_ARRIVED = replace(
+    EVENTS,
+    staging=replace(EVENTS.staging, name="arrived_events"),
+    quarantine=replace(EVENTS.quarantine, name="arrived_rejects"),
+)
+
 _COUNTS = ("blank_lines", "loaded", "rejected", "anonymous")
 FILE_QUALITY = TableSpec(
     "file_quality",
@@ -39,12 +50,12 @@ class IncrementalRefresh(Refresh):
     """
 
     def _stage_events(self) -> LoadResult:
-        warehouse = self.warehouse
-        lines = stream_lines(warehouse.spark, self.events, EVENTS.files)
-        drain(lines, warehouse, "event_files", lambda batch: _stage_batch(warehouse, batch))
-        staging = warehouse.table(EVENTS.staging)
-        staging.create_if_absent()
-        return self._staged(EVENTS, staging.read().count())
+        table = self.warehouse.table
+        lines = stream_lines(self.warehouse.spark, self.events, EVENTS.files)
+        drain(lines, self.warehouse, "event_files", partial(_stage_batch, self.warehouse, _ARRIVED))
+        table(EVENTS.quarantine).publish(table(_ARRIVED.quarantine).current().folders)
+        table(EVENTS.staging).publish(table(_ARRIVED.staging).current().folders)
+        return self._staged(EVENTS, table(EVENTS.staging).read().count())
 
 
 def watch_lines(lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALERT_RATE) -> DataFrame:
@@ -57,7 +68,7 @@ def watch_lines(lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALER
 
     def stage_and_count(batch: Batch) -> None:
         counts = (
-            _stage_batch(warehouse, batch)
+            _stage_batch(warehouse, EVENTS, batch)
             .groupBy("file_path")
             .agg(
                 F.count_if(outcome == BLANK).alias("blank_lines"),
@@ -79,9 +90,8 @@ def watch_lines(lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALER
     return table.read()
 
 
-def _stage_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    load = write_parsed(warehouse, EVENTS, spread(finish_batch(batch.rows)))
+def _stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch) -> DataFrame:
+    load = write_parsed(warehouse, feed, spread(finish_batch(batch.rows)))
     for table, folders in load.destinations():
-        # A new stream reads every file, so its first batch supersedes what a full load staged.
-        batch.publish(table, folders, append=batch.number > 0)
+        batch.publish(table, folders, append=True)
     return load.lines
