@@ -27,7 +27,8 @@ def active_users(events: DataFrame) -> DataFrame:
     and plain sums replace distinct counts over sliding windows.
     """
     in_order = Window.partitionBy("userid").orderBy("active_date")
-    days_covered = F.least(F.datediff(F.lead("active_date").over(in_order), "active_date"), F.lit(28))
+    days_to_next = F.datediff(F.lead("active_date").over(in_order), "active_date")
+    days_covered = F.least(days_to_next, F.lit(28))
     age = F.col("age")
     return (
         _dated_plays(events)

@@ -21,10 +21,8 @@ def weekly_song_chart(events: DataFrame, catalog: DataFrame, size: int = 10) ->
     That earlier place is the number of songs that were ahead, so no week is ever sorted whole.
     """
     plays = _with_one_song(events.where(has("ts")), catalog.where(has("song_id")), "song_id")
-    weekly = materialise(
-        plays.groupBy(week_start(F.col("ts")).alias("week_start"), F.col("song_id").alias("songid"))
-        .agg(*plays_and_listeners())
-    )
+    week_and_song = week_start(F.col("ts")).alias("week_start"), F.col("song_id").alias("songid")
+    weekly = materialise(plays.groupBy(*week_and_song).agg(*plays_and_listeners()))
     chart = top_per_key(weekly, ["week_start"], [F.desc("plays"), "songid"], size)
 
     week_before = weekly.select(
@@ -51,13 +49,15 @@ def local_artist_chart(events: DataFrame, size: int = 5) -> DataFrame:
     return (
         top_per_key(artists, ["location"], [F.desc("listeners"), F.desc("plays"), "artist"], size)
         .join(audience, "location")
-        .selectExpr("location", "position", "artist", "listeners", "plays", "listeners / users AS reach")
+        .withColumn("reach", F.col("listeners") / F.col("users"))
+        .select("location", "position", "artist", "listeners", "plays", "reach")
     )
 
 
 def decade_and_origin(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Matched plays by the song's release decade and the artist's ten-degree map cell."""
-    plays = _with_one_song(events, catalog, "song_id", "year", "artist_latitude", "artist_longitude")
+    details = ("song_id", "year", "artist_latitude", "artist_longitude")
+    plays = _with_one_song(events, catalog, *details)
     year = F.when(F.col("year") > 0, F.col("year"))
     return plays.groupBy(
         (floor_div(year, 10) * 10).cast("int").alias("decade"),

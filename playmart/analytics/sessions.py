@@ -68,7 +68,8 @@ def likely_successors(events: DataFrame, size: int = 3) -> DataFrame:
     moves = materialise(
         play_sequence(events)
         .where("next.artist != artist OR next.song != song")
-        .groupBy(*TRACK, F.col("next.artist").alias("next_artist"), F.col("next.song").alias("next_song"))
+        .selectExpr(*TRACK, "next.artist AS next_artist", "next.song AS next_song")
+        .groupBy(*TRACK, *successor)
         .agg(F.count("*").alias("transitions"))
     )
     leaving = moves.groupBy(*TRACK).agg(F.sum("transitions").alias("leaving"))

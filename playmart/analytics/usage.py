@@ -65,9 +65,10 @@ def calendar_rollup(events: DataFrame) -> DataFrame:
 def platform_usage(events: DataFrame) -> DataFrame:
     """Events, plays, errors and known users per platform and UTC month."""
     totals = [F.sum(name).alias(name) for name in ("events", "plays", "errors")]
+    month_start = F.trunc(utc_date(F.col("ts")), "month")
     return (
         events.where(has("ts"))
-        .groupBy("useragent", "userid", F.trunc(utc_date(F.col("ts")), "month").alias("month_start"))
+        .groupBy("useragent", "userid", month_start.alias("month_start"))
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_play()).alias("plays"),

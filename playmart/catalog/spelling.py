@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has, is_play
-from playmart.functions.text import normalised, repair_encoding
+from playmart.functions.events import has, is_play, normalised_track
+from playmart.functions.text import repair_encoding
 from playmart.operators.edit_join import near_pairs
 from playmart.sources.scratch import materialise
 
@@ -17,7 +17,8 @@ def suggest_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Names are compared and returned normalised. Ties go to the least song id.
     """
     titles = materialise(
-        catalog.groupBy(normalised("artist_name").alias("artist"), normalised("title").alias("song"))
+        catalog.selectExpr("artist_name AS artist", "title AS song", "song_id")
+        .groupBy(*normalised_track())
         .agg(F.min("song_id").alias("songid"))
         .where("artist != '' AND song != ''")
     )
@@ -25,7 +26,7 @@ def suggest_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
         events.where(is_play())
         .groupBy("artist", "song")
         .count()
-        .groupBy(normalised("artist").alias("artist"), normalised("song").alias("song"))
+        .groupBy(*normalised_track())
         .agg(F.sum("count").alias("plays"))
         .where("artist != '' AND song != ''")
         .join(titles, ["artist", "song"], "left_anti")

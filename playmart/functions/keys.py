@@ -1,4 +1,4 @@
-"""Surrogate keys, row fingerprints and sort keys."""
+"""Surrogate keys and sort keys."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ def md5_key(*columns: str) -> Column:
     return F.md5(F.concat(*[F.col(name).cast("string") for name in columns]))
 
 
-def fingerprint(*columns: str) -> Column:
-    """32 bytes that stand for the columns' values, telling null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-
-
 def nulls_last_key(*columns: str) -> Column:
     """A struct of the columns that `min` and `max` order with null as the greatest value."""
     fields = []

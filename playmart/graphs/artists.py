@@ -59,5 +59,5 @@ def flow_scores(events: DataFrame) -> DataFrame:
 def _appearances(events: DataFrame) -> DataFrame:
     """Each artist as the `owner` of a set of sessions."""
     plays = events.where(is_known_play() & has("sessionid", "artist"))
-    distinct = plays.select("artist", *SESSION).distinct()
-    return materialise(distinct.select(F.col("artist").alias("owner"), F.struct(*SESSION).alias("token")))
+    distinct = plays.selectExpr("artist AS owner", *SESSION).distinct()
+    return materialise(distinct.select("owner", F.struct(*SESSION).alias("token")))

@@ -15,7 +15,8 @@ def similar_pairs(
     events: DataFrame, threshold: Fraction = Fraction(1, 2), min_tracks: int = 10
 ) -> DataFrame:
     """Every pair of users with `min_tracks` or more whose tracks overlap by `threshold`."""
-    heard = events.where(is_known_play() & has(*TRACK)).select("userid", *normalised_track())
-    holdings = heard.distinct().select(F.col("userid").alias("owner"), F.struct(*TRACK).alias("token"))
+    plays = events.where(is_known_play() & has(*TRACK))
+    heard = plays.select(F.col("userid").alias("owner"), *normalised_track()).distinct()
+    holdings = heard.select("owner", F.struct(*TRACK).alias("token"))
     pairs = similar_sets(holdings, threshold, min_tracks)
     return pairs.toDF("userid_a", "userid_b", "shared_tracks", "similarity")

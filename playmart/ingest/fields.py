@@ -45,11 +45,13 @@ class Text(Field):
     """A string, number or boolean as text. Only spaces may be cut off to make it fit."""
 
     def value(self, text: str) -> str:
-        return f"if(octet_length({text}) > {MAX_TEXT_CHARS}, left({text}, {MAX_TEXT_CHARS}), {text})"
+        surely_fits = f"octet_length({text}) <= {MAX_TEXT_CHARS}"
+        return f"if({surely_fits}, {text}, left({text}, {MAX_TEXT_CHARS}))"
 
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         was_cut = f"octet_length({value}) < octet_length({text})"
-        return {"bad_value": is_nested, "too_long": f"{was_cut} AND rtrim({text}) != rtrim({value})"}
+        lost_text = f"{was_cut} AND rtrim({text}) != rtrim({value})"
+        return {"bad_value": is_nested, "too_long": lost_text}
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,16 @@ def starts_object(line: Column) -> Column:
     return line.rlike(r"\A\s*\{")
 
 
+def looks_flat(line: Column) -> Column:
+    """The line has no array, and its only closing brace is its last byte.
+
+    If such a line parses as an object, nothing is nested in that object and nothing follows it.
+    Searching bytes for this is many times cheaper than `is_one_value`.
+    """
+    all_but_last = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return line.endswith("}") & ~line.contains("[") & ~all_but_last.contains("}")
+
+
 def is_one_value(line: Column) -> Column:
     """The line is exactly one strict JSON value, with nothing after it.
 

@@ -14,12 +14,6 @@ from playmart.ingest.json_text import STRICT, STRING_MARK
 LOADED, REJECTED, BLANK = "loaded", "rejected", "blank"
 UNREADABLE, MALFORMED, NOT_OBJECT = "unreadable", "malformed", "not_object"
 
-# An object without arrays whose only closing brace is the line's last byte: nothing can be nested
-# in it or follow it. Searching bytes is several times faster than counting characters.
-_IS_FLAT = """
-    record._unparsed IS NULL AND endswith(line, '}') AND NOT contains(line, '[')
-    AND NOT contains(string(substr(binary(line), 1, octet_length(line) - 1)), '}')"""
-
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per line, with `file_path`, `line_no`, an `outcome` and a column per field.
@@ -34,9 +28,10 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     keys = [field.key for field in fields]
     marked = _read_as_text(json_text.mark_strings(line), [STRING_MARK + key for key in keys])
     values = ", ".join(f"{field.value(_text(field))} AS {field.column}" for field in fields)
+    is_flat = F.isnull("record._unparsed") & json_text.looks_flat(line)
     judged = (
         lines.select("file_path", "line_no", "line", _read_as_text(line, keys).alias("record"))
-        .selectExpr("*", f"{_IS_FLAT} AS is_flat", f"struct({values}) AS typed")
+        .select("*", is_flat.alias("is_flat"), F.expr(f"struct({values}) AS typed"))
         .select("*", F.when(~F.col("is_flat"), marked).alias("marked"))
         .select("*", F.coalesce(_syntax_fault(line), _value_fault(fields)).alias("fault"))
         # A generator stops later filters from being pushed down with their own copy of the parse.

@@ -53,7 +53,7 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     line = F.col("line")
     members = F.when(
-        json_text.starts_object(line) & json_text.is_one_value(line),
+        json_text.looks_flat(line) | json_text.is_one_value(line),
         F.from_json(json_text.mark_strings(line), "map<string,string>", json_text.STRICT),
     )
     # Lines come in few shapes, so shapes are counted first and only then taken apart.

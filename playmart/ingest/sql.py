@@ -41,7 +41,8 @@ def _judged(lines: str, feed: Feed) -> str:
     for field in feed.fields:
         value = f"any_value(staged) FILTER (key = '{field.key}')"
         value = f"coalesce({value}, '0')" if isinstance(field, UserId) else value
-        columns.append(f'TRY_CAST({value} AS {feed.staging.columns[field.column]}) "{field.column}"')
+        sql_type = feed.staging.columns[field.column]
+        columns.append(f'TRY_CAST({value} AS {sql_type}) AS "{field.column}"')
     return rf"""(
     WITH {_members(lines)},
     kinds(key, kind) AS (VALUES {", ".join(map(str, kinds.items()))}),

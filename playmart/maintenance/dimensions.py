@@ -60,20 +60,14 @@ def song_changes(stored: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.isnull("new"), "delete")
         .when(F.col("old") != F.col("new"), "update")
     )
-    differing = [
-        F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in _SONG_VALUES
-    ]
+    differing = [F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in _SONG_VALUES]
+    changed_columns = F.when(F.col("change") == "update", F.concat_ws(",", *differing))
     return (
         pair_by_key(stored, source, "songid")
         .withColumn("change", change)
         .where("change IS NOT NULL")
         .withColumn("shown", F.when(F.col("change") != "conflict", F.coalesce("new", "old")))
-        .select(
-            "songid",
-            "change",
-            "shown.*",
-            F.when(F.col("change") == "update", F.concat_ws(",", *differing)).alias("changed_columns"),
-        )
+        .select("songid", "change", "shown.*", changed_columns.alias("changed_columns"))
     )
 
 

@@ -32,8 +32,9 @@ def merge_events(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
 
     inserted = table.read_folders(folders)
     counted = {"rows_before": before, "delivered_rows": dated, "inserted_rows": inserted}
+    tagged = [rows.select("event_date", F.lit(name).alias("of")) for name, rows in counted.items()]
     return (
-        union_all(rows.select("event_date", F.lit(name).alias("of")) for name, rows in counted.items())
+        union_all(tagged)
         .groupBy("event_date")
         .agg(*[F.count_if(F.col("of") == name).alias(name) for name in counted])
         .withColumn("rows_after", F.col("rows_before") + F.col("inserted_rows"))
@@ -46,4 +47,4 @@ def _new_events(table: StoredTable, delivery: DataFrame) -> DataFrame:
         return delivery.distinct()
     dates = {row[0] for row in delivery.selectExpr(_DATE_PART).distinct().collect()}
     same_dates, _ = split_parts(folders, lambda date: date in dates)
-    return missing_rows(delivery, table.read_folders(same_dates))
+    return missing_rows(delivery, table.read_folders(same_dates), ["ts", "userid"])

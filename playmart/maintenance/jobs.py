@@ -32,7 +32,9 @@ _PRIOR = {
 }
 
 
-def reload_dimensions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def reload_dimensions(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Reload users, songs and artists, each all or nothing, and list the rows stored afterwards."""
     target = Warehouse(spark, warehouse)
     events, catalog = read_staged(spark, data_dir)
@@ -68,7 +70,9 @@ def upsert_artists(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return dimensions.merge_artists(target, read_catalog(spark, data_dir))
 
 
-def sync_song_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def sync_song_changes(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Bring `songs` in line with the catalogue and return only what changed or conflicts."""
     target = _with_prior(Warehouse(spark, warehouse), data_dir, schemas.SONGS)
     return dimensions.sync_songs(target, read_catalog(spark, data_dir))

@@ -54,13 +54,14 @@ def score_listeners(events: DataFrame) -> DataFrame:
     percentiles = signals.agg(
         *[F.percentile_approx(value, [0.5, _ONE_DEVIATION_UP]) for value in logs.values()]
     ).first()
-    excess = {}
+    excesses = []
     for (name, value), found in zip(logs.items(), percentiles):
         median, high = found or (0.0, 0.0)
-        excess[name] = F.greatest((value - median) / max(high - median, _LEAST_DEVIATION), F.lit(0))
-    ranked = [F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excess.items()]
+        deviations = (value - median) / max(high - median, _LEAST_DEVIATION)
+        excesses.append(F.struct(deviations.alias("deviations"), F.lit(name).alias("signal")))
+    greatest = F.greatest(*excesses)
     return (
-        signals.withColumn("score", F.greatest(*excess.values()))
-        .withColumn("main_signal", F.when(F.col("score") > 0, F.greatest(*ranked)["name"]))
+        signals.withColumn("score", F.greatest(greatest["deviations"], F.lit(0)))
+        .withColumn("main_signal", F.when(F.col("score") > 0, greatest["signal"]))
         .withColumn("is_unusual", F.col("score") >= UNUSUAL_FROM)
     )

@@ -10,7 +10,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.models import anomalies, embeddings, forecast, matcher, propensity, recommender, segments
+from playmart.models import (
+    anomalies,
+    embeddings,
+    forecast,
+    matcher,
+    propensity,
+    recommender,
+    segments,
+)
 from playmart.models.history import DEFAULT_CUTOFF, history
 from playmart.sources.datasets import MATCH_LABELS, read_catalog, read_dataset, read_events
 from playmart.sources.warehouse import Warehouse
@@ -63,7 +71,9 @@ def forecast_hourly_plays(
     return forecast.store_forecast(Warehouse(spark, warehouse), events, cutoff)
 
 
-def listener_segments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def listener_segments(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Listeners in four segments by the time of day at which they play."""
     return segments.segment_listeners(Warehouse(spark, warehouse), read_events(spark, data_dir))
 

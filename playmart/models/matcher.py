@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,18 +85,18 @@ def learn_matches(
     described = materialise(pair_features(labels, catalog)).withColumnRenamed("is_match", "label")
     is_past = F.col("reviewed_on") < cutoff
     model = classifier.fit(described.where(is_past & F.isnotnull("label")), len(_FEATURES))
-    scores = _with_verdict(classifier.predict(model, described.where(~is_past), "match_probability"))
+    scores = _judge(model, described.where(~is_past))
     auc = classifier.roc_auc(scores, "match_probability")
     return classifier.publish(warehouse, MATCH_SCORES, scores, model, auc)
 
 
 def score_pairs(warehouse: Warehouse, pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Score new distinct pairs of `song`, `artist`, `length` and `song_id` with the saved model."""
-    model = classifier.load(warehouse, MATCH_SCORES)
-    return _with_verdict(classifier.predict(model, pair_features(pairs, catalog), "match_probability"))
+    return _judge(classifier.load(warehouse, MATCH_SCORES), pair_features(pairs, catalog))
 
 
-def _with_verdict(scores: DataFrame) -> DataFrame:
+def _judge(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:
+    scores = classifier.predict(model, described, "match_probability")
     return scores.withColumn("predicted_match", F.col("match_probability") >= 0.5)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
@@ -44,17 +44,17 @@ _TRAITS = {
 def churn_scores(warehouse: Warehouse, events: DataFrame, cutoff: date) -> DataFrame:
     """Store each recent listener's chance of playing nothing in the two weeks from `cutoff`."""
     listeners = _snapshots(events, cutoff)
-    return _score(warehouse, CHURN_SCORES, listeners, events, cutoff, "NOT played")
+    return _score(warehouse, CHURN_SCORES, listeners, events, cutoff, ~F.col("played"))
 
 
 def upgrade_scores(warehouse: Warehouse, events: DataFrame, cutoff: date) -> DataFrame:
     """Store each recent free listener's chance of upgrading in the two weeks from `cutoff`."""
     listeners = _snapshots(events, cutoff).where("is_free = 1")
-    return _score(warehouse, UPGRADE_SCORES, listeners, events, cutoff, "upgraded")
+    return _score(warehouse, UPGRADE_SCORES, listeners, events, cutoff, F.col("upgraded"))
 
 
 def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
-    """One row per recent listener and snapshot, `back` days before the cutoff, with what followed."""
+    """Each recent listener as of each snapshot, `back` days before `cutoff`, and what followed."""
     is_free = F.col("level").eqNullSafe("free")
     sums = {
         "plays": F.count_if(is_play()),
@@ -66,6 +66,7 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         "last_free": F.max(F.when(is_play() & is_free, F.col("ts"))),
         "last_other": F.max(F.when(is_play() & ~is_free, F.col("ts"))),
     }
+    days_back = [snapshot * HORIZON_DAYS for snapshot in range(TRAINING_SNAPSHOTS + 1)]
     # An event that was delivered after a snapshot's date was not known at that snapshot.
     known = "days_ago > back AND delivered_ago > back"
     followed = f"days_ago <= back AND days_ago > back - {HORIZON_DAYS}"
@@ -78,7 +79,7 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
             F.datediff(F.lit(cutoff), "log_date").alias("delivered_ago"),
         )
         .agg(*[value.alias(name) for name, value in (sums | latest).items()])
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_SNAPSHOTS * HORIZON_DAYS}, {HORIZON_DAYS})) back")
+        .withColumn("back", F.explode(F.lit(days_back)))
         .groupBy("userid", "back", "days_ago")
         .agg(
             F.expr(f"max(days_ago - back) FILTER (WHERE {known}) AS age"),
@@ -102,12 +103,12 @@ def _score(
     snapshots: DataFrame,
     events: DataFrame,
     cutoff: date,
-    label: str,
+    label: Column,
 ) -> DataFrame:
     """Learn `label`, a condition on `played` and `upgraded`, and score the newest snapshot."""
     *_, probability = spec.columns
     features = classifier.as_features([F.log1p(name) for name in _TRAITS])
-    described = materialise(snapshots.select(*_SCORED, "back", features, F.expr(label).alias("label")))
+    described = materialise(snapshots.select(*_SCORED, "back", features, label.alias("label")))
     model = classifier.fit(described.where("back > 0"), len(_TRAITS))
     scores = classifier.predict(model, described.where("back = 0").drop("label"), probability)
 
@@ -119,5 +120,6 @@ def _score(
             F.bool_or(F.col("page") == UPGRADE_PAGE).alias("upgraded"),
         )
     )
-    judged = scores.join(outcomes, "userid", "left").fillna(False).withColumn("label", F.expr(label))
-    return classifier.publish(warehouse, spec, scores, model, classifier.roc_auc(judged, probability))
+    judged = scores.join(outcomes, "userid", "left").fillna(False).withColumn("label", label)
+    auc = classifier.roc_auc(judged, probability)
+    return classifier.publish(warehouse, spec, scores, model, auc)

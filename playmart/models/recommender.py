@@ -29,7 +29,13 @@ log = logging.getLogger(__name__)
 
 RECOMMENDATIONS = TableSpec(
     "recommendations",
-    {"userid": "bigint", "position": "int", "artist": "string", "song": "string", "score": "double"},
+    {
+        "userid": "bigint",
+        "position": "int",
+        "artist": "string",
+        "song": "string",
+        "score": "double",
+    },
 )
 
 # The model: how many neighbours describe an artist, how many artists describe a taste, how much of
@@ -56,9 +62,8 @@ class Shelves:
         placed = tracks.withColumn("shelf", F.explode(F.array("artist", F.lit(_ALL_TRACKS))))
         order = [F.col("shelf"), F.desc("listeners"), *map(F.col, TRACK)]
         ranked = number_rows(placed, "rank", order)
-        self.totals = materialise(
-            ranked.groupBy("shelf").agg(F.min("rank").alias("top"), F.sum("listeners").alias("total"))
-        )
+        extent = F.min("rank").alias("top"), F.sum("listeners").alias("total")
+        self.totals = materialise(ranked.groupBy("shelf").agg(*extent))
         self.tracks = lookup(ranked, self.totals, ["shelf"]).selectExpr(
             "shelf", f"(rank - top) div {2 * size} AS block", *TRACK, "listeners"
         )
@@ -74,8 +79,9 @@ class Shelves:
         """Each user's top tracks, given the `weight` that they put on some artists' `shelf`."""
         total = self.totals.where(F.col("shelf") == _ALL_TRACKS).agg(F.max("total")).scalar()
         everyone = self.heard.select("userid", F.lit(_ALL_TRACKS).alias("shelf")).distinct()
+        liked = lookup(taste, self.totals, ["shelf"])
         lifts = everyone.withColumn("lift", F.lit(0.0)).unionByName(
-            lookup(taste, self.totals, ["shelf"]).selectExpr("userid", "shelf", "weight / total lift")
+            liked.selectExpr("userid", "shelf", "weight / total AS lift")
         )
         blocks = lifts.withColumn("block", F.lit(0)).unionByName(
             lifts.join(self.deeper, ["userid", "shelf"])
@@ -100,7 +106,11 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: date, size: int =
     table = warehouse.table(RECOMMENDATIONS)
     folders = table.write(shelves.best_unheard(taste))
     later = _track_plays(future(events, cutoff)).select("userid", *TRACK).distinct()
-    contenders = {"hits": table.read_folders(folders), "popularity_hits": shelves.best_unheard(taste.limit(0))}
+    no_taste = taste.where(F.lit(False))
+    contenders = {
+        "hits": table.read_folders(folders),
+        "popularity_hits": shelves.best_unheard(no_taste),
+    }
     hits = {
         name: picks.join(later, later.columns, "left_semi").count()
         for name, picks in contenders.items()

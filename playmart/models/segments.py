@@ -27,7 +27,7 @@ _SEEDS = (1, 2, 3)
 def daypart_shares(events: DataFrame, min_plays: int = 10) -> DataFrame:
     """The share of each regular listener's plays in each quarter of the UTC day."""
     daypart = truncating_div(hour_of_day(F.col("ts")), 24 // len(SHARES))
-    shares = [(F.count_if(daypart == at) / F.count("*")).alias(name) for at, name in enumerate(SHARES)]
+    shares = [F.avg((daypart == at).cast("int")).alias(name) for at, name in enumerate(SHARES)]
     return (
         events.where(is_known_play() & has("ts"))
         .groupBy("userid")

@@ -7,6 +7,7 @@ Weights are integers and all choices come from hashes, so the same graph gives t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,19 @@ from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialise, materialise_measured
 
 # Simultaneous moves can undo each other, so only this share of the nodes moves in a sweep. The
-# next share is tried after a sweep that made things worse.
+# next share is tried after a sweep that gained too little.
 _MOVING_SHARES = (0.8, 0.4, 0.2)
 
 
+@dataclass(frozen=True)
+class _Split:
+    """A membership with each node's `preferred` community, and what those moves promise to add."""
+
+    membership: DataFrame
+    modularity: float
+    promise: float
+
+
 def find_communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
     """Split a graph of undirected edges, each given once as `src`, `dst` and integer `weight`.
 
@@ -30,14 +40,16 @@ def find_communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     arcs, measured = materialise_measured(both_ways, weight=F.sum("weight"))
-    level, membership = arcs, _singletons(arcs)
+    level = arcs
+    membership = singletons = _singletons(level)
     while measured["weight"]:
-        moved, gain = _move_nodes(level, measured["weight"], least_gain)
-        membership = materialise(_relabel(membership, "community", moved))
+        moved, gain = _move_nodes(level, singletons, measured["weight"], least_gain)
         if gain < least_gain:
             break
+        membership = materialise(_relabel(membership, "community", moved))
         merged = _relabel(_relabel(level, "src", moved), "dst", moved)
         level = materialise(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        singletons = _singletons(level)
 
     # A community can lose the node that held it together; its pieces score higher than the whole.
     ends = arcs.where("src < dst").selectExpr("src", "dst", "src AS home", "dst AS away")
@@ -48,7 +60,7 @@ def find_communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
 
 def _singletons(arcs: DataFrame) -> DataFrame:
     strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    return strengths.withColumn("community", F.col("node"))
+    return materialise(strengths.withColumn("community", F.col("node")))
 
 
 def _relabel(rows: DataFrame, column: str, membership: DataFrame) -> DataFrame:
@@ -56,51 +68,53 @@ def _relabel(rows: DataFrame, column: str, membership: DataFrame) -> DataFrame:
     return lookup(rows, labels, [column]).drop(column).withColumnRenamed("_label", column)
 
 
-def _move_nodes(arcs: DataFrame, weight: int, least_gain: float) -> tuple[DataFrame, float]:
+def _move_nodes(
+    arcs: DataFrame, singletons: DataFrame, weight: int, least_gain: float
+) -> tuple[DataFrame, float]:
     """The best membership that sweeps reach on one level, and the modularity it adds."""
-    best, start = _weigh_moves(arcs, materialise(_singletons(arcs)), weight)
-    reached, shares = start, list(_MOVING_SHARES)
+    best = start = _weigh_moves(arcs, singletons, weight)
+    shares = list(_MOVING_SHARES)
     for sweep in count():
+        if best.promise < least_gain or not shares:
+            break
         lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) / 1000
         choice = F.when(lot < (shares[0] if sweep else 1), F.col("preferred"))
-        moved = best.withColumn("community", choice.otherwise(F.col("community")))
-        tried, modularity = _weigh_moves(arcs, moved, weight)
-        gain = modularity - reached
-        if gain >= 0:
-            best, reached = tried, modularity
-        else:
+        moved = best.membership.withColumn("community", choice.otherwise(F.col("community")))
+        tried = _weigh_moves(arcs, moved, weight)
+        if tried.modularity < best.modularity + least_gain:
             shares.pop(0)
-        if 0 <= gain < least_gain or not shares:
-            break
-    return best, reached - start
+        best = max(best, tried, key=lambda split: split.modularity)
+    return best.membership, best.modularity - start.modularity
 
 
-def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> tuple[DataFrame, float]:
-    """Add each node's `preferred` community to a membership, and measure its modularity."""
+def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> _Split:
     totals = membership.groupBy("community").agg(F.sum("strength").alias("total"))
     members = lookup(membership.select("node", "strength", "community"), totals, ["community"])
-    offered = ("community", "total", "total = strength AS is_single")
-    neighbours = lookup(arcs.where("src != dst"), members.selectExpr("node AS dst", *offered), ["dst"])
-    staying = members.selectExpr("node AS src", "0L AS weight", *offered)
+    offers = members.selectExpr(
+        "node AS dst", "community AS option", "total AS option_total", "total = strength AS is_lone"
+    )
+    staying = membership.selectExpr("node AS src", "node AS dst", "0L AS weight")
     options = (
-        staying.unionByName(neighbours.drop("dst"))
-        .groupBy("src", "community", "total", "is_single")
-        .agg(F.sum("weight"))
-        .toDF("node", "option", "option_total", "is_single", "link")
+        lookup(arcs.where("src != dst").unionByName(staying), offers, ["dst"])
+        .groupBy(F.col("src").alias("node"), "option", "option_total", "is_lone")
+        .agg(F.sum("weight").alias("link"))
     )
-    others = "(option_total - if(option = community, strength, 0))"
+    gain = f"link - strength / {weight} * (option_total - if(stays, strength, 0))"
     # Of two lone nodes only the weaker may move, or they would swap places.
-    swaps = "is_single AND total = strength AND (option_total, option) < (total, community)"
-    weighed, measured = materialise_measured(
+    swaps = "is_lone AND total = strength AND (option_total, option) < (total, community)"
+    weighed, sums = materialise_measured(
         lookup(options, members, ["node"])
         .where(f"NOT ({swaps})")
-        .selectExpr("*", f"link - strength / {weight} * {others} AS gain")
+        .selectExpr("*", "option = community AS stays", f"{gain} AS gain")
         .groupBy("node", "strength", "community", "total")
         .agg(
-            F.expr("max(struct(gain, option = community, hash(option), option)).option AS preferred"),
-            F.expr("sum(link) FILTER (WHERE option = community) AS inside"),
+            F.expr("max(struct(gain, stays, hash(option), option)).option AS preferred"),
+            F.expr("max(gain) - max(gain) FILTER (WHERE stays) AS promise"),
+            F.expr("max(link) FILTER (WHERE stays) AS inside"),
         ),
         inside=F.sum("inside"),
+        promise=F.expr("sum(CAST(promise AS decimal(24,6)))"),
         expected=F.expr("sum(CAST(strength AS decimal(18,0)) * CAST(total AS decimal(19,0)))"),
     )
-    return weighed, measured["inside"] / weight - int(measured["expected"]) / weight**2
+    modularity = sums["inside"] / weight - int(sums["expected"]) / weight**2
+    return _Split(weighed, modularity, 2 * float(sums["promise"]) / weight)

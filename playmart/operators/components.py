@@ -49,9 +49,11 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+    # The first pass goes by the nodes' own order, which settles links to a least id at once.
+    priorities = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("src", "dst")}
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
-        for end in ("src", "dst")
+        F.struct(priority.alias("priority"), F.col(end).alias("node"))
+        for end, priority in priorities.items()
     ]
     return materialise(
         edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("offer"))
@@ -62,5 +64,6 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their parents, where they have one."""
-    joined = lookup(rows, parents.selectExpr(f"node AS {column}", "parent AS _up"), [column], "left")
+    steps = parents.selectExpr(f"node AS {column}", "parent AS _up")
+    joined = lookup(rows, steps, [column], "left")
     return joined.withColumn(column, F.coalesce("_up", column)).drop("_up")

@@ -20,7 +20,8 @@ MAX_EDITS = 2
 def _segment_key(text: str, size: str, part: str, shift: str) -> str:
     """SQL for the hash of one third of a target of `size` characters, as found in `text`."""
     start, end = f"{size} * {part} div 3", f"{size} * ({part} + 1) div 3"
-    return f"xxhash64(block, {size}, {part}, substr({text}, {start} + {shift} + 1, {end} - {start}))"
+    segment = f"substr({text}, {start} + {shift} + 1, {end} - {start})"
+    return f"xxhash64(block, {size}, {part}, {segment})"
 
 
 _TARGET_SEGMENTS = f"""

@@ -26,7 +26,7 @@ def salted_join(
     more. A hot key's rows are scattered by their source partition and the `scatter_by` columns,
     and only the right side's rows for those keys are replicated.
     """
-    on = list(on)
+    on = _same_typed(left, right, on)
     pieces = [] if is_broadcastable(right) else _hot_key_pieces(left, on)
     if not pieces:
         return left.join(right, on, how)
@@ -52,7 +52,7 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inn
     Spark leaves a skewed join alone if it shares its partitioning with an aggregate just before
     or after it. Joining on the key's hash as well gives the join exchanges of its own.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.xxhash64(*_same_typed(left, right, on))
     return (
         left.withColumn("_key", key_hash)
         .join(right.withColumn("_key", key_hash), ["_key", *on], how)
@@ -67,6 +67,15 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.selectExpr("*", chunks).selectExpr("*", copies).drop(times, "_done", "_copy")
 
 
+def _same_typed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Equal values of different types have different hashes, so they would silently not join."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"Join key {key} is both {left_types[key]} and {right_types[key]}")
+    return list(keys)
+
+
 def _hot_key_pieces(rows: DataFrame, keys: list[str]) -> list[dict]:
     """The keys, by hash, with over half an average partition of rows, and how many halves."""
     halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
+from playmart.sources.scratch import materialise
+
 
 def pair_by_key(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """One row per key in either table, with the stored columns as structs `old` and `new`.
@@ -37,8 +42,15 @@ def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     )
 
 
-def missing_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct candidates that no stored row equals in every column, nulls being equal."""
+def missing_rows(candidates: DataFrame, stored: DataFrame, telling: Sequence[str]) -> DataFrame:
+    """The distinct candidates that no stored row equals in every column, nulls being equal.
+
+    `telling` names a few narrow columns that nearly identify a row. Only the stored rows that
+    agree with a candidate in these are compared in full, so a large table is not shuffled whole.
+    """
+    hint = F.xxhash64(*telling).alias("hint")
     whole = F.struct(*candidates.columns).alias("row")
-    distinct = candidates.distinct().select(whole)
-    return distinct.join(stored.select(whole), "row", "left_anti").select("row.*")
+    offered, held = (rows.select(hint).distinct() for rows in (candidates, stored))
+    shared_hints = materialise(offered.join(held, "hint", "left_semi"))
+    suspects = lookup(stored.select(hint, whole), shared_hints, ["hint"], "left_semi")
+    return candidates.distinct().select(whole).join(suspects, "row", "left_anti").select("row.*")

@@ -99,9 +99,10 @@ def similar_sets(holdings: DataFrame, threshold: Fraction, smallest: int) -> Dat
         .where("count >= hits_needed")
     )
     asked = lookup(candidates, ordered.select("owner", "token"), ["owner"])
+    answers = ordered.selectExpr("owner AS larger", "token")
     shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
     return (
-        lookup(asked, ordered.selectExpr("owner AS larger", "token"), ["larger", "token"], "left_semi")
+        lookup(asked, answers, ["larger", "token"], "left_semi")
         .groupBy(
             F.least("owner", "larger").alias("a"), F.greatest("owner", "larger").alias("b"), "sizes"
         )

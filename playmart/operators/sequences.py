@@ -50,8 +50,9 @@ def with_running_totals(
     """
     stretch = [*keys, "_bucket"]
     bucketed = rows.withColumn("_bucket", bucket)
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    first = Window.unboundedPreceding
+    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(first, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(first, -1)
     carried = {name: f"_carried_{name}" for name in totals}
     carry = (
         bucketed.groupBy(*stretch)

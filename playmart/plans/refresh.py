@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -100,7 +101,7 @@ class Refresh:
         self.events = events
         self.songs = songs
         self.profile = PROFILES[profile]
-        self.run_id = run_id or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._song_feed = SONGS.with_pattern(song_pattern)
         self._retries = retries
         self._records = warehouse.folder / "_runs" / self.run_id

@@ -2,54 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has
+from playmart.functions.numbers import sum_or_zero
 from playmart.schemas import TableSpec
 from playmart.sources.frames import union_all
 
 
-def count_violating_rows(rows: DataFrame, spec: TableSpec) -> int:
-    """The number of rows that share their key or have a null in a key or required column."""
-    if not spec.not_null:
-        return 0
-    incomplete = F.count_if(~has(*spec.not_null))
-    if spec.key is None:
-        return rows.agg(incomplete).first()[0]
-    violating = F.when(F.count("*") > 1, F.count("*")).otherwise(incomplete)
-    per_key = rows.groupBy(spec.key).agg(violating.alias("violating"))
-    return per_key.agg(F.sum("violating")).first()[0] or 0
+@dataclass(frozen=True)
+class Verdict:
+    """How many rows break a table's constraints, and in what way."""
+
+    violating_rows: int
+    repeated_keys: int
+    nulls: dict[str, int]
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each value of `key` that several rows hold, with their `row_count`."""
-    counts = rows.where(has(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
+def judge(rows: DataFrame, spec: TableSpec) -> Verdict:
+    """Count, in one pass, the rows that share their key or lack a key or required value."""
+    nulls = {name: F.count_if(F.isnull(name)) for name in spec.not_null}
+    incomplete = F.count_if(~has(*nulls)) if nulls else F.lit(0)
+    is_repeated = F.count(spec.key) > 1 if spec.key else F.lit(False)
+    counts = [F.when(is_repeated, F.count("*")).otherwise(incomplete), is_repeated.cast("int")]
+    counts += nulls.values()
+    per_key = rows.groupBy(*[spec.key] if spec.key else []).agg(F.array(*counts).alias("counts"))
+    totals = per_key.agg(*[sum_or_zero(F.col("counts")[at]) for at in range(len(counts))])
+    violating_rows, repeated, *found = totals.first()
+    return Verdict(violating_rows, repeated, {name: n for name, n in zip(nulls, found) if n})
 
 
 def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per repeated key and per required column with nulls; none for a sound table."""
-    null_counts = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("row_count"))
+    """One row per repeated key and per required column with nulls; none for a sound table.
+
+    Each input row stands for its number of `copies`. The table must have a key.
+    """
+    findings = [
+        f"struct('duplicate_key' AS violation, '{spec.key}' AS column_name, "
+        f"string({spec.key}) AS key_value, "
+        f"if({spec.key} IS NOT NULL AND sum(copies) > 1, sum(copies), 0) AS row_count)"
+    ]
+    findings += [
+        f"struct('null_value' AS violation, '{name}' AS column_name, string(NULL) AS key_value, "
+        f"sum(if({name} IS NULL, copies, 0)) AS row_count)"
         for name in spec.not_null
     ]
-    found = (
-        rows.agg(F.array(*null_counts).alias("columns"))
-        .selectExpr("'null_value' AS violation", "string(NULL) AS key_value", "inline(columns)")
+    return (
+        rows.groupBy(spec.key)
+        .agg(F.array(*map(F.expr, findings)).alias("findings"))
+        .select(F.lit(spec.name).alias("table_name"), F.inline("findings"))
         .where("row_count > 0")
+        .groupBy("table_name", "violation", "column_name", "key_value")
+        .agg(F.sum("row_count").alias("row_count"))
     )
-    if spec.key:
-        found = found.unionByName(
-            repeated_keys(rows, spec.key).select(
-                F.lit("duplicate_key").alias("violation"),
-                F.lit(spec.key).alias("column_name"),
-                F.col(spec.key).cast("string").alias("key_value"),
-                "row_count",
-            )
-        )
-    table_name = F.lit(spec.name).alias("table_name")
-    return found.select(table_name, "violation", "column_name", "key_value", "row_count")
 
 
 def changed_users(user_versions: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def orphan_keys(matches: DataFrame, dimensions: dict[str, DataFrame]) -> DataFra
     keys = {name: table.columns[0] for name, table in dimensions.items()}
     as_rows = ", ".join(f"'{name}', string({key})" for name, key in keys.items())
     used = (
-        matches.selectExpr("ts", "copies", f"stack({len(keys)}, {as_rows}) AS (dimension, key_value)")
+        matches.selectExpr("*", f"stack({len(keys)}, {as_rows}) AS (dimension, key_value)")
         .where(has("key_value"))
         .groupBy("dimension", "key_value")
         .agg(F.sum("copies").alias("fact_rows"), F.min("ts").alias("first_ts"))

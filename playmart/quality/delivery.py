@@ -64,7 +64,8 @@ def volume_alerts(events: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("unix_date(log_date) * 24L AS midnight")
         .selectExpr("explode(sequence(midnight, midnight + 23)) AS hour")
-        .selectExpr("hour", f"explode(sequence(hour - {24 * BASELINE_DAYS}, hour, 24)) AS counted_hour")
+        .selectExpr("hour", f"explode(sequence(0, {BASELINE_DAYS})) AS days_back")
+        .withColumn("counted_hour", F.expr("hour - 24 * days_back"))
     )
     events_now, baseline = F.col("events"), F.col("baseline")
     status = (
@@ -73,7 +74,7 @@ def volume_alerts(events: DataFrame) -> DataFrame:
         .when(events_now > baseline * ALERT_FACTOR, "high")
         .otherwise("normal")
     )
-    is_now = F.col("counted_hour") == F.col("hour")
+    is_now = F.col("days_back") == 0
     return (
         hours.join(volumes, "counted_hour", "left")
         .fillna({"count": 0})

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from playmart.quality import constraints, delivery, profiling, suite
 from playmart.sources import datasets
-from playmart.sources.datasets import read_catalog, read_dataset, read_events, read_staged
+from playmart.sources.datasets import read_dataset, read_events, read_staged
 from playmart.sources.frames import spread, union_all
 from playmart.sources.scratch import materialise, materialise_measured
+from playmart.star.census import key_census, null_census
 from playmart.star.dimensions import known_user_versions
 from playmart.star.facts import logged_plays
 from playmart.star.matching import EXACT, count_matches
@@ -27,9 +28,9 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """
     events, catalog = read_staged(spark, data_dir)
     staged = {"staging_songs": catalog, "staging_events": events}
+    stars = {profile.name: null_census(profile, events, catalog) for profile in (MAIN, TEMPLATE)}
     report = union_all(
-        _labelled("profile", profile.name, suite.run_checks(staged | profile.preview(events, catalog)))
-        for profile in (MAIN, TEMPLATE)
+        _labelled("profile", name, suite.run_checks(staged | star)) for name, star in stars.items()
     )
     if strict:
         report = materialise(report)
@@ -41,7 +42,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per star table and plays matched to a song, under each of the three profiles."""
     events, catalog = read_staged(spark, data_dir)
     return union_all(
-        _labelled("profile", name, profiling.table_sizes(profile.preview(events, catalog)))
+        _labelled("profile", name, profiling.table_sizes(null_census(profile, events, catalog)))
         for name, profile in PROFILES.items()
     )
 
@@ -57,19 +58,19 @@ def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys and forbidden nulls for which the template star would be refused."""
-    star = TEMPLATE.preview(*read_staged(spark, data_dir))
+    star = key_census(TEMPLATE, *read_staged(spark, data_dir))
     return union_all(constraints.violations(star[spec.name], spec) for spec in MAIN.tables)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's user, song and artist ids that the stored dimensions do not have yet."""
-    plays = logged_plays(read_events(spark, data_dir))
+    events, catalog = read_staged(spark, data_dir)
     stored = {
         "users": read_dataset(spark, data_dir, datasets.PRIOR_USERS),
         "songs": read_dataset(spark, data_dir, datasets.PRIOR_SONGS),
         "artists": read_dataset(spark, data_dir, datasets.PRIOR_ARTISTS),
     }
-    return constraints.orphan_keys(count_matches(plays, read_catalog(spark, data_dir), EXACT), stored)
+    return constraints.orphan_keys(count_matches(logged_plays(events), catalog, EXACT), stored)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:

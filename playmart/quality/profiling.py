@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.events import has
+from playmart.functions.numbers import sum_or_zero
 from playmart.sources.frames import small_frame, union_all
 
 
@@ -38,17 +40,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.expr("max(length(value)) AS max_chars"),
         )
     )
-    text_only = {name: F.when(F.col("is_text"), F.col(name)) for name in ("empty_count", "max_chars")}
-    return columns.join(measured, "at", "left").fillna(0).withColumns(text_only).drop("at", "is_text")
+    text_only = ("empty_count", "max_chars")
+    return (
+        columns.join(measured, "at", "left")
+        .fillna(0)
+        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in text_only})
+        .drop("at", "is_text")
+    )
 
 
-def table_sizes(star: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each star table, and how many of the fact's have a song id."""
+def table_sizes(census: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of each table of a star's census, and how many of the fact's have a song id."""
+    matched = sum_or_zero(F.when(has("songid"), F.col("copies")))
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.expr("count(songid)" if name == "songplays" else "bigint(NULL)").alias("matched_rows"),
+            sum_or_zero("copies").alias("row_count"),
+            (matched if name == "songplays" else F.lit(None)).alias("matched_rows"),
         )
-        for name, rows in star.items()
+        for name, rows in census.items()
     )

@@ -29,18 +29,22 @@ class QualityError(ValueError):
 
 
 def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, numbered by `seq`, from a single aggregate over each table."""
+    """One row per check, numbered by `seq`, from a single aggregate over each table.
+
+    If a table has a column `copies`, each of its rows counts that many times.
+    """
     seq = count(1)
     reports = []
     for name, columns in CHECKED.items():
-        checks = [(NOT_EMPTY, "string(NULL)", "count(*)")]
-        checks += [(NO_NULLS, f"'{column}'", f"count_if({column} IS NULL)") for column in columns]
+        copies = "copies" if "copies" in tables[name].columns else "1"
+        checks = [(NOT_EMPTY, "string(NULL)", "true")]
+        checks += [(NO_NULLS, f"'{column}'", f"{column} IS NULL") for column in columns]
         results = [
             F.expr(
                 f"struct({next(seq)} AS seq, '{name}' AS table_name, '{check}' AS check_name, "
-                f"{column} AS column_name, {observed} AS observed)"
+                f"{column} AS column_name, zeroifnull(sum(if({counted}, {copies}, 0))) AS observed)"
             )
-            for check, column, observed in checks
+            for check, column, counted in checks
         ]
         reports.append(tables[name].agg(F.array(*results).alias("results")))
     passed = f"if(result.check_name = '{NOT_EMPTY}', result.observed > 0, result.observed = 0)"
@@ -51,7 +55,9 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
             "explode(array_sort(results)) AS result",
             f"array_min(filter(results, result -> NOT {passed}).seq) AS first_failed",
         )
-        .selectExpr("result.*", f"{passed} AS passed", "result.seq <=> first_failed AS first_failure")
+        .selectExpr(
+            "result.*", f"{passed} AS passed", "result.seq <=> first_failed AS first_failure"
+        )
     )
 
 

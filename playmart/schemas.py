@@ -25,6 +25,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that picks the table's columns from a DataFrame and gives them their types."""
+        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+
     @property
     def not_null(self) -> tuple[str, ...]:
         return (self.key, *self.required) if self.key else self.required

@@ -39,4 +39,5 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out over all cores ahead of heavy work; a large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import sum_or_zero
 from playmart.functions.text import LATIN_1
 from playmart.schemas import TableSpec
 from playmart.sources import datasets
 from playmart.sources.filesystem import Folder
 from playmart.sources.frames import small_frame, spread
-from playmart.sources.scratch import materialise
+from playmart.sources.scratch import materialise, materialise_measured
 
 # By default a stream overlooks a new file that is a week older than the newest it has seen.
 EVERY_NEW_FILE = {"maxFileAge": "36500d"}
@@ -27,6 +28,10 @@ _SKIP_DAMAGED = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 _TEXT_OPTIONS = {**_SKIP_DAMAGED, "lineSep": "\n"}
 _GLOB_AS_REGEX = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
 
+# Broadcasting the table of blocks saves a shuffle of all raw text, so it may be fairly large.
+_MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_BLOCK = 48
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -62,11 +67,11 @@ def is_archive(location: str) -> bool:
 
 def read_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
     """Every line of the selected files; no rows if nothing matches."""
+    folder = Folder(spark, location)
     if is_archive(location):
-        archive = spark.read.schema(files.archive.ddl).parquet(location)
-        selected = spread(archive.where(files.selects_archived()))
+        selected = spread(_read_archive(folder, files).where(files.selects_archived()))
         return split_lines(selected) if "content" in files.archive.columns else selected
-    return _read_folder(Folder(spark, location), files)
+    return _read_folder(folder, files)
 
 
 def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
@@ -74,10 +79,10 @@ def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
 
     Spark does not list a folder's files of zero bytes.
     """
-    if is_archive(location):
-        paths = spark.read.schema(files.archive.ddl).parquet(location).select("file_path")
-        return paths.distinct().withColumn("selected", files.selects_archived())
     folder = Folder(spark, location)
+    if is_archive(location):
+        paths = _read_archive(folder, files).select("file_path").distinct()
+        return paths.withColumn("selected", files.selects_archived())
     if not folder.exists():
         return small_frame(spark, [], "file_path string, selected boolean")
     everything = _file_paths(spark, location, recursiveFileLookup="true")
@@ -88,7 +93,9 @@ def stream_lines(spark: SparkSession, location: str, files: FileSet) -> DataFram
     """The lines of files as they appear. Pass each batch through `finish_batch`."""
     reader = spark.readStream.options(**EVERY_NEW_FILE)
     if is_archive(location):
-        archive = reader.schema(files.archive.ddl).parquet(location, recursiveFileLookup=True)
+        # As a glob, the path may be a single file or a folder, or not exist yet.
+        parent, _, name = location.rstrip("/").rpartition("/")
+        archive = reader.schema(files.archive.ddl).parquet(f"{parent or '.'}/{{{name}}}")
         return archive.where(files.selects_archived())
     text = reader.schema("value string").options(**_TEXT_OPTIONS).format("text")
     return _with_origin(text.load(f"{location}/{files.pattern}"), Folder(spark, location), files)
@@ -118,6 +125,12 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _read_archive(archive: Folder, files: FileSet) -> DataFrame:
+    if not archive.exists():
+        return small_frame(archive.spark, [], files.archive.ddl)
+    return archive.spark.read.schema(files.archive.ddl).parquet(archive.path)
+
+
 def _read_folder(folder: Folder, files: FileSet) -> DataFrame:
     spark, glob = folder.spark, (folder / files.pattern).path
     if not folder.has_match(files.pattern):
@@ -148,14 +161,11 @@ def _number_lines(text: DataFrame) -> DataFrame:
     """
     valid = F.try_validate_utf8("value")
     without_cr = F.when(valid.endswith("\r"), F.left(valid, F.length(valid) - 1)).otherwise(valid)
-    lines = materialise(
-        text.select(
-            "file_path", "block", F.monotonically_increasing_id().alias("id"), without_cr.alias("line")
-        )
-    )
+    placed = text.withColumns({"id": F.monotonically_increasing_id(), "line": without_cr})
+    lines = materialise(placed.drop("value"))
     whole_file = Window.partitionBy("file_path")
     lines_before = F.sum("size").over(whole_file.orderBy("block")) - F.col("size")
-    blocks = materialise(
+    blocks, measured = materialise_measured(
         lines.groupBy("file_path", "block")
         .agg(
             F.count("*").alias("size"),
@@ -164,8 +174,11 @@ def _number_lines(text: DataFrame) -> DataFrame:
         )
         .withColumn("shift", lines_before + 1 - F.col("first_id"))
         .withColumn("failed_at", F.min(F.col("failed_id") + F.col("shift")).over(whole_file))
-        .select("file_path", "block", "shift", "failed_at")
+        .select("file_path", "block", "shift", "failed_at"),
+        size=sum_or_zero(F.octet_length("file_path") + _BYTES_PER_BLOCK),
     )
+    if measured["size"] <= _MAX_BROADCAST_BYTES:
+        blocks = F.broadcast(blocks)
     return (
         lines.join(blocks, ["file_path", "block"])
         .withColumn("line_no", F.col("id") + F.col("shift"))

@@ -6,8 +6,8 @@ writes a folder of its own, and one small record then names the folders that mak
     WAREHOUSE/users/load-3f9c.../part-00000.parquet
     WAREHOUSE/users/_versions/0000000007.json
 
-Readers therefore see all old or all new rows, also after a crash, and nothing is ever deleted.
-A table has one writer at a time.
+Readers therefore see all old or all new rows, also after a crash. A table has one writer at a
+time. Nothing is ever deleted here; `Warehouse.unused_folders` tells an operator what can go.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from playmart.sources.filesystem import Folder
 from playmart.sources.frames import small_frame
 from playmart.sources.scratch import scratch_path
 
+_LOAD = "load-"
 _PART = "part"
 
 
@@ -49,19 +50,31 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table by name, with the schema it was last published with."""
-        table = self.table(TableSpec(name, {}))
+        table = self._by_name(name)
         if not table.exists():
             raise LookupError(f"{self.folder.path} has no table {name}")
         return table.read()
 
     def table_names(self) -> list[str]:
-        return [name for name in self.folder.names() if self.table(TableSpec(name, {})).exists()]
+        return [name for name in self.folder.names() if self._by_name(name).exists()]
 
     def create_views(self) -> None:
         """Make the current version of every table available to `spark.sql` under its name."""
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """The loads that no table's current version uses: superseded, refused or still running."""
+        loads, used = set(), set()
+        for name in self.folder.names():
+            loads.update(f"{name}/{load}" for load in (self.folder / name).names(f"{_LOAD}*"))
+            folders = self._by_name(name).current().folders
+            used.update(folder.partition(f"/{_PART}=")[0] for folder in folders)
+        return [(self.folder / load).path for load in sorted(loads - used)]
+
+    def _by_name(self, name: str) -> StoredTable:
+        return self.table(TableSpec(name, {}))
+
 
 class StoredTable:
     """One table of a warehouse. Folders are named relative to the warehouse, so it can be moved."""
@@ -87,19 +100,19 @@ class StoredTable:
         """The rows of some folders, published or not."""
         return self._scan(folders, self.spec.ddl)
 
-    def write(self, rows: DataFrame, part: Column | None = None) -> list[str]:
+    def write(self, rows: DataFrame, part: Column | None = None, **options: Any) -> list[str]:
         """Write rows where no reader sees them yet and return the new folders.
 
         With `part` there is a folder per value, which later loads can read or replace on its own.
+        `options` go to the Parquet writer.
         """
-        load = f"{self.spec.name}/load-{uuid.uuid4().hex}"
+        load = f"{self.spec.name}/{_LOAD}{uuid.uuid4().hex}"
         target = self._root / load
-        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
         if part is None:
-            rows.selectExpr(*typed).write.parquet(target.path)
+            rows.selectExpr(*self.spec.casts).write.options(**options).parquet(target.path)
             return [load]
-        labelled = rows.withColumn(_PART, part).selectExpr(*typed, _PART)
-        labelled.write.partitionBy(_PART).parquet(target.path)
+        labelled = rows.withColumn(_PART, part).selectExpr(*self.spec.casts, _PART)
+        labelled.write.options(**options).partitionBy(_PART).parquet(target.path)
         return [f"{load}/{name}" for name in target.names(f"{_PART}=*")]
 
     def publish(self, folders: Sequence[str], *, append: bool = False, **notes: Any) -> None:
@@ -112,10 +125,10 @@ class StoredTable:
         new = Version(old.number + 1, self.spec.ddl, [*kept, *folders], {**old.notes, **notes})
         self._versions.create_json(f"{new.number:010d}.json", asdict(new))
 
-    def create_if_absent(self, rows: DataFrame | None = None, part: Column | None = None) -> None:
+    def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or with `rows`; an existing table is left as it is."""
         if not self.exists():
-            self.publish([] if rows is None else self.write(rows, part))
+            self.publish([] if rows is None else self.write(rows))
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace both data and schema, without checks, and return the stored rows."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import start_time
@@ -73,4 +73,8 @@ def serial_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
 
 def natural_hash_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
     """Key rows by a hash of session and start time: stable, but shared within one second."""
-    return rows.select(md5_key("sessionid", "start_time").alias("playid"), *PLAY_COLUMNS)
+    return rows.select(natural_key().alias("playid"), *PLAY_COLUMNS)
+
+
+def natural_key() -> Column:
+    return md5_key("sessionid", "start_time")

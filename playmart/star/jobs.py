@@ -38,7 +38,9 @@ def load_songplays_tolerant(
     return _load_fact(spark, data_dir, warehouse, TOLERANT_MATCH)
 
 
-def load_users_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_users_latest(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Each known user as they were at their latest play."""
     return _load(warehouse, schemas.USERS, dimensions.latest_users(read_events(spark, data_dir)))
 

@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.quality.constraints import count_violating_rows, violations
+from playmart.quality.constraints import Verdict, judge, violations
 from playmart.sources.warehouse import StoredTable
+from playmart.star.census import once
 from playmart.star.profiles import Profile
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ PUBLISHED, REFUSED, SKIPPED = "published", "refused", "skipped"
 # The note in which a table keeps the number of rows of all its published loads together.
 ROWS_ISSUED = "rows_issued"
 
-_VIOLATIONS_LOGGED = 5
+_KEYS_LOGGED = 20
 
 
 @dataclass(frozen=True)
@@ -38,33 +39,24 @@ def reload_table(table: StoredTable, rows: DataFrame, matched_by: str | None = N
     """Replace the table's rows unless one breaks a constraint; then it keeps its old rows.
 
     The checks read what was written, so the rows are built once and what passes is what readers
-    get. Refused rows stay in their folder, where `violations` can list all that is wrong.
-    `matched_by` names a column whose values are counted as `matched_rows`.
+    get. `matched_by` names a column whose values are counted as `matched_rows`.
     """
     name = table.spec.name
     counts = Observation()
     matched = F.count(matched_by) if matched_by else F.lit(None).cast("bigint")
-    folders = table.write(rows.observe(counts, F.count("*").alias("built"), matched.alias("matched")))
+    counted = rows.observe(counts, F.count("*").alias("built"), matched.alias("matched"))
+    folders = table.write(counted)
     built_rows, matched_rows = counts.get["built"], counts.get["matched"]
 
-    written = table.read_folders(folders)
-    violating_rows = count_violating_rows(written, table.spec)
-    if violating_rows:
-        worst = violations(written, table.spec).orderBy(F.desc("row_count"), "key_value")
-        log.warning(
-            "Refused the load of %s: %d of %d rows in %s break a constraint, such as %s",
-            name,
-            violating_rows,
-            built_rows,
-            folders[0],
-            [tuple(row)[1:] for row in worst.take(_VIOLATIONS_LOGGED)],
-        )
+    verdict = judge(table.read_folders(folders), table.spec)
+    if verdict.violating_rows:
+        _report_refusal(table, folders, verdict)
     else:
         table.publish(folders, **{ROWS_ISSUED: rows_issued(table) + built_rows})
         with_match = f", {matched_rows} with a {matched_by}" if matched_by else ""
         log.info("Loaded %s: %d rows%s", name, built_rows, with_match)
-    status = REFUSED if violating_rows else PUBLISHED
-    return LoadResult(name, status, built_rows, violating_rows, matched_rows, folders)
+    status = REFUSED if verdict.violating_rows else PUBLISHED
+    return LoadResult(name, status, built_rows, verdict.violating_rows, matched_rows, folders)
 
 
 def reload_fact(
@@ -77,3 +69,16 @@ def reload_fact(
 
 def rows_issued(table: StoredTable) -> int:
     return table.current().notes.get(ROWS_ISSUED, 0)
+
+
+def refused_keys(table: StoredTable, folders: list[str]) -> DataFrame:
+    """Everything that is wrong with a refused load, whose rows stay in its folders."""
+    return violations(once(table.read_folders(folders)), table.spec)
+
+
+def _report_refusal(table: StoredTable, folders: list[str], verdict: Verdict) -> None:
+    log.warning("Refused the load of %s in %s: %s", table.spec.name, folders[0], verdict)
+    if verdict.repeated_keys:
+        repeated = refused_keys(table, folders).where("key_value IS NOT NULL")
+        worst = repeated.orderBy(F.desc("row_count"), "key_value").select("key_value", "row_count")
+        log.warning("Most repeated %s: %s", table.spec.key, dict(worst.take(_KEYS_LOGGED)))

@@ -6,7 +6,9 @@ Each rule gives both sides the same key columns, so that matching is always a pl
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +72,12 @@ EXACT = Exact()
 TOLERANT = Tolerant()
 
 
-def count_matches(plays: DataFrame, catalog: DataFrame, rule: MatchRule) -> DataFrame:
+def count_matches(
+    plays: DataFrame,
+    catalog: DataFrame,
+    rule: MatchRule,
+    join: Callable[..., DataFrame] = partial(salted_join, scatter_by=["ts"]),
+) -> DataFrame:
     """One row per play and matching `songid` and `artistid`, with the `copies` of that match.
 
     An unmatched play has one copy and null ids; `is_matched` tells it from a match whose ids are
@@ -81,7 +88,7 @@ def count_matches(plays: DataFrame, catalog: DataFrame, rule: MatchRule) -> Data
         .groupBy(*MATCH_KEY, F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"))
         .agg(F.count("*").alias("copies"))
     )
-    joined = salted_join(rule.key_plays(plays), matches, MATCH_KEY, "left", scatter_by=["ts"])
+    joined = join(rule.key_plays(plays), matches, MATCH_KEY, "left")
     return joined.drop(*MATCH_KEY).withColumn("is_matched", has("copies")).fillna({"copies": 1})
 
 

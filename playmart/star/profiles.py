@@ -26,7 +26,7 @@ class Profile:
     users: Builder
     songs: Builder
     artists: Builder
-    time: Builder
+    time_per_play: bool
     tables: tuple[TableSpec, ...]
     stops_at_refusal: bool
 
@@ -36,20 +36,9 @@ class Profile:
     def play_rows(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         return facts.play_rows(events, catalog, self.rule, self.anonymous_plays)
 
-    def preview(self, events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-        """The five tables as they would be built, for audits that count rows and nulls.
-
-        Nothing is run or stored. The fact always gets the key that needs no numbering, which is
-        null for exactly the same rows as the ordinal hash.
-        """
-        fact = facts.natural_hash_keys(self.play_rows(events, catalog))
-        return {
-            "songplays": fact,
-            "users": self.users(events),
-            "songs": self.songs(catalog),
-            "artists": self.artists(catalog),
-            "time": self.time(fact),
-        }
+    def time(self, fact: DataFrame) -> DataFrame:
+        build = dimensions.time_per_play if self.time_per_play else dimensions.distinct_times
+        return build(fact)
 
 
 MAIN = Profile(
@@ -60,7 +49,7 @@ MAIN = Profile(
     users=dimensions.latest_users,
     songs=dimensions.identified_songs,
     artists=dimensions.identified_artists,
-    time=dimensions.distinct_times,
+    time_per_play=False,
     tables=(schemas.SONGPLAYS, schemas.USERS, schemas.SONGS, schemas.ARTISTS, schemas.TIME),
     stops_at_refusal=True,
 )
@@ -82,7 +71,7 @@ TEMPLATE = Profile(
     users=dimensions.user_versions,
     songs=dimensions.song_versions,
     artists=dimensions.artist_versions,
-    time=dimensions.time_per_play,
+    time_per_play=True,
     tables=(
         schemas.SONGPLAYS,
         schemas.USERS,

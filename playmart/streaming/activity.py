@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import MINUTE_MS, WEEK_MS, epoch_hour, hour_start
-from playmart.functions.events import UPGRADE_PAGE, has, is_known_play, is_known_user, is_play
+from playmart.functions.events import (
+    TRACK,
+    UPGRADE_PAGE,
+    has,
+    is_known_play,
+    is_known_user,
+    is_play,
+)
 from playmart.functions.numbers import floor_div, sum_or_zero
 from playmart.operators.sequences import merge_spans
 from playmart.schemas import TableSpec
 from playmart.sources.warehouse import Warehouse, split_parts
+from playmart.streaming.distinct import thin_copies
 from playmart.streaming.sink import Batch, drain
 
 VISIT_GAP_MS = 30 * MINUTE_MS
@@ -52,7 +60,7 @@ def keep_hourly_plays(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     plays = events.where(is_known_play() & has("ts")).select(
         hour_start(epoch_hour(F.col("ts"))).alias("hour_start"), "level", "userid", "length"
     )
-    arrivals = plays.select(*slot, "userid").dropDuplicates()
+    arrivals = thin_copies(plays.select(*slot, "userid")).dropDuplicates()
     changed_hours = (
         plays.drop("userid")
         .unionByName(arrivals, allowMissingColumns=True)
@@ -111,28 +119,30 @@ def keep_visits(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def keep_upgrade_plays(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each upgrade, paired with the user's plays of the half hour before, to `upgrade_plays`.
+    """Append each upgrade with the user's plays of the half hour before it to `upgrade_plays`.
 
     The two streams are joined by user and half hour, so a busy account's plays are spread over
-    many state keys, and an upgrade looks at only two of them.
+    many state keys, and an upgrade looks at only two of them. Few plays ever find an upgrade, so
+    repeats are dropped from the pairs and not from the plays.
     """
     table = warehouse.table(UPGRADE_PLAYS)
     dated = events.where(is_known_user() & has("ts"))
     slot = floor_div(F.col("ts"), LEAD_UP_MS)
     plays = (
-        dated.where(is_play())
-        .select("userid", slot.alias("slot"), F.col("ts").alias("play_ts"), "artist", "song")
-        .dropDuplicates()
+        thin_copies(dated.where(is_play()).select("userid", "ts", *TRACK))
+        .withColumn("slot", slot)
+        .withColumnRenamed("ts", "play_ts")
     )
     upgrades = (
-        dated.where(F.col("page") == UPGRADE_PAGE)
-        .select("userid", "ts")
+        thin_copies(dated.where(F.col("page") == UPGRADE_PAGE).select("userid", "ts"))
         .dropDuplicates()
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
         .withColumnRenamed("ts", "upgrade_ts")
     )
-    pairs = plays.join(upgrades, ["userid", "slot"]).where(
-        (F.col("upgrade_ts") - F.col("play_ts")).between(0, LEAD_UP_MS)
+    pairs = (
+        plays.join(upgrades, ["userid", "slot"])
+        .where((F.col("upgrade_ts") - F.col("play_ts")).between(0, LEAD_UP_MS))
+        .dropDuplicates()
     )
     drain(pairs, warehouse, UPGRADE_PLAYS.name, lambda batch: batch.append(table, batch.rows))
     return table.read()

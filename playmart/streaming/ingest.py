@@ -58,13 +58,16 @@ class IncrementalRefresh(Refresh):
         return self._staged(EVENTS, table(EVENTS.staging).read().count())
 
 
-def watch_lines(lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALERT_RATE) -> DataFrame:
+def watch_lines(
+    lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALERT_RATE
+) -> DataFrame:
     """Route a stream of event lines to staging and quarantine, and count them in `file_quality`.
 
     A file is flagged while its rejected share of non-blank lines exceeds `alert_rate`.
     """
     table = warehouse.table(FILE_QUALITY)
     outcome = F.col("outcome")
+    is_anonymous = (outcome == LOADED) & (F.col("userid") == ANONYMOUS_USER)
 
     def stage_and_count(batch: Batch) -> None:
         counts = (
@@ -74,7 +77,7 @@ def watch_lines(lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALER
                 F.count_if(outcome == BLANK).alias("blank_lines"),
                 F.count_if(outcome == LOADED).alias("loaded"),
                 F.count_if(outcome == REJECTED).alias("rejected"),
-                F.count_if((outcome == LOADED) & (F.col("userid") == ANONYMOUS_USER)).alias("anonymous"),
+                F.count_if(is_anonymous).alias("anonymous"),
             )
         )
         totals = (

@@ -8,17 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
+from playmart.functions.events import TRACK
 from playmart.ingest.feeds import EVENTS
 from playmart.schemas import TableSpec
 from playmart.sources.datasets import APP_EVENTS, LOG_LINES, dataset_path, read_catalog
 from playmart.sources.warehouse import Warehouse
+from playmart.star.matching import LOGGED_SONG
 from playmart.streaming import activity, ingest, star_tables
 from playmart.streaming.replay import replay
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Match plays to the catalogue as they arrive and append them to a fact table."""
-    events, target = _open(spark, data_dir, warehouse)
+    target = Warehouse(spark, warehouse)
+    details = ("level", "sessionid", "iteminsession", "location", "useragent", *LOGGED_SONG)
+    events = _replay_events(target, data_dir, "plays", *details)
     return star_tables.keep_plays(events, read_catalog(spark, data_dir), target)
 
 
@@ -26,7 +30,9 @@ def stream_users_upsert(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Keep the user dimension current; a late old play never overwrites a newer one."""
-    users = star_tables.keep_users(*_open(spark, data_dir, warehouse))
+    target = Warehouse(spark, warehouse)
+    details = ("sessionid", "iteminsession", "firstname", "lastname", "gender", "level")
+    users = star_tables.keep_users(_replay_events(target, data_dir, "users", *details), target)
     return users.selectExpr(*schemas.USERS.columns, "ts AS last_ts")
 
 
@@ -34,28 +40,34 @@ def stream_dedupe_events(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Turn a stream that delivers some events again into a table that holds each once."""
-    return star_tables.keep_unique_events(*_open(spark, data_dir, warehouse))
+    target = Warehouse(spark, warehouse)
+    events = _replay_events(target, data_dir, "events", *schemas.EVENT_COLUMNS)
+    return star_tables.keep_unique_events(events, target)
 
 
 def stream_hourly_plays(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Keep hourly play and listener counts per level, correcting hours as late events come."""
-    return activity.keep_hourly_plays(*_open(spark, data_dir, warehouse))
+    target = Warehouse(spark, warehouse)
+    events = _replay_events(target, data_dir, "hours", "level", "length")
+    return activity.keep_hourly_plays(events, target)
 
 
 def stream_listening_visits(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Group each user's events into visits, whatever session ids the app gave them."""
-    return activity.keep_visits(*_open(spark, data_dir, warehouse))
+    target = Warehouse(spark, warehouse)
+    return activity.keep_visits(_replay_events(target, data_dir, "visits"), target)
 
 
 def stream_plays_before_upgrade(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Pair each upgrade with the songs played in the half hour before it."""
-    return activity.keep_upgrade_plays(*_open(spark, data_dir, warehouse))
+    target = Warehouse(spark, warehouse)
+    return activity.keep_upgrade_plays(_replay_events(target, data_dir, "upgrades", *TRACK), target)
 
 
 def stream_ingest_quality(
@@ -65,12 +77,14 @@ def stream_ingest_quality(
     alert_rate: float = ingest.ALERT_RATE,
 ) -> DataFrame:
     """Route raw event lines to staging or quarantine and flag the files with many rejects."""
-    lines, target = _open(spark, data_dir, warehouse, LOG_LINES)
+    target = Warehouse(spark, warehouse)
+    spec = TableSpec("replay_for_lines", LOG_LINES.columns)
+    lines = replay(target, dataset_path(data_dir, LOG_LINES), spec)
     return ingest.watch_lines(lines.where(EVENTS.files.selects_archived()), target, alert_rate)
 
 
-def _open(
-    spark: SparkSession, data_dir: str, warehouse: str | None, dataset: TableSpec = APP_EVENTS
-) -> tuple[DataFrame, Warehouse]:
-    target = Warehouse(spark, warehouse)
-    return replay(target, dataset_path(data_dir, dataset), dataset), target
+def _replay_events(warehouse: Warehouse, data_dir: str, purpose: str, *details: str) -> DataFrame:
+    """The staged events as a stream of who opened which page when, and the given `details`."""
+    columns = {name: APP_EVENTS.columns[name] for name in ("userid", "page", "ts", *details)}
+    spec = TableSpec(f"replay_for_{purpose}", columns)
+    return replay(warehouse, dataset_path(data_dir, APP_EVENTS), spec)

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
-from playmart.sources.frames import estimated_bytes
 from playmart.sources.raw_files import EVERY_NEW_FILE
 from playmart.sources.warehouse import Warehouse
 
-_PIECE_BYTES = 8 << 20
-
 
 def replay(warehouse: Warehouse, path: str, spec: TableSpec, batches: int = 3) -> DataFrame:
-    """The table at `path` as a stream that delivers it, unchanged, in about `batches` batches.
+    """The columns of `spec` from the table at `path`, as a stream of about `batches` batches.
 
     A folder of files is streamed in place, and files added to it later are picked up. A file
-    stream cannot divide a single file, so such a table is first cut into several in the warehouse.
+    stream cannot divide a single file, so such a table is first cut into several, which the
+    warehouse keeps under the name of `spec`. Every row is delivered once and unchanged.
     """
     spark = warehouse.spark
     table = spark.read.schema(spec.ddl).parquet(path)
     if Folder(spark, path).is_file():
-        pieces = warehouse.table(TableSpec(f"replayed_{spec.name}", spec.columns))
-        files = batches * (estimated_bytes(table) // (batches * _PIECE_BYTES) + 1)
-        pieces.create_if_absent(table.repartition(files))
+        pieces = warehouse.table(spec)
+        if not pieces.exists():
+            batch_rows = math.ceil(table.count() / batches)
+            pieces.publish(pieces.write(table, maxRecordsPerFile=batch_rows))
         table = pieces.read()
         path = (warehouse.folder / pieces.current().folders[0]).path
     per_batch = max(len(table.inputFiles()) // batches, 1)

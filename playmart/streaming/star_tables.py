@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playmart import schemas
-from playmart.functions.keys import fingerprint
 from playmart.operators.ranking import latest_per_key
 from playmart.schemas import EVENT_COLUMNS, TableSpec
 from playmart.sources.warehouse import Warehouse
 from playmart.star.dimensions import PLAY_RECENCY, user_plays
 from playmart.star.facts import logged_plays
 from playmart.star.matching import TOLERANT, join_catalog
+from playmart.streaming.distinct import thin_copies
 from playmart.streaming.sink import Batch, drain
 
 UNIQUE_EVENTS = TableSpec("unique_events", EVENT_COLUMNS)
@@ -23,13 +23,9 @@ LIVE_USERS = TableSpec(
 
 
 def keep_unique_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each event to `unique_events` when it is first seen, and return that table.
-
-    The state holds a 32-byte fingerprint per event instead of its 18 columns.
-    """
+    """Append each event to `unique_events` when it is first seen, and return that table."""
     table = warehouse.table(UNIQUE_EVENTS)
-    keyed = events.select(*EVENT_COLUMNS, fingerprint(*EVENT_COLUMNS).alias("fingerprint"))
-    first_seen = keyed.dropDuplicates(["fingerprint"])
+    first_seen = thin_copies(events.select(*EVENT_COLUMNS)).dropDuplicates()
     drain(first_seen, warehouse, UNIQUE_EVENTS.name, lambda batch: batch.append(table, batch.rows))
     return table.read()
 

@@ -7,8 +7,11 @@ from datetime import date, timedelta
 from playmart.functions.calendar import DAY_MS, HOUR_MS, MINUTE_MS
 from tests.rows import SUNDAY, raw_play, song, write_data_folder
 
-# "ｚ" sorts before "🎵" by code point but after it in UTF-16. The last ones are mis-encoded on purpose.
-TITLES = ["North", "north ", "North\t", "Norths", "Nrth", "", "ｚ", "🎵", "Été", "Ã\x89tÃ©", "Ã\x83Â©"]
+# These are mis-encoded on purpose, once and twice.
+GARBLED = ["Ã\x89tÃ©", "Ã\x83Â©"]
+# "ｚ" sorts before "🎵" by code point, but after it in UTF-16.
+TITLES = ["North", "north ", "North\t", "Norths", "Nrth", "", "ｚ", "🎵", "Été", *GARBLED]
+LISTED_ARTISTS = ["Ada Lane", "ada lane", "Bo", "", "Björn"]
 ARTISTS = ["Ada Lane", " ADA LANE", "Bo", "Бо", "", "BjÃ¶rn", "Björn"]
 LENGTHS = [0, 1, 199, 200, 201, 202, 3600, 86_400, 86_401]
 PAGES = ["NextSong"] * 9 + ["Home", "Upgrade", "Submit Upgrade", "nextsong", "NextSong "]
@@ -51,7 +54,7 @@ def write_awkward_folder(folder, seed: int = 7) -> str:
             "song_id": pick([f"SO{number}" for number in range(110)]),
             "title": pick(["North", "NORTH", "Norths", "", "🎵", "Été", f"Rare {rng.randrange(9)}"]),
             "artist_id": pick([f"AR{number}" for number in range(60)]),
-            "artist_name": pick(["Ada Lane", "ada lane", "Bo", "", "Björn", f"Z{rng.randrange(20)}"]),
+            "artist_name": pick([*LISTED_ARTISTS, f"Z{rng.randrange(20)}"]),
             "artist_location": pick(["", "Here"]),
             "artist_latitude": pick([-10, -3, 0, 19]),
             "artist_longitude": pick([-11, 10]),
@@ -67,7 +70,8 @@ def write_awkward_folder(folder, seed: int = 7) -> str:
             "level": rng.choice(["free", "paid"]),
             "status": rng.choice([200, "200", 200.5, None, "ok"]),
         }
-        broken = ["", " \t", "{", "[1]", "null", "{'ts':1}", raw_play() + " x", raw_play(song=["a"])]
+        broken = ["", " \t", "{", "[1]", "null", "{'ts':1}"]
+        broken += [raw_play() + " x", raw_play(song=["a"])]
         return rng.choice(broken) if rng.random() < 0.2 else raw_play(**changes)
 
     def song_file(number):
@@ -81,10 +85,12 @@ def write_awkward_folder(folder, seed: int = 7) -> str:
         return rng.choice([b"\n".join(pieces), b"\r\n".join(pieces), b"", None])
 
     history = [event() for _ in range(1200)]
-    resent = [row | {"log_date": row["log_date"] + timedelta(rng.randrange(3))} for row in history[:99]]
+    resent = [
+        row | {"log_date": row["log_date"] + timedelta(rng.randrange(3))} for row in history[:99]
+    ]
     listings = [listing() for _ in range(130)]
     log_files = ["log_data/a.json", "log_data/b.json", "log_data/old/a.json", "log_data/a.json.tmp"]
-    song_folders = ["A/A/A", "A/B/C", "A/A/B", "A/C/A", "A/A", "A/A/A/old"]
+    folders = ["A/A/A", "A/B/C", "A/A/B", "A/C/A", "A/A", "A/A/A/old"]
     return write_data_folder(
         folder,
         app_events=history + resent,
@@ -95,7 +101,7 @@ def write_awkward_folder(folder, seed: int = 7) -> str:
             for number in range(1, 40)
         ],
         song_files=[
-            {"file_path": f"song_data/{rng.choice(song_folders)}/T{n}.json", "content": song_file(n)}
+            {"file_path": f"song_data/{rng.choice(folders)}/T{n}.json", "content": song_file(n)}
             for n in range(80)
         ],
         log_uploads=[{"file_path": f"any/{n}", "content": upload()} for n in range(30)],

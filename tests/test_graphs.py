@@ -85,7 +85,8 @@ def test_artist_communities_on_sample_data(spark, sample_data):
 
 def test_communities_do_not_depend_on_row_order_or_partitioning(spark):
     rng = random.Random(5)
-    edges = [(a, b, 3) for a, b in combinations(range(24), 2) if rng.random() < 0.1 + 0.6 * (a // 8 == b // 8)]
+    pairs = combinations(range(24), 2)
+    edges = [(a, b, 3) for a, b in pairs if rng.random() < (0.7 if a // 8 == b // 8 else 0.1)]
     first = bag(find_communities(frame(spark, EDGES, edges).coalesce(1)))
     assert bag(find_communities(frame(spark, EDGES, reversed(edges)).repartition(5))) == first
 
@@ -96,7 +97,9 @@ def test_shared_tokens_equal_brute_force_with_tokens_that_everyone_holds(
 ):
     monkeypatch.setattr(overlap, "TILE", 5)
     rng = random.Random(6)
-    sets = [{0, *(int(rng.paretovariate(0.5)) for _ in range(rng.randrange(14)))} for _ in range(70)]
+    sets = [
+        {0, *(int(rng.paretovariate(0.5)) for _ in range(rng.randrange(14)))} for _ in range(70)
+    ]
     shared = {(a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2)}
     found = overlap.count_shared(as_holdings(spark, sets), 3, common_from)
     assert bag(found) == Counter(pair for pair in shared if pair[2] >= 3)

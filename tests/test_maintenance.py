@@ -29,13 +29,14 @@ def test_an_upsert_stores_its_result_and_then_changes_nothing(
 
 def test_reloading_dimensions_twice_equals_reloading_once(spark, warehouse, awkward_data):
     first = bag(jobs.reload_dimensions(spark, awkward_data, warehouse.folder.path))
-    assert {(row[0], row[2]) for row in first} == {("users", True), ("songs", False), ("artists", False)}
+    reloaded = {(row[0], row[2]) for row in first}
+    assert reloaded == {("users", True), ("songs", False), ("artists", False)}
     assert bag(jobs.reload_dimensions(spark, awkward_data, warehouse.folder.path)) == first
 
 
 def test_song_changes_are_applied_and_conflicts_left_as_stored(spark, warehouse, tmp_path):
     def stored(songid):
-        return {"songid": songid, "title": "North", "artistid": "AR1", "year": 2001, "duration": 200}
+        return song(songid=songid, artistid="AR1")
 
     data = write_data_folder(
         tmp_path / "data",
@@ -88,7 +89,8 @@ def test_rematching_replaces_only_the_newly_matched_plays_and_only_once(spark, w
     )
     expected = [("North", "SO1"), ("Nameless", None), ("Fresh", "NEW2"), ("Fresh", "NEW3")]
     for newly_matched in (2, 0):
-        assert jobs.rematch_after_delivery(spark, data, warehouse.folder.path).count() == newly_matched
+        rematched = jobs.rematch_after_delivery(spark, data, warehouse.folder.path)
+        assert rematched.count() == newly_matched
         stored = warehouse.read("logged_plays").select("song", "songid")
         assert bag(stored) == Counter([*expected, ("Unlisted", None)])
 

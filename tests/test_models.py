@@ -38,7 +38,8 @@ def same_rows(left, right, on) -> pandas.DataFrame:
 
 def test_the_matcher_ranks_later_verdicts_and_scores_new_pairs(spark, warehouse, large_sample_data):
     scores = jobs.learned_song_matcher(spark, large_sample_data, warehouse.folder.path).toPandas()
-    joined = same_rows(scores, facts(sql.LATER_VERDICTS, large_sample_data), ["label_id", "song_id"])
+    verdicts = facts(sql.LATER_VERDICTS, large_sample_data)
+    joined = same_rows(scores, verdicts, ["label_id", "song_id"])
     assert joined.match_probability.between(0, 1).all()
     assert (joined.predicted_match == (joined.match_probability >= 0.5)).all()
     decided = joined.dropna(subset="is_match")
@@ -65,7 +66,8 @@ def test_the_matcher_scores_odd_pairs_without_reading_their_verdicts(spark, tmp_
             pair | later | {"label_id": 2},
             later | {"label_id": 3, "song_id": "absent"},
         ]
-        data = write_data_folder(tmp_path / str(verdict), match_labels=labels, song_catalog=[song()] * 2)
+        folder = tmp_path / str(verdict)
+        data = write_data_folder(folder, match_labels=labels, song_catalog=[song()] * 2)
         return sorted(bag(jobs.learned_song_matcher(spark, data)).elements())
 
     rows = scores(True)
@@ -75,7 +77,8 @@ def test_the_matcher_scores_odd_pairs_without_reading_their_verdicts(spark, tmp_
 
 def test_churn_is_ranked_and_calibrated(spark, warehouse, large_sample_data):
     scores = jobs.predict_churn(spark, large_sample_data, warehouse.folder.path).toPandas()
-    joined = same_rows(scores, facts(sql.RECENT_LISTENERS, large_sample_data), ["userid", "recent_plays"])
+    listeners = facts(sql.RECENT_LISTENERS, large_sample_data)
+    joined = same_rows(scores, listeners, ["userid", "recent_plays"])
     auc = roc_auc(joined.churn_probability, joined.churned)
     assert auc >= 0.65
     assert joined.churn_probability.mean() == pytest.approx(joined.churned.mean(), abs=0.1)
@@ -110,7 +113,7 @@ def test_shelves_find_the_same_tracks_as_scoring_every_track(spark):
     rng = random.Random(8)
     tracks = [(artist, f"{number:02}") for artist in "abcd" for number in range(15)]
     counts = [60, 58, 45, 30, 30, 12, 5, 1]
-    heard = {(user, *track) for user, count in enumerate(counts) for track in rng.sample(tracks, count)}
+    heard = {(user, *track) for user, n in enumerate(counts) for track in rng.sample(tracks, n)}
     taste = {(user, a): rng.random() for user in range(len(counts)) for a in rng.sample("abcd", 2)}
     listeners, audiences = Counter(row[1:] for row in heard), Counter(row[1] for row in heard)
 
@@ -147,8 +150,9 @@ def test_tracks_of_one_later_session_lie_closer_than_random_ones(spark, large_sa
 
 
 def test_the_forecast_beats_a_flat_baseline(spark, warehouse, large_sample_data):
-    forecast = jobs.forecast_hourly_plays(spark, large_sample_data, warehouse.folder.path).toPandas()
-    joined = same_rows(forecast, facts(sql.FORECAST_HOURS, large_sample_data), ["level", "hour_start"])
+    forecast = jobs.forecast_hourly_plays(spark, large_sample_data, warehouse.folder.path)
+    hours = facts(sql.FORECAST_HOURS, large_sample_data)
+    joined = same_rows(forecast.toPandas(), hours, ["level", "hour_start"])
     assert numpy.allclose(joined.baseline_plays_x, joined.baseline_plays_y)
     errors = {
         "mean_absolute_error": (joined.predicted_plays - joined.plays).abs().mean(),

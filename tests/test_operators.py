@@ -12,6 +12,7 @@ from playmart.operators.joins import lookup, repeat_rows, salted_join
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import ascending
 from playmart.operators.sequences import merge_spans, with_next, with_previous, with_running_totals
+from playmart.streaming.distinct import thin_copies
 from tests.comparing import bag
 from tests.rows import frame
 
@@ -49,13 +50,25 @@ def test_skew_joins_equal_a_plain_join(spark, no_broadcasts, join, how):
     assert bag(join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("join", [salted_join, lookup])
+def test_skew_joins_refuse_keys_of_different_types(spark, join):
+    with pytest.raises(TypeError):
+        join(mostly_one_key(spark), frame(spark, "key int", [(7,)]), ["key"], "inner")
+
+
+def test_thinning_keeps_every_row_but_few_copies(spark):
+    rows = mostly_one_key(spark)
+    thinned = bag(thin_copies(rows))
+    assert thinned.keys() == bag(rows).keys() and thinned[(7,)] == 32
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, no_broadcasts):
     left, right = mostly_one_key(spark), spark.range(500).selectExpr("id AS key")
     assert largest_partition_share(left.join(right, "key")) > 0.5
     assert largest_partition_share(salted_join(left, right, ["key"], "inner")) < 1 / 3
 
 
-def test_a_lookup_in_an_aggregate_can_be_split_by_adaptive_execution(spark, no_broadcasts, configure):
+def test_adaptive_execution_splits_a_lookup_in_an_aggregate(spark, no_broadcasts, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -84,9 +97,11 @@ def test_bucketed_sequences_equal_a_plain_window(spark):
     window = Window.partitionBy("key").orderBy("at")
 
     expected = rows.withColumn("next", F.lead(F.struct("value")).over(window))
-    assert Counter(with_next(rows, *stretches, ["value"]).collect()) == Counter(expected.collect())
+    found = with_next(rows, *stretches, ["value"])
+    assert Counter(found.collect()) == Counter(expected.collect())
     expected = rows.withColumn("previous", F.lag(F.struct("value")).over(window))
-    assert Counter(with_previous(rows, *stretches, ["value"]).collect()) == Counter(expected.collect())
+    found = with_previous(rows, *stretches, ["value"])
+    assert Counter(found.collect()) == Counter(expected.collect())
     expected = rows.withColumn("total", F.sum("amount").over(window))
     totals = with_running_totals(rows, *stretches, {"total": F.col("amount")})
     assert bag(totals) == bag(expected)
@@ -103,7 +118,8 @@ def test_spans_merge_as_in_one_sorted_pass(spark):
         else:
             expected.append([key, start, end, 1])
     rows = frame(spark, "key int, start bigint, end bigint, n bigint", spans)
-    assert bag(merge_spans(rows, ["key"], "start", "end", 10, ["n"])) == Counter(map(tuple, expected))
+    merged = merge_spans(rows, ["key"], "start", "end", 10, ["n"])
+    assert bag(merged) == Counter(map(tuple, expected))
 
 
 @pytest.mark.parametrize("crowded_from", [1, 4, 1000])
@@ -115,5 +131,5 @@ def test_near_pairs_equal_comparing_every_text_with_every_other(spark, crowded_f
         return frame(spark, f"block int, {name} string", {(rng.randrange(2), w) for w in words})
 
     probes, targets = texts("probe"), texts("target")
-    expected = probes.join(targets, "block").withColumn("distance", F.levenshtein("probe", "target"))
-    assert bag(near_pairs(probes, targets, crowded_from)) == bag(expected.where("distance <= 2"))
+    pairs = probes.join(targets, "block").withColumn("distance", F.levenshtein("probe", "target"))
+    assert bag(near_pairs(probes, targets, crowded_from)) == bag(pairs.where("distance <= 2"))

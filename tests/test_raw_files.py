@@ -23,7 +23,9 @@ def test_only_files_that_match_the_pattern_are_read(spark, tmp_path):
 
 
 def test_a_large_file_is_numbered_across_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    )
     content = [f"line {number}" if number % 7 else "" for number in range(1, 2001)]
     folder = write_files(tmp_path, {"large.json": content, "small.json": ["only"]})
     expected = [("large.json", number, line) for number, line in enumerate(content, 1)]

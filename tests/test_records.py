@@ -113,7 +113,8 @@ def test_loaded(parsed, line):
 @pytest.mark.parametrize("line", REJECTED, ids=short)
 def test_rejected(parsed, line):
     row = parsed[line]
-    assert (row.outcome, row.line, row.reason, row.column_name) == ("rejected", line, *REJECTED[line])
+    assert (row.outcome, row.line) == ("rejected", line)
+    assert (row.reason, row.column_name) == REJECTED[line]
 
 
 @pytest.mark.parametrize("line", BLANK, ids=short)
@@ -132,7 +133,13 @@ def test_songs_keep_year_zero_and_empty_text(spark):
 
 
 def test_drift_counts_top_level_keys_once_with_their_last_value(spark):
-    lines = ['{"ts":"1","ts":1,"":{"ts":null},"Page":[]}', '{"\\u0074s":2,"a\\"b":false}', '{"ts":1}x']
+    lines = [
+        '{"ts":"1","ts":1,"":{"ts":null},"Page":[]}',
+        '{"\\u0074s":2,"a\\"b":false}',
+        '{"ts":1}x',
+        '{"ts":1,"cut":}',
+        '[{"ts":1}]',
+    ]
     drift = schema_drift(as_lines(spark, lines), EVENTS)
     assert {(r.json_key, r.json_type, r.records, r.expected) for r in drift.collect()} == {
         ("ts", "number", 2, True),

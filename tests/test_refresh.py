@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from playmart.ingest.feeds import EVENTS, SONGS
+from playmart.ingest.sql import STAGE_EVENTS
 from playmart.plans import refresh as refresh_module
 from playmart.plans.refresh import Refresh, Retries, refresh
 from playmart.quality.suite import CHECKED
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.ingest import IncrementalRefresh
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 from tests.rows import SUNDAY, raw_play, song, write_files
 
 NO_RETRIES = Retries(times=0)
@@ -146,6 +148,14 @@ def test_full_and_incremental_runs_can_alternate_without_doubling_rows(warehouse
         assert warehouse.read("rejected_events").count() == 1
 
 
-def test_an_incremental_run_before_any_file_has_come_stages_nothing(warehouse, inputs, tmp_path):
-    run = IncrementalRefresh(warehouse, str(tmp_path / "no_logs"), inputs[1], retries=NO_RETRIES)
+@pytest.mark.parametrize("name", ["no_logs", "no_logs.parquet"])
+def test_an_incremental_run_before_any_file_stages_nothing(warehouse, inputs, tmp_path, name):
+    run = IncrementalRefresh(warehouse, str(tmp_path / name), inputs[1], retries=NO_RETRIES)
     assert run.load_through("staging_events")[1].built_rows == 0
+
+
+def test_an_incremental_run_reads_an_archive_once(warehouse, awkward_data):
+    for _ in range(2):
+        archives = EVENTS.archive_in(awkward_data), SONGS.archive_in(awkward_data)
+        IncrementalRefresh(warehouse, *archives, retries=NO_RETRIES).load_through("staging_events")
+    assert_matches_sql(warehouse.read("staging_events"), STAGE_EVENTS, awkward_data)

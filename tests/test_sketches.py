@@ -19,7 +19,10 @@ def test_listener_estimates_are_close_and_plays_exact(spark, request, data):
 
 def test_sketches_of_a_large_audience_stay_small_and_merge(spark):
     events = spark.range(900_000).selectExpr(
-        "'NextSong' AS page", "'Bo' AS artist", "id div 3 + 1 AS userid", f"{SUNDAY} + id % 4 * {DAY_MS} AS ts"
+        "'NextSong' AS page",
+        "'Bo' AS artist",
+        "id div 3 + 1 AS userid",
+        f"{SUNDAY} + id % 4 * {DAY_MS} AS ts",
     )
     daily = sketches.daily_listener_sketches(events)
     assert max(len(row.sketch) for row in daily.collect()) < 17_000

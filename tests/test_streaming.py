@@ -81,7 +81,8 @@ def deliver(spark, warehouse, tmp_path):
 def test_a_late_event_joins_two_visits_and_leaves_distant_weeks_alone(warehouse, deliver):
     middle, far = 10 * WEEK_MS, 20 * WEEK_MS + 1
     early, late = middle - VISIT_GAP_MS, middle + VISIT_GAP_MS
-    assert len(deliver(jobs.stream_listening_visits, [play(ts=ts) for ts in (early, late, far)])) == 3
+    visits = deliver(jobs.stream_listening_visits, [play(ts=ts) for ts in (early, late, far)])
+    assert len(visits) == 3
     files = set(warehouse.read("visits").inputFiles())
 
     beyond = late + VISIT_GAP_MS + 1

@@ -55,7 +55,8 @@ def test_a_load_that_breaks_a_constraint_is_refused(spark, warehouse, caplog, ro
     table = warehouse.table(THINGS)
     assert reload_table(table, things(spark, (1, "a"))).status == "published"
     result = reload_table(table, things(spark, *rows))
-    assert (result.status, result.built_rows, result.violating_rows) == ("refused", len(rows), violating)
+    assert result.status == "refused"
+    assert (result.built_rows, result.violating_rows) == (len(rows), violating)
     assert list(bag(table.read())) == [(1, "a")]
     assert table.read_folders(result.folders).count() == len(rows)
     assert "Refused the load of things" in caplog.text
@@ -78,6 +79,15 @@ def test_tables_can_be_queried_by_name_from_another_handle(spark, warehouse):
         reopened.read("nothing")
 
 
+def test_superseded_and_unpublished_loads_are_listed_as_unused(spark, warehouse):
+    table, rows = warehouse.table(THINGS), things(spark, (1, "a"))
+    superseded, unpublished = table.write(rows), table.write(rows)
+    table.publish(superseded)
+    table.publish(table.write(rows, part=F.col("name")))
+    expected = [(warehouse.folder / name).path for name in superseded + unpublished]
+    assert sorted(warehouse.unused_folders()) == sorted(expected)
+
+
 def test_a_record_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_json("1.json", {"writer": "first"})
