@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the one among itself and its neighbours that has the least hash. That
-removes a constant share of the nodes whatever the graph's shape, so even a long chain takes only
-logarithmically many passes, each on a smaller graph than the last.
+In each pass every node joins the first among itself and its neighbours in some order. A fresh hash
+order removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
+only logarithmically many passes, each on a smaller graph than the last.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialise, materialise_measured
 
+# A hub's label is the least around it, so under the same order its whole star joins it next.
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each distinct `node` its `component`, the least node in it, and the `component_size`.
@@ -23,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     contractions = []
     edges, remaining = _distinct_links(edges)
     while remaining:
-        parents = _choose_parents(edges, seed=len(contractions))
+        parents = _choose_parents(edges, seed=len(contractions) // _PASSES_PER_ORDER)
         contractions.append(parents)
         for end in ("src", "dst"):
             edges = _follow(edges, end, parents)
@@ -49,7 +52,7 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    # The first pass goes by the nodes' own order, which settles links to a least id at once.
+    # The first passes go by the nodes' own order, which settles links to a least id at once.
     priorities = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("src", "dst")}
     ends = [
         F.struct(priority.alias("priority"), F.col(end).alias("node"))

@@ -6,7 +6,6 @@ size threshold.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -79,11 +78,7 @@ def _same_typed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
 def _hot_key_pieces(rows: DataFrame, keys: list[str]) -> list[dict]:
     """The keys, by hash, with over half an average partition of rows, and how many halves."""
     halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(halves + 1).collect())
-    total = largest.pop(None, 0)
-    return [
-        {"_key": key, "_pieces": math.ceil(count * halves / total)}
-        for key, count in largest.items()
-        if count * halves > total
-    ]
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    pieces = F.ceil(F.col("count") * halves / counts.agg(F.sum("count")).scalar())
+    hot = counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1")
+    return [row.asDict() for row in hot.collect()]

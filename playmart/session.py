@@ -31,3 +31,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process, as with `local[8]`."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -100,6 +100,9 @@ class StoredTable:
         """The rows of some folders, published or not."""
         return self._scan(folders, self.spec.ddl)
 
+    def path_of(self, folder: str) -> str:
+        return (self._root / folder).path
+
     def write(self, rows: DataFrame, part: Column | None = None, **options: Any) -> list[str]:
         """Write rows where no reader sees them yet and return the new folders.
 
@@ -140,7 +143,7 @@ class StoredTable:
         spark = self._root.spark
         if not folders:
             return small_frame(spark, [], ddl)
-        return spark.read.schema(ddl).parquet(*[(self._root / name).path for name in folders])
+        return spark.read.schema(ddl).parquet(*map(self.path_of, folders))
 
 
 def split_parts(folders: Sequence[str], wanted: Callable[[str], bool]) -> tuple[list, list]:

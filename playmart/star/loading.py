@@ -20,7 +20,8 @@ PUBLISHED, REFUSED, SKIPPED = "published", "refused", "skipped"
 # The note in which a table keeps the number of rows of all its published loads together.
 ROWS_ISSUED = "rows_issued"
 
-_KEYS_LOGGED = 20
+# Where, inside its own folder, a load that repeats keys lists them. Readers of the rows skip it.
+VIOLATIONS_FOLDER = "_refused/violations"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def reload_table(table: StoredTable, rows: DataFrame, matched_by: str | None = N
 
     verdict = judge(table.read_folders(folders), table.spec)
     if verdict.violating_rows:
-        _report_refusal(table, folders, verdict)
+        _report_refusal(table, folders[0], verdict)
     else:
         table.publish(folders, **{ROWS_ISSUED: rows_issued(table) + built_rows})
         with_match = f", {matched_rows} with a {matched_by}" if matched_by else ""
@@ -71,14 +72,9 @@ def rows_issued(table: StoredTable) -> int:
     return table.current().notes.get(ROWS_ISSUED, 0)
 
 
-def refused_keys(table: StoredTable, folders: list[str]) -> DataFrame:
-    """Everything that is wrong with a refused load, whose rows stay in its folders."""
-    return violations(once(table.read_folders(folders)), table.spec)
-
-
-def _report_refusal(table: StoredTable, folders: list[str], verdict: Verdict) -> None:
-    log.warning("Refused the load of %s in %s: %s", table.spec.name, folders[0], verdict)
+def _report_refusal(table: StoredTable, folder: str, verdict: Verdict) -> None:
+    log.warning("Refused the load of %s in %s: %s", table.spec.name, folder, verdict)
     if verdict.repeated_keys:
-        repeated = refused_keys(table, folders).where("key_value IS NOT NULL")
-        worst = repeated.orderBy(F.desc("row_count"), "key_value").select("key_value", "row_count")
-        log.warning("Most repeated %s: %s", table.spec.key, dict(worst.take(_KEYS_LOGGED)))
+        report = f"{table.path_of(folder)}/{VIOLATIONS_FOLDER}"
+        violations(once(table.read_folders([folder])), table.spec).write.parquet(report)
+        log.warning("Every repeated %s is listed in %s", table.spec.key, report)

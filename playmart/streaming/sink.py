@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import is_single_process
 from playmart.sources.warehouse import StoredTable, Warehouse
 
 # Used where the session has not chosen otherwise; the default store keeps all state on the heap.
@@ -21,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams that start side by side must not unset each other's settings.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(lambda rows, number: apply(Batch(name, number, rows)))
     )
-    with _state_settings(warehouse.spark):
+    with _STARTING, _state_settings(warehouse.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -80,9 +84,13 @@ def drain(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""
-    missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # Every partition opens state stores of its own, and the default of 200 swamps one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

@@ -111,4 +111,14 @@ def write_awkward_folder(folder, seed: int = 7) -> str:
             for song_id, row in {r["song_id"] or "gone": r for r in listings[:70]}.items()
         ],
         prior_artists=[{"artistid": name, "name": "Bo"} for name in ("AR1", "AR2", "gone")],
+        match_labels=[
+            row
+            | {
+                "label_id": number,
+                "song_id": f"SO{rng.randrange(120)}",
+                "reviewed_on": date(2025, 1, rng.randint(10, 20)),
+                "is_match": pick([False, True]),
+            }
+            for number, row in enumerate(history[:80])
+        ],
     )

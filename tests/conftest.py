@@ -6,6 +6,7 @@ import pytest
 from playmart.session import build_session
 from playmart.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_folder
+from tests.plan_rules import AS_IF_LARGE
 from tests.rows import write_data_folder
 
 
@@ -73,10 +74,4 @@ def configure(spark):
 
 @pytest.fixture
 def no_broadcasts(configure) -> None:
-    """Plan as for large tables: no side of a join is small, and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
