@@ -15,6 +15,16 @@ from playmart.sources.raw_files import read_lines, split_lines
 from playmart.sources.warehouse import Warehouse
 
 
+def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, unparsed, of the event files that staging would read."""
+    return _archived_lines(spark, EVENTS, data_dir)
+
+
+def scan_song_files(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
+    """Every line, unparsed, of the song files that staging would read; null if unreadable."""
+    return _archived_lines(spark, SONGS.with_pattern(pattern), data_dir)
+
+
 def stage_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the raw event files into `staging_events`, quarantining bad lines."""
     return stage_archive(Warehouse(spark, warehouse), EVENTS, data_dir)

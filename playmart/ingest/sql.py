@@ -12,6 +12,11 @@ SONG_LINES = rf"""(
     FROM (SELECT file_path, regexp_split_to_array(content, '\r?\n') AS lines
           FROM song_files WHERE {_IS_SONG_FILE}))"""
 
+SCAN_EVENT_FILES = f"SELECT * FROM {EVENT_LINES}"
+SCAN_SONG_FILES = f"""
+SELECT * FROM {SONG_LINES}
+UNION ALL SELECT file_path, 0, NULL FROM song_files WHERE {_IS_SONG_FILE} AND content IS NULL"""
+
 
 def _members(lines: str) -> str:
     """Tables of the non-blank lines and of their objects' members, the last of a repeated key."""
