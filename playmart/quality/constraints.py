@@ -24,15 +24,19 @@ class Verdict:
 
 def judge(rows: DataFrame, spec: TableSpec) -> Verdict:
     """Count, in one pass, the rows that share their key or lack a key or required value."""
-    nulls = {name: F.count_if(F.isnull(name)) for name in spec.not_null}
-    incomplete = F.count_if(~has(*nulls)) if nulls else F.lit(0)
+    if not spec.not_null:
+        return Verdict(0, 0, {})
+    groups = rows.groupBy(spec.key) if spec.key else rows.groupBy()
     is_repeated = F.count(spec.key) > 1 if spec.key else F.lit(False)
-    counts = [F.when(is_repeated, F.count("*")).otherwise(incomplete), is_repeated.cast("int")]
-    counts += nulls.values()
-    per_key = rows.groupBy(*[spec.key] if spec.key else []).agg(F.array(*counts).alias("counts"))
-    totals = per_key.agg(*[sum_or_zero(F.col("counts")[at]) for at in range(len(counts))])
-    violating_rows, repeated, *found = totals.first()
-    return Verdict(violating_rows, repeated, {name: n for name, n in zip(nulls, found) if n})
+    incomplete = F.count_if(~has(*spec.not_null))
+    counts = {
+        "violating": F.when(is_repeated, F.count("*")).otherwise(incomplete),
+        "repeated": is_repeated.cast("int"),
+        **{f"null_{name}": F.count_if(F.isnull(name)) for name in spec.not_null},
+    }
+    per_key = groups.agg(*[count.alias(name) for name, count in counts.items()])
+    violating, repeated, *nulls = per_key.agg(*map(sum_or_zero, counts)).first()
+    return Verdict(violating, repeated, {name: n for name, n in zip(spec.not_null, nulls) if n})
 
 
 def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

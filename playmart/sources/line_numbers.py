@@ -1,0 +1,75 @@
+"""Number the lines of text files without gathering any file, however large, in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from playmart.functions.numbers import sum_or_zero
+from playmart.sources.scratch import materialise, materialise_measured
+
+_BLOCK = ["file_path", "file_block_start"]
+
+# Broadcasting the table of blocks saves a shuffle of all raw text, so it may be fairly large.
+_MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_BLOCK = 48
+
+# The reader drops a byte order mark, and a compressed file's size says nothing about its text.
+_BYTE_ORDER_MARK_BYTES = 3
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+
+
+def number_lines(text: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Turn a text scan's `value` and file metadata into `file_path`, `line_no` and `line`.
+
+    A file ends with a null line at its first line that is not UTF-8. Spark skips a read error
+    silently, so a file that gave fewer bytes than it has gets a null line 0, and so does each of
+    the `listed` files that gave none.
+
+    A block's lines get consecutive ids as they are read, and counting them per block gives the
+    shift from id to line number.
+    """
+    valid = F.try_validate_utf8("value")
+    without_cr = F.when(valid.endswith("\r"), F.left(valid, F.length(valid) - 1)).otherwise(valid)
+    lines = materialise(
+        text.select(
+            *_BLOCK,
+            "file_size",
+            (F.octet_length("value") + 1).alias("bytes"),
+            F.monotonically_increasing_id().alias("id"),
+            without_cr.alias("line"),
+        )
+    )
+    blocks, measured = materialise_measured(
+        _describe_blocks(lines), size=sum_or_zero(F.octet_length("file_path") + _BYTES_PER_BLOCK)
+    )
+    fits = measured["size"] <= _MAX_BROADCAST_BYTES
+    numbered = (
+        lines.join(F.broadcast(blocks) if fits else blocks, _BLOCK)
+        .withColumn("line_no", F.col("id") + F.col("shift"))
+        .where("failed_at IS NULL OR line_no <= failed_at")
+        .select("file_path", "line_no", "line")
+    )
+    broken = blocks.where("is_short").select("file_path").distinct()
+    if listed is not None:
+        broken = broken.unionByName(listed.join(blocks, "file_path", "left_anti"))
+    return numbered.unionByName(broken.selectExpr("*", "0L AS line_no", "string(NULL) AS line"))
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    whole_file = Window.partitionBy("file_path")
+    lines_before = F.sum("lines").over(whole_file.orderBy("file_block_start")) - F.col("lines")
+    unread = F.col("file_size") - F.sum("bytes").over(whole_file)
+    is_short = (unread > _BYTE_ORDER_MARK_BYTES) & ~F.col("file_path").rlike(_COMPRESSED)
+    return (
+        lines.groupBy(*_BLOCK, "file_size")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("bytes").alias("bytes"),
+            F.min("id").alias("first_id"),
+            F.min(F.when(F.isnull("line"), F.col("id"))).alias("failed_id"),
+        )
+        .withColumn("shift", lines_before + 1 - F.col("first_id"))
+        .withColumn("failed_at", F.min(F.col("failed_id") + F.col("shift")).over(whole_file))
+        .select(*_BLOCK, "shift", "failed_at", is_short.alias("is_short"))
+    )

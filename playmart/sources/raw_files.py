@@ -2,35 +2,32 @@
 
 A location is either a folder of files or, if its name ends in `.parquet`, an archive that holds
 such a folder as a table. Both give the same rows. A null `line` marks the place where a file
-could not be read any further; its `line_no` is 0 if the file could not be opened at all.
+could not be read any further; its `line_no` is 0 if it is not known where that was.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from playmart.functions.numbers import sum_or_zero
 from playmart.functions.text import LATIN_1
 from playmart.schemas import TableSpec
 from playmart.sources import datasets
 from playmart.sources.filesystem import Folder
 from playmart.sources.frames import small_frame, spread
-from playmart.sources.scratch import materialise, materialise_measured
+from playmart.sources.line_numbers import number_lines
 
 # By default a stream overlooks a new file that is a week older than the newest it has seen.
 EVERY_NEW_FILE = {"maxFileAge": "36500d"}
 
-_SKIP_DAMAGED = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-_TEXT_OPTIONS = {**_SKIP_DAMAGED, "lineSep": "\n"}
-_GLOB_AS_REGEX = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
+Reader = DataFrameReader | DataStreamReader
 
-# Broadcasting the table of blocks saves a shuffle of all raw text, so it may be fairly large.
-_MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_BLOCK = 48
+_GLOB_AS_REGEX = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
 
 
 @dataclass(frozen=True)
@@ -45,6 +42,10 @@ class FileSet:
     archive: TableSpec
     archive_folder: str
 
+    @property
+    def folder_pattern(self) -> str:
+        return posixpath.dirname(self.pattern)
+
     def selects_archived(self) -> Column:
         """Whether an archive's row belongs to one of the files."""
         glob = f"{self.archive_folder}/{self.pattern}"
@@ -85,25 +86,25 @@ def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
         return paths.withColumn("selected", files.selects_archived())
     if not folder.exists():
         return small_frame(spark, [], "file_path string, selected boolean")
-    everything = _file_paths(spark, location, recursiveFileLookup="true")
-    return everything.withColumn("selected", files.selects_in(folder))
+    listing = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    return listing.select("_metadata.file_path").withColumn("selected", files.selects_in(folder))
 
 
 def stream_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
-    """The lines of files as they appear. Pass each batch through `finish_batch`."""
+    """The lines of files as they appear in an existing location; see also `finish_batch`."""
     reader = spark.readStream.options(**EVERY_NEW_FILE)
+    folder = Folder(spark, location)
     if is_archive(location):
-        # As a glob, the path may be a single file or a folder, or not exist yet.
-        parent, _, name = location.rstrip("/").rpartition("/")
-        archive = reader.schema(files.archive.ddl).parquet(f"{parent or '.'}/{{{name}}}")
+        # A stream accepts a single file only as a glob.
+        parent, name = posixpath.split(folder.path)
+        archive = reader.schema(files.archive.ddl).parquet(posixpath.join(parent, f"{{{name}}}"))
         return archive.where(files.selects_archived())
-    text = reader.schema("value string").options(**_TEXT_OPTIONS).format("text")
-    return _with_origin(text.load(f"{location}/{files.pattern}"), Folder(spark, location), files)
+    return _load_text(reader, folder, files)
 
 
 def finish_batch(batch: DataFrame) -> DataFrame:
     """Give a batch of `stream_lines` its line numbers, which a stream cannot count."""
-    return batch if "line_no" in batch.columns else _number_lines(batch)
+    return batch if "line_no" in batch.columns else number_lines(batch)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -132,64 +133,28 @@ def _read_archive(archive: Folder, files: FileSet) -> DataFrame:
 
 
 def _read_folder(folder: Folder, files: FileSet) -> DataFrame:
-    spark, glob = folder.spark, (folder / files.pattern).path
-    if not folder.has_match(files.pattern):
+    spark = folder.spark
+    if not folder.has_match(files.folder_pattern):
         return small_frame(spark, [], datasets.LOG_LINES.ddl)
-    text = spark.read.options(**_TEXT_OPTIONS).format("text").load(glob)
-    lines = _number_lines(_with_origin(text, folder, files))
-    opened = lines.where(F.col("line_no") == 1).select("file_path")
-    unopened = (
-        _file_paths(spark, glob)
-        .where(files.selects_in(folder))
-        .join(opened, "file_path", "left_anti")
-        .selectExpr("file_path", "0L AS line_no", "CAST(NULL AS string) AS line")
-    )
-    return lines.unionByName(unopened)
-
+    listed = _load(spark.read.format("binaryFile"), folder, files).select("file_path")
+    return number_lines(_load_text(spark.read, folder, files), listed)
 
-def _with_origin(text: DataFrame, folder: Folder, files: FileSet) -> DataFrame:
-    lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
-    # Spark also reads what lies in a folder whose own name matches the pattern.
-    return lines.where(files.selects_in(folder))
 
+def _load_text(reader: Reader, folder: Folder, files: FileSet) -> DataFrame:
+    text = _load(reader.format("text").schema("value string").options(lineSep="\n"), folder, files)
+    return text.select("file_path", "_metadata.file_block_start", "_metadata.file_size", "value")
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines without gathering the file, however large, in one task.
 
-    A block's lines get consecutive ids as they are read. Counting them per block then gives the
-    shift from id to line number, and the first line of each file that is not UTF-8.
-    """
-    valid = F.try_validate_utf8("value")
-    without_cr = F.when(valid.endswith("\r"), F.left(valid, F.length(valid) - 1)).otherwise(valid)
-    placed = text.withColumns({"id": F.monotonically_increasing_id(), "line": without_cr})
-    lines = materialise(placed.drop("value"))
-    whole_file = Window.partitionBy("file_path")
-    lines_before = F.sum("size").over(whole_file.orderBy("block")) - F.col("size")
-    blocks, measured = materialise_measured(
-        lines.groupBy("file_path", "block")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("id").alias("first_id"),
-            F.min(F.when(F.isnull("line"), F.col("id"))).alias("failed_id"),
-        )
-        .withColumn("shift", lines_before + 1 - F.col("first_id"))
-        .withColumn("failed_at", F.min(F.col("failed_id") + F.col("shift")).over(whole_file))
-        .select("file_path", "block", "shift", "failed_at"),
-        size=sum_or_zero(F.octet_length("file_path") + _BYTES_PER_BLOCK),
-    )
-    if measured["size"] <= _MAX_BROADCAST_BYTES:
-        blocks = F.broadcast(blocks)
-    return (
-        lines.join(blocks, ["file_path", "block"])
-        .withColumn("line_no", F.col("id") + F.col("shift"))
-        .where("failed_at IS NULL OR line_no <= failed_at")
-        .select("file_path", "line_no", "line")
+def _load(reader: Reader, folder: Folder, files: FileSet) -> DataFrame:
+    """Only folders are globbed; a glob of files would make each of millions a path of its own."""
+    rows = reader.load(
+        (folder / files.folder_pattern).path,
+        pathGlobFilter=posixpath.basename(files.pattern),
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=True,
+        ignoreMissingFiles=True,
     )
-
-
-def _file_paths(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    listing = spark.read.format("binaryFile").options(**_SKIP_DAMAGED, **options).load(path)
-    return listing.select("_metadata.file_path")
+    return rows.select("*", "_metadata.file_path").where(files.selects_in(folder))
 
 
 def _regex(glob: str) -> str:

@@ -14,6 +14,7 @@ from playmart.ingest.records import BLANK, LOADED, REJECTED
 from playmart.ingest.staging import write_parsed
 from playmart.plans.refresh import Refresh
 from playmart.schemas import TableSpec
+from playmart.sources.filesystem import Folder
 from playmart.sources.frames import spread
 from playmart.sources.raw_files import finish_batch, stream_lines
 from playmart.sources.warehouse import Warehouse
@@ -50,9 +51,10 @@ class IncrementalRefresh(Refresh):
     """
 
     def _stage_events(self) -> LoadResult:
-        table = self.warehouse.table
-        lines = stream_lines(self.warehouse.spark, self.events, EVENTS.files)
-        drain(lines, self.warehouse, "event_files", partial(_stage_batch, self.warehouse, _ARRIVED))
+        warehouse, table = self.warehouse, self.warehouse.table
+        if Folder(warehouse.spark, self.events).exists():
+            lines = stream_lines(warehouse.spark, self.events, EVENTS.files)
+            drain(lines, warehouse, "event_files", partial(_stage_batch, warehouse, _ARRIVED))
         table(EVENTS.quarantine).publish(table(_ARRIVED.quarantine).current().folders)
         table(EVENTS.staging).publish(table(_ARRIVED.staging).current().folders)
         return self._staged(EVENTS, table(EVENTS.staging).read().count())

@@ -5,8 +5,10 @@ import json
 from playmart.ingest.feeds import EVENTS, SONGS
 from playmart.ingest.reports import reconcile
 from playmart.ingest.staging import stage_files
+from playmart.sources.line_numbers import number_lines
 from playmart.sources.raw_files import EVENT_FILES, read_lines
-from tests.rows import raw_play, song, write_files
+from tests.comparing import bag
+from tests.rows import frame, raw_play, song, write_files
 
 
 def lines_by_file(spark, folder, files=EVENT_FILES):
@@ -15,7 +17,7 @@ def lines_by_file(spark, folder, files=EVENT_FILES):
 
 
 def test_only_files_that_match_the_pattern_are_read(spark, tmp_path):
-    names = ["a.json", "a.json.tmp", "old/b.json", "folder.json/c.json", "my logs+/d.json"]
+    names = ["a.json", "a.json.tmp", "old/b.json", "a=b.json/c.json", "my logs+/d.json"]
     folder = write_files(tmp_path / "my logs+", {name: [name] for name in names})
     assert lines_by_file(spark, folder) == [("a.json", 1, "a.json")]
     counts = reconcile(spark, EVENTS, folder).first()
@@ -58,6 +60,17 @@ def test_a_file_that_cannot_be_opened_is_reported_and_the_others_load(warehouse,
     assert set(map(tuple, quarantined)) == {(0, None, "unreadable"), (3, "{cut", "malformed")}
 
 
+def test_a_file_whose_reading_broke_off_is_marked(spark):
+    rows = [("whole", 0, 8, "one"), ("whole", 4, 8, "two"), ("cut", 0, 80, "one")]
+    text = frame(spark, "file_path string, file_block_start int, file_size int, value string", rows)
+    assert set(bag(number_lines(text))) == {
+        ("whole", 1, "one"),
+        ("whole", 2, "two"),
+        ("cut", 1, "one"),
+        ("cut", 0, None),
+    }
+
+
 def test_the_song_pattern_is_a_parameter(warehouse, tmp_path):
     names = ["A/A/A/1.json", "A/B/C/2.json", "A/C/A/3.json", "A/A/4.json", "A/A/A/5.json.bak"]
     folder = write_files(tmp_path / "songs", {n: [json.dumps(song(title=n))] for n in names})
