@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.schemas import EVENT_COLUMNS, PLAY_COLUMNS, TableSpec
 from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
 from playmart.star.facts import logged_plays
-from playmart.star.matching import EXACT, LOGGED_SONG, join_catalog
+from playmart.star.matching import EXACT, LOGGED_SONG, SongIndex
 
 # The fact's columns, with what identifies each play and what is needed to match it again.
 LOGGED_PLAYS = TableSpec(
@@ -40,7 +40,7 @@ def apply_delivery(warehouse: Warehouse, songs: DataFrame) -> DataFrame:
 
 def _write_matched(table: StoredTable, plays: DataFrame, catalog: DataFrame) -> list[str]:
     part = F.when(F.col("is_matched"), "matched").otherwise("unmatched")
-    return table.write(join_catalog(plays, catalog, EXACT), part)
+    return table.write(SongIndex.of(catalog, EXACT).join(plays), part)
 
 
 def _is_matched(part: str) -> bool:

@@ -12,10 +12,10 @@ from playmart.sources import datasets
 from playmart.sources.datasets import read_dataset, read_events, read_staged
 from playmart.sources.frames import spread, union_all
 from playmart.sources.scratch import materialise, materialise_measured
-from playmart.star.census import key_census, null_census
+from playmart.star.census import key_census, null_censuses
 from playmart.star.dimensions import known_user_versions
 from playmart.star.facts import logged_plays
-from playmart.star.matching import EXACT, count_matches
+from playmart.star.matching import EXACT, SongIndex
 from playmart.star.profiles import MAIN, PROFILES, TEMPLATE
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """
     events, catalog = read_staged(spark, data_dir)
     staged = {"staging_songs": catalog, "staging_events": events}
-    stars = {profile.name: null_census(profile, events, catalog) for profile in (MAIN, TEMPLATE)}
+    stars = null_censuses([MAIN, TEMPLATE], events, catalog)
     report = union_all(
         _labelled("profile", name, suite.run_checks(staged | star)) for name, star in stars.items()
     )
@@ -40,10 +40,9 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per star table and plays matched to a song, under each of the three profiles."""
-    events, catalog = read_staged(spark, data_dir)
+    stars = null_censuses(PROFILES.values(), *read_staged(spark, data_dir))
     return union_all(
-        _labelled("profile", name, profiling.table_sizes(null_census(profile, events, catalog)))
-        for name, profile in PROFILES.items()
+        _labelled("profile", name, profiling.table_sizes(star)) for name, star in stars.items()
     )
 
 
@@ -70,7 +69,8 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "songs": read_dataset(spark, data_dir, datasets.PRIOR_SONGS),
         "artists": read_dataset(spark, data_dir, datasets.PRIOR_ARTISTS),
     }
-    return constraints.orphan_keys(count_matches(logged_plays(events), catalog, EXACT), stored)
+    matches = SongIndex.of(catalog, EXACT).count_matches(logged_plays(events))
+    return constraints.orphan_keys(matches, stored)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:

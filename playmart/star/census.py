@@ -6,35 +6,48 @@ and a play that matches many catalogue rows is never repeated.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.functions.events import is_known_user
+from playmart.sources.scratch import materialise
 from playmart.star import facts
-from playmart.star.matching import LOGGED_SONG, count_matches
+from playmart.star.matching import LOGGED_SONG, SongIndex
 from playmart.star.profiles import Profile
 
 
 def key_census(profile: Profile, events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five tables with their keys and required columns; the fact has its natural key."""
     plays = facts.logged_plays(events, profile.anonymous_plays)
-    return _tables(profile, events, catalog, count_matches(plays, catalog, profile.rule))
+    matches = SongIndex.of(catalog, profile.rule).count_matches(plays)
+    return _tables(profile, events, catalog, matches)
 
 
-def null_census(profile: Profile, events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five tables, of which only the number of rows and of nulls may be relied on.
+def null_censuses(
+    profiles: Iterable[Profile], events: DataFrame, catalog: DataFrame
+) -> dict[str, dict[str, DataFrame]]:
+    """Each profile's five tables, of which only the numbers of rows and nulls may be relied on.
 
-    Plays of one logged song that lack the same values are folded into one before the join. The
-    natural key is null for exactly the rows for which the ordinal one is.
+    Plays of one logged song that lack the same values are folded into one, once for all profiles.
+    The natural key is null for exactly the rows for which the ordinal one is.
     """
     nullable = ("start_time", "sessionid", "userid")
-    folded = (
-        facts.logged_plays(events, profile.anonymous_plays)
-        .groupBy(*LOGGED_SONG, *map(F.isnull, nullable))
+    folded = materialise(
+        facts.logged_plays(events, anonymous=True)
+        .groupBy(*LOGGED_SONG, is_known_user(), *map(F.isnull, nullable))
         .agg(F.count("*").alias("plays"), *[F.min(name).alias(name) for name in nullable])
+        .select(*LOGGED_SONG, "plays", *nullable)
     )
-    matches = count_matches(folded, catalog, profile.rule, join=lookup)
-    return _tables(profile, events, catalog, matches.withColumn("copies", F.expr("copies * plays")))
+
+    def census(profile: Profile) -> dict[str, DataFrame]:
+        plays = folded if profile.anonymous_plays else folded.where(is_known_user())
+        matches = SongIndex.of(catalog, profile.rule).count_matches(plays)
+        weighted = matches.withColumn("copies", F.col("copies") * F.col("plays"))
+        return _tables(profile, events, catalog, weighted)
+
+    return {profile.name: census(profile) for profile in profiles}
 
 
 def once(rows: DataFrame) -> DataFrame:

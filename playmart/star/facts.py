@@ -13,7 +13,7 @@ from playmart.functions.keys import md5_key
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import ascending
 from playmart.schemas import PLAY_COLUMNS
-from playmart.star.matching import LOGGED_SONG, MatchRule, join_catalog
+from playmart.star.matching import LOGGED_SONG, MatchRule, SongIndex
 
 # Takes the rows of `play_rows` and the number of play ids issued so far.
 KeyAssigner = Callable[[DataFrame, int], DataFrame]
@@ -51,7 +51,7 @@ def play_rows(
     events: DataFrame, catalog: DataFrame, rule: MatchRule, anonymous: bool = False
 ) -> DataFrame:
     """The fact's rows without a key: one per play and catalogue match, unmatched plays once."""
-    matched = join_catalog(logged_plays(events, anonymous), catalog, rule)
+    matched = SongIndex.of(catalog, rule).join(logged_plays(events, anonymous))
     return matched.select("start_time", *PLAY_ORDER)
 
 

@@ -6,9 +6,7 @@ Each rule gives both sides the same key columns, so that matching is always a pl
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import has
 from playmart.functions.text import normalised
 from playmart.operators.joins import repeat_rows, salted_join
+from playmart.sources.scratch import materialise
 
 LOGGED_SONG = ("song", "artist", "length")
 MATCH_KEY = ("match_title", "match_artist", "match_seconds")
@@ -72,29 +71,39 @@ EXACT = Exact()
 TOLERANT = Tolerant()
 
 
-def count_matches(
-    plays: DataFrame,
-    catalog: DataFrame,
-    rule: MatchRule,
-    join: Callable[..., DataFrame] = partial(salted_join, scatter_by=["ts"]),
-) -> DataFrame:
-    """One row per play and matching `songid` and `artistid`, with the `copies` of that match.
+@dataclass(frozen=True)
+class SongIndex:
+    """A catalogue ready for joining: per match key, each `songid` and `artistid` with its `copies`.
 
-    An unmatched play has one copy and null ids; `is_matched` tells it from a match whose ids are
-    null. Reports can add up the copies instead of repeating the rows.
+    However often the catalogue repeats a row, it is shuffled and joined only once.
     """
-    matches = (
-        rule.key_catalog(catalog)
-        .groupBy(*MATCH_KEY, F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"))
-        .agg(F.count("*").alias("copies"))
-    )
-    joined = join(rule.key_plays(plays), matches, MATCH_KEY, "left")
-    return joined.drop(*MATCH_KEY).withColumn("is_matched", has("copies")).fillna({"copies": 1})
-
-
-def join_catalog(plays: DataFrame, catalog: DataFrame, rule: MatchRule) -> DataFrame:
-    """Left-join plays to the catalogue: a row per matching catalogue row, or one with null ids."""
-    return repeat_rows(count_matches(plays, catalog, rule), "copies")
+
+    rule: MatchRule
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, catalog: DataFrame, rule: MatchRule) -> SongIndex:
+        ids = F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid")
+        keyed = rule.key_catalog(catalog).groupBy(*MATCH_KEY, *ids)
+        return cls(rule, keyed.agg(F.count("*").alias("copies")))
+
+    def stored(self) -> SongIndex:
+        """The same index, computed now, for use in many joins."""
+        return SongIndex(self.rule, materialise(self.entries))
+
+    def count_matches(self, plays: DataFrame) -> DataFrame:
+        """One row per play and matching ids, so that a report can add up `copies`.
+
+        An unmatched play has one copy and null ids. `is_matched` tells it from a match whose ids
+        are null.
+        """
+        keyed = self.rule.key_plays(plays)
+        joined = salted_join(keyed, self.entries, MATCH_KEY, "left", scatter_by=["start_time"])
+        return joined.drop(*MATCH_KEY).withColumn("is_matched", has("copies")).fillna({"copies": 1})
+
+    def join(self, plays: DataFrame) -> DataFrame:
+        """The plain left join: a row per matching catalogue row, or one with null ids."""
+        return repeat_rows(self.count_matches(plays), "copies")
 
 
 def _seconds(name: str) -> Column:

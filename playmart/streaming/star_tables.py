@@ -10,7 +10,7 @@ from playmart.schemas import EVENT_COLUMNS, TableSpec
 from playmart.sources.warehouse import Warehouse
 from playmart.star.dimensions import PLAY_RECENCY, user_plays
 from playmart.star.facts import logged_plays
-from playmart.star.matching import TOLERANT, join_catalog
+from playmart.star.matching import TOLERANT, SongIndex
 from playmart.streaming.distinct import thin_copies
 from playmart.streaming.sink import Batch, drain
 
@@ -33,9 +33,10 @@ def keep_unique_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 def keep_plays(events: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append arriving plays, matched tolerantly, to `live_plays`, and return that table."""
     table = warehouse.table(LIVE_PLAYS)
+    songs = SongIndex.of(catalog, TOLERANT).stored()
 
     def append_matched(batch: Batch) -> None:
-        batch.append(table, join_catalog(batch.rows, catalog, TOLERANT))
+        batch.append(table, songs.join(batch.rows))
 
     drain(logged_plays(events), warehouse, LIVE_PLAYS.name, append_matched)
     return table.read()
