@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import play_sequence
 from playmart.functions.events import SESSION, has, is_known_play
 from playmart.operators.communities import find_communities
+from playmart.operators.cooccurrence import count_shared
 from playmart.operators.joins import lookup
-from playmart.operators.overlap import count_shared
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_key
 from playmart.sources.scratch import materialise

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import TRACK, has, is_known_play, normalised_track
-from playmart.operators.overlap import similar_sets
+from playmart.operators.set_similarity import similar_sets
 
 
 def similar_pairs(

@@ -88,6 +88,10 @@ def _move_nodes(
 
 
 def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> _Split:
+    """Measure a membership, and each node's gain from joining each community next to it.
+
+    The gain is the node's `link` weight to that `option`, less what chance would give it.
+    """
     totals = membership.groupBy("community").agg(F.sum("strength").alias("total"))
     members = lookup(membership.select("node", "strength", "community"), totals, ["community"])
     offers = members.selectExpr(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import shuffle_partitions
 from playmart.sources.frames import is_broadcastable, small_frame
 
 _REPEAT_CHUNK = 4096
@@ -77,7 +78,7 @@ def _same_typed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
 
 def _hot_key_pieces(rows: DataFrame, keys: list[str]) -> list[dict]:
     """The keys, by hash, with over half an average partition of rows, and how many halves."""
-    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
     pieces = F.ceil(F.col("count") * halves / counts.agg(F.sum("count")).scalar())
     hot = counts.select("_key", pieces.alias("_pieces")).where("_pieces > 1")

@@ -38,3 +38,7 @@ def build_session(
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process, as with `local[8]`."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 
 from playmart.graphs import jobs, sql
-from playmart.operators import overlap
+from playmart.operators import holders
 from playmart.operators.communities import find_communities
 from playmart.operators.components import connected_components
+from playmart.operators.cooccurrence import count_shared
 from playmart.operators.pagerank import pagerank
+from playmart.operators.set_similarity import similar_sets
 from tests import plain_graphs
 from tests.comparing import bag, run_sql
 from tests.rows import frame
@@ -95,13 +97,13 @@ def test_communities_do_not_depend_on_row_order_or_partitioning(spark):
 def test_shared_tokens_equal_brute_force_with_tokens_that_everyone_holds(
     spark, monkeypatch, common_from
 ):
-    monkeypatch.setattr(overlap, "TILE", 5)
+    monkeypatch.setattr(holders, "TILE", 5)
     rng = random.Random(6)
     sets = [
         {0, *(int(rng.paretovariate(0.5)) for _ in range(rng.randrange(14)))} for _ in range(70)
     ]
     shared = {(a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2)}
-    found = overlap.count_shared(as_holdings(spark, sets), 3, common_from)
+    found = count_shared(as_holdings(spark, sets), 3, common_from)
     assert bag(found) == Counter(pair for pair in shared if pair[2] >= 3)
 
 
@@ -109,12 +111,12 @@ def test_two_giant_groups_are_never_paired_up(spark):
     """Pairing the 200,000 holders of either giant token would take hours."""
     giants = spark.range(200_000).selectExpr("id AS owner", "explode(array(1L, 2L)) AS token")
     holdings = giants.union(frame(spark, "owner bigint, token bigint", [(5, 3), (9, 3)]))
-    assert bag(overlap.count_shared(holdings, 3)) == {(5, 9, 3): 1}
+    assert bag(count_shared(holdings, 3)) == {(5, 9, 3): 1}
 
 
 @pytest.mark.parametrize(("threshold", "smallest"), [(Fraction(1, 2), 10), (Fraction(1, 3), 1)])
 def test_similar_sets_equal_brute_force(spark, monkeypatch, threshold, smallest):
-    monkeypatch.setattr(overlap, "TILE", 9)
+    monkeypatch.setattr(holders, "TILE", 9)
     rng = random.Random(7)
     ranges = [rng.choice([3, 20, 30, 90]) for _ in range(150)]
     sets = [set(rng.sample(range(limit), rng.randint(1, limit))) for limit in ranges]
@@ -123,4 +125,4 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, threshold, smallest)
         if min(len(x), len(y)) >= smallest and Fraction(len(x & y), len(x | y)) >= threshold:
             expected[a, b, len(x & y), round(len(x & y) / len(x | y), 9)] += 1
     assert expected
-    assert bag(overlap.similar_sets(as_holdings(spark, sets), threshold, smallest)) == expected
+    assert bag(similar_sets(as_holdings(spark, sets), threshold, smallest)) == expected
