@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Spark gives a scan task at least this many bytes of files by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# A Parquet row group, which only one task can read, is usually up to this large.
+_ROW_GROUP_BYTES = 128 << 20
+_WORTH_A_TASK_BYTES = 64 << 10
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], ddl: str) -> DataFrame:
@@ -37,7 +38,9 @@ def is_broadcastable(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out over all cores ahead of heavy work; a large one is left alone."""
+    """Deal out a scan that would leave cores idle ahead of heavy work; others are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    is_narrow = 2 * (size // _ROW_GROUP_BYTES + 1) <= tasks and 2 * len(rows.inputFiles()) <= tasks
+    return rows.repartition(tasks) if is_narrow else rows

@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
@@ -26,6 +27,7 @@ from playmart.sources.scratch import scratch_path
 
 _LOAD = "load-"
 _PART = "part"
+_PART_MARK = f"/{_PART}="
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,24 @@ class Warehouse:
         for name in self.table_names():
             self.read(name).createOrReplaceTempView(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many appends as one load of well-sized files."""
+        rows = self.read(name)
+        table = self.table(TableSpec(name, dict(rows.dtypes)))
+        if any(_PART_MARK in folder for folder in table.current().folders):
+            part = F.regexp_extract("_metadata.file_path", rf"{_PART_MARK}([^/]*)/[^/]*\z", 1)
+            labelled = rows.withColumn(_PART, part).hint("rebalance", _PART)
+            table.publish(table.write(labelled, F.col(_PART)))
+        else:
+            table.publish(table.write(rows.hint("rebalance")))
+
     def unused_folders(self) -> list[str]:
         """The loads that no table's current version uses: superseded, refused or still running."""
         loads, used = set(), set()
         for name in self.folder.names():
             loads.update(f"{name}/{load}" for load in (self.folder / name).names(f"{_LOAD}*"))
             folders = self._by_name(name).current().folders
-            used.update(folder.partition(f"/{_PART}=")[0] for folder in folders)
+            used.update(folder.partition(_PART_MARK)[0] for folder in folders)
         return [(self.folder / load).path for load in sorted(loads - used)]
 
     def _by_name(self, name: str) -> StoredTable:
@@ -150,5 +163,5 @@ def split_parts(folders: Sequence[str], wanted: Callable[[str], bool]) -> tuple[
     """Divide folders written with a `part` into those whose value is wanted and the others."""
     chosen, others = [], []
     for folder in folders:
-        (chosen if wanted(folder.rpartition(f"/{_PART}=")[2]) else others).append(folder)
+        (chosen if wanted(folder.rpartition(_PART_MARK)[2]) else others).append(folder)
     return chosen, others

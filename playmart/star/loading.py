@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.quality.constraints import Verdict, judge, violations
+from playmart.sources.frames import spread
 from playmart.sources.warehouse import StoredTable
 from playmart.star.census import once
 from playmart.star.profiles import Profile
@@ -64,7 +65,7 @@ def reload_fact(
     table: StoredTable, profile: Profile, events: DataFrame, catalog: DataFrame
 ) -> LoadResult:
     """Build and reload the profile's fact. Serial play ids go on after the last one published."""
-    fact = profile.assign_keys(profile.play_rows(events, catalog), rows_issued(table))
+    fact = profile.assign_keys(profile.play_rows(spread(events), catalog), rows_issued(table))
     return reload_table(table, fact, matched_by="songid")
 
 

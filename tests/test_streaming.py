@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.functions.calendar import WEEK_MS
-from playmart.sources.datasets import APP_EVENTS
+from playmart.sources.datasets import APP_EVENTS, read_events
 from playmart.streaming import jobs, sql
 from playmart.streaming.activity import LEAD_UP_MS, VISIT_GAP_MS
 from playmart.streaming.sink import Batch
@@ -66,6 +66,18 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
         assert warehouse.read("rejected_events").count() == rejected
 
 
+def test_a_table_in_date_folders_is_streamed_in_place(spark, warehouse, awkward_data, tmp_path):
+    events = read_events(spark, awkward_data)
+    events.write.partitionBy("log_date").parquet(str(tmp_path / "app_events.parquet"))
+    stored = jobs.stream_dedupe_events(spark, str(tmp_path), warehouse.folder.path)
+    assert_matches_sql(stored, sql.STREAM_DEDUPE_EVENTS, awkward_data)
+    assert warehouse.table_names() == ["unique_events"]
+
+    offsets = sorted(Path(warehouse.folder.path, "_streams/unique_events/offsets").glob("[0-9]*"))
+    assert len(offsets) >= 3 and "RocksDBStateStoreProvider" in offsets[0].read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
     """Add a file of events, run a job again, and return all that it has stored."""

@@ -86,6 +86,19 @@ def test_tables_can_be_queried_by_name_from_another_handle(spark, warehouse):
         reopened.read("nothing")
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_compaction_keeps_rows_notes_and_parts(spark, warehouse, by_name):
+    table, rows = warehouse.table(THINGS), things(spark, (1, "a"), (2, "b"))
+    for batch in range(3):
+        folders = table.write(rows, F.col("name") if by_name else None)
+        table.publish(folders, append=True, batch=batch)
+    warehouse.compact("things")
+    version = table.current()
+    assert bag(table.read()) == {(1, "a"): 3, (2, "b"): 3} and version.notes == {"batch": 2}
+    chosen, others = split_parts(version.folders, lambda part: part == "b")
+    assert (len(chosen), len(others)) == (int(by_name), 1)
+
+
 def test_superseded_and_unpublished_loads_are_listed_as_unused(spark, warehouse):
     table, rows = warehouse.table(THINGS), things(spark, (1, "a"))
     superseded, unpublished = table.write(rows), table.write(rows)
