@@ -10,6 +10,7 @@ from playmart.functions.text import normalised
 PLAY_PAGE = "NextSong"
 OFFER_PAGE = "Upgrade"
 UPGRADE_PAGE = "Submit Upgrade"
+DOWNGRADE_PAGE = "Submit Downgrade"
 ANONYMOUS_USER = 0
 
 # Two users may be given the same session id.

@@ -36,7 +36,7 @@ def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
     blanks = [{"features": [0.0] * width, "label": label} for label in (False, True)]
     prior = small_frame(examples.sparkSession, blanks, "features array<double>, label boolean")
     training = examples.select("features", "label").unionByName(prior.coalesce(1))
-    learner = LogisticRegression(regParam=_PENALTY, tol=1e-5, family="binomial")
+    learner = LogisticRegression(regParam=_PENALTY, tol=1e-4, family="binomial")
     vector = array_to_vector(F.col("features")).alias("features")
     return learner.fit(training.select(vector, F.col("label").cast("double")))
 

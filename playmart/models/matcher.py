@@ -31,51 +31,54 @@ _ARTIST_EXTRAS = r"^\h*the\h|\h(?:feat\.?|featuring|with)\h.*"
 
 _FEATURES = (
     "title_likeness",
-    "artist_likeness",
-    "least(title_likeness, artist_likeness)",
+    "name_likeness",
+    "least(title_likeness, name_likeness)",
     "title_edits = 0",
     "title_edits <= 2",
-    "artist_edits <= 2",
-    "title_edits <= 2 AND artist_likeness >= 0.6",
+    "name_edits <= 2",
+    "title_edits <= 2 AND name_likeness >= 0.6",
     "1 / (1 + seconds_apart)",
     "seconds_apart <= 5",
     "seconds_apart IS NULL",
     "title_edits IS NULL",
-    "artist_edits IS NULL",
+    "name_edits IS NULL",
 )
 
 
 def pair_features(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `features` that compare each pair's logged song with its candidate `song_id`.
 
-    Of several catalogue rows for the candidate, the one most like the logged song counts.
+    A candidate with several descriptions is represented by its commonest one that has the logged
+    title, or else by its commonest of all. Both are lookups, however many descriptions it has.
     """
-
-    def comparable(rows: DataFrame, side: str, title: str, artist: str) -> DataFrame:
-        return rows.withColumns(
-            {
-                f"{side}_title": _essence(F.col(title), _TITLE_EXTRAS),
-                f"{side}_artist": _essence(F.col(artist), _ARTIST_EXTRAS),
-            }
-        )
-
     wanted = lookup(catalog, pairs.select("song_id").distinct(), ["song_id"], "left_semi")
-    listed = comparable(wanted, "listed", "title", "artist_name")
-    entries = listed.select("song_id", "listed_title", "listed_artist", "duration").distinct()
-    compared = lookup(comparable(pairs, "logged", "song", "artist"), entries, ["song_id"], "left")
-    for part in ("title", "artist"):
-        longest = f"greatest(length(logged_{part}), length(listed_{part}), 1)"
+    descriptions = wanted.groupBy(
+        "song_id",
+        _essence(F.col("title"), _TITLE_EXTRAS).alias("title"),
+        _essence(F.col("artist_name"), _ARTIST_EXTRAS).alias("name"),
+        "duration",
+    ).count()
+    commonest = F.max(F.struct("count", "title", "name", "duration"))
+
+    compared = pairs.withColumns(
+        {
+            "title": _essence(F.col("song"), _TITLE_EXTRAS),
+            "name": _essence(F.col("artist"), _ARTIST_EXTRAS),
+        }
+    )
+    for kind, keys in {"same_title": ["song_id", "title"], "any_title": ["song_id"]}.items():
+        chosen = descriptions.groupBy(*keys).agg(commonest.alias(kind))
+        compared = lookup(compared, chosen, keys, "left")
+    compared = compared.withColumn("listed", F.coalesce("same_title", "any_title"))
+    for text in ("title", "name"):
+        longest = f"greatest(length({text}), length(listed.{text}), 1)"
         compared = compared.selectExpr(
             "*",
-            f"levenshtein(logged_{part}, listed_{part}) AS {part}_edits",
-            f"1 - {part}_edits / {longest} AS {part}_likeness",
+            f"levenshtein({text}, listed.{text}) AS {text}_edits",
+            f"1 - {text}_edits / {longest} AS {text}_likeness",
         )
-    return (
-        compared.withColumn("seconds_apart", F.abs(F.col("length") - F.col("duration")))
-        .select(*pairs.columns, classifier.as_features([F.expr(sql) for sql in _FEATURES]))
-        .groupBy(*pairs.columns)
-        .agg(F.max("features").alias("features"))
-    )
+    compared = compared.withColumn("seconds_apart", F.expr("abs(length - listed.duration)"))
+    return compared.select(*pairs.columns, classifier.as_features(list(map(F.expr, _FEATURES))))
 
 
 def learn_matches(
@@ -91,7 +94,7 @@ def learn_matches(
 
 
 def score_pairs(warehouse: Warehouse, pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Score new distinct pairs of `song`, `artist`, `length` and `song_id` with the saved model."""
+    """Score new pairs of `song`, `artist`, `length` and `song_id` with the saved model."""
     return _judge(classifier.load(warehouse, MATCH_SCORES), pair_features(pairs, catalog))
 
 

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
-from playmart.functions.events import OFFER_PAGE, UPGRADE_PAGE, is_known_user, is_play
+from playmart.functions.events import (
+    DOWNGRADE_PAGE,
+    OFFER_PAGE,
+    UPGRADE_PAGE,
+    is_known_user,
+    is_play,
+)
 from playmart.models import classifier
 from playmart.models.history import future, history
 from playmart.schemas import TableSpec
@@ -27,16 +33,16 @@ _SCORED = {"userid": "bigint", "recent_plays": "bigint"}
 CHURN_SCORES = TableSpec("churn_scores", {**_SCORED, "churn_probability": "double"})
 UPGRADE_SCORES = TableSpec("upgrade_scores", {**_SCORED, "upgrade_probability": "double"})
 
-# Aggregates over a user's days as known at a snapshot; `age` is 1 for the day before it.
+# Aggregates over a user's days as known at a snapshot; `age` is 1 for the day before it. The two
+# rates are damped by an extra week and 50 extra events, so that a newcomer's are not extreme.
 _TRAITS = {
     "recent_plays": f"sum(plays) FILTER (WHERE age <= {RECENT_DAYS})",
-    "last_week_plays": "sum(plays) FILTER (WHERE age <= 7)",
-    "recent_days": f"count_if(plays > 0 AND age <= {RECENT_DAYS})",
-    "earlier_days": f"count_if(plays > 0 AND age BETWEEN {RECENT_DAYS + 1} AND {2 * RECENT_DAYS})",
+    "recent_days": f"count_if(plays > 0 AND age <= {HORIZON_DAYS})",
+    "days_per_month": "28 * count_if(age <= 56) / (least(max(age), 56) + 7)",
     "days_silent": "min(age) FILTER (WHERE plays > 0)",
     "days_known": f"least(max(age), {RECENT_DAYS})",
-    "recent_offers": f"sum(offers) FILTER (WHERE age <= {RECENT_DAYS})",
-    "offers_per_hundred": "100 * sum(offers) / (20 + sum(free_events))",
+    "offers_per_hundred": "100 * (sum(offers) + 0.7) / (sum(free_events) + 50)",
+    "downgrades": "sum(downgrades)",
     "is_free": "int(coalesce(max(last_free) > max(last_other), max(last_free) IS NOT NULL))",
 }
 
@@ -60,6 +66,7 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         "plays": F.count_if(is_play()),
         "offers": F.count_if(F.col("page") == OFFER_PAGE),
         "upgrades": F.count_if(F.col("page") == UPGRADE_PAGE),
+        "downgrades": F.count_if(F.col("page") == DOWNGRADE_PAGE),
         "free_events": F.count_if(is_free),
     }
     latest = {

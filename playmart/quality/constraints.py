@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from playmart.functions.events import has
 from playmart.functions.numbers import sum_or_zero
 from playmart.schemas import TableSpec
 from playmart.sources.frames import union_all
+from playmart.star.matching import LOGGED_SONG, SongIndex
 
 
 @dataclass(frozen=True)
@@ -83,22 +85,33 @@ def changed_users(user_versions: DataFrame) -> DataFrame:
     )
 
 
-def orphan_keys(matches: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """The fact's keys that a dimension lacks, with their fact rows and earliest `ts`.
+def orphan_keys(plays: DataFrame, songs: SongIndex, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys of the fact that a dimension lacks, with their fact rows and earliest `ts`.
 
-    `matches` is the fact with a number of `copies` per row. A dimension's first column is its
-    key and has the same name in the fact.
+    `stored` has the tables users, songs and artists, each with its key first. The fact is never
+    built: a user's plays meet only the number of their matches, and ids meet only play counts.
     """
-    keys = {name: table.columns[0] for name, table in dimensions.items()}
-    as_rows = ", ".join(f"'{name}', string({key})" for name, key in keys.items())
-    used = (
-        matches.selectExpr("*", f"stack({len(keys)}, {as_rows}) AS (dimension, key_value)")
+    per_song = plays.groupBy(*LOGGED_SONG).agg(
+        F.count("*").alias("plays"), *[F.min(name).alias(name) for name in ("ts", "start_time")]
+    )
+    song_keys = songs.count_matches(per_song).selectExpr(
+        "stack(2, 'songs', songid, 'artists', artistid) AS (dimension, key_value)",
+        "copies * plays AS copies",
+        "ts",
+    )
+    user_keys = (
+        songs.without_ids()
+        .count_matches(plays)
+        .selectExpr("'users' AS dimension", "string(userid) AS key_value", "copies", "ts")
+    )
+    known = union_all(
+        table.selectExpr(f"'{name}' AS dimension", f"string({table.columns[0]}) AS key_value")
+        for name, table in stored.items()
+    )
+    return (
+        user_keys.unionByName(song_keys)
         .where(has("key_value"))
         .groupBy("dimension", "key_value")
         .agg(F.sum("copies").alias("fact_rows"), F.min("ts").alias("first_ts"))
+        .join(known, ["dimension", "key_value"], "left_anti")
     )
-    stored = union_all(
-        table.selectExpr(f"'{name}' AS dimension", f"string({keys[name]}) AS key_value")
-        for name, table in dimensions.items()
-    )
-    return used.join(stored, ["dimension", "key_value"], "left_anti")

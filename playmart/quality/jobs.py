@@ -69,8 +69,7 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "songs": read_dataset(spark, data_dir, datasets.PRIOR_SONGS),
         "artists": read_dataset(spark, data_dir, datasets.PRIOR_ARTISTS),
     }
-    matches = SongIndex.of(catalog, EXACT).count_matches(logged_plays(events))
-    return constraints.orphan_keys(matches, stored)
+    return constraints.orphan_keys(logged_plays(events), SongIndex.of(catalog, EXACT), stored)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from playmart.star.profiles import Profile
 def key_census(profile: Profile, events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five tables with their keys and required columns; the fact has its natural key."""
     plays = facts.logged_plays(events, profile.anonymous_plays)
-    matches = SongIndex.of(catalog, profile.rule).count_matches(plays)
+    matches = SongIndex.of(catalog, profile.rule).without_ids().count_matches(plays)
     return _tables(profile, events, catalog, matches)
 
 

@@ -91,6 +91,11 @@ class SongIndex:
         """The same index, computed now, for use in many joins."""
         return SongIndex(self.rule, materialise(self.entries))
 
+    def without_ids(self) -> SongIndex:
+        """An index that only knows how many rows match, so that a join adds no rows."""
+        totals = self.entries.groupBy(*MATCH_KEY).agg(F.sum("copies").alias("copies"))
+        return SongIndex(self.rule, totals)
+
     def count_matches(self, plays: DataFrame) -> DataFrame:
         """One row per play and matching ids, so that a report can add up `copies`.
 
