@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.sources.frames import union_all
@@ -36,28 +36,17 @@ def run_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     seq = count(1)
     reports = []
     for name, columns in CHECKED.items():
-        copies = "copies" if "copies" in tables[name].columns else "1"
-        checks = [(NOT_EMPTY, "string(NULL)", "true")]
-        checks += [(NO_NULLS, f"'{column}'", f"{column} IS NULL") for column in columns]
-        results = [
-            F.expr(
-                f"struct({next(seq)} AS seq, '{name}' AS table_name, '{check}' AS check_name, "
-                f"{column} AS column_name, zeroifnull(sum(if({counted}, {copies}, 0))) AS observed)"
-            )
-            for check, column, counted in checks
-        ]
-        reports.append(tables[name].agg(F.array(*results).alias("results")))
-    passed = f"if(result.check_name = '{NOT_EMPTY}', result.observed > 0, result.observed = 0)"
+        rows = tables[name]
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+        results = [_check(next(seq), name, column, copies) for column in (None, *columns)]
+        reports.append(rows.agg(F.array(*results).alias("results")))
+    first_failed = F.array_min(F.filter("results", lambda result: ~result["passed"])["seq"])
     return (
         union_all(reports)
-        .agg(F.flatten(F.collect_list("results")).alias("results"))
-        .selectExpr(
-            "explode(array_sort(results)) AS result",
-            f"array_min(filter(results, result -> NOT {passed}).seq) AS first_failed",
-        )
-        .selectExpr(
-            "result.*", f"{passed} AS passed", "result.seq <=> first_failed AS first_failure"
-        )
+        .agg(F.sort_array(F.flatten(F.collect_list("results"))).alias("results"))
+        .select(F.inline("results"), first_failed.alias("first_failed"))
+        .withColumn("first_failure", F.col("seq").eqNullSafe(F.col("first_failed")))
+        .drop("first_failed")
     )
 
 
@@ -76,3 +65,16 @@ def require_passed(results: Iterable[Row]) -> None:
     failure = first_failure(results)
     if failure:
         raise QualityError(f"Quality check failed: {failure}")
+
+
+def _check(seq: int, table: str, column: str | None, copies: Column) -> Column:
+    """The aggregate for one check: of a column's nulls or, without a column, of the row count."""
+    observed = F.zeroifnull(F.sum(F.when(F.isnull(column), copies) if column else copies))
+    return F.struct(
+        F.lit(seq).alias("seq"),
+        F.lit(table).alias("table_name"),
+        F.lit(NO_NULLS if column else NOT_EMPTY).alias("check_name"),
+        F.lit(column).cast("string").alias("column_name"),
+        observed.alias("observed"),
+        (observed == 0 if column else observed > 0).alias("passed"),
+    )

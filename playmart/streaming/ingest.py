@@ -65,7 +65,8 @@ def watch_lines(
 ) -> DataFrame:
     """Route a stream of event lines to staging and quarantine, and count them in `file_quality`.
 
-    A file is flagged while its rejected share of non-blank lines exceeds `alert_rate`.
+    A file is flagged while its rejected share of non-blank lines exceeds `alert_rate`. Lines are
+    appended, so the warehouse must not be one that a refresh fills from the same files.
     """
     table = warehouse.table(FILE_QUALITY)
     outcome = F.col("outcome")

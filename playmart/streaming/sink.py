@@ -36,8 +36,11 @@ class Batch:
     rows: DataFrame
 
     def is_in(self, table: StoredTable) -> bool:
-        """Whether the table has already taken this batch."""
-        return table.current().notes.get(self._note, -1) >= self.number
+        """Whether the table has already taken this batch. Only its last one is ever replayed."""
+        last = table.current().notes.get(self._note, -1)
+        if last > self.number:
+            raise RuntimeError(f"{table.spec.name} is ahead of its stream's checkpoint")
+        return last == self.number
 
     def publish(self, table: StoredTable, folders: Sequence[str], append: bool = False) -> None:
         """Publish what this batch made of the table, unless an earlier attempt did."""

@@ -13,7 +13,7 @@ from playmart.streaming import jobs, sql
 from playmart.streaming.activity import LEAD_UP_MS, VISIT_GAP_MS
 from playmart.streaming.sink import Batch
 from tests.comparing import assert_matches_sql, bag
-from tests.rows import play, write_table
+from tests.rows import events, play, write_table
 
 STREAMS = {
     "stream_songplays": "app_events",
@@ -67,8 +67,8 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
 
 
 def test_a_table_in_date_folders_is_streamed_in_place(spark, warehouse, awkward_data, tmp_path):
-    events = read_events(spark, awkward_data)
-    events.write.partitionBy("log_date").parquet(str(tmp_path / "app_events.parquet"))
+    history = read_events(spark, awkward_data)
+    history.write.partitionBy("log_date").parquet(str(tmp_path / "app_events.parquet"))
     stored = jobs.stream_dedupe_events(spark, str(tmp_path), warehouse.folder.path)
     assert_matches_sql(stored, sql.STREAM_DEDUPE_EVENTS, awkward_data)
     assert warehouse.table_names() == ["unique_events"]
@@ -103,6 +103,13 @@ def test_a_late_event_joins_two_visits_and_leaves_distant_weeks_alone(warehouse,
     assert len(files & set(warehouse.read("visits").inputFiles())) == 1
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, warehouse):
+    table, rows = warehouse.table(APP_EVENTS), events(spark, [play()])
+    Batch("plays", 5, rows).append(table, rows)
+    with pytest.raises(RuntimeError, match="ahead"):
+        Batch("plays", 0, rows).append(table, rows)
+
+
 def test_an_upgrade_finds_its_plays_whichever_arrives_first(deliver):
     moment = 5 * LEAD_UP_MS + 7
     upgrade = play(ts=moment, page="Submit Upgrade")
