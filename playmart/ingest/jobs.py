@@ -10,7 +10,7 @@ from playmart.ingest import reports
 from playmart.ingest.feeds import EVENTS, SONGS, Feed
 from playmart.ingest.staging import stage_archive, stage_lines
 from playmart.sources.datasets import LOG_UPLOADS, read_dataset
-from playmart.sources.frames import spread, union_all
+from playmart.sources.frames import union_all
 from playmart.sources.raw_files import read_lines, split_lines
 from playmart.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def skip_unreadable_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stage device uploads up to each file's first read error and report how far each got."""
-    lines = split_lines(spread(read_dataset(spark, data_dir, LOG_UPLOADS)))
+    lines = split_lines(read_dataset(spark, data_dir, LOG_UPLOADS))
     return reports.file_outcomes(stage_lines(Warehouse(spark, warehouse), EVENTS, lines))
 
 

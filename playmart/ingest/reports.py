@@ -9,6 +9,7 @@ from playmart.ingest import json_text
 from playmart.ingest.feeds import Feed
 from playmart.ingest.records import LOADED, UNREADABLE, parse_lines
 from playmart.ingest.staging import line_counts
+from playmart.sources.frames import spread
 from playmart.sources.raw_files import list_files, read_lines
 
 
@@ -19,8 +20,8 @@ def reconcile(spark: SparkSession, feed: Feed, location: str) -> DataFrame:
         F.count_if("selected").alias("files_found"),
         F.count_if(~F.col("selected")).alias("files_ignored"),
     )
-    lines = parse_lines(read_lines(spark, location, feed.files), feed.fields).agg(*line_counts())
-    both = files.unionByName(lines, allowMissingColumns=True)
+    parsed = parse_lines(spread(read_lines(spark, location, feed.files)), feed.fields)
+    both = files.unionByName(parsed.agg(*line_counts()), allowMissingColumns=True)
     return both.agg(source, *[F.sum(name).alias(name) for name in both.columns])
 
 
@@ -58,7 +59,8 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     # Lines come in few shapes, so shapes are counted first and only then taken apart.
     shapes = (
-        lines.select("file_path", members.alias("members"))
+        spread(lines)
+        .select("file_path", members.alias("members"))
         .groupBy(
             "file_path",
             F.reverse(F.map_keys("members")).alias("keys"),

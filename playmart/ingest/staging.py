@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.ingest.feeds import Feed
 from playmart.ingest.records import BLANK, LOADED, MALFORMED, REJECTED, UNREADABLE, parse_lines
 from playmart.schemas import TableSpec
+from playmart.sources.frames import spread
 from playmart.sources.raw_files import read_lines
 from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
 
@@ -40,7 +41,7 @@ class ParsedLoad:
 
 def write_parsed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> ParsedLoad:
     table = warehouse.table(_parsed_spec(feed))
-    folders = table.write(parse_lines(lines, feed.fields), part=F.col("outcome"))
+    folders = table.write(parse_lines(spread(lines), feed.fields), part=F.col("outcome"))
     return ParsedLoad(warehouse, feed, folders)
 
 

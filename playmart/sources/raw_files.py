@@ -19,7 +19,7 @@ from playmart.functions.text import LATIN_1
 from playmart.schemas import TableSpec
 from playmart.sources import datasets
 from playmart.sources.filesystem import Folder
-from playmart.sources.frames import small_frame, spread
+from playmart.sources.frames import small_frame
 from playmart.sources.line_numbers import number_lines
 
 # By default a stream overlooks a new file that is a week older than the newest it has seen.
@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
     """Every line of the selected files; no rows if nothing matches."""
     folder = Folder(spark, location)
     if is_archive(location):
-        selected = spread(_read_archive(folder, files).where(files.selects_archived()))
+        selected = _read_archive(folder, files).where(files.selects_archived())
         return split_lines(selected) if "content" in files.archive.columns else selected
     return _read_folder(folder, files)
 

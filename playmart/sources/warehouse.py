@@ -77,13 +77,15 @@ class Warehouse:
             table.publish(table.write(rows.hint("rebalance")))
 
     def unused_folders(self) -> list[str]:
-        """The loads that no table's current version uses: superseded, refused or still running."""
-        loads, used = set(), set()
-        for name in self.folder.names():
-            loads.update(f"{name}/{load}" for load in (self.folder / name).names(f"{_LOAD}*"))
-            folders = self._by_name(name).current().folders
-            used.update(folder.partition(_PART_MARK)[0] for folder in folders)
-        return [(self.folder / load).path for load in sorted(loads - used)]
+        """The folders that no table's current version uses: superseded, refused or unfinished."""
+        names = self.folder.names()
+        used = {folder for name in names for folder in self._by_name(name).current().folders}
+        written = set()
+        for name in names:
+            for load in (self.folder / name).names(f"{_LOAD}*"):
+                parts = (self.folder / name / load).names(f"{_PART}=*")
+                written.update([f"{name}/{load}/{part}" for part in parts] or [f"{name}/{load}"])
+        return [(self.folder / folder).path for folder in sorted(written - used)]
 
     def _by_name(self, name: str) -> StoredTable:
         return self.table(TableSpec(name, {}))

@@ -15,7 +15,6 @@ from playmart.ingest.staging import write_parsed
 from playmart.plans.refresh import Refresh
 from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
-from playmart.sources.frames import spread
 from playmart.sources.raw_files import finish_batch, stream_lines
 from playmart.sources.warehouse import Warehouse
 from playmart.star.loading import LoadResult
@@ -97,7 +96,7 @@ def watch_lines(
 
 
 def _stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch) -> DataFrame:
-    load = write_parsed(warehouse, feed, spread(finish_batch(batch.rows)))
+    load = write_parsed(warehouse, feed, finish_batch(batch.rows))
     for table, folders in load.destinations():
         batch.publish(table, folders, append=True)
     return load.lines

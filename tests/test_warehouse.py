@@ -103,8 +103,9 @@ def test_superseded_and_unpublished_loads_are_listed_as_unused(spark, warehouse)
     table, rows = warehouse.table(THINGS), things(spark, (1, "a"))
     superseded, unpublished = table.write(rows), table.write(rows)
     table.publish(superseded)
-    table.publish(table.write(rows, part=F.col("name")))
-    expected = [(warehouse.folder / name).path for name in superseded + unpublished]
+    kept_part, dropped_part = table.write(rows, part=F.col("name"))
+    table.publish([kept_part])
+    expected = map(table.path_of, [*superseded, *unpublished, dropped_part])
     assert sorted(warehouse.unused_folders()) == sorted(expected)
 
 
