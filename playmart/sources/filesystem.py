@@ -24,6 +24,11 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The escaped URI with scheme and host, which means the same in every process."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
