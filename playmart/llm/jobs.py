@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import mixing, quality_rules
+from playmart.llm import mixing, quality_rules, toxicity
+from playmart.llm.capture_index import merge_index, with_histories
+from playmart.llm.decontamination import mark_contaminated
 from playmart.llm.documents import or_empty
+from playmart.llm.jaccard_join import similarity_classes
 from playmart.llm.line_dedup import drop_repeated_lines
-from playmart.llm.tables import DOCUMENTS
+from playmart.llm.suffix_dedup import remove_repeated_spans
+from playmart.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from playmart.llm.warc import read_archives, write_archives
 from playmart.sources.datasets import read_dataset
 from playmart.sources.frames import spread
-from playmart.sources.scratch import materialise
+from playmart.sources.scratch import materialise, scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
@@ -22,6 +27,24 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, DOCUMENTS))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked to."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeated passages, and a digest of what is left."""
+    docs = read_documents(spark, data_dir)
+    sized = docs.withColumn("n_bytes", F.octet_length(or_empty("text")).cast("bigint"))
+    return remove_repeated_spans(sized).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what is left."""
     return drop_repeated_lines(read_documents(spark, data_dir)).select(
@@ -29,6 +52,17 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, of how many items, and how closely."""
+    benchmark = read_dataset(spark, data_dir, BENCHMARK)
+    return mark_contaminated(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it and its source pass the quality rules."""
     return quality_rules.judge_documents(read_documents(spark, data_dir)).select(
@@ -36,6 +70,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_documents(spark, data_dir)
+    return toxicity.with_scores(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, by default in a scratch folder, and index what is read back."""
+    folder = folder or scratch_path(spark, "archives")
+    write_archives(spread(read_dataset(spark, data_dir, PAGES)), folder)
+    index = merge_index(read_archives(spark, folder, with_payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return with_histories(index).select(*record, "url_key", "position", "capture_no")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, and its source's target."""
     docs = read_documents(spark, data_dir)
@@ -50,6 +104,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept for measuring the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_dataset(docs.sparkSession, data_dir, LABELS)
+    return toxicity.train(docs, labels.where(~is_held_out()))
+
+
 def standard_mix(source_sizes: DataFrame) -> DataFrame:
     weighted = mixing.with_cycling_weights(source_sizes, SOURCE_WEIGHTS)
     return mixing.plan_mix(weighted, MIX_BUDGET_SHARE, MIX_MAX_REPEATS)
