@@ -71,6 +71,8 @@ class Shingles:
             holds = np.zeros((n_texts, local[-1] + 1), np.float32)
             holds[texts[cells], local] = 1
             common += holds[left] @ holds[right].T
+        places = np.arange(n_texts)
+        common = np.where(places[left, None] == places[right], sizes[right], common)
         return common / (sizes[left, None] + sizes[right] - common)
 
 
