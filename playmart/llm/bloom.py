@@ -62,12 +62,15 @@ def screened_join(rows: DataFrame, findings: DataFrame, on: Sequence[str], how:
     """An inner, left, semi or anti join that shuffles only the `rows` that may have a finding.
 
     Meant for a scan of wide rows, few of which match; it is read twice if unmatched rows are
-    kept. Findings too many for a broadcast filter are joined in the ordinary way.
+    kept. Findings under the session's broadcast threshold need no filter, and those too many for
+    a broadcast filter are joined in the ordinary way.
     """
     findings, measured = materialise_measured(findings, count=F.count("*"))
+    if is_broadcastable(findings):
+        return lookup(rows, F.broadcast(findings), on, how)
     key_hash = F.xxhash64(*on)
     screen = BlockedBloomFilter(findings, key_hash, measured["count"])
-    if is_broadcastable(findings) or not screen.fits_broadcast:
+    if not screen.fits_broadcast:
         return lookup(rows, findings, on, how)
 
     joined = lookup(screen.possible_hits(rows, key_hash), findings, on, how)

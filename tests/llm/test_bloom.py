@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm import bloom
 from playmart.llm.bloom import BlockedBloomFilter, screened_join
+from playmart.sources.frames import estimated_bytes
+from playmart.sources.scratch import materialise
 from tests.comparing import bag
 from tests.plan_rules import physical_plan
 
@@ -22,6 +24,14 @@ def test_every_key_passes_and_few_others(spark, fits):
     assert keys == 10_000 and 0 < others < 300
 
 
+def test_findings_just_under_the_threshold_leave_the_rows_unshuffled(spark, configure):
+    findings = spark.range(0, 9000, 9, 1).toDF("key")
+    size = estimated_bytes(materialise(findings))
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(size + 50)})
+    joined = screened_join(spark.range(50_000).toDF("key"), findings, ["key"], "left")
+    assert "Exchange hashpartitioning" not in physical_plan(joined)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_screened_join_equals_a_plain_one(spark, fits, how):
     rows = spark.range(5000).selectExpr("nullif(id % 4000, 7) AS key", "id")
