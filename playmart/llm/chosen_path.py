@@ -2,8 +2,10 @@
 
 Each set is embedded as a sketch of tokens. A bucket samples one over the threshold token places on
 average, and splits on each by the token found there. Two sets at the threshold therefore stay
-together on one path on average, while unlike sets part. Small buckets are compared by brute force
-and the others split again. Enough independent runs for the target recall share each pass.
+together on one path on average, while unlike sets part. Small buckets are compared by brute force,
+buckets of sets that are all alike are kept whole, and the others split again. Enough independent
+runs for the target recall share each pass. Spark splits a bucket until it fits a task, and the
+task carries the recursion on from there.
 """
 
 from __future__ import annotations
@@ -32,16 +34,21 @@ _GROUPS = "group bigint, doc_id bigint, size bigint, leader bigint"
 
 _SPLITS_PER_PASS = 3
 _PASSES = 4
-_MEMBERS_AT_ONCE = 50_000
+_MEMBERS_PER_LOT = 50_000
 
 
 @dataclass(frozen=True)
 class ChosenPath:
-    """Finds a pair at `threshold` with a chance of at least `recall`, and closer pairs more surely."""
+    """Finds a pair at `threshold` with a chance of at least `recall`, and closer pairs more surely.
+
+    Buckets of up to `small_bucket` sets are brute-forced, and those of up to `task_bucket` sets
+    are finished within one task.
+    """
 
     threshold: float = 0.8
     recall: float = 0.995
-    small_bucket: int = 128
+    small_bucket: int = 64
+    task_bucket: int = 20_000
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -80,72 +87,101 @@ def candidate_groups(sketches: DataFrame, search: ChosenPath) -> DataFrame:
     splitting = sketches.withColumns({"size": F.lit(2**62), "path": roots})
 
     # A bucket that splitting no longer thins holds sets that are truly alike.
-    is_small = F.col("size") <= search.small_bucket
+    fits_task = F.col("size") <= search.task_bucket
     is_dense = F.col("size") >= F.col("parent_size") * search.threshold**_SPLITS_PER_PASS
-    leaves, n_in_small = [], 0
+    finished, n_for_tasks = [], 0
     for passes_left in reversed(range(_PASSES)):
-        is_leaf = is_small | is_dense | F.lit(passes_left == 0)
+        is_finished = fits_task | is_dense | F.lit(passes_left == 0)
         members, measured = materialise_measured(
-            _shared_buckets(splitting.mapInArrow(partial(_split, search), _PATHS)),
-            small=F.count_if(is_small),
-            unfinished=F.count_if(~is_leaf),
+            _shared_buckets(splitting.mapInArrow(partial(_split_batches, search), _PATHS)),
+            for_tasks=F.count_if(fits_task),
+            unfinished=F.count_if(~is_finished),
         )
-        leaves.append(members.where(is_leaf))
-        n_in_small += measured["small"]
+        finished.append(members.where(is_finished).withColumn("passes_left", F.lit(passes_left)))
+        n_for_tasks += measured["for_tasks"]
         if not measured["unfinished"]:
             break
-        splitting = lookup(members.where(~is_leaf), sketches, ["doc_id"])
+        splitting = lookup(members.where(~is_finished), sketches, ["doc_id"])
 
-    leaf_members = union_all(leaves)
-    n_lots = max(shuffle_partitions(sketches.sparkSession), n_in_small // _MEMBERS_AT_ONCE)
-    compared = (
-        lookup(leaf_members.where(is_small).select("path", "doc_id"), sketches, ["doc_id"])
+    members = union_all(finished)
+    n_lots = max(shuffle_partitions(sketches.sparkSession), n_for_tasks // _MEMBERS_PER_LOT)
+    from_tasks = (
+        lookup(members.where(fits_task).select("path", "doc_id", "passes_left"), sketches, ["doc_id"])
         .withColumn("lot", F.pmod("path", F.lit(n_lots)).cast("int"))
         .repartitionById(n_lots, "lot")
         .groupBy("lot")
-        .applyInArrow(lambda lot: _brute_force(search, lot), _GROUPS)
+        .applyInArrow(lambda lot: pa.concat_tables(_recurse(search, lot)), _GROUPS)
     )
-    dense = leaf_members.where(~is_small).selectExpr("path AS group", "doc_id", "size", "leader")
-    return materialise(compared.distinct().unionByName(dense))
+    whole = members.where(~fits_task).selectExpr("path AS group", "doc_id", "size", "leader")
+    return materialise(from_tasks.distinct().unionByName(whole))
 
 
-def _split(search: ChosenPath, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each member a few splits down. A path's hash decides what it samples."""
+def _split(
+    search: ChosenPath, sketches: np.ndarray, members: np.ndarray, paths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Follow rows of `sketches` from their paths a pass further. A path's hash is its sample."""
     children, extra_child = divmod(1 / search.threshold, 1)
-    for batch in batches:
-        sketches, members = _sketch_matrix(batch), np.arange(len(batch))
-        paths = scramble(batch["path"].to_numpy())
-        for _ in range(_SPLITS_PER_PASS):
-            parent, child = expand(int(children) + (paths / 2.0**64 < extra_child))
-            draws, members = scramble(paths[parent] + child.astype(np.uint64)), members[parent]
-            paths = scramble(draws + sketches[members, draws % SKETCH_TOKENS])
-        yield pa.record_batch(
-            {
-                "path": paths.astype(np.int64),
-                "doc_id": batch["doc_id"].take(members),
-                "parent_size": batch["size"].take(members),
-            }
-        )
+    paths = scramble(paths)
+    for _ in range(_SPLITS_PER_PASS):
+        parent, child = expand(int(children) + (paths / 2.0**64 < extra_child))
+        draws, members = scramble(paths[parent] + child.astype(np.uint64)), members[parent]
+        paths = scramble(draws + sketches[members, draws % SKETCH_TOKENS])
+    return members, paths.astype(np.int64)
+
 
+def _split_batches(search: ChosenPath, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        everyone = np.arange(len(batch))
+        members, paths = _split(search, _sketch_matrix(batch), everyone, batch["path"].to_numpy())
+        ids, sizes = batch["doc_id"].take(members), batch["size"].take(members)
+        yield pa.record_batch({"path": paths, "doc_id": ids, "parent_size": sizes})
+
+
+def _recurse(search: ChosenPath, lot: pa.Table) -> Iterator[pa.Table]:
+    """The `_GROUPS` of many buckets that fit a task, all worked on together pass by pass."""
+    ids, sketches = lot["doc_id"].to_numpy(), _sketch_matrix(lot)
+    members, paths = np.arange(len(lot)), lot["path"].to_numpy()
+    for passes_done in range(_PASSES):
+        order = np.lexsort([ids[members], paths])
+        members, paths = members[order], paths[order]
+        _, firsts, bucket, sizes = np.unique(paths, True, True, True)
+
+        # Each member and the one halfway round its bucket are a sample of the bucket's pairs.
+        opposite = firsts[bucket] + (expand(sizes)[1] + sizes[bucket] // 2) % sizes[bucket]
+        agreement = _agreement(sketches, members, members[opposite])
+        is_dense = np.bincount(bucket, agreement) >= sizes * search.min_agreement
+        is_small = sizes[bucket] <= search.small_bucket
+        is_last_pass = lot["passes_left"].to_numpy()[members] == passes_done
+        splits = ~(is_small | is_dense[bucket] | is_last_pass)
+
+        leaders = _brute_force(search, sketches, members, paths, np.flatnonzero(is_small))
+        yield _groups(ids[members], np.where(is_small | splits, leaders, firsts[bucket]))
+        members, paths = _split(search, sketches, members[splits], paths[splits])
+        if not len(members):
+            break
 
-def _brute_force(search: ChosenPath, members: pa.Table) -> pa.Table:
-    """Compare the sketches within each of many small buckets, and group those that agree."""
-    members = members.sort_by([("path", "ascending"), ("doc_id", "ascending")])
-    paths, ids = members["path"].to_numpy(), members["doc_id"].to_numpy()
-    sketches, min_agreement = _sketch_matrix(members), search.min_agreement
 
-    rows, alike = np.arange(len(ids), dtype=np.int32), [np.zeros((2, 0), np.int32)]
+def _brute_force(
+    search: ChosenPath, sketches: np.ndarray, members: np.ndarray, paths: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Compare all sketches within the buckets of `rows`; gives each row the first that it joins."""
+    alike, min_agreement = [np.zeros((2, 0), np.int64)], search.min_agreement
     for distance in range(1, search.small_bucket):
-        rows = rows[rows + distance < len(ids)]
+        rows = rows[rows + distance < len(paths)]
         rows = rows[paths[rows] == paths[rows + distance]]
-        agreement = (sketches[rows] == sketches[rows + distance]).sum(axis=1, dtype=np.uint8)
-        agreeing = rows[agreement >= min_agreement]
-        alike.append(np.stack([agreeing, agreeing + distance]))
-    leaders = least_connected(len(ids), *np.hstack(alike))
+        agrees = _agreement(sketches, members[rows], members[rows + distance]) >= min_agreement
+        alike.append(np.stack([rows[agrees], rows[agrees] + distance]))
+    return least_connected(len(paths), *np.hstack(alike))
+
+
+def _agreement(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8)
+
 
-    # A group is named after its members, so that runs which find the same one agree.
+def _groups(ids: np.ndarray, leaders: np.ndarray) -> pa.Table:
+    """A group is named after its members, so that the runs which find the same one agree."""
     names = np.zeros(len(ids), np.int64)
-    np.add.at(names, leaders, scramble(~ids).astype(np.int64))
+    np.add.at(names, leaders, scramble(scramble(ids) + 1).astype(np.int64))
     sizes = np.bincount(leaders)[leaders]
     groups = {"group": names[leaders], "doc_id": ids, "size": sizes, "leader": ids[leaders]}
     return pa.table(groups).filter(sizes > 1)

@@ -24,6 +24,7 @@ from playmart.llm.documents import keyed, or_empty, unpacked
 from playmart.llm.shingles import Shingles
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialise
 
 SHINGLE_WORDS = 5
@@ -85,7 +86,7 @@ def _classes(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFra
     linked = materialise(
         _lower_cased(candidate_texts.dropDuplicates(["doc_id"]))
         .join(seats, "doc_id")
-        .repartition("tile")
+        .repartition(shuffle_partitions(docs.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _link_tile(tile, search.threshold, shingle_words), _LINKED)
     )

@@ -47,7 +47,7 @@ def test_classes_and_links_equal_those_of_brute_force(spark, monkeypatch):
     by_id = {(n * 7919) % 1009 - 500: text for n, text in enumerate(texts)}
 
     docs = with_clashing_columns(documents(spark, by_id.items()))
-    found = similarity_classes(docs, ChosenPath(recall=0.9999, small_bucket=8)).collect()
+    found = similarity_classes(docs, ChosenPath(recall=0.9999, small_bucket=8, task_bucket=100)).collect()
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == plain.similarity_classes(by_id)
 
 
