@@ -26,7 +26,7 @@ from playmart.llm.bloom import screened_join
 from playmart.llm.documents import packed, unpacked, valid_text
 from playmart.llm.folding import SPACE, FoldedTexts, folding_table
 from playmart.llm.sharing import SharedValue
-from playmart.sources.scratch import materialise_measured
+from playmart.sources.scratch import materialise, materialise_measured
 
 TOXIC_FROM = 0.5
 
@@ -101,7 +101,8 @@ def train(
     regression = LogisticRegression(
         regParam=1 / counted["all"], standardization=False, maxIter=60, tol=1e-4
     )
-    fitted = regression.fit(vectors.repartition(math.ceil(counted["all"] / _EXAMPLES_PER_TASK)))
+    n_tasks = math.ceil(counted["all"] / _EXAMPLES_PER_TASK)
+    fitted = regression.fit(materialise(vectors).coalesce(n_tasks))
     weights = ratios * fitted.coefficients.toArray()
     return replace(model, slots=slots, weights=weights, intercept=fitted.intercept)
 
