@@ -17,8 +17,8 @@ FAULTS = ("bad_value", "overflow", "too_long")
 
 _NUMBER = r"r'\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z'"
 _INTEGER = r"r'\A *[+-]?\d++ *\z'"
-# What `from_json` returns for a number such as 1e400.
-_BEYOND_DOUBLE = """('"Infinity"', '"-Infinity"')"""
+# How `from_json` spells the numbers that it does not keep as written: -0, fractions and 1e400.
+_RESPELT = r"""r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'"""
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ class Field(ABC):
     def value(self, text: str) -> str:
         """The staged value."""
 
+    @abstractmethod
+    def needs_source_text(self, text: str) -> str:
+        """The condition under which reading a number as a double may have changed the value."""
+
     @abstractmethod
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         """The condition under which the field has each of the `FAULTS` that it can have."""
@@ -48,6 +52,9 @@ class Text(Field):
         surely_fits = f"octet_length({text}) <= {MAX_TEXT_CHARS}"
         return f"if({surely_fits}, {text}, left({text}, {MAX_TEXT_CHARS}))"
 
+    def needs_source_text(self, text: str) -> str:
+        return f"{text} < ':' AND {text} RLIKE {_RESPELT}"
+
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         was_cut = f"octet_length({value}) < octet_length({text})"
         lost_text = f"{was_cut} AND rtrim({text}) != rtrim({value})"
@@ -56,10 +63,7 @@ class Text(Field):
 
 @dataclass(frozen=True)
 class Number(Field):
-    """A number or numeric string, made whole with halves away from zero, that fits `sql_type`.
-
-    Integers and strings keep every digit. An unquoted number with a fraction is a double.
-    """
+    """A number or numeric string, made whole with halves away from zero, that fits `sql_type`."""
 
     sql_type: str
 
@@ -70,10 +74,14 @@ class Number(Field):
                  WHEN abs(try_cast({text} AS double)) < 0.25 THEN 0
                  ELSE try_cast(try_cast({text} AS decimal(19,0)) AS {self.sql_type}) END"""
 
+    def needs_source_text(self, text: str) -> str:
+        # Below 1e15 a double holds every half exactly, so it cannot carry a number past one.
+        size = f"abs(try_cast({text} AS double))"
+        return f"{text} IS NOT NULL AND coalesce({size} >= 1e15 OR {size} % 1 = 0.5, true)"
+
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         lost = f"{value} IS NULL AND {text} IS NOT NULL"
-        is_number = f"{text} RLIKE {_NUMBER} OR {text} IN {_BEYOND_DOUBLE}"
-        return {"bad_value": f"{lost} AND NOT ({is_number})", "overflow": lost}
+        return {"bad_value": f"{lost} AND NOT {text} RLIKE {_NUMBER}", "overflow": lost}
 
 
 @dataclass(frozen=True)
@@ -83,5 +91,8 @@ class UserId(Field):
     def value(self, text: str) -> str:
         return f"if({text} RLIKE {_INTEGER}, try_cast({text} AS int), {ANONYMOUS_USER})"
 
+    def needs_source_text(self, text: str) -> str:
+        return "false"
+
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         return {"overflow": f"{value} IS NULL"}

@@ -10,8 +10,8 @@ from playmart.ingest import reports
 from playmart.ingest.feeds import EVENTS, SONGS, Feed
 from playmart.ingest.staging import stage_archive, stage_lines
 from playmart.sources.datasets import LOG_UPLOADS, read_dataset
-from playmart.sources.frames import union_all
-from playmart.sources.raw_files import read_lines, split_lines
+from playmart.sources.frames import spread, union_all
+from playmart.sources.raw_files import open_location, split_lines
 from playmart.sources.warehouse import Warehouse
 
 
@@ -59,8 +59,9 @@ def skip_unreadable_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stage device uploads up to each file's first read error and report how far each got."""
-    lines = split_lines(read_dataset(spark, data_dir, LOG_UPLOADS))
-    return reports.file_outcomes(stage_lines(Warehouse(spark, warehouse), EVENTS, lines))
+    uploads = read_dataset(spark, data_dir, LOG_UPLOADS)
+    parsed = stage_lines(Warehouse(spark, warehouse), EVENTS, split_lines(spread(uploads)))
+    return reports.file_outcomes(uploads, parsed)
 
 
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +70,4 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archived_lines(spark: SparkSession, feed: Feed, data_dir: str) -> DataFrame:
-    return read_lines(spark, feed.archive_in(data_dir), feed.files)
+    return open_location(spark, feed.archive_in(data_dir), feed.files).lines()

@@ -1,7 +1,8 @@
 """SQL expressions that hold Spark's lenient `from_json` to strict JSON.
 
 Left alone, `from_json` accepts single quotes and NaN, ignores whatever follows the first value,
-and returns a nested object and a string that looks like one as the same text.
+and returns a nested object and a string that looks like one as the same text. It also refuses
+valid JSON beyond certain sizes, and passes fractions through a double.
 """
 
 from __future__ import annotations
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 STRING_MARK = "s"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+OVERLONG_KEY = "(overlong key)"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# No option lifts the parser's limit of 50,000 UTF-16 units in a key.
+_LONG_KEY_CHARS = 24_000
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'"{_VALID_CHARACTER}{{{_LONG_KEY_CHARS},}}+"(?=\s*:)'
 
 
 def is_blank(line: Column) -> Column:
@@ -41,17 +48,31 @@ def looks_flat(line: Column) -> Column:
 def is_one_value(line: Column) -> Column:
     """The line is exactly one strict JSON value, with nothing after it.
 
-    The line is read as the first item of an array whose second item is the line's own hash. That
-    hash comes back as the second and last item only if the line ended where its value ended.
+    The line is skipped over as an array's content and as a member's value, which only a single
+    value can both be. Its own hash, placed after that, comes back only if it ended no bracket.
     """
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
-    return F.slice(F.from_json(wrapped, "array<string>", STRICT), 2, 2).eqNullSafe(F.array(seal))
+    seal = F.xxhash64(line)
+    wrapped = F.format_string('{"items":[%1$s],"value":%1$s,"seal":%2$s}', line, seal)
+    parsed = F.from_json(wrapped, "seal bigint, _corrupt_record string", STRICT)
+    return parsed.eqNullSafe(F.struct(seal, F.lit(None).cast("string")))
 
 
 def mark_strings(line: Column) -> Column:
     """Valid JSON with `STRING_MARK` at the start of each key and string, for `marked_type`."""
-    return F.regexp_replace(line, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+    return F.regexp_replace(line, f'"({_STRING_CONTENT})"', f'"{STRING_MARK}$1"')
+
+
+def quote_numbers(line: Column) -> Column:
+    """Valid JSON with each number as a string, which the parser then returns as it was written."""
+    up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^-"\d]++)*+)'
+    return F.regexp_replace(line, rf"{up_to_number}([-\d][-+.\deE]*+)", '$1"$2"')
+
+
+def shorten_keys(line: Column) -> Column:
+    """The line, as valid or invalid as before, with `OVERLONG_KEY` for each very long key."""
+    up_to_key = rf'\G((?:(?!{_LONG_KEY})"{_STRING_CONTENT}"|[^"]++)*+)'
+    shortened = F.regexp_replace(line, up_to_key + _LONG_KEY, f'$1"{OVERLONG_KEY}"')
+    return F.when(F.octet_length(line) > _LONG_KEY_CHARS, shortened).otherwise(line)
 
 
 def marked_type(value: Column) -> Column:

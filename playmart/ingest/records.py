@@ -22,16 +22,22 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     `reason`; if a value is at fault, `column_name` is the alphabetically first such column.
 
     Nearly every line is a flat object, which one pass of `from_json` settles. Only the others are
-    read again, to find trailing text and nested values.
+    read again, to find trailing text and nested values. So are the few lines in which the exact
+    spelling of a number matters.
     """
-    line = F.col("line")
+    line = F.col("json")
     keys = [field.key for field in fields]
     marked = _read_as_text(json_text.mark_strings(line), [STRING_MARK + key for key in keys])
     values = ", ".join(f"{field.value(_text(field))} AS {field.column}" for field in fields)
     is_flat = F.isnull("record._unparsed") & json_text.looks_flat(line)
+    is_inexact = " OR ".join(f"({field.needs_source_text(_text(field))})" for field in fields)
+    exact = F.when(F.expr(is_inexact), _read_as_text(json_text.quote_numbers(line), keys))
     judged = (
-        lines.select("file_path", "line_no", "line", _read_as_text(line, keys).alias("record"))
-        .select("*", is_flat.alias("is_flat"), F.expr(f"struct({values}) AS typed"))
+        lines.select("file_path", "line_no", "line")
+        .withColumn("json", json_text.shorten_keys(F.col("line")))
+        .withColumn("record", _read_as_text(line, keys))
+        .withColumns({"is_flat": is_flat, "record": exact.otherwise(F.col("record"))})
+        .select("*", F.expr(f"struct({values}) AS typed"))
         .select("*", F.when(~F.col("is_flat"), marked).alias("marked"))
         .select("*", F.coalesce(_syntax_fault(line), _value_fault(fields)).alias("fault"))
         # A generator stops later filters from being pushed down with their own copy of the parse.
@@ -70,6 +76,8 @@ def _syntax_fault(line: Column) -> Column:
         .when(json_text.is_blank(line), fault(BLANK))
         .when(~json_text.is_one_value(line), fault(MALFORMED))
         .when(~json_text.starts_object(line), fault(NOT_OBJECT))
+        # A valid object fails to parse only if a staged key's value is nested too deep to copy.
+        .when(F.isnotnull("record._unparsed"), fault(FAULTS[0]))
     )
 
 

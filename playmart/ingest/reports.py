@@ -8,29 +8,24 @@ from pyspark.sql import functions as F
 from playmart.ingest import json_text
 from playmart.ingest.feeds import Feed
 from playmart.ingest.records import LOADED, UNREADABLE, parse_lines
-from playmart.ingest.staging import line_counts
-from playmart.sources.frames import spread
-from playmart.sources.raw_files import list_files, read_lines
+from playmart.ingest.staging import delivery_counts, line_counts
+from playmart.sources.raw_files import open_location
 
 
 def reconcile(spark: SparkSession, feed: Feed, location: str) -> DataFrame:
     """One row that follows a feed from files found to records loaded, without storing anything."""
-    source = F.lit(feed.name).alias("source")
-    files = list_files(spark, location, feed.files).agg(
-        F.count_if("selected").alias("files_found"),
-        F.count_if(~F.col("selected")).alias("files_ignored"),
-    )
-    parsed = parse_lines(spread(read_lines(spark, location, feed.files)), feed.fields)
-    both = files.unionByName(parsed.agg(*line_counts()), allowMissingColumns=True)
-    return both.agg(source, *[F.sum(name).alias(name) for name in both.columns])
+    source = open_location(spark, location, feed.files)
+    counts = delivery_counts(source.listing, parse_lines(source.lines(), feed.fields))
+    return counts.select(F.lit(feed.name).alias("source"), "*")
 
 
-def file_outcomes(parsed_events: DataFrame) -> DataFrame:
+def file_outcomes(files: DataFrame, parsed_events: DataFrame) -> DataFrame:
     """Per event file: whether it was read to the end, where it broke off, and what it gave."""
     stopped_at = F.col("stopped_at")
     status = F.when(stopped_at == 0, "missing").when(stopped_at > 0, "abandoned")
     return (
-        parsed_events.groupBy("file_path")
+        parsed_events.unionByName(files.select("file_path"), allowMissingColumns=True)
+        .groupBy("file_path")
         .agg(
             F.min(F.when(F.col("reason") == UNREADABLE, F.col("line_no"))).alias("stopped_at"),
             F.max(F.when(F.col("outcome") == LOADED, F.col("ts"))).alias("last_ts"),
@@ -59,7 +54,7 @@ def schema_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     # Lines come in few shapes, so shapes are counted first and only then taken apart.
     shapes = (
-        spread(lines)
+        lines.withColumn("line", json_text.shorten_keys(line))
         .select("file_path", members.alias("members"))
         .groupBy(
             "file_path",

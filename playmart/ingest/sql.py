@@ -8,8 +8,9 @@ _IS_SONG_FILE = r"regexp_full_match(file_path, 'song_data/A/[AB]/[ABC]/[^/]*\.js
 
 EVENT_LINES = f"(SELECT file_path, line_no, line FROM log_lines WHERE {_IS_EVENT_FILE})"
 SONG_LINES = rf"""(
-    SELECT file_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
-    FROM (SELECT file_path, regexp_split_to_array(content, '\r?\n') AS lines
+    SELECT file_path, generate_subscripts(lines, 1) AS line_no,
+           regexp_replace(unnest(lines), '\r?\n', '') AS line
+    FROM (SELECT file_path, regexp_extract_all(content, '[^\n]*\n|[^\n]+') AS lines
           FROM song_files WHERE {_IS_SONG_FILE}))"""
 
 SCAN_EVENT_FILES = f"SELECT * FROM {EVENT_LINES}"

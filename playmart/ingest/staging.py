@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from playmart.ingest.feeds import Feed
 from playmart.ingest.records import BLANK, LOADED, MALFORMED, REJECTED, UNREADABLE, parse_lines
 from playmart.schemas import TableSpec
-from playmart.sources.frames import spread
-from playmart.sources.raw_files import read_lines
+from playmart.sources.raw_files import open_location
 from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
 
 log = logging.getLogger(__name__)
 
+# The part for files whose reading failed. They are rejected, but a later run may try them again.
+UNREAD = "unread"
+
 
 @dataclass(frozen=True)
 class ParsedLoad:
@@ -29,35 +31,41 @@ class ParsedLoad:
     @property
     def lines(self) -> DataFrame:
         """All the lines, as `parse_lines` gave them."""
-        return self.warehouse.table(_parsed_spec(self.feed)).read_folders(self.folders)
+        return self.warehouse.table(parsed_spec(self.feed)).read_folders(self.folders)
 
     def destinations(self) -> list[tuple[StoredTable, list[str]]]:
         """The quarantine and the staging table, each with the folders meant for it."""
+        parts = [(self.feed.quarantine, {REJECTED, UNREAD}), (self.feed.staging, {LOADED})]
         return [
-            (self.warehouse.table(spec), split_parts(self.folders, outcome.__eq__)[0])
-            for spec, outcome in [(self.feed.quarantine, REJECTED), (self.feed.staging, LOADED)]
+            (self.warehouse.table(spec), split_parts(self.folders, wanted.__contains__)[0])
+            for spec, wanted in parts
         ]
 
+    def publish(self) -> None:
+        """Replace the quarantine and the staging table."""
+        for table, folders in self.destinations():
+            table.publish(folders)
+
 
 def write_parsed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> ParsedLoad:
-    table = warehouse.table(_parsed_spec(feed))
-    folders = table.write(parse_lines(spread(lines), feed.fields), part=F.col("outcome"))
-    return ParsedLoad(warehouse, feed, folders)
+    table = warehouse.table(parsed_spec(feed))
+    is_unread = (F.col("reason") == UNREADABLE) & (F.col("line_no") == 0)
+    part = F.when(is_unread, UNREAD).otherwise(F.col("outcome"))
+    return ParsedLoad(warehouse, feed, table.write(parse_lines(lines, feed.fields), part))
 
 
 def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     """Replace the feed's staging table and quarantine, and return all the parsed lines."""
     load = write_parsed(warehouse, feed, lines)
-    for table, folders in load.destinations():
-        table.publish(folders)
+    load.publish()
     return load.lines
 
 
 def stage_files(warehouse: Warehouse, feed: Feed, location: str) -> dict[str, int]:
-    """Stage the feed's files from a folder or archive; logs and returns the `line_counts`."""
-    parsed = stage_lines(warehouse, feed, read_lines(warehouse.spark, location, feed.files))
-    files_found = F.count_distinct("file_path").alias("files_found")
-    counts = parsed.agg(files_found, *line_counts()).first().asDict()
+    """Stage the feed's files from a folder or archive; logs and returns the `delivery_counts`."""
+    source = open_location(warehouse.spark, location, feed.files)
+    parsed = stage_lines(warehouse, feed, source.lines())
+    counts = delivery_counts(source.listing, parsed).first().asDict()
     log.info("Staged %s: %s", feed.name, counts)
     if counts["files_unreadable"]:
         log.warning(
@@ -75,6 +83,16 @@ def stage_archive(warehouse: Warehouse, feed: Feed, data_dir: str) -> DataFrame:
     return warehouse.table(feed.staging).read()
 
 
+def delivery_counts(listing: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row of the files found and ignored, empty ones included, and the `line_counts`."""
+    outcomes = parsed.select("outcome", "reason")
+    return outcomes.unionByName(listing.select("selected"), allowMissingColumns=True).agg(
+        F.count_if("selected").alias("files_found"),
+        F.count_if(~F.col("selected")).alias("files_ignored"),
+        *line_counts(),
+    )
+
+
 def line_counts() -> list[Column]:
     """Aggregates over parsed lines. Lines read are always those loaded plus those rejected."""
     unreadable = F.col("reason").eqNullSafe(UNREADABLE)
@@ -88,5 +106,5 @@ def line_counts() -> list[Column]:
     ]
 
 
-def _parsed_spec(feed: Feed) -> TableSpec:
+def parsed_spec(feed: Feed) -> TableSpec:
     return feed.staging.with_types(**feed.quarantine.columns, outcome="string")

@@ -17,16 +17,10 @@ _DATE_PART = "coalesce(string(event_date), 'undated')"
 
 
 def merge_events(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Add the delivered events that the history lacks, all or nothing; returns counts per date.
-
-    Copies of an event share its date, so only the folders of the delivery's dates are compared,
-    and no stored file is rewritten.
-    """
+    """Add the delivered events that the history lacks, all or nothing; returns counts per date."""
     table = warehouse.table(EVENT_HISTORY)
-    dated = delivery.select(*EVENT_COLUMNS, utc_date(F.col("ts")).alias("event_date"))
-    before = table.read()
-    fresh = _new_events(table, dated).hint("rebalance", "event_date")
-    folders = table.write(fresh, part=F.expr(_DATE_PART))
+    before, dated = table.read(), _dated(delivery)
+    folders = write_new_events(table, delivery)
     if folders:
         table.publish(folders, append=True)
 
@@ -41,10 +35,20 @@ def merge_events(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     )
 
 
-def _new_events(table: StoredTable, delivery: DataFrame) -> DataFrame:
-    folders = table.current().folders
-    if not folders:
-        return delivery.distinct()
-    dates = {row[0] for row in delivery.selectExpr(_DATE_PART).distinct().collect()}
-    same_dates, _ = split_parts(folders, lambda date: date in dates)
-    return missing_rows(delivery, table.read_folders(same_dates), ["ts", "userid"])
+def write_new_events(table: StoredTable, delivery: DataFrame) -> list[str]:
+    """Write the events that a table stored by date lacks, and return their unpublished folders.
+
+    Copies of an event share its date, so only the folders of the delivery's dates are compared,
+    and no stored file is rewritten.
+    """
+    dated = _dated(delivery)
+    fresh = dated.distinct()
+    if folders := table.current().folders:
+        dates = {row[0] for row in dated.selectExpr(_DATE_PART).distinct().collect()}
+        same_dates, _ = split_parts(folders, dates.__contains__)
+        fresh = missing_rows(dated, _dated(table.read_folders(same_dates)), ["ts", "userid"])
+    return table.write(fresh.hint("rebalance", "event_date"), part=F.expr(_DATE_PART))
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.select(*EVENT_COLUMNS, utc_date(F.col("ts")).alias("event_date"))

@@ -12,12 +12,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from playmart import schemas
-from playmart.concurrency import run_together
+from playmart.concurrency import Result, run_together
 from playmart.ingest.feeds import EVENTS, SONGS, Feed
 from playmart.ingest.staging import stage_files
 from playmart.quality import suite
 from playmart.sources.frames import small_frame
-from playmart.sources.warehouse import StoredTable, Warehouse
+from playmart.sources.retention import expire
+from playmart.sources.warehouse import RUN_OUTCOME, RUNS_FOLDER, StoredTable, Warehouse
 from playmart.star.loading import PUBLISHED, REFUSED, SKIPPED, LoadResult, reload_fact, reload_table
 from playmart.star.profiles import PROFILES
 
@@ -44,7 +45,7 @@ class Retries:
     times: int = 5
     pause_seconds: float = 5.0
 
-    def run(self, name: str, load: Callable[[], LoadResult]) -> LoadResult:
+    def run(self, name: str, load: Callable[[], Result]) -> Result:
         for attempt in range(1, self.times + 1):
             try:
                 return load()
@@ -83,7 +84,8 @@ class Refresh:
 
     `events` and `songs` are folders of raw files, or archives of them. Every finished load is
     recorded under `_runs/RUN_ID` in the warehouse, and a `Refresh` with the same `run_id` does
-    only the loads that have no record. Give each profile a warehouse of its own.
+    only the loads that have no record. Give each profile a warehouse of its own. With
+    `keep_versions`, a finished run ends with `retention.expire`.
     """
 
     def __init__(
@@ -96,6 +98,7 @@ class Refresh:
         run_id: str | None = None,
         song_pattern: str | None = None,
         retries: Retries = Retries(),
+        keep_versions: int | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.events = events
@@ -104,18 +107,21 @@ class Refresh:
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._song_feed = SONGS.with_pattern(song_pattern)
         self._retries = retries
-        self._records = warehouse.folder / "_runs" / self.run_id
+        self._keep_versions = keep_versions
+        self._records = warehouse.folder / RUNS_FOLDER / self.run_id
 
     def run(self) -> RefreshReport:
         """Do the unfinished loads, then the quality checks, and record whether the run failed."""
         loads = self.load_through(WAVES[-1][-1])
         stored = {name: self._table(name).read() for name in suite.CHECKED}
         report = RefreshReport(loads, suite.run_checks(stored).collect())
-        if self._records.read_json("outcome.json") is None:
+        if self._records.read_json(RUN_OUTCOME) is None:
             status = "failed" if report.failure else "succeeded"
-            self._records.create_json("outcome.json", {"status": status, "reason": report.failure})
+            self._records.create_json(RUN_OUTCOME, {"status": status, "reason": report.failure})
         if report.failure:
             log.error("Run %s failed: %s", self.run_id, report.failure)
+        if self._keep_versions is not None:
+            expire(self.warehouse, self._keep_versions)
         return report
 
     def load_through(self, last_table: str) -> list[LoadResult]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -25,9 +26,9 @@ class Folder:
         return system.makeQualified(path).toUri().getPath().rstrip("/")
 
     def uri(self) -> str:
-        """The escaped URI with scheme and host, which means the same in every process."""
+        """The escaped URI, with scheme and host, by which PyArrow reaches the folder from a task."""
         system, path = self._resolve()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         system, path = self._resolve()
@@ -37,6 +38,12 @@ class Folder:
         system, path = self._resolve()
         return system.getFileStatus(path).isFile()
 
+    def size_and_time(self) -> list[int]:
+        """A file's bytes and time of last change, which tell whether it was rewritten."""
+        system, path = self._resolve()
+        status = system.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()]
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""
         return len(self._glob(pattern)) > 0
@@ -73,6 +80,11 @@ class Folder:
         if system.exists(path) or not system.rename(partial, path):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. Only for folders that this application has made."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def new_temporary(self, label: str) -> Folder:
         """Make a uniquely named subfolder that is removed when this application ends."""
         made = self / f"{label}-{uuid.uuid4().hex}"

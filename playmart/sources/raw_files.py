@@ -10,23 +10,21 @@ from __future__ import annotations
 import posixpath
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions.text import LATIN_1
 from playmart.schemas import TableSpec
 from playmart.sources import datasets
 from playmart.sources.filesystem import Folder
-from playmart.sources.frames import small_frame
-from playmart.sources.line_numbers import number_lines
+from playmart.sources.folders import list_folder, read_files
+from playmart.sources.frames import small_frame, spread
 
 # By default a stream overlooks a new file that is a week older than the newest it has seen.
 EVERY_NEW_FILE = {"maxFileAge": "36500d"}
 
-Reader = DataFrameReader | DataStreamReader
-
 _GLOB_AS_REGEX = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
 
 
@@ -35,127 +33,115 @@ class FileSet:
     """Which files of a location are read.
 
     `pattern` is a glob, made of `*`, `?` and `{a,b}`, below the location. An archive has the
-    columns of `archive`, and its paths start with `archive_folder`.
+    columns of `archive`. In either kind of location, paths start with `top_folder`.
     """
 
     pattern: str
     archive: TableSpec
-    archive_folder: str
-
-    @property
-    def folder_pattern(self) -> str:
-        return posixpath.dirname(self.pattern)
-
-    def selects_archived(self) -> Column:
-        """Whether an archive's row belongs to one of the files."""
-        glob = f"{self.archive_folder}/{self.pattern}"
-        return F.col("file_path").rlike(rf"\A{_regex(glob)}\z")
+    top_folder: str
 
-    def selects_in(self, folder: Folder) -> Column:
-        """Whether a `file_path` that Spark gave as a URI is one of the files of `folder`."""
-        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-        prefix = re.escape(folder.absolute_path())
-        return path.rlike(rf"\A[^:]+:(?://[^/]*)?{prefix}/{_regex(self.pattern)}\z")
+    def selects(self) -> Column:
+        """Whether a row's `file_path` is one of the files."""
+        glob = f"{self.top_folder}/{self.pattern}"
+        regex = "".join(_GLOB_AS_REGEX.get(character, re.escape(character)) for character in glob)
+        return F.col("file_path").rlike(rf"\A{regex}\z")
 
 
 EVENT_FILES = FileSet("*.json", datasets.LOG_LINES, "log_data")
 SONG_FILES = FileSet("A/{A,B}/{A,B,C}/*.json", datasets.SONG_FILES, "song_data")
 
 
-def is_archive(location: str) -> bool:
-    return str(location).rstrip("/").endswith(".parquet")
+class RawFolder:
+    """A folder of files, as it was when first listed. One that does not exist is empty."""
 
+    def __init__(self, folder: Folder, files: FileSet) -> None:
+        self.folder, self.files = folder, files
 
-def read_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
-    """Every line of the selected files; no rows if nothing matches."""
-    folder = Folder(spark, location)
-    if is_archive(location):
-        selected = _read_archive(folder, files).where(files.selects_archived())
-        return split_lines(selected) if "content" in files.archive.columns else selected
-    return _read_folder(folder, files)
+    @cached_property
+    def listing(self) -> DataFrame:
+        """One row per file: `file_path`, and whether the pattern has it `selected`."""
+        listed = list_folder(self.folder).withColumn("file_path", self._path())
+        return listed.withColumn("selected", self.files.selects())
 
+    def lines(self, listed: DataFrame | None = None) -> DataFrame:
+        """Every line of the selected files, or of those among some rows of the `listing`."""
+        selected = (self.listing if listed is None else listed).where("selected")
+        lines = read_files(self.folder, selected)
+        return lines.select(self._path().alias("file_path"), "line_no", "line")
 
-def list_files(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
-    """One row per file of a location: `file_path`, and whether the pattern has it `selected`.
+    def fingerprint(self) -> str:
+        """A value that changes whenever a selected file is added, removed or rewritten."""
+        return _fingerprint(self.listing.where("selected"))
+
+    def _path(self) -> Column:
+        return F.concat(F.lit(f"{self.files.top_folder}/"), "name")
 
-    Spark does not list a folder's files of zero bytes.
-    """
-    folder = Folder(spark, location)
-    if is_archive(location):
-        paths = _read_archive(folder, files).select("file_path").distinct()
-        return paths.withColumn("selected", files.selects_archived())
-    if not folder.exists():
-        return small_frame(spark, [], "file_path string, selected boolean")
-    listing = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-    return listing.select("_metadata.file_path").withColumn("selected", files.selects_in(folder))
-
-
-def stream_lines(spark: SparkSession, location: str, files: FileSet) -> DataFrame:
-    """The lines of files as they appear in an existing location; see also `finish_batch`."""
-    reader = spark.readStream.options(**EVERY_NEW_FILE)
-    folder = Folder(spark, location)
-    if is_archive(location):
-        # A stream accepts a single file only as a glob.
-        parent, name = posixpath.split(folder.path)
-        archive = reader.schema(files.archive.ddl).parquet(posixpath.join(parent, f"{{{name}}}"))
-        return archive.where(files.selects_archived())
-    return _load_text(reader, folder, files)
 
+class RawArchive:
+    """A Parquet table of files or of their lines. One that does not exist is empty."""
 
-def finish_batch(batch: DataFrame) -> DataFrame:
-    """Give a batch of `stream_lines` its line numbers, which a stream cannot count."""
-    return batch if "line_no" in batch.columns else number_lines(batch)
+    def __init__(self, folder: Folder, files: FileSet) -> None:
+        self.folder, self.files = folder, files
+
+    @property
+    def listing(self) -> DataFrame:
+        """One row per file: `file_path`, and whether the pattern has it `selected`."""
+        return self._rows.select("file_path").distinct().withColumn("selected", self.files.selects())
+
+    def lines(self) -> DataFrame:
+        selected = spread(self._rows.where(self.files.selects()))
+        return split_lines(selected) if "content" in selected.columns else selected
+
+    def stream(self) -> DataFrame:
+        """The selected rows of an existing archive, as Parquet files are added to it."""
+        reader = self.folder.spark.readStream.options(**EVERY_NEW_FILE).schema(self.files.archive.ddl)
+        # A stream accepts a single file only as a glob.
+        parent, name = posixpath.split(self.folder.path)
+        return reader.parquet(posixpath.join(parent, f"{{{name}}}")).where(self.files.selects())
+
+    def fingerprint(self) -> str:
+        """A value that changes whenever a Parquet file is added, removed or rewritten."""
+        if not self.folder.exists():
+            return "no files"
+        reader = self.folder.spark.read.format("binaryFile")
+        stored = reader.load(self.folder.path, recursiveFileLookup=True).drop("content")
+        return f"{self.files.pattern} in {_fingerprint(stored)}"
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        spark, ddl = self.folder.spark, self.files.archive.ddl
+        if not self.folder.exists():
+            return small_frame(spark, [], ddl)
+        return spark.read.schema(ddl).parquet(self.folder.path)
+
+
+def open_location(spark: SparkSession, location: str, files: FileSet) -> RawFolder | RawArchive:
+    folder = Folder(spark, location)
+    return (RawArchive if folder.path.endswith(".parquet") else RawFolder)(folder, files)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Split small files, given as `file_path` and `content`, at LF or CRLF.
+    """Split small files, given as `file_path` and `content`, into lines that end at LF or CRLF.
 
-    A file is abandoned at its first line that is not UTF-8. Null content is an unreadable file.
+    A file is abandoned at its first line that is not UTF-8. Null content is an unreadable file,
+    and an empty file has no lines.
     """
     # Latin-1 maps bytes to characters one to one, so damaged text survives the split unchanged.
-    pieces = F.split(F.decode(F.col("content").cast("binary"), LATIN_1), r"\r?\n")
+    text = F.decode(F.col("content").cast("binary"), LATIN_1)
     decoded = F.transform(
-        pieces, lambda piece: F.try_validate_utf8(F.encode(piece, LATIN_1).cast("string"))
+        F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n"),
+        lambda piece: F.try_validate_utf8(F.encode(piece, LATIN_1).cast("string")),
     )
     failed_at = F.array_position(F.transform("lines", lambda line: line.isNull()), True)
     readable = F.when(failed_at > 0, F.slice("lines", 1, failed_at.cast("int")))
     return (
-        files.select("file_path", decoded.alias("lines"))
+        files.where("content IS NULL OR octet_length(content) > 0")
+        .select("file_path", decoded.alias("lines"))
         .select("file_path", F.posexplode_outer(F.coalesce(readable, "lines")).alias("at", "line"))
         .selectExpr("file_path", "coalesce(at + 1L, 0L) AS line_no", "line")
     )
 
 
-def _read_archive(archive: Folder, files: FileSet) -> DataFrame:
-    if not archive.exists():
-        return small_frame(archive.spark, [], files.archive.ddl)
-    return archive.spark.read.schema(files.archive.ddl).parquet(archive.path)
-
-
-def _read_folder(folder: Folder, files: FileSet) -> DataFrame:
-    spark = folder.spark
-    if not folder.has_match(files.folder_pattern):
-        return small_frame(spark, [], datasets.LOG_LINES.ddl)
-    listed = _load(spark.read.format("binaryFile"), folder, files).select("file_path")
-    return number_lines(_load_text(spark.read, folder, files), listed)
-
-
-def _load_text(reader: Reader, folder: Folder, files: FileSet) -> DataFrame:
-    text = _load(reader.format("text").schema("value string").options(lineSep="\n"), folder, files)
-    return text.select("file_path", "_metadata.file_block_start", "_metadata.file_size", "value")
-
-
-def _load(reader: Reader, folder: Folder, files: FileSet) -> DataFrame:
-    """Only folders are globbed; a glob of files would make each of millions a path of its own."""
-    rows = reader.load(
-        (folder / files.folder_pattern).path,
-        pathGlobFilter=posixpath.basename(files.pattern),
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    )
-    return rows.select("*", "_metadata.file_path").where(files.selects_in(folder))
-
-
-def _regex(glob: str) -> str:
-    return "".join(_GLOB_AS_REGEX.get(character, re.escape(character)) for character in glob)
+def _fingerprint(files: DataFrame) -> str:
+    combined = F.bit_xor(F.xxhash64(*files.columns))
+    return "{} files with hash {}".format(*files.agg(F.count("*"), combined).first())

@@ -7,7 +7,7 @@ writes a folder of its own, and one small record then names the folders that mak
     WAREHOUSE/users/_versions/0000000007.json
 
 Readers therefore see all old or all new rows, also after a crash. A table has one writer at a
-time. Nothing is ever deleted here; `Warehouse.unused_folders` tells an operator what can go.
+time. Old versions stay until they are expired; see `retention`.
 """
 
 from __future__ import annotations
@@ -19,12 +19,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
 from playmart.sources.frames import small_frame
 from playmart.sources.scratch import scratch_path
 
+# Where a warehouse keeps the records of its runs, and the record that a finished run has.
+RUNS_FOLDER, RUN_OUTCOME = "_runs", "outcome.json"
+# Where, inside its own folder, a refused load says why. Readers of the rows skip it.
+REFUSAL_FOLDER = "_refused"
+
 _LOAD = "load-"
 _PART = "part"
 _PART_MARK = f"/{_PART}="
@@ -38,6 +44,8 @@ class Version:
     ddl: str
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    key: str | None = None
+    required: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -46,16 +54,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, location or scratch_path(spark, "warehouse"))
+        self._own_loads: set[str] = set()
 
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self, spec)
 
-    def read(self, name: str) -> DataFrame:
-        """A table by name, with the schema it was last published with."""
-        table = self._by_name(name)
-        if not table.exists():
+    def stored(self, name: str) -> StoredTable:
+        """A table by name, with the columns and constraints it was last published with."""
+        version = self._by_name(name).current()
+        if not version.number:
             raise LookupError(f"{self.folder.path} has no table {name}")
-        return table.read()
+        columns = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(version.ddl)}
+        return self.table(TableSpec(name, columns, version.key, tuple(version.required)))
+
+    def read(self, name: str) -> DataFrame:
+        return self.stored(name).read()
 
     def table_names(self) -> list[str]:
         return [name for name in self.folder.names() if self._by_name(name).exists()]
@@ -67,8 +80,8 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many appends as one load of well-sized files."""
-        rows = self.read(name)
-        table = self.table(TableSpec(name, dict(rows.dtypes)))
+        table = self.stored(name)
+        rows = table.read()
         if any(_PART_MARK in folder for folder in table.current().folders):
             part = F.regexp_extract("_metadata.file_path", rf"{_PART_MARK}([^/]*)/[^/]*\z", 1)
             labelled = rows.withColumn(_PART, part).hint("rebalance", _PART)
@@ -80,12 +93,28 @@ class Warehouse:
         """The folders that no table's current version uses: superseded, refused or unfinished."""
         names = self.folder.names()
         used = {folder for name in names for folder in self._by_name(name).current().folders}
+        return [(self.folder / folder).path for folder in sorted(self.written_folders() - used)]
+
+    def written_folders(self) -> set[str]:
         written = set()
-        for name in names:
+        for name in self.folder.names():
             for load in (self.folder / name).names(f"{_LOAD}*"):
                 parts = (self.folder / name / load).names(f"{_PART}=*")
                 written.update([f"{name}/{load}/{part}" for part in parts] or [f"{name}/{load}"])
-        return [(self.folder / folder).path for folder in sorted(written - used)]
+        return written
+
+    def new_load(self, table_name: str) -> str:
+        """The name of a folder that does not exist yet, for a load of a table."""
+        load = f"{table_name}/{_LOAD}{uuid.uuid4().hex}"
+        self._own_loads.add(load)
+        return load
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder only if it belongs to a `new_load` of this object; tells if it did."""
+        is_own = load_of(folder) in self._own_loads
+        if is_own:
+            (self.folder / folder).remove()
+        return is_own
 
     def _by_name(self, name: str) -> StoredTable:
         return self.table(TableSpec(name, {}))
@@ -96,13 +125,17 @@ class StoredTable:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec = spec
-        self._root = warehouse.folder
+        self._warehouse, self._root = warehouse, warehouse.folder
         self._versions = warehouse.folder / spec.name / "_versions"
 
     def current(self) -> Version:
         name = self._versions.last_name("*.json")
         return Version(**self._versions.read_json(name)) if name else Version(0, self.spec.ddl)
 
+    def versions(self) -> list[Version]:
+        """Every published state, oldest first."""
+        return [Version(**self._versions.read_json(name)) for name in self._versions.names("*.json")]
+
     def exists(self) -> bool:
         return self._versions.has_match("*.json")
 
@@ -115,6 +148,13 @@ class StoredTable:
         """The rows of some folders, published or not."""
         return self._scan(folders, self.spec.ddl)
 
+    def mark_refused(self, load: str, reasons: dict, details: DataFrame | None = None) -> None:
+        """Record why a written load will never be published."""
+        report = self._root / load / REFUSAL_FOLDER
+        report.create_json("verdict.json", reasons)
+        if details is not None:
+            details.write.parquet((report / "violations").path)
+
     def path_of(self, folder: str) -> str:
         return (self._root / folder).path
 
@@ -124,7 +164,7 @@ class StoredTable:
         With `part` there is a folder per value, which later loads can read or replace on its own.
         `options` go to the Parquet writer.
         """
-        load = f"{self.spec.name}/{_LOAD}{uuid.uuid4().hex}"
+        load = self._warehouse.new_load(self.spec.name)
         target = self._root / load
         if part is None:
             rows.selectExpr(*self.spec.casts).write.options(**options).parquet(target.path)
@@ -140,7 +180,8 @@ class StoredTable:
         """
         old = self.current()
         kept = old.folders if append else []
-        new = Version(old.number + 1, self.spec.ddl, [*kept, *folders], {**old.notes, **notes})
+        content = self.spec.ddl, [*kept, *folders], {**old.notes, **notes}
+        new = Version(old.number + 1, *content, self.spec.key, list(self.spec.required))
         self._versions.create_json(f"{new.number:010d}.json", asdict(new))
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
@@ -161,6 +202,11 @@ class StoredTable:
         return spark.read.schema(ddl).parquet(*map(self.path_of, folders))
 
 
+def load_of(folder: str) -> str:
+    """The load that a folder is, or is a part of."""
+    return folder.partition(_PART_MARK)[0]
+
+
 def split_parts(folders: Sequence[str], wanted: Callable[[str], bool]) -> tuple[list, list]:
     """Divide folders written with a `part` into those whose value is wanted and the others."""
     chosen, others = [], []

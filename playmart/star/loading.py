@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,9 +21,6 @@ PUBLISHED, REFUSED, SKIPPED = "published", "refused", "skipped"
 # The note in which a table keeps the number of rows of all its published loads together.
 ROWS_ISSUED = "rows_issued"
 
-# Where, inside its own folder, a load that repeats keys lists them. Readers of the rows skip it.
-VIOLATIONS_FOLDER = "_refused/violations"
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -75,7 +72,5 @@ def rows_issued(table: StoredTable) -> int:
 
 def _report_refusal(table: StoredTable, folder: str, verdict: Verdict) -> None:
     log.warning("Refused the load of %s in %s: %s", table.spec.name, folder, verdict)
-    if verdict.repeated_keys:
-        report = f"{table.path_of(folder)}/{VIOLATIONS_FOLDER}"
-        violations(once(table.read_folders([folder])), table.spec).write.parquet(report)
-        log.warning("Every repeated %s is listed in %s", table.spec.key, report)
+    repeats = violations(once(table.read_folders([folder])), table.spec) if verdict.repeated_keys else None
+    table.mark_refused(folder, asdict(verdict), repeats)

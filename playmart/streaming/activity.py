@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import MINUTE_MS, WEEK_MS, epoch_hour, hour_start
+from playmart.functions.calendar import DAY_MS, MINUTE_MS, WEEK_MS, epoch_hour, hour_start
 from playmart.functions.events import (
     TRACK,
     UPGRADE_PAGE,
@@ -15,9 +15,11 @@ from playmart.functions.events import (
     is_play,
 )
 from playmart.functions.numbers import floor_div, sum_or_zero
+from playmart.operators.joins import lookup
 from playmart.operators.sequences import merge_spans
 from playmart.schemas import TableSpec
-from playmart.sources.warehouse import Warehouse, split_parts
+from playmart.sources.scratch import materialise
+from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
 from playmart.streaming.distinct import thin_copies
 from playmart.streaming.sink import Batch, drain
 
@@ -37,6 +39,10 @@ HOURLY_PLAYS = TableSpec(
 VISITS = TableSpec(
     "visits", dict.fromkeys(("userid", "start_ts", "end_ts", "events", "plays"), "bigint")
 )
+UPGRADE_MOMENTS = TableSpec(
+    "upgrade_moments",
+    {"userid": "bigint", "ts": "bigint", **dict.fromkeys(TRACK, "string"), "is_upgrade": "boolean"},
+)
 UPGRADE_PLAYS = TableSpec(
     "upgrade_plays",
     {
@@ -97,10 +103,10 @@ def keep_visits(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.lit(1).alias("events"),
         F.when(is_play(), 1).otherwise(0).alias("plays"),
     )
-    weeks = F.concat_ws("_", _week(F.col("start_ts")), _week(F.col("end_ts")))
+    weeks = F.concat_ws("_", *[floor_div(F.col(end), WEEK_MS) for end in ("start_ts", "end_ts")])
 
     def merge_visits(batch: Batch) -> None:
-        near = _weeks_within_reach(batch.rows)
+        near = _periods_within_reach(batch.rows, "start_ts", VISIT_GAP_MS, WEEK_MS)
 
         def is_near(part: str) -> bool:
             first, last = map(int, part.split("_"))
@@ -121,38 +127,46 @@ def keep_visits(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 def keep_upgrade_plays(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each upgrade with the user's plays of the half hour before it to `upgrade_plays`.
 
-    The two streams are joined by user and half hour, so a busy account's plays are spread over
-    many state keys, and an upgrade looks at only two of them. Few plays ever find an upgrade, so
-    repeats are dropped from the pairs and not from the plays.
+    Plays and upgrades are stored by day in `upgrade_moments`, and a batch is joined only with the
+    days that it comes near. The join is by user and half hour, so a busy account is spread out.
     """
-    table = warehouse.table(UPGRADE_PLAYS)
-    dated = events.where(is_known_user() & has("ts"))
-    slot = floor_div(F.col("ts"), LEAD_UP_MS)
-    plays = (
-        thin_copies(dated.where(is_play()).select("userid", "ts", *TRACK))
-        .withColumn("slot", slot)
-        .withColumnRenamed("ts", "play_ts")
-    )
-    upgrades = (
-        thin_copies(dated.where(F.col("page") == UPGRADE_PAGE).select("userid", "ts"))
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumnRenamed("ts", "upgrade_ts")
+    table, history = warehouse.table(UPGRADE_PLAYS), warehouse.table(UPGRADE_MOMENTS)
+    is_upgrade = F.col("page") == UPGRADE_PAGE
+    moments = events.where(is_known_user() & has("ts") & (is_play() | is_upgrade)).select(
+        "userid", "ts", *TRACK, is_upgrade.alias("is_upgrade")
     )
-    pairs = (
-        plays.join(upgrades, ["userid", "slot"])
-        .where((F.col("upgrade_ts") - F.col("play_ts")).between(0, LEAD_UP_MS))
-        .dropDuplicates()
-    )
-    drain(pairs, warehouse, UPGRADE_PLAYS.name, lambda batch: batch.append(table, batch.rows))
+
+    def append_by_day(batch: Batch, target: StoredTable, rows: DataFrame, ts: str) -> None:
+        by_day = rows.withColumn("day", floor_div(F.col(ts), DAY_MS)).hint("rebalance", "day")
+        batch.publish(target, target.write(by_day, part=F.col("day")), append=True)
+
+    def pair_up(batch: Batch) -> None:
+        append_by_day(batch, history, batch.rows.distinct(), "ts")
+        days = set(map(str, _periods_within_reach(batch.rows, "ts", LEAD_UP_MS, DAY_MS)))
+        near, paired = (
+            stored.read_folders(split_parts(stored.current().folders, days.__contains__)[0])
+            for stored in (history, table)
+        )
+        append_by_day(batch, table, _upgrade_pairs(near).subtract(paired), "upgrade_ts")
+
+    drain(moments, warehouse, UPGRADE_PLAYS.name, pair_up)
     return table.read()
 
 
-def _week(ts: Column) -> Column:
-    return floor_div(ts, WEEK_MS)
+def _upgrade_pairs(moments: DataFrame) -> DataFrame:
+    slot = floor_div(F.col("ts"), LEAD_UP_MS)
+    # Stored apart, the few upgrades have a known size, so the plays are mostly not shuffled.
+    upgrades = materialise(moments.where("is_upgrade").select("userid", "ts").distinct()).select(
+        "userid", F.col("ts").alias("upgrade_ts"), F.explode(F.array(slot - 1, slot)).alias("slot")
+    )
+    return (
+        lookup(moments.where("NOT is_upgrade").withColumn("slot", slot), upgrades, ["userid", "slot"])
+        .where((F.col("upgrade_ts") - F.col("ts")).between(0, LEAD_UP_MS))
+        .selectExpr("userid", "upgrade_ts", "ts AS play_ts", *TRACK)
+    )
 
 
-def _weeks_within_reach(moments: DataFrame) -> list[int]:
-    reach = [_week(F.try_add("start_ts", F.lit(step))) for step in (-VISIT_GAP_MS, 0, VISIT_GAP_MS)]
-    weeks = moments.select(F.explode(F.array(*reach))).dropna().distinct()
-    return [row[0] for row in weeks.collect()]
+def _periods_within_reach(rows: DataFrame, ts: str, reach_ms: int, period_ms: int) -> list[int]:
+    """The numbers of the days or weeks that lie no more than `reach_ms` from some row."""
+    reach = [floor_div(F.try_add(ts, F.lit(step)), period_ms) for step in (-reach_ms, 0, reach_ms)]
+    return [row[0] for row in rows.select(F.explode(F.array(*reach))).dropna().distinct().collect()]

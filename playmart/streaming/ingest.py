@@ -1,35 +1,21 @@
-"""Stage raw event lines as they arrive, and refresh the warehouse from new files only."""
+"""Stage raw event lines as they arrive, and watch how many of them are rejected."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import ANONYMOUS_USER
-from playmart.ingest.feeds import EVENTS, Feed
+from playmart.ingest.feeds import EVENTS
 from playmart.ingest.records import BLANK, LOADED, REJECTED
 from playmart.ingest.staging import write_parsed
-from playmart.plans.refresh import Refresh
 from playmart.schemas import TableSpec
-from playmart.sources.filesystem import Folder
-from playmart.sources.raw_files import finish_batch, stream_lines
+from playmart.sources.frames import spread
 from playmart.sources.warehouse import Warehouse
-from playmart.star.loading import LoadResult
 from playmart.streaming.sink import Batch, drain
 
 ALERT_RATE = 0.015
 
-# The stream appends to tables of its own, whose folders the staging tables then share. A full
-# refresh in between therefore cannot make it stage a file twice.
-_ARRIVED = replace(
-    EVENTS,
-    staging=replace(EVENTS.staging, name="arrived_events"),
-    quarantine=replace(EVENTS.quarantine, name="arrived_rejects"),
-)
-
 _COUNTS = ("blank_lines", "loaded", "rejected", "anonymous")
 FILE_QUALITY = TableSpec(
     "file_quality",
@@ -42,23 +28,6 @@ FILE_QUALITY = TableSpec(
 )
 
 
-class IncrementalRefresh(Refresh):
-    """A refresh that parses only the event files it has not seen before.
-
-    The songs are staged anew and the star is rebuilt, because one late play renumbers all later
-    ones. The result equals that of a full refresh as long as files are only added.
-    """
-
-    def _stage_events(self) -> LoadResult:
-        warehouse, table = self.warehouse, self.warehouse.table
-        if Folder(warehouse.spark, self.events).exists():
-            lines = stream_lines(warehouse.spark, self.events, EVENTS.files)
-            drain(lines, warehouse, "event_files", partial(_stage_batch, warehouse, _ARRIVED))
-        table(EVENTS.quarantine).publish(table(_ARRIVED.quarantine).current().folders)
-        table(EVENTS.staging).publish(table(_ARRIVED.staging).current().folders)
-        return self._staged(EVENTS, table(EVENTS.staging).read().count())
-
-
 def watch_lines(
     lines: DataFrame, warehouse: Warehouse, alert_rate: float = ALERT_RATE
 ) -> DataFrame:
@@ -72,15 +41,14 @@ def watch_lines(
     is_anonymous = (outcome == LOADED) & (F.col("userid") == ANONYMOUS_USER)
 
     def stage_and_count(batch: Batch) -> None:
-        counts = (
-            _stage_batch(warehouse, EVENTS, batch)
-            .groupBy("file_path")
-            .agg(
-                F.count_if(outcome == BLANK).alias("blank_lines"),
-                F.count_if(outcome == LOADED).alias("loaded"),
-                F.count_if(outcome == REJECTED).alias("rejected"),
-                F.count_if(is_anonymous).alias("anonymous"),
-            )
+        load = write_parsed(warehouse, EVENTS, spread(batch.rows))
+        for destination, folders in load.destinations():
+            batch.publish(destination, folders, append=True)
+        counts = load.lines.groupBy("file_path").agg(
+            F.count_if(outcome == BLANK).alias("blank_lines"),
+            F.count_if(outcome == LOADED).alias("loaded"),
+            F.count_if(outcome == REJECTED).alias("rejected"),
+            F.count_if(is_anonymous).alias("anonymous"),
         )
         totals = (
             counts.unionByName(table.read().select(*counts.columns))
@@ -93,10 +61,3 @@ def watch_lines(
 
     drain(lines, warehouse, FILE_QUALITY.name, stage_and_count)
     return table.read()
-
-
-def _stage_batch(warehouse: Warehouse, feed: Feed, batch: Batch) -> DataFrame:
-    load = write_parsed(warehouse, feed, finish_batch(batch.rows))
-    for table, folders in load.destinations():
-        batch.publish(table, folders, append=True)
-    return load.lines

@@ -1,6 +1,7 @@
 """Streaming jobs that catch up with a table of a data folder and return what they have stored.
 
-Run again with the same warehouse, each goes on where it stopped.
+Run again with the same warehouse, each goes on where it stopped. `batch_bytes` bounds the input
+files of one batch.
 """
 
 from __future__ import annotations
@@ -15,59 +16,63 @@ from playmart.sources.datasets import APP_EVENTS, LOG_LINES, dataset_path, read_
 from playmart.sources.warehouse import Warehouse
 from playmart.star.matching import LOGGED_SONG
 from playmart.streaming import activity, ingest, star_tables
-from playmart.streaming.replay import replay
+from playmart.streaming.replay import BATCH_BYTES, replay
 
 
-def stream_songplays(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_songplays(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Match plays to the catalogue as they arrive and append them to a fact table."""
     target = Warehouse(spark, warehouse)
     details = ("level", "sessionid", "iteminsession", "location", "useragent", *LOGGED_SONG)
-    events = _replay_events(target, data_dir, "plays", *details)
+    events = _replay_events(target, data_dir, batch_bytes, "plays", *details)
     return star_tables.keep_plays(events, read_catalog(spark, data_dir), target)
 
 
 def stream_users_upsert(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the user dimension current; a late old play never overwrites a newer one."""
     target = Warehouse(spark, warehouse)
     details = ("sessionid", "iteminsession", "firstname", "lastname", "gender", "level")
-    users = star_tables.keep_users(_replay_events(target, data_dir, "users", *details), target)
+    events = _replay_events(target, data_dir, batch_bytes, "users", *details)
+    users = star_tables.keep_users(events, target)
     return users.selectExpr(*schemas.USERS.columns, "ts AS last_ts")
 
 
 def stream_dedupe_events(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Turn a stream that delivers some events again into a table that holds each once."""
     target = Warehouse(spark, warehouse)
-    events = _replay_events(target, data_dir, "events", *schemas.EVENT_COLUMNS)
+    events = _replay_events(target, data_dir, batch_bytes, "events", *schemas.EVENT_COLUMNS)
     return star_tables.keep_unique_events(events, target)
 
 
 def stream_hourly_plays(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep hourly play and listener counts per level, correcting hours as late events come."""
     target = Warehouse(spark, warehouse)
-    events = _replay_events(target, data_dir, "hours", "level", "length")
+    events = _replay_events(target, data_dir, batch_bytes, "hours", "level", "length")
     return activity.keep_hourly_plays(events, target)
 
 
 def stream_listening_visits(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Group each user's events into visits, whatever session ids the app gave them."""
     target = Warehouse(spark, warehouse)
-    return activity.keep_visits(_replay_events(target, data_dir, "visits"), target)
+    return activity.keep_visits(_replay_events(target, data_dir, batch_bytes, "visits"), target)
 
 
 def stream_plays_before_upgrade(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Pair each upgrade with the songs played in the half hour before it."""
     target = Warehouse(spark, warehouse)
-    return activity.keep_upgrade_plays(_replay_events(target, data_dir, "upgrades", *TRACK), target)
+    events = _replay_events(target, data_dir, batch_bytes, "upgrades", *TRACK)
+    return activity.keep_upgrade_plays(events, target)
 
 
 def stream_ingest_quality(
@@ -75,16 +80,19 @@ def stream_ingest_quality(
     data_dir: str,
     warehouse: str | None = None,
     alert_rate: float = ingest.ALERT_RATE,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Route raw event lines to staging or quarantine and flag the files with many rejects."""
     target = Warehouse(spark, warehouse)
     spec = TableSpec("replay_for_lines", LOG_LINES.columns)
-    lines = replay(target, dataset_path(data_dir, LOG_LINES), spec)
-    return ingest.watch_lines(lines.where(EVENTS.files.selects_archived()), target, alert_rate)
+    lines = replay(target, dataset_path(data_dir, LOG_LINES), spec, batch_bytes)
+    return ingest.watch_lines(lines.where(EVENTS.files.selects()), target, alert_rate)
 
 
-def _replay_events(warehouse: Warehouse, data_dir: str, purpose: str, *details: str) -> DataFrame:
+def _replay_events(
+    warehouse: Warehouse, data_dir: str, batch_bytes: int, purpose: str, *details: str
+) -> DataFrame:
     """The staged events as a stream of who opened which page when, and the given `details`."""
     columns = {name: APP_EVENTS.columns[name] for name in ("userid", "page", "ts", *details)}
     spec = TableSpec(f"replay_for_{purpose}", columns)
-    return replay(warehouse, dataset_path(data_dir, APP_EVENTS), spec)
+    return replay(warehouse, dataset_path(data_dir, APP_EVENTS), spec, batch_bytes)

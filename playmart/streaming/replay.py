@@ -8,26 +8,37 @@ from pyspark.sql import DataFrame
 
 from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
+from playmart.sources.frames import estimated_bytes
 from playmart.sources.raw_files import EVERY_NEW_FILE
 from playmart.sources.warehouse import Warehouse
 
+BATCH_BYTES = 32 << 30
 
-def replay(warehouse: Warehouse, path: str, spec: TableSpec, batches: int = 3) -> DataFrame:
-    """The columns of `spec` from the table at `path`, as a stream of about `batches` batches.
+_FEWEST_BATCHES = 3
 
-    A folder of files is streamed in place, and files added to it later are picked up. A file
-    stream cannot divide a single file, so such a table is first cut into several, which the
-    warehouse keeps under the name of `spec`. Every row is delivered once and unchanged.
+
+def replay(
+    warehouse: Warehouse, path: str, spec: TableSpec, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The columns of `spec` from the table at `path`, as a stream of whole files.
+
+    A batch holds at most `batch_bytes` and a third of the table, unless a single file is larger.
+    A folder is streamed in place, and files added to it later are picked up. A table that is a
+    single file is first cut into several, which the warehouse keeps under the name of `spec`; if
+    that file changes afterwards, this raises. Every row is delivered once and unchanged.
     """
-    spark = warehouse.spark
+    spark, source = warehouse.spark, Folder(warehouse.spark, path)
     table = spark.read.schema(spec.ddl).parquet(path)
-    if Folder(spark, path).is_file():
+    if source.is_file():
         pieces = warehouse.table(spec)
         if not pieces.exists():
-            batch_rows = math.ceil(table.count() / batches)
-            pieces.publish(pieces.write(table, maxRecordsPerFile=batch_rows))
-        table = pieces.read()
-        path = (warehouse.folder / pieces.current().folders[0]).path
-    per_batch = max(len(table.inputFiles()) // batches, 1)
+            piece_rows = math.ceil(table.count() / _FEWEST_BATCHES)
+            stamp = source.size_and_time()
+            pieces.publish(pieces.write(table, maxRecordsPerFile=piece_rows), cut_from=stamp)
+        cut = pieces.current()
+        if cut.notes.get("cut_from") != source.size_and_time():
+            raise RuntimeError(f"{path} has changed since it was streamed; deliver a folder of files")
+        table, path = pieces.read_folders(cut.folders), pieces.path_of(cut.folders[0])
+    limit = max(1, min(batch_bytes, estimated_bytes(table) // _FEWEST_BATCHES))
     reader = spark.readStream.schema(spec.ddl).options(**EVERY_NEW_FILE)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", limit).parquet(path)

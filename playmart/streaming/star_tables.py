@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.maintenance.event_history import write_new_events
 from playmart.operators.ranking import latest_per_key
 from playmart.schemas import EVENT_COLUMNS, TableSpec
-from playmart.sources.warehouse import Warehouse
+from playmart.session import shuffle_partitions
+from playmart.sources.warehouse import Warehouse, split_parts
 from playmart.star.dimensions import PLAY_RECENCY, user_plays
 from playmart.star.facts import logged_plays
 from playmart.star.matching import TOLERANT, SongIndex
-from playmart.streaming.distinct import thin_copies
 from playmart.streaming.sink import Batch, drain
 
 UNIQUE_EVENTS = TableSpec("unique_events", EVENT_COLUMNS)
@@ -23,10 +25,16 @@ LIVE_USERS = TableSpec(
 
 
 def keep_unique_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each event to `unique_events` when it is first seen, and return that table."""
+    """Append each event to `unique_events` when it is first seen, and return that table.
+
+    The table is the only state, and a batch is compared with just the dates that it touches.
+    """
     table = warehouse.table(UNIQUE_EVENTS)
-    first_seen = thin_copies(events.select(*EVENT_COLUMNS)).dropDuplicates()
-    drain(first_seen, warehouse, UNIQUE_EVENTS.name, lambda batch: batch.append(table, batch.rows))
+
+    def append_new(batch: Batch) -> None:
+        batch.publish(table, write_new_events(table, batch.rows), append=True)
+
+    drain(events, warehouse, UNIQUE_EVENTS.name, append_new)
     return table.read()
 
 
@@ -45,13 +53,22 @@ def keep_plays(events: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> D
 def keep_users(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert each user's latest play into `live_users`, and return that table.
 
-    A stored row keeps its play's time and place, so a late old play loses against it.
+    A stored row keeps its play's time and place, so a late old play loses against it. Users are
+    stored in as many buckets as there were shuffle partitions at the start, and a batch rewrites
+    only the buckets of its own users.
     """
     table = warehouse.table(LIVE_USERS)
+    if not table.exists():
+        table.publish([], buckets=shuffle_partitions(warehouse.spark))
+    bucket = F.pmod(F.xxhash64("userid"), F.lit(table.current().notes["buckets"]))
 
     def upsert_latest(batch: Batch) -> None:
-        contenders = batch.rows.unionByName(table.read())
-        batch.replace(table, latest_per_key(contenders, ["userid"], PLAY_RECENCY))
+        touched = {str(row[0]) for row in batch.rows.select(bucket).distinct().collect()}
+        affected, untouched = split_parts(table.current().folders, touched.__contains__)
+        contenders = batch.rows.unionByName(table.read_folders(affected))
+        latest = latest_per_key(contenders, ["userid"], PLAY_RECENCY)
+        by_bucket = latest.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        batch.publish(table, untouched + table.write(by_bucket, part=F.col("bucket")))
 
     drain(user_plays(events), warehouse, LIVE_USERS.name, upsert_latest)
     return table.read()

@@ -1,19 +1,40 @@
 """Reading folders of raw files. The damaged files are made up on purpose."""
 
+import gzip
 import json
+import random
 
+import pytest
+
+from playmart.ingest import jobs
 from playmart.ingest.feeds import EVENTS, SONGS
 from playmart.ingest.reports import reconcile
 from playmart.ingest.staging import stage_files
-from playmart.sources.line_numbers import number_lines
-from playmart.sources.raw_files import EVENT_FILES, read_lines
+from playmart.sources import folders
+from playmart.sources.raw_files import EVENT_FILES, SONG_FILES, open_location
 from tests.comparing import bag
-from tests.rows import frame, raw_play, song, write_files
+from tests.plan_rules import physical_plan
+from tests.rows import raw_play, song, write_data_folder, write_files
+
+
+def lines_by_file(spark, folder):
+    rows = open_location(spark, folder, EVENT_FILES).lines().collect()
+    return sorted((row.file_path.removeprefix("log_data/"), row.line_no, row.line) for row in rows)
 
 
-def lines_by_file(spark, folder, files=EVENT_FILES):
-    rows = read_lines(spark, folder, files).collect()
-    return sorted((row.file_path.rpartition("/")[2], row.line_no, row.line) for row in rows)
+def test_a_folder_and_its_archive_give_the_same_lines_and_counts(spark, tmp_path):
+    contents = {"_a": "{}\n", ".b": "x\r\n\ny\r", "empty": "", "blank": "\n", "bom": "\ufeff{}"}
+    files = {f"song_data/A/A/A/{name}.json": text for name, text in contents.items()}
+    files["song_data/_other/c.json"] = "{}"
+    write_files(tmp_path, {path: text.encode() for path, text in files.items()})
+    archived = [{"file_path": path, "content": text} for path, text in files.items()]
+    data, folder = write_data_folder(tmp_path / "data", song_files=archived), f"{tmp_path}/song_data"
+
+    lines = bag(open_location(spark, folder, SONG_FILES).lines())
+    assert lines == bag(jobs.scan_song_files(spark, data))
+    assert [line for *_, line in sorted(lines.elements())] == ["x", "", "y\r", "{}", "", "\ufeff{}"]
+    for location in (folder, SONGS.archive_in(data)):
+        assert reconcile(spark, SONGS, location).first() == ("songs", 5, 1, 0, 4, 1, 1, 3)
 
 
 def test_only_files_that_match_the_pattern_are_read(spark, tmp_path):
@@ -24,15 +45,20 @@ def test_only_files_that_match_the_pattern_are_read(spark, tmp_path):
     assert (counts.files_found, counts.files_ignored, counts.lines_rejected) == (1, 4, 1)
 
 
-def test_a_large_file_is_numbered_across_many_tasks(spark, tmp_path, configure):
-    configure(
-        {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
-    )
-    content = [f"line {number}" if number % 7 else "" for number in range(1, 2001)]
-    folder = write_files(tmp_path, {"large.json": content, "small.json": ["only"]})
-    expected = [("large.json", number, line) for number, line in enumerate(content, 1)]
+@pytest.mark.parametrize("bad_line", [None, 1500])
+def test_a_large_file_is_numbered_in_blocks_without_shuffling_text(spark, tmp_path, monkeypatch, bad_line):
+    monkeypatch.setattr(folders, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(folders, "_OPEN_COST_BYTES", 0)
+    content = ["é" * 1500] + [f"{number}" if number % 7 else "" for number in range(2, 2001)]
+    encoded = [b"\xff" if at == bad_line else line.encode() for at, line in enumerate(content, 1)]
+    folder = write_files(tmp_path, {"large.json": b"\r\n".join(encoded), "small.json": ["only"]})
+    read = [*content[: bad_line - 1], None] if bad_line else content
+    expected = [("large.json", number, line) for number, line in enumerate(read, 1)]
     assert lines_by_file(spark, folder) == [*expected, ("small.json", 1, "only")]
 
+    plan = physical_plan(open_location(spark, folder, EVENT_FILES).lines())
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+
 
 def test_lines_end_at_lf_or_crlf_but_not_at_cr(spark, tmp_path):
     folder = write_files(tmp_path, {"a.json": b"one\r\ntwo\rstill two\nthree"})
@@ -50,6 +76,7 @@ def test_a_file_that_cannot_be_opened_is_reported_and_the_others_load(warehouse,
     feed = EVENTS.with_pattern("*.{json,json.gz}")
     assert stage_files(warehouse, feed, write_files(tmp_path / "logs", files)) == {
         "files_found": 2,
+        "files_ignored": 0,
         "files_unreadable": 1,
         "lines_read": 2,
         "records_parsed": 1,
@@ -60,15 +87,13 @@ def test_a_file_that_cannot_be_opened_is_reported_and_the_others_load(warehouse,
     assert set(map(tuple, quarantined)) == {(0, None, "unreadable"), (3, "{cut", "malformed")}
 
 
-def test_a_file_whose_reading_broke_off_is_marked(spark):
-    rows = [("whole", 0, 8, "one"), ("whole", 4, 8, "two"), ("cut", 0, 80, "one")]
-    text = frame(spark, "file_path string, file_block_start int, file_size int, value string", rows)
-    assert set(bag(number_lines(text))) == {
-        ("whole", 1, "one"),
-        ("whole", 2, "two"),
-        ("cut", 1, "one"),
-        ("cut", 0, None),
-    }
+def test_a_cut_compressed_file_is_reported(spark, warehouse, tmp_path):
+    lines = [raw_play(song=random.Random(number).randbytes(99).hex()) for number in range(10_000)]
+    whole = gzip.compress("\n".join(lines).encode())
+    folder = write_files(tmp_path / "logs", {"cut.json.gz": whole[: len(whole) // 2], "b.json.gz": whole})
+    counts = stage_files(warehouse, EVENTS.with_pattern("*.json.gz"), folder)
+    assert 10_000 < counts["records_loaded"] < 15_000
+    assert (counts["files_unreadable"], counts["lines_rejected"]) == (1, 0)
 
 
 def test_the_song_pattern_is_a_parameter(warehouse, tmp_path):

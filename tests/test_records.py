@@ -29,6 +29,14 @@ LOADED = {
     json.dumps({"song": "🎵" * 256}): {"song": "🎵" * 256},
     json.dumps({"song": "a" * 255 + "   "}): {"song": "a" * 255 + " "},
     json.dumps({"trace": ['é"' * 100_000], "ts": 1}): {"ts": 1},
+    '{"registration":123456789012345678.0}': {"registration": 123456789012345678},
+    '{"length":999999999999999999.0}': {"length": 10**18 - 1},
+    '{"song":"a\\":1.0","length":200.49999999999999999}': {"song": 'a":1.0', "length": 200},
+    '{"song":12345678.9,"userId":7}': {"song": "12345678.9", "userid": 7},
+    '{"song":1e400,"artist":-0,"level":1.50}': {"song": "1e400", "artist": "-0", "level": "1.50"},
+    '{"other":%s,"ts":1}' % ("9" * 1001): {"ts": 1},
+    '{"other":%s,"ts":2}' % ("[" * 5000 + "]" * 5000): {"ts": 2},
+    '{"%s":{"%s":0},"ts":3}' % ("k" * 50_001, "🎵" * 25_001): {"ts": 3},
     '{"userId":" 12 "}': {"userid": 12},
     '{"userId":"+7"}': {"userid": 7},
     '{"userId":-3}': {"userid": -3},
@@ -77,6 +85,11 @@ REJECTED = {
     '{"length":-1e400}': ("overflow", "length"),
     '{"ts":9223372036854775808}': ("overflow", "ts"),
     '{"sessionId":2147483647.5}': ("overflow", "sessionid"),
+    '{"ts":%s}' % ("9" * 1001): ("overflow", "ts"),
+    '{"song":%s}' % ("[" * 5000 + "]" * 5000): ("bad_value", "song"),
+    '{"\\q%s":0}' % ("k" * 50_001): ("malformed", None),
+    '{"ts":8},"other":{}': ("malformed", None),
+    '{"ts":8}],"other":[{}': ("malformed", None),
     '{"userId":"3000000000"}': ("overflow", "userid"),
     json.dumps({"song": "a" * 257}): ("too_long", "song"),
     json.dumps({"song": "a" * 256 + "\t"}): ("too_long", "song"),

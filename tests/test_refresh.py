@@ -9,10 +9,11 @@ import pytest
 from playmart.ingest.feeds import EVENTS, SONGS
 from playmart.ingest.sql import STAGE_EVENTS
 from playmart.plans import refresh as refresh_module
+from playmart.plans.incremental import IncrementalRefresh
 from playmart.plans.refresh import Refresh, Retries, refresh
 from playmart.quality.suite import CHECKED
+from playmart.sources import folders
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.ingest import IncrementalRefresh
 from tests.comparing import assert_matches_sql, bag
 from tests.rows import SUNDAY, raw_play, song, write_files
 
@@ -159,3 +160,38 @@ def test_an_incremental_run_reads_an_archive_once(warehouse, awkward_data):
         archives = EVENTS.archive_in(awkward_data), SONGS.archive_in(awkward_data)
         IncrementalRefresh(warehouse, *archives, retries=NO_RETRIES).load_through("staging_events")
     assert_matches_sql(warehouse.read("staging_events"), STAGE_EVENTS, awkward_data)
+
+
+def test_a_file_that_breaks_off_for_a_while_is_reported_and_then_staged_once(warehouse, inputs, monkeypatch):
+    write_files(Path(inputs[0]), {"_day-3.json": [raw_play()] * 3})
+    block_lines = folders._block_lines
+
+    def break_off(system, root, block):
+        for lines in block_lines(system, root, block):
+            if block["name"] == "_day-3.json":
+                yield lines[:1]
+                raise OSError("made-up outage")
+            yield lines
+
+    def run():
+        IncrementalRefresh(warehouse, *inputs, retries=NO_RETRIES).load_through("staging_events")
+        unreadable = warehouse.read("rejected_events").where("reason = 'unreadable'")
+        return warehouse.read("staging_events").count(), [row.file_path for row in unreadable.collect()]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_block_lines", break_off)
+        assert run() == (3, ["log_data/_day-3.json"])
+    assert run() == run() == (5, [])
+
+
+def test_an_idle_incremental_run_publishes_nothing(warehouse, inputs):
+    def run():
+        report = IncrementalRefresh(warehouse, *inputs, "tolerant", retries=NO_RETRIES).run()
+        return report, set(Path(warehouse.folder.path).glob("*/_versions/*.json"))
+
+    assert run() == run()
+    assert sorted(row.playid for row in warehouse.read("songplays").collect()) == [1, 2]
+
+    write_files(Path(inputs[1]), {"A/A/A/new.json": [json.dumps(song(song_id="SO2", title="New"))]})
+    run()
+    assert warehouse.read("songs").count() == 2

@@ -7,11 +7,13 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.functions.calendar import WEEK_MS
+from playmart.functions.calendar import DAY_MS, WEEK_MS
 from playmart.sources.datasets import APP_EVENTS, read_events
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming import jobs, sql
 from playmart.streaming.activity import LEAD_UP_MS, VISIT_GAP_MS
-from playmart.streaming.sink import Batch
+from playmart.streaming.replay import replay
+from playmart.streaming.sink import Batch, drain
 from tests.comparing import assert_matches_sql, bag
 from tests.rows import events, play, write_table
 
@@ -69,11 +71,11 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
 def test_a_table_in_date_folders_is_streamed_in_place(spark, warehouse, awkward_data, tmp_path):
     history = read_events(spark, awkward_data)
     history.write.partitionBy("log_date").parquet(str(tmp_path / "app_events.parquet"))
-    stored = jobs.stream_dedupe_events(spark, str(tmp_path), warehouse.folder.path)
-    assert_matches_sql(stored, sql.STREAM_DEDUPE_EVENTS, awkward_data)
-    assert warehouse.table_names() == ["unique_events"]
+    stored = jobs.stream_hourly_plays(spark, str(tmp_path), warehouse.folder.path)
+    assert_matches_sql(stored, sql.STREAM_HOURLY_PLAYS, awkward_data)
+    assert warehouse.table_names() == ["hourly_plays"]
 
-    offsets = sorted(Path(warehouse.folder.path, "_streams/unique_events/offsets").glob("[0-9]*"))
+    offsets = sorted(Path(warehouse.folder.path, "_streams/hourly_plays/offsets").glob("[0-9]*"))
     assert len(offsets) >= 3 and "RocksDBStateStoreProvider" in offsets[0].read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -119,3 +121,50 @@ def test_an_upgrade_finds_its_plays_whichever_arrives_first(deliver):
     earlier = [play(ts=moment - LEAD_UP_MS), play(ts=moment - LEAD_UP_MS - 1)]
     pairs = deliver(job, [*earlier, upgrade, play(ts=moment)])
     assert [pair[2] for pair in pairs] == [moment - LEAD_UP_MS, moment]
+
+
+def test_an_upgrade_after_midnight_finds_the_plays_of_the_day_before(deliver):
+    job, midnight = jobs.stream_plays_before_upgrade, 9 * DAY_MS
+    assert deliver(job, [play(ts=midnight + 1, page="Submit Upgrade")]) == []
+    assert len(deliver(job, [play(ts=midnight - 1)])) == 1
+    assert len(deliver(job, [play(ts=midnight - DAY_MS // 2)])) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.stream_dedupe_events, "unique_events"),
+        (jobs.stream_plays_before_upgrade, "upgrade_moments"),
+        (jobs.stream_users_upsert, "live_users"),
+    ],
+)
+def test_a_small_batch_does_not_read_other_dates_or_buckets(spark, warehouse, tmp_path, configure, job, table):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    landing = tmp_path / "data" / "app_events.parquet"
+    write_table(landing / "0.parquet", APP_EVENTS, [play(userid=1, ts=5 * DAY_MS)])
+    job(spark, str(landing.parent), warehouse.folder.path)
+
+    # The stored file is corrupted on purpose while the second batch runs.
+    (stored,) = Path(warehouse.folder.path, table).rglob("*.parquet")
+    content = stored.read_bytes()
+    stored.write_bytes(bytes(len(content)))
+    write_table(landing / "1.parquet", APP_EVENTS, [play(userid=2, ts=50 * DAY_MS)])
+    job(spark, str(landing.parent), warehouse.folder.path)
+    stored.write_bytes(content)
+    assert sorted(row.userid for row in warehouse.read(table).collect()) == [1, 2]
+
+
+def test_batches_are_bounded_in_bytes(spark, warehouse, tmp_path):
+    for user in range(1, 7):
+        write_table(tmp_path / f"{user}.parquet", APP_EVENTS, [play(userid=user)])
+    stream, sizes = replay(warehouse, str(tmp_path), APP_EVENTS, batch_bytes=100), []
+    drain(stream, Warehouse(spark), "sizes", lambda batch: sizes.append(batch.rows.count()))
+    assert sizes == [1] * 6
+
+
+def test_a_single_file_that_changed_after_it_was_streamed_is_reported(warehouse, tmp_path):
+    write_table(tmp_path / "one.parquet", APP_EVENTS, [play()])
+    replay(warehouse, str(tmp_path / "one.parquet"), APP_EVENTS)
+    write_table(tmp_path / "one.parquet", APP_EVENTS, [play(), play(userid=2)])
+    with pytest.raises(RuntimeError, match="has changed"):
+        replay(warehouse, str(tmp_path / "one.parquet"), APP_EVENTS)

@@ -6,7 +6,7 @@ from playmart.schemas import TableSpec
 from playmart.sources.filesystem import Folder
 from playmart.sources.scratch import materialise
 from playmart.sources.warehouse import Warehouse, split_parts
-from playmart.star.loading import VIOLATIONS_FOLDER, reload_table
+from playmart.star.loading import reload_table
 from tests.comparing import bag
 from tests.rows import frame
 
@@ -65,7 +65,7 @@ def test_a_load_that_breaks_a_constraint_is_refused(spark, warehouse, caplog, ro
 def test_a_refused_load_lists_all_its_repeated_keys(spark, warehouse):
     table = warehouse.table(THINGS)
     result = reload_table(table, things(spark, (1000, "a"), *[(key, "b") for key in range(99)] * 2))
-    listed = spark.read.parquet(f"{table.path_of(result.folders[0])}/{VIOLATIONS_FOLDER}")
+    listed = spark.read.parquet(f"{table.path_of(result.folders[0])}/_refused/violations")
     assert set(bag(listed)) == {("things", "duplicate_key", "id", str(k), 2) for k in range(99)}
 
 
