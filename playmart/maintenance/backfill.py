@@ -15,35 +15,40 @@ from playmart.functions.calendar import utc_date
 from playmart.functions.events import has, is_known_play
 from playmart.schemas import TableSpec
 from playmart.sources.datasets import APP_EVENTS
-from playmart.sources.frames import small_frame
 from playmart.sources.warehouse import Warehouse
 
 DAILY_PLAYS = TableSpec("daily_plays", {**APP_EVENTS.columns, "play_date": "date"})
 
+_BY_DATE = f"{DAILY_PLAYS.name}/by_date"
 
-def read_daily_plays(warehouse: Warehouse) -> DataFrame:
-    folder = warehouse.folder / DAILY_PLAYS.name
-    if not folder.exists():
-        return small_frame(warehouse.spark, [], DAILY_PLAYS.ddl)
-    return warehouse.spark.read.schema(DAILY_PLAYS.ddl).parquet(folder.path)
 
+def add_log_day(warehouse: Warehouse, events: DataFrame, day: date | None) -> DataFrame:
+    """Store the plays of one log day and of the unfinished days before it; returns the table.
 
-def add_log_days(warehouse: Warehouse, events: DataFrame, days: Column) -> None:
-    """Store the plays of the log days that `days`, a condition on `log_date`, selects.
-
-    Every stored row keeps its log date. Repeating a delivery therefore adds nothing, and one that
-    stopped while its files were being moved into place adds just the rows still missing.
+    Every stored row keeps its log date, and a delivery is compared row by row with what is stored
+    for its days. Repeating one adds nothing, one that stopped midway adds just the missing rows,
+    and one that differs adds its new rows. Finished days are read again only if `day` names them.
     """
+    table = warehouse.table(DAILY_PLAYS)
+    if day is None:
+        return table.read()
+    finished = table.current().notes.get("finished_through")
+    is_unfinished = F.col("log_date") > F.lit(finished).cast("date") if finished else F.lit(True)
+    for days in (is_unfinished & (F.col("log_date") < day), F.col("log_date") == day):
+        _append_missing(warehouse, events, days)
+    table.publish([_BY_DATE], finished_through=max(finished or "", day.isoformat()))
+    return table.read()
+
+
+def _append_missing(warehouse: Warehouse, events: DataFrame, days: Column) -> None:
     plays = events.where(days & is_known_play() & has("ts")).select(
         *APP_EVENTS.columns, utc_date(F.col("ts")).alias("play_date")
     )
-    arrived = read_daily_plays(warehouse).where(days)
-    if arrived_rows := arrived.count():
-        if arrived_rows == plays.count():
-            return
-        plays = plays.exceptAll(arrived)
+    folder = warehouse.folder / _BY_DATE
+    if folder.exists():
+        plays = plays.exceptAll(warehouse.table(DAILY_PLAYS).read_folders([_BY_DATE]).where(days))
     writer = plays.hint("rebalance", "play_date").write.mode("append").partitionBy("play_date")
-    writer.parquet((warehouse.folder / DAILY_PLAYS.name).path)
+    writer.parquet(folder.path)
 
 
 def delivery_effect(plays: DataFrame, day: date | None) -> DataFrame:

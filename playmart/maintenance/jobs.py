@@ -111,9 +111,7 @@ def backfill_late_days(
     target = Warehouse(spark, warehouse)
     events = read_events(spark, data_dir)
     day = day or events.agg(F.max("log_date")).first()[0]
-    backfill.add_log_days(target, events, F.col("log_date") < F.lit(day))
-    backfill.add_log_days(target, events, F.col("log_date") == F.lit(day))
-    return backfill.delivery_effect(backfill.read_daily_plays(target), day)
+    return backfill.delivery_effect(backfill.add_log_day(target, events, day), day)
 
 
 def _with_prior(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Warehouse:

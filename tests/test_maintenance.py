@@ -8,7 +8,6 @@ import pytest
 
 from playmart.functions.calendar import DAY_MS
 from playmart.maintenance import jobs
-from playmart.maintenance.backfill import read_daily_plays
 from tests.comparing import bag
 from tests.rows import SUNDAY, play, song, write_data_folder
 
@@ -101,7 +100,7 @@ def test_a_backfill_spares_other_dates_and_completes_a_stopped_delivery(spark, w
 
     rows = [logged(3, 3), logged(4, 4), logged(3, 5), logged(3, 5), logged(5, 5)]
     data = write_data_folder(tmp_path / "data", app_events=rows)
-    table = Path(warehouse.folder.path, "daily_plays")
+    table = Path(warehouse.folder.path, "daily_plays", "by_date")
 
     def deliver(day):
         jobs.backfill_late_days(spark, data, warehouse.folder.path, date(2024, 11, day))
@@ -113,8 +112,15 @@ def test_a_backfill_spares_other_dates_and_completes_a_stopped_delivery(spark, w
     assert [path.parent.name for path in added] == ["play_date=2024-11-03", "play_date=2024-11-05"]
     assert deliver(5) == after
 
-    complete = bag(read_daily_plays(warehouse))
+    complete = bag(warehouse.read("daily_plays"))
     assert complete.total() == len(rows)
     added[0].unlink()
     deliver(5)
-    assert bag(read_daily_plays(warehouse)) == complete
+    assert bag(warehouse.read("daily_plays")) == complete
+
+
+def test_a_different_delivery_of_the_same_size_is_stored_once(spark, warehouse, tmp_path):
+    for users in ([1, 2], [3, 4], [3, 4]):
+        data = write_data_folder(tmp_path / str(users[0]), app_events=[play(userid=u) for u in users])
+        jobs.backfill_late_days(spark, data, warehouse.folder.path)
+    assert sorted(row.userid for row in warehouse.read("daily_plays").collect()) == [1, 2, 3, 4]
