@@ -1,4 +1,4 @@
-"""Forecast a week of hourly plays from the daily and weekly rhythm of the weeks before."""
+"""Forecast a week of hourly plays from the daily and weekly rhythm of all earlier days."""
 
 from __future__ import annotations
 
@@ -8,18 +8,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import HOUR_MS, epoch_hour, epoch_ms, hour_start, weekday
+from playmart.functions.calendar import DAY_MS, epoch_hour, epoch_ms, hour_start, weekday
 from playmart.functions.events import is_known_play
 from playmart.models.history import future, history
 from playmart.schemas import TableSpec
+from playmart.sources.scratch import materialise
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LEVELS = ("free", "paid")
 FORECAST_DAYS = 7
-VOLUME_DAYS = 28
-RHYTHM_DAYS = 70
+BASELINE_DAYS = 28
+# A day counts half as much after this many days: soon for the volume, slowly for the rhythm.
+VOLUME_HALF_LIFE_DAYS = 14
+RHYTHM_HALF_LIFE_DAYS = 70
 
 PLAY_FORECAST = TableSpec(
     "play_forecast",
@@ -35,38 +38,44 @@ PLAY_FORECAST = TableSpec(
 def forecast_week(events: DataFrame, cutoff: date) -> DataFrame:
     """Predicted plays, and a flat baseline, per level and hour of the week from `cutoff`.
 
-    The prediction is the level's recent mean times a factor for the weekday and one for the clock
-    hour on such a day. Days without any play are taken for gaps in the log and left out. After the
-    first aggregate there is one row per level and hour, whatever the number of plays.
+    The prediction is the level's mean times a factor for the weekday and one for the clock hour on
+    such a day, all weighted towards recent days. Days without any play are taken for gaps in the
+    log. After the first aggregate there is one row per level and hour of the days that occur.
     """
-    now = epoch_ms(cutoff) // HOUR_MS
-    first = now - RHYTHM_DAYS * 24
-    counts = _hourly_plays(history(events, cutoff).where(F.col("ts") >= first * HOUR_MS))
-    hours = events.sparkSession.range(first, now + FORECAST_DAYS * 24, numPartitions=1).select(
-        F.explode(F.lit(list(LEVELS))).alias("level"),
-        hour_start(F.col("id")).alias("hour_start"),
-        (F.col("id") - now).alias("ahead"),
+    today = epoch_ms(cutoff) // DAY_MS
+    counts = materialise(_hourly_plays(history(events, cutoff)))
+    logged_days = counts.select(F.unix_date(F.col("hour_start").cast("date"))).dropna()
+    days = events.sparkSession.range(today - BASELINE_DAYS, today + FORECAST_DAYS).union(logged_days)
+    hours = (
+        days.distinct()
+        .selectExpr("explode(sequence(24 * id, 24 * id + 23)) AS hour", f"id - {today} AS ahead")
+        .withColumn("hour_start", hour_start(F.col("hour")))
+        .withColumn("level", F.explode(F.lit(list(LEVELS))))
     )
 
     def mean(value: Column | str, *by: Column | str) -> Column:
         return F.avg(value).over(Window.partitionBy(*by))
 
+    def usual(*by: Column | str, half_life: int = RHYTHM_HALF_LIFE_DAYS) -> Column:
+        weight = F.when(F.col("is_logged"), F.pow(2, F.col("ahead") / half_life))
+        group = Window.partitionBy(*by)
+        return F.try_divide(F.sum(weight * F.col("plays")).over(group), F.sum(weight).over(group))
+
     def factor(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(1.0))
 
     day = weekday(F.col("hour_start"))
     is_weekend = day.isin(0, 6)
-    is_recent = F.col("ahead").between(-VOLUME_DAYS * 24, -1)
-    is_logged = mean("plays", F.col("hour_start").cast("date")) > 0
+    is_recent = F.col("ahead").between(-BASELINE_DAYS, -1)
     predicted = (
-        F.zeroifnull(mean(F.when(is_recent, F.col("logged")), "level"))
-        * factor(mean("logged", "level", day), mean("logged", "level"))
-        * factor(mean("logged", is_weekend, F.hour("hour_start")), mean("logged", is_weekend))
+        F.zeroifnull(usual("level", half_life=VOLUME_HALF_LIFE_DAYS))
+        * factor(usual("level", day), usual("level"))
+        * factor(usual(is_weekend, F.hour("hour_start")), usual(is_weekend))
     )
     return (
         hours.join(counts, ["level", "hour_start"], "left")
         .fillna({"plays": 0})
-        .withColumn("logged", F.when(is_logged, F.col("plays")))
+        .withColumn("is_logged", mean("plays", "ahead") > 0)
         .withColumn("baseline_plays", mean(F.when(is_recent, F.col("plays")), "level"))
         .withColumn("predicted_plays", predicted)
         .where("ahead >= 0")

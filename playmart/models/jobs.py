@@ -48,19 +48,27 @@ def song_embeddings(
 
 
 def predict_churn(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    snapshots: int = propensity.TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Each recent listener's chance of playing nothing in the next two weeks."""
     events = read_events(spark, data_dir)
-    return propensity.churn_scores(Warehouse(spark, warehouse), events, cutoff)
+    return propensity.churn_scores(Warehouse(spark, warehouse), events, cutoff, snapshots)
 
 
 def predict_upgrade(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    snapshots: int = propensity.TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Each recent free listener's chance of upgrading in the next two weeks."""
     events = read_events(spark, data_dir)
-    return propensity.upgrade_scores(Warehouse(spark, warehouse), events, cutoff)
+    return propensity.upgrade_scores(Warehouse(spark, warehouse), events, cutoff, snapshots)
 
 
 def forecast_hourly_plays(

@@ -1,7 +1,9 @@
 """Predict which recent listeners will fall silent, and which free ones will upgrade.
 
 The same description of a listener is drawn up as of the cutoff and as of some earlier dates. What
-followed those earlier dates lies within the history, and supplies the training labels.
+followed those earlier dates lies within the history, and supplies the training labels. The
+parameter `snapshots` bounds the labelled rows: it is the number of earlier dates, two weeks apart.
+The descriptions themselves always cover the whole history.
 """
 
 from __future__ import annotations
@@ -47,19 +49,23 @@ _TRAITS = {
 }
 
 
-def churn_scores(warehouse: Warehouse, events: DataFrame, cutoff: date) -> DataFrame:
+def churn_scores(
+    warehouse: Warehouse, events: DataFrame, cutoff: date, snapshots: int = TRAINING_SNAPSHOTS
+) -> DataFrame:
     """Store each recent listener's chance of playing nothing in the two weeks from `cutoff`."""
-    listeners = _snapshots(events, cutoff)
+    listeners = _snapshots(events, cutoff, snapshots)
     return _score(warehouse, CHURN_SCORES, listeners, events, cutoff, ~F.col("played"))
 
 
-def upgrade_scores(warehouse: Warehouse, events: DataFrame, cutoff: date) -> DataFrame:
+def upgrade_scores(
+    warehouse: Warehouse, events: DataFrame, cutoff: date, snapshots: int = TRAINING_SNAPSHOTS
+) -> DataFrame:
     """Store each recent free listener's chance of upgrading in the two weeks from `cutoff`."""
-    listeners = _snapshots(events, cutoff).where("is_free = 1")
+    listeners = _snapshots(events, cutoff, snapshots).where("is_free = 1")
     return _score(warehouse, UPGRADE_SCORES, listeners, events, cutoff, F.col("upgraded"))
 
 
-def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: date, earlier: int) -> DataFrame:
     """Each recent listener as of each snapshot, `back` days before `cutoff`, and what followed."""
     is_free = F.col("level").eqNullSafe("free")
     sums = {
@@ -73,7 +79,7 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         "last_free": F.max(F.when(is_play() & is_free, F.col("ts"))),
         "last_other": F.max(F.when(is_play() & ~is_free, F.col("ts"))),
     }
-    days_back = [snapshot * HORIZON_DAYS for snapshot in range(TRAINING_SNAPSHOTS + 1)]
+    days_back = [snapshot * HORIZON_DAYS for snapshot in range(earlier + 1)]
     # An event that was delivered after a snapshot's date was not known at that snapshot.
     known = "days_ago > back AND delivered_ago > back"
     followed = f"days_ago <= back AND days_ago > back - {HORIZON_DAYS}"

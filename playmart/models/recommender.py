@@ -1,10 +1,10 @@
-"""Recommend unheard tracks by popularity, lifted by each listener's taste in artists.
+"""Recommend unheard tracks by popularity, lifted by each listener's taste in artists and genres.
 
-A listener's taste is the artists they play, blended with those that sessions move on to from
-there. A track scores its number of listeners times the lift of its artist. Within one artist, and
-among all artists outside the taste, the order of tracks is thus the same for everyone. So the
-best unheard tracks of the whole catalogue are found exactly, by reading a few presorted shelves
-from the top, and no user is ever paired with every track.
+Genres are the communities of the graph of all switches between artists, and a taste is the share
+of a listener's plays that each artist and genre has. A track scores its number of listeners times
+its lift. Within one artist, one genre, or all the rest, the order of tracks is thus the same for
+everyone. So the best unheard tracks of the whole catalogue are found exactly, by reading presorted
+shelves from the top, and no user is ever paired with every track.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import play_sequence
 from playmart.functions.events import TRACK, has, is_known_play, normalised_track
 from playmart.models.history import future, history
+from playmart.operators.communities import find_communities
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_key
@@ -38,28 +39,26 @@ RECOMMENDATIONS = TableSpec(
     },
 )
 
-# The model: how many neighbours describe an artist, how many artists describe a taste, how much of
-# the taste comes from neighbours, and how much plain popularity weighs against the whole taste.
-NEIGHBOURS = 10
-TASTE_ARTISTS = 20
-NEIGHBOUR_SHARE = 0.6
+# How much of a taste lies in genres, and how much plain popularity weighs against all of it.
+GENRE_SHARE = 0.6
 POPULARITY_WEIGHT = 0.5
 
-# Artists are in lower case, so none can have this name.
-_ALL_TRACKS = "ALL"
+# Artists are in lower case, so none can have these names.
+_ALL_TRACKS, _GENRE = "ALL", "GENRE "
 
 
 class Shelves:
-    """Every track on its artist's shelf and on one shelf of all, most listeners first.
+    """Every track on the shelves of its artist, of the artist's `genre` and of all, most listeners first.
 
     A shelf is cut into blocks of twice `size` tracks. A listener needs a shelf's next block only
     after one in which they have heard more than half.
     """
 
-    def __init__(self, heard: DataFrame, size: int) -> None:
-        self.heard, self.size = heard, size
+    def __init__(self, heard: DataFrame, genres: DataFrame, size: int) -> None:
+        self.heard, self.genres, self.size = heard, genres, size
         tracks = heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
-        placed = tracks.withColumn("shelf", F.explode(F.array("artist", F.lit(_ALL_TRACKS))))
+        shelves = F.array_compact(F.array("artist", "genre", F.lit(_ALL_TRACKS)))
+        placed = lookup(tracks, genres, ["artist"], "left").withColumn("shelf", F.explode(shelves))
         order = [F.col("shelf"), F.desc("listeners"), *map(F.col, TRACK)]
         ranked = number_rows(placed, "rank", order)
         extent = F.min("rank").alias("top"), F.sum("listeners").alias("total")
@@ -76,12 +75,16 @@ class Shelves:
         )
 
     def best_unheard(self, taste: DataFrame) -> DataFrame:
-        """Each user's top tracks, given the `weight` that they put on some artists' `shelf`."""
+        """Each user's top tracks, given the `weight` that they put on each `shelf` they like."""
         total = self.totals.where(F.col("shelf") == _ALL_TRACKS).agg(F.max("total")).scalar()
         everyone = self.heard.select("userid", F.lit(_ALL_TRACKS).alias("shelf")).distinct()
-        liked = lookup(taste, self.totals, ["shelf"])
-        lifts = everyone.withColumn("lift", F.lit(0.0)).unionByName(
-            liked.selectExpr("userid", "shelf", "weight / total AS lift")
+        liked = lookup(taste, self.totals, ["shelf"]).withColumn("lift", F.expr("weight / total"))
+        of_genres = liked.selectExpr("userid", "shelf AS genre", "lift AS inherited")
+        lifts = materialise(
+            lookup(liked, self.genres.withColumnRenamed("artist", "shelf"), ["shelf"], "left")
+            .join(of_genres, ["userid", "genre"], "left")
+            .selectExpr("userid", "shelf", "lift + coalesce(inherited, 0) AS lift")
+            .unionByName(everyone.withColumn("lift", F.lit(0.0)))
         )
         blocks = lifts.withColumn("block", F.lit(0)).unionByName(
             lifts.join(self.deeper, ["userid", "shelf"])
@@ -100,8 +103,9 @@ def recommend(warehouse: Warehouse, events: DataFrame, cutoff: date, size: int =
     """Store `size` unheard tracks per listener, noting the hits of the model and of popularity."""
     plays = _track_plays(history(events, cutoff))
     heard = materialise(plays.groupBy("userid", *TRACK).agg(F.count("*").alias("plays")))
-    shelves = Shelves(heard, size)
-    taste = materialise(_taste(heard, _neighbours(plays)))
+    genres = _genres(plays)
+    shelves = Shelves(heard, genres, size)
+    taste = materialise(_taste(heard, genres))
 
     table = warehouse.table(RECOMMENDATIONS)
     folders = table.write(shelves.best_unheard(taste))
@@ -125,34 +129,22 @@ def _track_plays(events: DataFrame) -> DataFrame:
     return plays.select("userid", "sessionid", "iteminsession", "ts", "page", *normalised_track())
 
 
-def _neighbours(plays: DataFrame) -> DataFrame:
-    """For each artist, those played right before or after it, with their share of such switches."""
-    switches = materialise(
-        play_sequence(plays)
-        .where("artist != next.artist")
-        .selectExpr("stack(2, artist, next.artist, next.artist, artist) AS (artist, shelf)")
-        .groupBy("artist", "shelf")
-        .count()
-    )
-    totals = switches.groupBy("artist").agg(F.sum("count").alias("total"))
-    nearest = top_per_key(switches, ["artist"], [F.desc("count"), "shelf"], NEIGHBOURS)
-    return nearest.join(totals, "artist").selectExpr("artist", "shelf", "count / total AS share")
+def _genres(plays: DataFrame) -> DataFrame:
+    """The `genre` of each artist that some session switches to or from."""
+    ends = F.least("artist", "next.artist"), F.greatest("artist", "next.artist")
+    switches = play_sequence(plays).where("artist != next.artist").groupBy(*ends).count()
+    placed = find_communities(switches.toDF("src", "dst", "weight"))
+    return materialise(placed.selectExpr("node AS artist", f"concat('{_GENRE}', community) AS genre"))
 
 
-def _taste(heard: DataFrame, neighbours: DataFrame) -> DataFrame:
-    own = heard.groupBy("userid", "artist").agg(F.sum("plays").alias("plays"))
-    staying = own.selectExpr("userid", "artist AS shelf", f"plays * {1 - NEIGHBOUR_SHARE}D AS pull")
-    moving = lookup(own, neighbours, ["artist"]).selectExpr(
-        "userid", "shelf", f"plays * {NEIGHBOUR_SHARE}D * share AS pull"
-    )
-    # Decimals add up to the same sum in any order, which keeps ties, and so results, repeatable.
-    pulls = (
-        staying.unionByName(moving)
-        .groupBy("userid", "shelf")
-        .agg(F.sum(F.col("pull").cast("decimal(18,6)")).cast("double").alias("pull"))
-    )
-    return (
-        top_per_key(pulls, ["userid"], [F.desc("pull"), "shelf"], TASTE_ARTISTS)
-        .join(heard.groupBy("userid").agg(F.sum("plays").alias("plays")), "userid")
-        .selectExpr("userid", "shelf", "pull / plays AS weight")
+def _taste(heard: DataFrame, genres: DataFrame) -> DataFrame:
+    shelves = f"stack(2, artist, {1 - GENRE_SHARE}D, genre, {GENRE_SHARE}D) AS (shelf, share)"
+    liked = (
+        lookup(heard, genres, ["artist"], "left")
+        .selectExpr("userid", "plays", shelves)
+        .where(has("shelf"))
+        .groupBy("userid", "shelf", "share")
+        .agg(F.sum("plays").alias("plays"))
     )
+    totals = heard.groupBy("userid").agg(F.sum("plays").alias("all_plays"))
+    return lookup(liked, totals, ["userid"]).selectExpr("userid", "shelf", "share * plays / all_plays AS weight")

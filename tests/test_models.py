@@ -114,11 +114,14 @@ def test_shelves_find_the_same_tracks_as_scoring_every_track(spark):
     tracks = [(artist, f"{number:02}") for artist in "abcd" for number in range(15)]
     counts = [60, 58, 45, 30, 30, 12, 5, 1]
     heard = {(user, *track) for user, n in enumerate(counts) for track in rng.sample(tracks, n)}
-    taste = {(user, a): rng.random() for user in range(len(counts)) for a in rng.sample("abcd", 2)}
-    listeners, audiences = Counter(row[1:] for row in heard), Counter(row[1] for row in heard)
+    genres = {"a": "G1", "b": "G1", "c": "G2"}
+    names = [*"abcd", "G1", "G2"]
+    taste = {(user, name): rng.random() for user in range(len(counts)) for name in rng.sample(names, 3)}
+    listeners = Counter(row[1:] for row in heard)
+    audiences = Counter(name for _, artist, _ in heard for name in (artist, genres.get(artist)))
 
     def score(user, track):
-        lift = taste.get((user, track[0]), 0) / audiences[track[0]]
+        lift = sum(taste.get((user, name), 0) / audiences[name] for name in (track[0], genres.get(track[0])))
         return listeners[track] * (lift + recommender.POPULARITY_WEIGHT / len(heard))
 
     expected = Counter()
@@ -126,7 +129,8 @@ def test_shelves_find_the_same_tracks_as_scoring_every_track(spark):
         unheard = sorted((-score(user, t), t) for t in tracks if (user, *t) not in heard)
         expected.update((user, place, *track) for place, (_, track) in enumerate(unheard[:3], 1))
 
-    shelves = recommender.Shelves(frame(spark, "userid int, artist string, song string", heard), 3)
+    plays = frame(spark, "userid int, artist string, song string", heard)
+    shelves = recommender.Shelves(plays, frame(spark, "artist string, genre string", genres.items()), 3)
     weights = [(*key, weight) for key, weight in taste.items()]
     found = shelves.best_unheard(frame(spark, "userid int, shelf string, weight double", weights))
     assert bag(found.select("userid", "position", *TRACK)) == expected
