@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.sessions import play_sequence
 from playmart.functions.events import SESSION, has, is_known_play
 from playmart.operators.communities import find_communities
-from playmart.operators.cooccurrence import count_shared
+from playmart.operators.crowds import find_shared
 from playmart.operators.joins import lookup
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_key
@@ -22,11 +22,12 @@ def most_related(events: DataFrame, size: int = 10) -> DataFrame:
     """Each artist's closest artists: sessions with both as a share of sessions with either."""
     appearances = _appearances(events)
     sessions = appearances.groupBy("owner").count()
-    pairs = count_shared(appearances, MIN_SHARED_SESSIONS)
+    pairs = find_shared(appearances, MIN_SHARED_SESSIONS).contenders(sessions, size)
     for end in ("a", "b"):
         pairs = lookup(pairs, sessions.toDF(end, f"sessions_{end}"), [end])
     related = pairs.selectExpr(
-        "stack(2, a, b, b, a) AS (artist, related_artist)",
+        "a AS artist",
+        "b AS related_artist",
         "shared AS shared_sessions",
         "shared / (sessions_a + sessions_b - shared) AS similarity",
     )
@@ -35,9 +36,20 @@ def most_related(events: DataFrame, size: int = 10) -> DataFrame:
 
 
 def communities(events: DataFrame) -> DataFrame:
-    """Genre-like groups of the artists that share sessions, weighted by how many."""
-    edges = count_shared(_appearances(events), MIN_SHARED_SESSIONS).toDF("src", "dst", "weight")
-    return find_communities(edges).withColumnRenamed("node", "artist")
+    """Genre-like groups of the artists that share sessions, weighted by how many.
+
+    A crowd of artists who are all in the same giant sessions is placed as one.
+    """
+    shared = find_shared(_appearances(events), MIN_SHARED_SESSIONS)
+    if shared.members is None:
+        placed = find_communities(shared.pairs.toDF("src", "dst", "weight"))
+        return placed.withColumnRenamed("node", "artist")
+
+    homes = find_communities(shared.contracted()).selectExpr("node AS crowd", "community")
+    placed = materialise(lookup(shared.with_crowd(shared.strengths(), "owner"), homes, ["crowd"]))
+    return lookup(placed, placed.groupBy("community").count(), ["community"]).selectExpr(
+        "owner AS artist", "strength", "community", "count AS community_size"
+    )
 
 
 def flow_scores(events: DataFrame) -> DataFrame:

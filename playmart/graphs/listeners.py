@@ -14,7 +14,7 @@ from playmart.operators.set_similarity import similar_sets
 def similar_pairs(
     events: DataFrame, threshold: Fraction = Fraction(1, 2), min_tracks: int = 10
 ) -> DataFrame:
-    """Every pair of users with `min_tracks` or more whose tracks overlap by `threshold`."""
+    """The pairs of users with `min_tracks` or more whose tracks overlap by `threshold`."""
     plays = events.where(is_known_play() & has(*TRACK))
     heard = plays.select(F.col("userid").alias("owner"), *normalised_track()).distinct()
     holdings = heard.select("owner", F.struct(*TRACK).alias("token"))

@@ -32,13 +32,14 @@ def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
         commonest_first = [F.desc("holders"), F.desc("token")]
         aside = materialise(top_per_key(common, ["owner"], commonest_first, at_least - 1))
         rarer = held.drop("holders").join(aside, ["owner", "token"], "left_anti")
-        pairs = _add_set_aside(materialise(_count_pairs(with_holders(rarer))), aside, common)
+        pairs = _add_set_aside(materialise(count_pairs(with_holders(rarer))), aside, common)
     else:
-        pairs = _count_pairs(held)
+        pairs = count_pairs(held)
     return pairs.where(F.col("shared") >= at_least)
 
 
-def _count_pairs(holdings: DataFrame) -> DataFrame:
+def count_pairs(holdings: DataFrame) -> DataFrame:
+    """The `shared` tokens of all owners `a` < `b` that share any, from rows of `with_holders`."""
     pairs = pair_holders(holdings, F.col("owner"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 

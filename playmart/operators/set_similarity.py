@@ -1,9 +1,12 @@
-"""Find, exactly, all pairs of sets whose Jaccard index reaches a threshold.
+"""Find the pairs of sets whose Jaccard index reaches a threshold.
 
 Two sets of given sizes need a certain overlap. If both are sorted rarest token first, the first few
 tokens they share must each be followed, in both sets, by enough tokens to make up the rest of that
 overlap (Wang, Li and Feng, SIGMOD 2012). So only the rare start of a set is used to find partners,
 and only partners with those few early hits are compared in full.
+
+That finds every pair, but is quadratic for sets made of common tokens. A token that is early in
+many sets is therefore not used, and those sets meet one another through MinHash bands instead.
 """
 
 from __future__ import annotations
@@ -16,7 +19,11 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import truncating_div
 from playmart.operators.holders import pair_holders, with_holders
 from playmart.operators.joins import lookup
+from playmart.operators.min_hash import banded_pairs
 from playmart.operators.numbering import number_rows
+from playmart.sources.scratch import materialise
+
+COMMON_FROM = 200
 
 
 def similar_sets(holdings: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
@@ -26,7 +33,16 @@ def similar_sets(holdings: DataFrame, threshold: Fraction, smallest: int) -> Dat
     """
     rarest_first = [F.col(name) for name in ("owner", "holders", "token")]
     ordered = number_rows(with_holders(holdings), "ordinal", rarest_first)
-    candidates = _candidates(_prefixes(ordered, threshold, smallest), threshold)
+    prefixes = materialise(with_holders(_prefixes(ordered, threshold, smallest)))
+    is_common = F.col("holders") >= COMMON_FROM
+    candidates = _candidates(prefixes.where(~is_common), threshold)
+
+    mainstream = prefixes.where(is_common).select("owner").distinct()
+    if n_mainstream := mainstream.count():
+        their_tokens = lookup(ordered, mainstream, ["owner"], "left_semi")
+        banded = banded_pairs(their_tokens, n_mainstream, float(threshold))
+        named = banded.selectExpr("a.owner smaller", "b.owner larger", "a.size + b.size sizes")
+        candidates = candidates.unionByName(named).distinct()
 
     asked = lookup(candidates, ordered.selectExpr("owner AS smaller", "token"), ["smaller"])
     answers = ordered.selectExpr("owner AS larger", "token")
@@ -57,12 +73,13 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """The `smaller` and `larger` owners that have enough early hits, and their summed `sizes`."""
     overlap = _needed_overlap(F.col("sizes"), threshold)
     return (
-        pair_holders(with_holders(prefixes), F.struct("size", "owner", "after"))
+        pair_holders(prefixes, F.struct("size", "owner", "after"))
         .withColumn("sizes", F.col("a.size") + F.col("b.size"))
         .where((F.col("a.size") >= overlap) & _is_early(F.least("a.after", "b.after"), overlap))
         .groupBy(F.col("a.owner").alias("smaller"), F.col("b.owner").alias("larger"), "sizes")
         .count()
         .where(F.col("count") >= _early_hits(overlap))
+        .drop("count")
     )
 
 

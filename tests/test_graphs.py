@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pytest
 
-from playmart.graphs import jobs, sql
-from playmart.operators import holders
+from playmart.graphs import artists, jobs, sql
+from playmart.operators import crowds, holders
 from playmart.operators.communities import find_communities
 from playmart.operators.components import connected_components
 from playmart.operators.cooccurrence import count_shared
@@ -14,7 +15,7 @@ from playmart.operators.pagerank import pagerank
 from playmart.operators.set_similarity import similar_sets
 from tests import plain_graphs
 from tests.comparing import bag, run_sql
-from tests.rows import frame
+from tests.rows import frame, play, write_data_folder
 
 EDGES = "src int, dst int, weight bigint"
 
@@ -126,3 +127,19 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, threshold, smallest)
             expected[a, b, len(x & y), round(len(x & y) / len(x | y), 9)] += 1
     assert expected
     assert bag(similar_sets(as_holdings(spark, sets), threshold, smallest)) == expected
+
+
+def test_crowds_change_neither_related_artists_nor_the_quality_of_communities(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowds, "SMALLEST_CROWD", 5)
+    monkeypatch.setattr(artists, "find_shared", partial(crowds.find_shared, common_from=15))
+    rng = random.Random(8)
+    giants = [(0, 1, 2)] * 20 + [(0, 1, 2, 3)] * 15 + [(3, 4, 5)] * 15
+    giants += [rng.sample(range(6), rng.randrange(7)) for _ in range(20)]
+    heard = [(artist, session) for artist, own in enumerate(giants) for session in own]
+    heard += [(artist, session) for session in range(10, 70) for artist in rng.sample(range(70), 5)]
+    plays = [play(artist=f"{artist * 37 % 71}", sessionid=session) for artist, session in heard]
+    data = write_data_folder(tmp_path, app_events=plays)
+
+    assert bag(jobs.related_artists(spark, data)) == bag(run_sql(sql.RELATED_ARTISTS, data))
+    edges = [row[:3] for row in bag(run_sql(sql.SHARED_SESSIONS, data)) if row[0] < row[1]]
+    assert_good_split(list(bag(jobs.artist_communities(spark, data))), sorted(edges))

@@ -4,12 +4,14 @@ Pairing the rows of the hot groups below would take billions of steps, so a job
 cancelled by the time limit instead of passing.
 """
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
 from playmart.cli import find_jobs
+from playmart.graphs import jobs as graphs
 from tests.rows import SUNDAY, play, song, write_data_folder
 
 HOT = 60_000
@@ -54,11 +56,36 @@ def hot_data(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", EXPECTED_ROWS)
-def test_hot_groups_are_never_paired_up(spark, hot_data, name):
+def in_time(spark, job, data_dir):
     with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(lambda: find_jobs()[name](spark, hot_data).toArrow())
+        running = pool.submit(lambda: job(spark, data_dir).toArrow())
         try:
-            assert running.result(timeout=SECONDS_ALLOWED).num_rows == EXPECTED_ROWS[name]
+            return running.result(timeout=SECONDS_ALLOWED)
         finally:
             spark.sparkContext.cancelAllJobs()
+
+
+@pytest.mark.parametrize("name", EXPECTED_ROWS)
+def test_hot_groups_are_never_paired_up(spark, hot_data, name):
+    assert in_time(spark, find_jobs()[name], hot_data).num_rows == EXPECTED_ROWS[name]
+
+
+def test_three_giant_sessions_with_the_same_artists(spark, tmp_path):
+    plays = [play(artist=f"{n:05}", sessionid=session) for n in range(HOT) for session in range(3)]
+    data = write_data_folder(tmp_path, app_events=plays)
+    related = in_time(spark, graphs.related_artists, data)
+    assert related.num_rows == 10 * HOT and max(related["related_artist"].to_pylist()) == "00010"
+    placed = in_time(spark, graphs.artist_communities, data).drop_columns("artist").to_pylist()
+    assert placed == [{"strength": 3 * (HOT - 1), "community": "00000", "community_size": HOT}] * HOT
+
+
+def test_many_listeners_who_play_only_hits(spark, tmp_path):
+    chance = random.Random(1)
+    heard = [chance.sample(range(150), 12) for _ in range(30_000)]
+    for user in range(0, 1000, 2):
+        heard[user + 1] = heard[user][:8] + chance.sample(sorted({*range(150)} - {*heard[user]}), 4)
+    plays = [play(userid=user, song=str(n)) for user, own in enumerate(heard, 1) for n in own]
+    pairs = in_time(spark, graphs.similar_listeners, write_data_folder(tmp_path, app_events=plays))
+    found = [tuple(row.values()) for row in pairs.to_pylist()]
+    assert all(shared == len({*heard[a - 1]} & {*heard[b - 1]}) >= 8 for a, b, shared, _ in found)
+    assert len({(user, user + 1, 8, 0.5) for user in range(1, 1000, 2)} & {*found}) >= 0.97 * 500
