@@ -18,6 +18,7 @@ from playmart.functions.events import (
     is_play,
 )
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import materialise
 
 
 def active_users(events: DataFrame) -> DataFrame:
@@ -111,16 +112,16 @@ def upgrade_steps(events: DataFrame) -> DataFrame:
     }
     dated = events.where(is_known_user() & has("ts"))
     free_plays = dated.where(is_play() & (F.col("level") == "free"))
-    reached = free_plays.groupBy("userid").agg(F.min("ts").alias("since"))
-    funnel = reached.withColumnRenamed("since", "free_play_ts")
+    funnel = starters = materialise(free_plays.groupBy("userid").agg(F.min("ts").alias("free_play_ts")))
     for name, is_step in later_steps.items():
-        reached = (
-            lookup(dated.where(is_step).select("userid", "ts"), reached, ["userid"])
-            .where("ts >= since")
-            .groupBy("userid")
-            .agg(F.min("ts").alias("since"))
+        is_in_turn = F.col("ts") >= F.col(funnel.columns[-1])
+        # A row without a time keeps each user in an inner join, whose hot side Spark can split.
+        steps = dated.where(is_step).select("userid", "ts").union(starters.selectExpr("userid", "NULL"))
+        funnel = (
+            lookup(steps, funnel, ["userid"])
+            .groupBy(*funnel.columns)
+            .agg(F.min(F.when(is_in_turn, F.col("ts"))).alias(name))
         )
-        funnel = funnel.join(reached.withColumnRenamed("since", name), "userid", "left")
     return funnel.withColumn("steps_reached", F.size(F.array_compact(F.array(*later_steps))) + 1)
 
 

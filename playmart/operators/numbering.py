@@ -4,14 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialise
 
 # monotonically_increasing_id holds the partition above this many bits and the row's index below.
 _INDEX_BITS = 33
 
+# The most bucket counts that are collected and broadcast, and the rows that any task can sort.
+_MAX_BUCKETS = 1_000_000
+_EASY_TASK_ROWS = 2_000_000
+
+
+def number_by_buckets(
+    rows: DataFrame, name: str, order: Sequence[Column], bucket: Column
+) -> DataFrame:
+    """`number_rows` without storing the rows, given a bigint `bucket` that never falls in `order`.
+
+    A narrow pass counts the buckets, null last, which fixes ranges of equal size and their first
+    numbers. A row's number then follows from its values alone, so a retried task gives the same.
+    If one bucket is too hot for a range, or there are too many, `number_rows` takes over.
+    """
+    spark, n_ranges = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+    bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(2**63 - 1)))
+    buckets = bucketed.groupBy("_bucket").count().limit(_MAX_BUCKETS + 1).toArrow().sort_by("_bucket")
+    counts = buckets["count"].to_numpy()
+    range_rows = counts.sum() // n_ranges + 1
+    if not 0 < len(counts) <= _MAX_BUCKETS or counts.max() > max(range_rows, _EASY_TASK_ROWS):
+        return number_rows(rows, name, order)
+
+    before = np.cumsum(counts) - counts
+    ranges = (before // range_rows).astype(np.int32)
+    layout = {"_bucket": buckets[0], "_range": ranges, "_before": before[ranges.searchsorted(ranges)]}
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        bucketed.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "_bucket")
+        .repartitionById(n_ranges, "_range")
+        .withColumn(name, F.col("_before") + in_range)
+        .drop(*layout)
+    )
+
 
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[Column] = (), start: int = 1

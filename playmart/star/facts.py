@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import start_time
+from playmart.functions.calendar import DAY_MS, MINUTE_MS, start_time
 from playmart.functions.events import is_known_play, is_play
 from playmart.functions.keys import md5_key
-from playmart.operators.numbering import number_rows
+from playmart.functions.numbers import truncating_div
+from playmart.operators.numbering import number_by_buckets, number_rows
 from playmart.operators.ranking import ascending
 from playmart.schemas import PLAY_COLUMNS
+from playmart.session import shuffle_partitions
 from playmart.star.matching import LOGGED_SONG, MatchRule, SongIndex
 
 # Takes the rows of `play_rows` and the number of play ids issued so far.
@@ -60,7 +62,10 @@ def ordinal_hash_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
 
     The key is unique even for copies, but a late play changes the keys of all plays after it.
     """
-    numbered = number_rows(rows, "ordinal", ascending(*PLAY_ORDER))
+    # Buckets must be many more than the ranges that are made of them.
+    bucket_ms = max(MINUTE_MS, DAY_MS // shuffle_partitions(rows.sparkSession))
+    bucket = truncating_div(F.col("ts"), bucket_ms)
+    numbered = number_by_buckets(rows, "ordinal", ascending(*PLAY_ORDER), bucket)
     playid = md5_key("sessionid", "start_time", "ordinal")
     return numbered.select(playid.alias("playid"), *PLAY_COLUMNS)
 

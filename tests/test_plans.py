@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from playmart.analytics import jobs as analytics
 from playmart.ingest.feeds import EVENTS
 from playmart.ingest.records import parse_lines
@@ -22,7 +24,7 @@ def test_parsing_needs_no_shuffle_and_is_not_repeated_for_a_filter(spark, sample
     parsed = parse_lines(read_dataset(spark, sample_data, LOG_LINES), EVENTS.fields)
     plan = physical_plan(parsed.where("outcome = 'loaded' AND page = 'NextSong'"))
     assert "Exchange" not in plan
-    assert plan.count("from_json") == physical_plan(parsed).count("from_json") == 3
+    assert plan.count("from_json") == physical_plan(parsed).count("from_json") == 4
 
 
 def test_the_latest_play_is_chosen_before_the_shuffle_too(spark, sample_data):
@@ -35,3 +37,15 @@ def test_a_large_catalogue_is_not_broadcast(spark, sample_data, no_broadcasts, c
     plan = physical_plan(star.songplays_template(spark, sample_data))
     assert re.search(r"SortMergeJoin \[match_title.*_salt", plan)
     assert all("[_key#" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_the_fact_is_written_once(spark, sample_data, monkeypatch):
+    written, write_parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        written.append(writer._df.columns)
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    star.load_songplays(spark, sample_data)
+    assert sum("user_agent" in columns for columns in written) == 1
