@@ -8,7 +8,6 @@ lost or run twice can therefore leave an unlisted file, but never a torn or doub
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -91,7 +90,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 def _write_partition(
     folder: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = FileSystem.from_uri(folder)
     records = (
         encode_record(Fetch(**fetch), payload.as_py(), original and Fetch(**original))
         for batch in batches
@@ -117,7 +116,7 @@ def _write_partition(
 def _read_files(
     folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _file_system(folder)
+    system, path = FileSystem.from_uri(folder)
     rows, n_bytes = [], 0
     for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
         with system.open_input_stream(f"{path}/{name}", None, _BYTES_AT_ONCE) as archive:
@@ -128,7 +127,3 @@ def _read_files(
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
