@@ -101,7 +101,8 @@ class PassageIndex:
         """
         diagonals = np.arange(-width // 2, width, dtype=np.int16)[:, None]
         places = bands[:, 2] + np.arange(-width // 2, width + self.chars.shape[1])[:, None]
-        is_inside = (places >= texts.offsets[bands[:, 0]]) & (places < texts.offsets[bands[:, 0] + 1] - 1)
+        text = bands[:, 0]
+        is_inside = (places >= texts.offsets[text]) & (places < texts.offsets[text + 1] - 1)
         region = np.where(is_inside, texts.chars.take(places, mode="clip"), 0)
 
         edits, matches = np.zeros((len(diagonals), len(bands)), np.int16), []
@@ -133,7 +134,9 @@ def _gram_slots(chars: np.ndarray, n_slots: int) -> np.ndarray:
     return hashes >> (33 - n_slots.bit_length())
 
 
-def _tallied(cells: np.ndarray, counts: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tallied(
+    cells: np.ndarray, counts: np.ndarray, hits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct cells and their counts, after one more count for each of `hits`."""
     new_cells, new_counts = np.unique(hits, return_counts=True)
     if not len(cells):

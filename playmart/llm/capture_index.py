@@ -29,10 +29,11 @@ from playmart.sources.scratch import materialise_measured
 INDEX_ORDER = ["url_key", "date", "record_id", "file", "offset"]
 
 _SAMPLES_PER_RANGE = 16
+_MAX_SAMPLE = 1_000_000
 
 
 def url_key(url: Column) -> Column:
-    """The canonical URL with its host reversed, as in `org,example)/a`, so a site sorts together."""
+    """The canonical URL with its host reversed, like `org,example)/a`, so sites sort together."""
     canonical = canonical_url(url)
     labels = F.split(F.regexp_extract(canonical, "^[^/?]*", 0), r"\.")
     rest = F.regexp_replace(canonical, "^[^/?]*/?", ")/")
@@ -51,7 +52,7 @@ def merge_index(captures: DataFrame, range_captures: int = 250_000) -> DataFrame
         captures=F.count("*"),
     )
     n_ranges = max(shuffle_partitions(spark), math.ceil(measured["captures"] / range_captures))
-    one_in = max(1, measured["captures"] // (n_ranges * _SAMPLES_PER_RANGE))
+    one_in = max(1, measured["captures"] // min(n_ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLE))
     sample = runs.where(F.xxhash64("file", "offset") % one_in == 0).select(*INDEX_ORDER)
     keys = sorted(map(tuple, sample.collect()))
     step = math.ceil(len(keys) / n_ranges) or 1
@@ -69,7 +70,9 @@ def merge_index(captures: DataFrame, range_captures: int = 250_000) -> DataFrame
 
 def with_histories(index: DataFrame) -> DataFrame:
     """Add each capture's place in its URL's history, `capture_no`, and the URL's `n_captures`."""
-    urls = index.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("n_captures"))
+    urls = index.groupBy("url_key").agg(
+        F.min("position").alias("first"), F.count("*").alias("n_captures")
+    )
     capture_no = F.col("position") - F.col("first") + 1
     return lookup(index, urls, ["url_key"]).withColumn("capture_no", capture_no).drop("first")
 
@@ -78,7 +81,9 @@ def _sort_keys(captures: pa.RecordBatch) -> list[tuple]:
     return list(zip(*[captures[name].to_pylist() for name in INDEX_ORDER]))
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch], splitters: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _cut_runs(
+    batches: Iterator[pa.RecordBatch], splitters: list[tuple]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ranges = np.array([bisect_left(splitters, key) for key in _sort_keys(batch)], np.int32)
         run_and_range = batch["run"].to_numpy().astype(np.int64) << 32 | ranges

@@ -76,7 +76,9 @@ def format_chats(events: DataFrame) -> DataFrame:
             valid_text("text").alias("text"),
         )
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "message_id", "seq", kind_order, "role", "text")
+        .sortWithinPartitions(
+            "conv_id", "part", "turn", "message_id", "seq", kind_order, "role", "text"
+        )
     )
     return _map_rows(ordered, _render_parts, PIECES)
 
@@ -160,7 +162,7 @@ def _read_back(pieces: Iterator) -> Iterator[tuple]:
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterator], Iterator], ddl: str) -> DataFrame:
-    """Stream each partition through `function` as named tuples, in Arrow batches of bounded size."""
+    """Stream each partition through `function` as named tuples, in batches of bounded size."""
     names, layout = rows.columns, pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,8 @@ def unescape(text: str) -> str:
 def render_turn(role: str, text: str) -> tuple[str, str, str]:
     """A turn's opening, escaped text and closing."""
     before_role, before_text, after_text = OTHER_MARKERS
-    opening, closing = ROLE_MARKERS.get(role) or (before_role + escape(role) + before_text, after_text)
+    spelt_out = before_role + escape(role) + before_text, after_text
+    opening, closing = ROLE_MARKERS.get(role, spelt_out)
     return opening, escape(text), closing
 
 

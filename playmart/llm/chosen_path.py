@@ -56,7 +56,7 @@ class ChosenPath:
 
     @property
     def min_agreement(self) -> int:
-        """The tokens on which two sketches must agree. This spends a tenth of the allowed misses."""
+        """The tokens on which two sketches must agree, at a tenth of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10))
 
     @property
@@ -105,8 +105,9 @@ def candidate_groups(sketches: DataFrame, search: ChosenPath) -> DataFrame:
 
     members = union_all(finished)
     n_lots = max(shuffle_partitions(sketches.sparkSession), n_for_tasks // _MEMBERS_PER_LOT)
+    for_tasks = members.where(fits_task).select("path", "doc_id", "passes_left")
     from_tasks = (
-        lookup(members.where(fits_task).select("path", "doc_id", "passes_left"), sketches, ["doc_id"])
+        lookup(for_tasks, sketches, ["doc_id"])
         .withColumn("lot", F.pmod("path", F.lit(n_lots)).cast("int"))
         .repartitionById(n_lots, "lot")
         .groupBy("lot")
@@ -162,7 +163,11 @@ def _recurse(search: ChosenPath, lot: pa.Table) -> Iterator[pa.Table]:
 
 
 def _brute_force(
-    search: ChosenPath, sketches: np.ndarray, members: np.ndarray, paths: np.ndarray, rows: np.ndarray
+    search: ChosenPath,
+    sketches: np.ndarray,
+    members: np.ndarray,
+    paths: np.ndarray,
+    rows: np.ndarray,
 ) -> np.ndarray:
     """Compare all sketches within the buckets of `rows`; gives each row the first that it joins."""
     alike, min_agreement = [np.zeros((2, 0), np.int64)], search.min_agreement
@@ -189,7 +194,9 @@ def _groups(ids: np.ndarray, leaders: np.ndarray) -> pa.Table:
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that have several, with the bucket's `size` and `leader`."""
-    buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
+    buckets = members.groupBy("path").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("leader")
+    )
     return screened_join(members, buckets.where("size > 1"), ["path"], "inner")
 
 

@@ -53,12 +53,16 @@ class Overlap:
             raise ValueError(f"At an error rate of 1/{GRAM_CHARS} no q-gram need survive")
 
     def passages(self, item: str) -> set[str]:
+        if len(item) < self.min_chars:
+            return set()
         last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 4), last] if len(item) >= self.min_chars else []
+        starts = [*range(0, last, self.passage_chars // 4), last]
         return {item[start : start + self.passage_chars] for start in starts}
 
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def mark_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Add `contaminated` and `leaks`, which lists each item of `benchmark` that a text holds.
 
     A leak has the `item_id`, the `edits` of its closest passage, and the character of the text
@@ -71,7 +75,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The rows of `docs` in which `mark_contaminated` finds nothing."""
     leaking = _leaks(docs, benchmark, overlap).select(*ROW_KEY)
     return unpacked(screened_join(keyed(docs), leaking, ROW_KEY, "left_anti"))
@@ -82,7 +88,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     folding = spark.sparkContext.broadcast(folding_table())
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
     passages, measured = materialise_measured(
-        items.mapInArrow(lambda rows: _cut(rows, overlap, folding), "item_id bigint, passage string")
+        items.mapInArrow(
+            lambda rows: _cut(rows, overlap, folding), "item_id bigint, passage string"
+        )
         .distinct()
         .withColumn("passage_id", F.xxhash64("passage")),
         passages=F.count("*"),

@@ -142,12 +142,13 @@ def _tile_seats(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
     own = F.struct("cell", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
     other = F.struct(F.col("other").alias("cell"), "block")
+    tile = F.struct(F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
     return (
         lookup(homes, lookup(neighbours, cells, ["cell"]), ["cell"])
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1)))
         .select(
             "doc_id",
-            F.struct(F.least(own, other).alias("left"), F.greatest(own, other).alias("right")).alias("tile"),
+            tile.alias("tile"),
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
         )

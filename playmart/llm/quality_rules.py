@@ -57,7 +57,8 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     A document with a null host is judged by its text alone and has a null `host_failure_rate`.
     Repeated rows each count, ids are only passed through, and other columns are ignored.
     """
-    measured = materialise(text_statistics(docs.select("doc_id", F.col(host).alias("host"), "text")))
+    hosted = docs.select("doc_id", F.col(host).alias("host"), "text")
+    measured = materialise(text_statistics(hosted))
     rates = host_failure_rates(measured.withColumn("failed", rules.counts_against_host()))
     too_high = F.col("host_failure_rate") > rules.max_host_failure_rate
     return (

@@ -45,7 +45,7 @@ class Shingles:
         return [blake2b(self.hashes[a:b], digest_size=16).digest() for a, b in bounds]
 
     def sketches(self) -> np.ndarray:
-        """A row of 16-bit tokens per text. Two rows agree in a place as often as the sets overlap."""
+        """A row of 16-bit tokens per text. Rows agree about as much as their sets overlap."""
         factors = scramble(np.arange(1, SKETCH_TOKENS + 1)).astype(np.uint32) | 1
         values = (self.hashes >> 32).astype(np.uint32)
         least = [np.minimum.reduceat(values * factor, self.offsets[:-1]) for factor in factors]

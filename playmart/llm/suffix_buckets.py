@@ -94,7 +94,9 @@ class Splitters:
             yield self.headers[at : at + 1], self.keys[at : at + 1].tobytes()[-self.window :]
 
 
-def pack_suffixes(texts: Iterable[pa.RecordBatch], splitters: Splitters) -> Iterator[pa.RecordBatch]:
+def pack_suffixes(
+    texts: Iterable[pa.RecordBatch], splitters: Splitters
+) -> Iterator[pa.RecordBatch]:
     """Deal all suffixes of the texts out into compressed `PARCELS` for their buckets."""
     for batch in texts:
         excerpts = Excerpts.of(batch)

@@ -60,7 +60,9 @@ def remove_repeated_spans(
     text = or_empty("row.text").cast("binary")
     texts = rows.select(*ROW_KEY, F.lit(0).alias("start"), text.alias("text"))
     spans = _repeated_spans(texts, window, bucket_suffixes, max_sample)
-    by_document = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    by_document = spans.groupBy(*ROW_KEY).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
+    )
 
     marked = screened_join(rows, _merged(by_document), ROW_KEY, "left").select(
         "row", text.alias("bytes"), F.coalesce("spans", F.array()).alias("removed_spans")
@@ -72,7 +74,9 @@ def remove_repeated_spans(
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_suffixes: int, max_sample: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, bucket_suffixes: int, max_sample: int
+) -> DataFrame:
     spark = texts.sparkSession
     n_suffixes = F.greatest(F.length("text") - window + 1, F.lit(0))
     total = texts.agg(F.sum(n_suffixes)).first()[0]
@@ -114,12 +118,16 @@ def _merged(by_document: DataFrame) -> DataFrame:
     With starts and ends sorted apart, there is a gap wherever a start follows the previous end.
     """
     bounds = by_document.select(
-        *ROW_KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends")
+        *ROW_KEY,
+        F.sort_array("spans.start").alias("starts"),
+        F.sort_array("spans.end").alias("ends"),
     )
     is_outer = F.lit(True)
     starts = F.filter("starts", lambda start, at: F.nvl(start > F.get("ends", at - 1), is_outer))
     ends = F.filter("ends", lambda end, at: F.nvl(end < F.get("starts", at + 1), is_outer))
-    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    spans = F.zip_with(
+        starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    )
     return bounds.select(*ROW_KEY, spans.alias("spans"))
 
 

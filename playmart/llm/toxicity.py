@@ -141,7 +141,8 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     folding = examples.sparkSession.sparkContext.broadcast(folding_table())
     holders, totals = materialise_measured(
         examples.mapInArrow(
-            lambda batches: _count_holders(batches, folding.value), "slot bigint, clean int, toxic int"
+            lambda batches: _count_holders(batches, folding.value),
+            "slot bigint, clean int, toxic int",
         )
         .groupBy("slot")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
@@ -186,7 +187,9 @@ def _count_grams(
     return keys >> _SLOT_BITS, keys & ((1 << _SLOT_BITS) - 1), counts
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch], folding: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_holders(
+    batches: Iterator[pa.RecordBatch], folding: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """How many of a partition's clean and toxic texts hold each slot."""
     holders = np.zeros(2 << _SLOT_BITS, np.int32)
     for batch in text_portions(batches, _BYTES_AT_ONCE):

@@ -46,7 +46,9 @@ def canonical_url(url: Column) -> Column:
     return F.concat_ws("?", F.concat(host, path), query)
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None
+) -> DataFrame:
     """Add `host`, `path`, `rule`, `listed` and `verdict` to rows that have a `url`.
 
     A rule (`host`, `path`, `verdict`) fits its host and all subdomains if the URL's path starts

@@ -58,9 +58,12 @@ def write_archives(
     )
     payload = or_empty("html").cast("binary")
     # Equal payloads are told by SHA-256, since different ones can be made to share a SHA-1.
-    fetches = pages.select(fetch.alias("fetch"), payload.alias("payload"), F.sha2(payload, 256).alias("sha"))
+    fetches = pages.select(
+        fetch.alias("fetch"), payload.alias("payload"), F.sha2(payload, 256).alias("sha")
+    )
     originals = (
-        fetches.where(F.col("fetch.page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
+        fetches.where(F.col("fetch.page_id").isNotNull())
+        .where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha")
         .agg(F.min("fetch").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -76,7 +79,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """The `CAPTURES` columns of each record that `write_archives` wrote, and a response's `payload`.
+    """The `CAPTURES` columns of each record of `write_archives`, and a response's `payload`.
 
     Every payload is checked against its digest, and a damaged archive fails the job.
     """
@@ -121,7 +124,7 @@ def _read_files(
     for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
         with system.open_input_stream(f"{path}/{name}", None, _BYTES_AT_ONCE) as archive:
             for offset, length, record in gzip_members(archive):
-                rows.append({"file": name, "offset": offset, "length": length} | decode_record(record))
+                rows.append(dict(decode_record(record), file=name, offset=offset, length=length))
                 n_bytes += len(record)
                 if n_bytes >= _BYTES_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(rows, schema)

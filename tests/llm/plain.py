@@ -33,7 +33,9 @@ def prose(seed, n_words: int) -> str:
     """Made-up words that hardly ever repeat."""
     chance = random.Random(seed)
     letters = "abcdefghijklmnopqrstuvwxyzéü"
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 11))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 11))) for _ in range(n_words)
+    )
 
 
 def reworded(text: str, seed, n_changes: int) -> str:
@@ -59,7 +61,9 @@ def similarity_classes(texts: dict) -> dict:
         for shingle in own:
             holders[shingle].append(doc)
     common = Counter(pair for docs in holders.values() for pair in combinations(docs, 2))
-    links = [(a, b) for (a, b), n in common.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [
+        (a, b) for (a, b), n in common.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)
+    ]
 
     classes = {doc: doc for doc in sets}
     while any(classes[a] != classes[b] for a, b in links):

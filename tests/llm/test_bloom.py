@@ -20,7 +20,7 @@ def test_every_key_passes_and_few_others(spark, fits):
     listed = BlockedBloomFilter(spark.range(10_000), F.xxhash64("id"), 10_000)
     passed = listed.possible_hits(spark.range(110_000), F.xxhash64("id"))
     assert ("Broadcast" in physical_plan(passed)) == fits
-    keys, others = passed.agg(F.count_if(F.col("id") < 10_000), F.count_if(F.col("id") >= 10_000)).first()
+    keys, others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
     assert keys == 10_000 and 0 < others < 300
 
 

@@ -10,9 +10,13 @@ from playmart.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, ren
 from tests.llm.plain import frame, with_clashing_columns
 
 # All conversations in this file are made up.
-EVENTS = "conv_id bigint, turn bigint, message_id string, seq bigint, kind string, role string, text string"
+EVENTS = (
+    "conv_id bigint, turn bigint, message_id string, "
+    "seq bigint, kind string, role string, text string"
+)
 
-FRAGMENTS = [part for s in CONTROL_STRINGS for part in (s, s[0], s[1:], s[:-1], s[-1])] + ["\\", "é\n"]
+FRAGMENTS = [part for s in CONTROL_STRINGS for part in (s, s[0], s[1:], s[:-1], s[-1])]
+FRAGMENTS += ["\\", "é\n"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | TRICKY_TEXTS
 
@@ -58,7 +62,8 @@ def test_events_in_any_order_fold_into_the_final_messages(spark):
         (None, 5, "a", 2, "message", "system", None),
     ]
     random.Random(1).shuffle(events)
-    pieces = format_chats(with_clashing_columns(frame(spark, events, EVENTS))).sort("conv_id", "part").collect()
+    log = with_clashing_columns(frame(spark, events, EVENTS))
+    pieces = format_chats(log).sort("conv_id", "part").collect()
     assert [(row.conv_id, row.formatted, list(map(tuple, row.loss_spans))) for row in pieces] == [
         (None, "<<SYS>><</SYS>>[ROLE]tool[TEXT]xy[/ROLE]", []),
         (None, "[ROLE][TEXT]last[/ROLE]", []),
@@ -86,7 +91,9 @@ def test_long_conversations_are_cut_and_still_read_back_whole(spark):
         turns = chats[row.conv_id]
         answers = "".join(text for role, text in turns if role == "assistant")
         assert row.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in turns))
-        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(turns), len(answers), sha256(answers))
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (
+            len(turns), len(answers), sha256(answers)
+        )
 
 
 def test_an_empty_log(spark):

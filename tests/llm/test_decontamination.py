@@ -6,7 +6,14 @@ from playmart.llm import alignment
 from playmart.llm.alignment import PassageIndex
 from playmart.llm.decontamination import Overlap, drop_contaminated, mark_contaminated
 from playmart.llm.folding import FoldedTexts, folding_table
-from tests.llm.plain import documents, fewest_edits, frame, kept_clashing_columns, prose, with_clashing_columns
+from tests.llm.plain import (
+    documents,
+    fewest_edits,
+    frame,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -32,7 +39,9 @@ def test_filter_and_bands_find_what_a_full_alignment_does(seed, monkeypatch):
     texts = [
         letters(chance.choice([0, 1, 25])) + edited[cut:] + letters(chance.choice([0, 20]))
         for passage in passages
-        for edited in [misspelt(passage, chance, chance.randint(0, len(passage) // 7)) for _ in range(5)]
+        for edited in [
+            misspelt(passage, chance, chance.randint(0, len(passage) // 7)) for _ in range(5)
+        ]
         for cut in (0, 3)
     ] + ["", passages[3][:40], passages[3][40:], passages[3][:-8], passages[3][:-9]]
 
@@ -74,7 +83,9 @@ def test_copied_edited_and_partial_items_are_found(spark, block_chars):
 
 def test_a_leak_says_where_it_ends_and_dropping_keeps_the_rest(spark):
     item = "which of these rivers is the longest one"
-    rows = [(1, "É -- Which of these rivers is the largest one?! More."), (2, "clean"), (2, "clean")]
+    rows = [
+        (1, "É -- Which of these rivers is the largest one?! More."), (2, "clean"), (2, "clean")
+    ]
     docs, benchmark = documents(spark, rows), frame(spark, [(9, item)], ITEMS)
     leak = mark_contaminated(docs, benchmark).where("contaminated").first().leaks[0]
     assert tuple(leak) == (9, 2, rows[0][1].index("?"))

@@ -9,7 +9,14 @@ from playmart.llm.chosen_path import ChosenPath, candidate_groups
 from playmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from playmart.llm.shingles import Shingles
 from tests.llm import plain
-from tests.llm.plain import documents, frame, kept_clashing_columns, prose, reworded, with_clashing_columns
+from tests.llm.plain import (
+    documents,
+    frame,
+    kept_clashing_columns,
+    prose,
+    reworded,
+    with_clashing_columns,
+)
 
 
 def test_similarities_are_exact():
@@ -39,7 +46,8 @@ def test_pairs_exactly_at_the_threshold_reach_the_recall(spark, recall):
 
 def test_classes_and_links_equal_those_of_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 40)
-    base, template, chain, long = prose(1, 120), prose(2, 60), prose(3, 500).split(), prose(4, 60_000)
+    base, template, long = prose(1, 120), prose(2, 60), prose(4, 60_000)
+    chain = prose(3, 500).split()
     texts = [reworded(base, n, n % 4) for n in range(300)]
     texts += [f"{template} {prose(-n, 4 + n % 40)}" for n in range(10, 210)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 400, 8)]
@@ -47,8 +55,9 @@ def test_classes_and_links_equal_those_of_brute_force(spark, monkeypatch):
     by_id = {(n * 7919) % 1009 - 500: text for n, text in enumerate(texts)}
 
     docs = with_clashing_columns(documents(spark, by_id.items()))
-    found = similarity_classes(docs, ChosenPath(recall=0.9999, small_bucket=8, task_bucket=100)).collect()
-    assert {row.doc_id: (row.class_id, row.n_links) for row in found} == plain.similarity_classes(by_id)
+    search = ChosenPath(recall=0.9999, small_bucket=8, task_bucket=100)
+    found = similarity_classes(docs, search).collect()
+    assert {row.doc_id: row[1:] for row in found} == plain.similarity_classes(by_id)
 
 
 def test_one_row_of_each_class_stays(spark):

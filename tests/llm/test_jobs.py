@@ -58,7 +58,9 @@ def test_the_source_mix_needs_no_python(spark, sample_data, written_plans):
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, physical_plan(mix)]))
     rows = mix.collect()
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
-    assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(row.size for row in rows), rel=0.05)
+    assert sum(row.taken for row in rows) == pytest.approx(
+        1.5 * sum(row.size for row in rows), rel=0.05
+    )
 
 
 def test_near_duplicate_classes(spark, sample_data):
@@ -72,7 +74,9 @@ def test_repeated_passages(spark, sample_data):
     for row in jobs.repeated_passages(spark, sample_data).collect():
         kept, spans = expected.pop(row.doc_id)
         n_bytes = len(texts[row.doc_id].encode())
-        assert row[1:] == (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        assert row[1:] == (
+            n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        )
     assert not expected
 
 
@@ -83,7 +87,9 @@ def test_benchmark_leaks_are_the_documents_that_share_ten_words_with_an_item(spa
 
     in_items = set().union(*map(phrases, column_by_id(sample_data, "benchmark", "text").values()))
     texts = column_by_id(sample_data, "documents", "text")
-    found = {row.doc_id: row.contaminated for row in jobs.benchmark_leaks(spark, sample_data).collect()}
+    found = {
+        row.doc_id: row.contaminated for row in jobs.benchmark_leaks(spark, sample_data).collect()
+    }
     assert found == {doc_id: bool(phrases(text) & in_items) for doc_id, text in texts.items()}
 
 
@@ -105,7 +111,9 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path):
 
 def test_archived_pages(spark, sample_data):
     pages = column_by_id(sample_data, "pages", "html")
-    found = {row.page_id: row.payload_bytes for row in jobs.archived_pages(spark, sample_data).collect()}
+    found = {
+        row.page_id: row.payload_bytes for row in jobs.archived_pages(spark, sample_data).collect()
+    }
     assert found == {page_id: len(html.encode()) for page_id, html in pages.items()}
 
 
@@ -121,7 +129,9 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
         15: f"{texts[15]} {item}",
     }
     rows = [(n, text, "xx", f"s{n % 3}", text and len(text)) for n, text in texts.items()]
-    tables = [(DOCUMENTS, rows), (LABELS, [(n, int(n >= 200)) for n in texts]), (BENCHMARK, [(1, item)])]
+    tables = [
+        (DOCUMENTS, rows), (LABELS, [(n, int(n >= 200)) for n in texts]), (BENCHMARK, [(1, item)])
+    ]
     for spec, table in tables:
         stored = small_frame(spark, [dict(zip(spec.columns, row)) for row in table], spec.ddl)
         stored.write.parquet(str(tmp_path / f"{spec.name}.parquet"))

@@ -38,7 +38,9 @@ def test_a_shared_line_stays_in_its_first_document_only(spark, monkeypatch, max_
 
 
 def test_hardly_any_line_but_a_repeat_is_suspected(spark):
-    texts = [f"{prose(n, 8)}\n{prose(n + 3000, 8)}\nthe same footer everywhere" for n in range(3000)]
+    texts = [
+        f"{prose(n, 8)}\n{prose(n + 3000, 8)}\nthe same footer everywhere" for n in range(3000)
+    ]
     lines = line_dedup._keyed_lines(documents(spark, enumerate(texts)), min_key_chars=10)
     assert 3000 <= line_dedup._suspected_repeats(lines).count() < 3100
 

@@ -27,7 +27,9 @@ def test_the_excess_of_full_sources_is_shared_again(spark, sizes, weights, share
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     names = ["", "B", "a", "a10", "a2", "\uff5e", "😀", None]
-    weighted = mixing.with_cycling_weights(frame(spark, zip(names[::-1]), "source string"), [3, 1, 2])
+    weighted = mixing.with_cycling_weights(
+        frame(spark, zip(names[::-1]), "source string"), [3, 1, 2]
+    )
     assert dict(weighted.collect()) == dict(zip(names, [3, 1, 2] * 3))
 
 
@@ -36,7 +38,9 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark):
     rows = [(n, "word " * (n % 7), sources[n % 6]) for n in range(12_000)]
     odd = [(None, None, "small"), (-1, "", "small"), (-1, "", "small"), (-2, "w " * 1000, "small")]
     docs = with_clashing_columns(frame(spark, rows + odd, SOURCED))
-    weighted = mixing.with_cycling_weights(mixing.source_sizes(docs, mixing.word_count()), [2, 9, 3])
+    weighted = mixing.with_cycling_weights(
+        mixing.source_sizes(docs, mixing.word_count()), [2, 9, 3]
+    )
     plan = mixing.plan_mix(weighted, budget_share=1.2, max_repeats=2)
     mixed = mixing.mix_documents(docs, plan).collect()
 

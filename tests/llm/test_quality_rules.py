@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from playmart.llm.quality_rules import STATISTICS, fit_beta_prior, judge_documents, text_statistics
-from tests.llm.plain import documents, frame, kept_clashing_columns, prose, with_clashing_columns, words
+from tests.llm.plain import (
+    documents,
+    frame,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -15,7 +22,9 @@ def statistics(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -33,8 +42,14 @@ def test_the_counts_equal_those_of_plain_python(spark):
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     good, bad = prose(1, 60), "too short"
     hosts = {f"typical{n}": [bad] * (n % 9) + [good] * 40 for n in range(40)}
-    hosts |= {"spam": [bad] * 300 + [good] * 100, "unlucky": [bad] * 3 + [good], None: [None] * 90 + [good]}
-    docs = frame(spark, [(None, text, host) for host, texts in hosts.items() for text in texts], SOURCED)
+    hosts |= {
+        "spam": [bad] * 300 + [good] * 100,
+        "unlucky": [bad] * 3 + [good],
+        None: [None] * 90 + [good],
+    }
+    docs = frame(
+        spark, [(None, text, host) for host, texts in hosts.items() for text in texts], SOURCED
+    )
     rows = judge_documents(with_clashing_columns(docs).selectExpr("*", "1 AS host")).collect()
 
     assert len(rows) == sum(map(len, hosts.values()))
@@ -48,14 +63,18 @@ def test_the_base_rules_at_their_limits(spark):
     repeated = "a b c d e f g h i j k l m n o "
     texts = [prose(1, 49), prose(1, 50), 2 * repeated + prose(2, 30), 2 * repeated + prose(2, 29)]
     docs = frame(spark, [(n, text, None) for n, text in enumerate(texts)], SOURCED)
-    assert [row.kept for row in sorted(judge_documents(docs).collect())] == [False, True, True, False]
+    assert [row.kept for row in sorted(judge_documents(docs).collect())] == [
+        False, True, True, False
+    ]
 
 
 def test_the_prior_recovers_the_distribution_of_host_rates():
     chance = np.random.default_rng(1)
     sizes = chance.integers(1, 200, 50_000)
     rates = chance.binomial(sizes, chance.beta(3, 12, len(sizes))) / sizes
-    assert fit_beta_prior(rates.mean(), rates.var(), (1 / sizes).mean()) == pytest.approx((3, 12), rel=0.1)
+    assert fit_beta_prior(rates.mean(), rates.var(), (1 / sizes).mean()) == pytest.approx(
+        (3, 12), rel=0.1
+    )
 
 
 def test_an_empty_table(spark):

@@ -8,11 +8,19 @@ from playmart.llm.arrays import eight_bytes_at
 from playmart.llm.suffix_buckets import Excerpts, Splitters, pack_suffixes, sort_bucket
 from playmart.llm.suffix_dedup import remove_repeated_spans
 from playmart.llm.suffixes import multikey_quicksort
-from tests.llm.plain import documents, kept_clashing_columns, prose, with_clashing_columns, without_repeats
+from tests.llm.plain import (
+    documents,
+    kept_clashing_columns,
+    prose,
+    with_clashing_columns,
+    without_repeats,
+)
 
 
 def excerpts(rows) -> pa.RecordBatch:
-    types = {"doc_key": pa.int64(), "text_key": pa.int32(), "start": pa.int32(), "text": pa.binary()}
+    types = {
+        "doc_key": pa.int64(), "text_key": pa.int32(), "start": pa.int32(), "text": pa.binary()
+    }
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(types)))
 
 
@@ -28,7 +36,9 @@ def deal(texts: list[str], window: int, n_samples: int, samples_per_bucket: int,
 
 
 def test_the_sort_ranks_strings_as_python_does():
-    data = bytes(random.Random(1).choices(b"\x00\x00\x00\x00\x00\x00\x00\x00\x00\x00\x01\xff", k=2000))
+    data = bytes(
+        random.Random(1).choices(b"\x00\x00\x00\x00\x00\x00\x00\x00\x00\x00\x01\xff", k=2000)
+    )
     strings = [data[at : at + 21] for at in range(1980)]
     ranks = multikey_quicksort(eight_bytes_at(np.frombuffer(data, np.uint8)), np.arange(1980), 21)
     assert ranks.tolist() == list(map(sorted(strings).index, strings))
@@ -42,7 +52,9 @@ def test_buckets_find_every_repeat_wherever_the_splitters_fall(seed):
     pieces = ["".join(chance.choices(alphabet, k=chance.randint(1, 2 * window))) for _ in range(25)]
     pieces += ["a" * (window - 1), "abc" * window]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(60)]
-    splitters, parcels = deal(texts, window, chance.choice([0, 10, 150]), chance.choice([1, 5]), seed)
+    splitters, parcels = deal(
+        texts, window, chance.choice([0, 10, 150]), chance.choice([1, 5]), seed
+    )
 
     removed = [set() for _ in texts]
     for bucket in set(parcels["bucket"].to_pylist()):
@@ -55,7 +67,10 @@ def test_buckets_find_every_repeat_wherever_the_splitters_fall(seed):
 
 def test_copies_and_common_passages_overload_no_bucket():
     passage, copied = prose("passage", 45), prose("copied", 80)
-    texts = [copied if n % 3 == 0 else f"{prose(n, 15)} {passage} {prose(n + 3000, 15)}" for n in range(3000)]
+    texts = [
+        copied if n % 3 == 0 else f"{prose(n, 15)} {passage} {prose(n + 3000, 15)}"
+        for n in range(3000)
+    ]
     _, parcels = deal(texts, 200, n_samples=100 * 64, samples_per_bucket=64, seed=1)
     sizes = np.bincount(parcels["bucket"], parcels["n_bytes"])
     total = sum(len(text.encode()) for text in texts)
@@ -97,4 +112,5 @@ def test_odd_documents_lose_exactly_their_repeated_bytes(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short")]])
 def test_a_corpus_without_a_whole_window_is_left_alone(spark, rows):
-    assert sorted(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text").collect()) == rows
+    found = remove_repeated_spans(documents(spark, rows))
+    assert sorted(found.select("doc_id", "text").collect()) == rows

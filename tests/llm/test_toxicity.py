@@ -13,21 +13,29 @@ VOCABULARY = prose(0, 300).split()
 
 def text(seed: int, n_words: int, is_toxic: bool) -> str:
     chance = random.Random(seed)
-    words = chance.choices(VOCABULARY, k=n_words) + chance.choices(RUDE, k=is_toxic * (2 + n_words // 50))
+    words = chance.choices(VOCABULARY, k=n_words) + chance.choices(
+        RUDE, k=is_toxic * (2 + n_words // 50)
+    )
     return " ".join(chance.sample(words, len(words)))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, text(n, 20 + n % 200, n % 5 == 0)) for n in range(800)] + [(800, None), (None, "no id")]
-    labels = [(n, int(n % 5 == 0)) for n in range(800)] + [(800, 0), (5, 1), (6, None), (None, 1), (999, 1)]
+    rows = [(n, text(n, 20 + n % 200, n % 5 == 0)) for n in range(800)] + [
+        (800, None), (None, "no id")
+    ]
+    labels = [(n, int(n % 5 == 0)) for n in range(800)] + [
+        (800, 0), (5, 1), (6, None), (None, 1), (999, 1)
+    ]
     docs = with_clashing_columns(documents(spark, rows + rows[:9]))
     return toxicity.train(docs, frame(spark, labels, LABELS), max_examples=600)
 
 
 def test_held_out_texts_of_any_length_are_told_apart(spark, model):
     lengths = [10, 100, 1000] * 20 + [100_000]
-    rows = [(kind, text(~n, words, kind)) for n, words in enumerate(lengths, 1000) for kind in (0, 1)]
+    rows = [
+        (kind, text(~n, words, kind)) for n, words in enumerate(lengths, 1000) for kind in (0, 1)
+    ]
     rows += [(1, text(-1, 50, True).upper().replace(" ", "! "))]
     rows += [(1, f"{text(-2, 20_000, False)} {' '.join(RUDE * 150)}")]
     scored = toxicity.with_scores(documents(spark, rows), model).select("doc_id", "score").collect()
@@ -56,4 +64,5 @@ def test_with_nothing_to_learn_all_texts_score_alike(spark, labels, n_kept):
 
 def test_an_empty_table(spark):
     docs = documents(spark, [])
-    assert toxicity.with_scores(docs, toxicity.train(docs, frame(spark, [(1, 1)], LABELS))).collect() == []
+    model = toxicity.train(docs, frame(spark, [(1, 1)], LABELS))
+    assert toxicity.with_scores(docs, model).collect() == []

@@ -18,7 +18,9 @@ RULES = [
     ("tie.test", "/xy", "block"),
     (None, "/", "block"),
 ]
-BLOCKLIST = [("HTTP://www.Listed.test:80/a/?y=2&x=1",), ("http://example.net/en/1",), (None,), ("",)]
+BLOCKLIST = [
+    ("HTTP://www.Listed.test:80/a/?y=2&x=1",), ("http://example.net/en/1",), (None,), ("",)
+]
 
 # The login in one of these URLs is made up.
 VERDICTS = {
@@ -35,7 +37,9 @@ VERDICTS = {
     "http://a.tie.test/xyz": ("a.tie.test", "/xyz", "tie.test/xy", "block"),
     "https://me@listed.test/a?x=1&utm_source=f&y=2#top": ("me@listed.test", "/a", None, "block"),
     "https://listed.test/a?x=1": ("listed.test", "/a", None, "allow"),
-    "http://" + "a." * 5000 + "net" + "/b" * 5000: ("a." * 5000 + "net", "/b" * 5000, "net/", "block"),
+    "http://" + "a." * 5000 + "net" + "/b" * 5000: (
+        "a." * 5000 + "net", "/b" * 5000, "net/", "block"
+    ),
     "example.net/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
@@ -43,7 +47,9 @@ VERDICTS = {
 
 
 def judge(spark, urls, rules, blocklist=()):
-    pages = with_clashing_columns(frame(spark, [(url, "old") for url in urls], "url string, rule string"))
+    pages = with_clashing_columns(
+        frame(spark, [(url, "old") for url in urls], "url string, rule string")
+    )
     listed = frame(spark, blocklist, "url string")
     return filter_urls(pages, frame(spark, rules, RULE_COLUMNS), listed).collect()
 

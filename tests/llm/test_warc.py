@@ -29,7 +29,10 @@ def archived(spark, folder, rows, **options):
 @pytest.mark.parametrize("n_runs", [0, 1, 2, 3, 7, 64, 100])
 def test_the_loser_tree_merges_stably(n_runs):
     chance = random.Random(n_runs)
-    runs = [sorted([n] for n in chance.choices(range(9), k=chance.randint(0, 20))) for _ in range(n_runs)]
+    runs = [
+        sorted([n] for n in chance.choices(range(9), k=chance.randint(0, 20)))
+        for _ in range(n_runs)
+    ]
     assert list(map(id, merge_runs(runs))) == list(map(id, sorted(sum(runs, []))))
 
 
@@ -48,9 +51,12 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
     records = archived(spark, folder, rows, archive_bytes=600).collect()
     by_id = {record.page_id: record for record in records}
     assert len(records) == len(rows)
-    assert {page: r.refers_to for page, r in by_id.items() if r.record_type == "revisit"} == {5: -2, 4: 3}
+    revisits = [record for record in records if record.record_type == "revisit"]
+    assert {record.page_id: record.refers_to for record in revisits} == {5: -2, 4: 3}
     assert (by_id[5].date, by_id[3].date) == ("2024-03-10T06:00:01Z", "1970-01-01T00:00:00Z")
-    assert (by_id[-2].url, by_id[3].url) == ("http://a.test/%C3%A9%0D%0AWARC-Type:%20x", "about:blank")
+    assert (by_id[-2].url, by_id[3].url) == (
+        "http://a.test/%C3%A9%0D%0AWARC-Type:%20x", "about:blank"
+    )
 
     for page_id, _, html, *_ in rows:
         record, payload = by_id[page_id], (html or "").encode()
@@ -58,14 +64,18 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         assert record.payload_bytes == len(payload)
         assert base64.b32decode(record.payload_digest) == hashlib.sha1(payload).digest()
         stored = (folder / record.file).read_bytes()[record.offset :][: record.length]
-        assert gzip.decompress(stored).startswith(f"WARC/1.1\r\nWARC-Type: {record.record_type}".encode())
+        assert gzip.decompress(stored).startswith(
+            f"WARC/1.1\r\nWARC-Type: {record.record_type}".encode()
+        )
 
 
 def test_small_payloads_are_not_revisited_and_unlisted_files_are_not_read(spark, tmp_path):
     (tmp_path / "left-by-a-lost-task.warc.gz").write_bytes(encode_record(Fetch(9, "", ""), b""))
     rows = [(n, "", html) for n, html in enumerate(["abc", "abc", "abcd", "abcd"])]
     records = archived(spark, tmp_path, rows, min_revisit_bytes=4)
-    assert dict(records.select("page_id", "refers_to").collect()) == {0: None, 1: None, 2: None, 3: 2}
+    assert dict(records.select("page_id", "refers_to").collect()) == {
+        0: None, 1: None, 2: None, 3: 2
+    }
 
 
 def test_damage_is_noticed(spark, tmp_path):
@@ -83,7 +93,9 @@ def test_damage_is_noticed(spark, tmp_path):
 
 def test_the_index_orders_all_captures_though_one_url_fills_many_ranges(spark, tmp_path):
     chance = random.Random(1)
-    others = [f"http://{host}.test/{path}" for host in ("a", "a.b", "b.a") for path in ("", "x", "é")]
+    others = [
+        f"http://{host}.test/{path}" for host in ("a", "a.b", "b.a") for path in ("", "x", "é")
+    ]
     urls = ["https://www.Hot.test/", "http://hot.test#top"] * 400 + chance.choices(others, k=700)
     times = [datetime.fromtimestamp(chance.randrange(500) * 10**6, UTC) for _ in urls]
     rows = [(n, url, str(n % 50), time) for n, (url, time) in enumerate(zip(urls, times))]
@@ -93,7 +105,11 @@ def test_the_index_orders_all_captures_though_one_url_fills_many_ranges(spark, t
     assert len(index.inputFiles()) >= 8
     index = sorted(with_histories(index).collect(), key=attrgetter(*INDEX_ORDER))
     assert [capture.position for capture in index] == list(range(1, 1501))
-    history = [(capture.capture_no, capture.n_captures) for capture in index if capture.url_key == "test,hot)/"]
+    history = [
+        (capture.capture_no, capture.n_captures)
+        for capture in index
+        if capture.url_key == "test,hot)/"
+    ]
     assert history == [(number, 800) for number in range(1, 801)]
 
 
