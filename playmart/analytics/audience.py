@@ -112,11 +112,12 @@ def upgrade_steps(events: DataFrame) -> DataFrame:
     }
     dated = events.where(is_known_user() & has("ts"))
     free_plays = dated.where(is_play() & (F.col("level") == "free"))
-    funnel = starters = materialise(free_plays.groupBy("userid").agg(F.min("ts").alias("free_play_ts")))
+    funnel = materialise(free_plays.groupBy("userid").agg(F.min("ts").alias("free_play_ts")))
+    # A row without a time keeps each user in an inner join, whose hot side Spark can split.
+    everyone = funnel.selectExpr("userid", "NULL AS ts")
     for name, is_step in later_steps.items():
         is_in_turn = F.col("ts") >= F.col(funnel.columns[-1])
-        # A row without a time keeps each user in an inner join, whose hot side Spark can split.
-        steps = dated.where(is_step).select("userid", "ts").union(starters.selectExpr("userid", "NULL"))
+        steps = dated.where(is_step).select("userid", "ts").unionByName(everyone)
         funnel = (
             lookup(steps, funnel, ["userid"])
             .groupBy(*funnel.columns)

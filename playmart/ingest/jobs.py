@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.ingest import reports
+from playmart.ingest import ledger, reports
 from playmart.ingest.feeds import EVENTS, SONGS, Feed
 from playmart.ingest.staging import stage_archive, stage_lines
 from playmart.sources.datasets import LOG_UPLOADS, read_dataset
+from playmart.sources.filesystem import Folder
 from playmart.sources.frames import spread, union_all
 from playmart.sources.raw_files import open_location, split_lines
 from playmart.sources.warehouse import Warehouse
@@ -55,6 +56,18 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_delivered_files(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Stage a delivery, from `log_data` and `song_data` if there, and account for every file."""
+
+    def location(feed: Feed) -> str:
+        folder = Folder(spark, data_dir) / feed.files.top_folder
+        return folder.path if folder.exists() else feed.archive_in(data_dir)
+
+    return ledger.stage_and_account(Warehouse(spark, warehouse), location(EVENTS), location(SONGS))
+
+
 def skip_unreadable_files(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:

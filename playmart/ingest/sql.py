@@ -136,3 +136,23 @@ SELECT key AS json_key, json_type, count(*) AS records, count(DISTINCT file_path
        min(file_path) AS first_file,
        key IN {tuple(field.key for field in EVENTS.fields)} AS expected
 FROM members GROUP BY key, json_type"""
+
+
+def _file_ledger(source: str, files: str, is_selected: str, judged: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, file_path,
+           CASE WHEN NOT {is_selected} THEN 'ignored' WHEN is_unreadable THEN 'unreadable'
+                WHEN count(line_no) = 0 THEN 'empty'
+                WHEN count(reason) = count(line_no) THEN 'rejected'
+                WHEN count(reason) > 0 THEN 'partial' ELSE 'loaded' END AS status,
+           count(line_no) AS lines_delivered, count(line_no) - count(reason) AS records_staged,
+           count(reason) AS lines_quarantined
+    FROM (SELECT DISTINCT file_path, {files}) files(file_path, is_unreadable)
+    LEFT JOIN {judged} USING (file_path)
+    GROUP BY file_path, is_unreadable"""
+
+
+RECONCILE_DELIVERED_FILES = f"""
+{_file_ledger("events", "false FROM log_lines", _IS_EVENT_FILE, JUDGED_EVENTS)}
+UNION ALL
+{_file_ledger("songs", "content IS NULL FROM song_files", _IS_SONG_FILE, JUDGED_SONGS)}"""

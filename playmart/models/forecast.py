@@ -45,9 +45,10 @@ def forecast_week(events: DataFrame, cutoff: date) -> DataFrame:
     today = epoch_ms(cutoff) // DAY_MS
     counts = materialise(_hourly_plays(history(events, cutoff)))
     logged_days = counts.select(F.unix_date(F.col("hour_start").cast("date"))).dropna()
-    days = events.sparkSession.range(today - BASELINE_DAYS, today + FORECAST_DAYS).union(logged_days)
+    days = events.sparkSession.range(today - BASELINE_DAYS, today + FORECAST_DAYS)
     hours = (
-        days.distinct()
+        days.union(logged_days)
+        .distinct()
         .selectExpr("explode(sequence(24 * id, 24 * id + 23)) AS hour", f"id - {today} AS ahead")
         .withColumn("hour_start", hour_start(F.col("hour")))
         .withColumn("level", F.explode(F.lit(list(LEVELS))))

@@ -48,7 +48,7 @@ _ALL_TRACKS, _GENRE = "ALL", "GENRE "
 
 
 class Shelves:
-    """Every track on the shelves of its artist, of the artist's `genre` and of all, most listeners first.
+    """Every track on the shelves of its artist, its `genre` and all tracks, most listeners first.
 
     A shelf is cut into blocks of twice `size` tracks. A listener needs a shelf's next block only
     after one in which they have heard more than half.
@@ -134,7 +134,9 @@ def _genres(plays: DataFrame) -> DataFrame:
     ends = F.least("artist", "next.artist"), F.greatest("artist", "next.artist")
     switches = play_sequence(plays).where("artist != next.artist").groupBy(*ends).count()
     placed = find_communities(switches.toDF("src", "dst", "weight"))
-    return materialise(placed.selectExpr("node AS artist", f"concat('{_GENRE}', community) AS genre"))
+    return materialise(
+        placed.selectExpr("node AS artist", f"concat('{_GENRE}', community) AS genre")
+    )
 
 
 def _taste(heard: DataFrame, genres: DataFrame) -> DataFrame:
@@ -147,4 +149,6 @@ def _taste(heard: DataFrame, genres: DataFrame) -> DataFrame:
         .agg(F.sum("plays").alias("plays"))
     )
     totals = heard.groupBy("userid").agg(F.sum("plays").alias("all_plays"))
-    return lookup(liked, totals, ["userid"]).selectExpr("userid", "shelf", "share * plays / all_plays AS weight")
+    return lookup(liked, totals, ["userid"]).selectExpr(
+        "userid", "shelf", "share * plays / all_plays AS weight"
+    )

@@ -45,9 +45,10 @@ class SharedTokens:
         if self.members is None:
             return listed
         units = materialise(self.with_crowd(sizes, "owner"))
-        best = top_per_key(units, ["crowd"], ["count", "owner"], limit + 1)
-        offered = lookup(_both_ways(self.blocks).distinct(), best.withColumnRenamed("crowd", "b"), ["b"])
-        chosen = top_per_key(offered, ["a", "shared"], ["count", "owner"], limit + 1)
+        closest_first = ["count", "owner"]
+        best = top_per_key(units.withColumnRenamed("crowd", "b"), ["b"], closest_first, limit + 1)
+        offered = lookup(_both_ways(self.blocks).distinct(), best, ["b"])
+        chosen = top_per_key(offered, ["a", "shared"], closest_first, limit + 1)
         implied = lookup(units, chosen.selectExpr("a AS crowd", "owner AS b", "shared"), ["crowd"])
         return (
             listed.unionByName(implied.selectExpr("owner AS a", "b", "shared").where("a != b"))
@@ -59,7 +60,8 @@ class SharedTokens:
         """The edges `src`, `dst`, `weight` of the graph in which each crowd is a single node."""
         listed = self.pairs.selectExpr("a", "b", "shared - in_block AS weight")
         for end in ("a", "b"):
-            listed = self.with_crowd(listed, end).withColumn(end, F.col("crowd")).drop("crowd", "size")
+            listed = self.with_crowd(listed, end).withColumn(end, F.col("crowd"))
+            listed = listed.drop("crowd", "size")
         n_pairs = "if(a = b, size_a * (size_a - 1) div 2, size_a * size_b)"
         implied = self._sized_blocks().selectExpr("a", "b", f"shared * {n_pairs} AS weight")
         ends = F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
@@ -67,13 +69,17 @@ class SharedTokens:
 
     def strengths(self) -> DataFrame:
         """Each paired `owner` with its `strength`, the sum of `shared` over all its pairs."""
-        per_member = self._sized_blocks().selectExpr(
+        # Within its own crowd, a member is paired with all but itself.
+        each_side = self._sized_blocks().selectExpr(
             "stack(2, a, shared * size_b, b, shared * if(a = b, -1, size_a)) AS (crowd, shared)"
-        ).groupBy("crowd").agg(F.sum("shared").alias("shared"))
+        )
+        per_member = each_side.groupBy("crowd").agg(F.sum("shared").alias("shared"))
         implied = per_member.join(self.members, "crowd", "left").selectExpr(
             "coalesce(owner, crowd) AS owner", "shared"
         )
-        listed = self.pairs.selectExpr("explode(array(a, b)) AS owner", "shared - in_block AS shared")
+        listed = self.pairs.selectExpr(
+            "explode(array(a, b)) AS owner", "shared - in_block AS shared"
+        )
         return listed.unionByName(implied).groupBy("owner").agg(F.sum("shared").alias("strength"))
 
     def with_crowd(self, rows: DataFrame, owner: str) -> DataFrame:
@@ -84,7 +90,8 @@ class SharedTokens:
     def _sized_blocks(self) -> DataFrame:
         blocks = self.blocks
         for end in ("a", "b"):
-            blocks = self.with_crowd(blocks, end).drop("crowd").withColumnRenamed("size", f"size_{end}")
+            blocks = self.with_crowd(blocks, end).drop("crowd")
+            blocks = blocks.withColumnRenamed("size", f"size_{end}")
         return blocks
 
 
@@ -114,7 +121,9 @@ def find_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
     in_crowds = (
         lookup(rare.withColumns(ends), overlaps, list(ends), "left")
         .fillna({"overlap": 0})
-        .selectExpr("a", "b", "shared + overlap shared", f"if(overlap < {at_least}, 0, overlap) in_block")
+        .selectExpr(
+            "a", "b", "shared + overlap shared", f"if(overlap < {at_least}, 0, overlap) in_block"
+        )
         .where(F.col("shared") >= at_least)
     )
     pairs = materialise(in_crowds.unionByName(found.pairs.withColumn("in_block", F.lit(0))))
@@ -127,7 +136,9 @@ def _crowd_members(common: DataFrame, at_least: int) -> DataFrame:
     signed = common.groupBy("owner").agg(F.count("*").alias("tokens"), *halves)
     signed = signed.where(F.col("tokens") >= at_least)
     signature = ["tokens", "hash1", "hash2"]
-    groups = signed.groupBy(*signature).agg(F.min("owner").alias("crowd"), F.count("*").alias("size"))
+    groups = signed.groupBy(*signature).agg(
+        F.min("owner").alias("crowd"), F.count("*").alias("size")
+    )
     crowds = groups.where(F.col("size") >= SMALLEST_CROWD)
     return materialise(lookup(signed, crowds, signature).drop(*signature))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 
@@ -26,7 +27,8 @@ def banded_pairs(holdings: DataFrame, n_owners: int, threshold: float) -> DataFr
     seeds = range(rows * _HASHES_PER_BAND_ROW)
     chance = random.Random(0)
     n_bands = math.ceil(_EXPECTED_MEETINGS / threshold**rows)
-    bands = F.from_json(F.lit(str([chance.sample(seeds, rows) for _ in range(n_bands)])), "array<array<int>>")
+    places = [chance.sample(seeds, rows) for _ in range(n_bands)]
+    bands = F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
 
     signatures = materialise(
         holdings.select("owner", F.xxhash64("token").alias("token"))

@@ -31,7 +31,8 @@ def number_by_buckets(
     """
     spark, n_ranges = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(2**63 - 1)))
-    buckets = bucketed.groupBy("_bucket").count().limit(_MAX_BUCKETS + 1).toArrow().sort_by("_bucket")
+    counted = bucketed.groupBy("_bucket").count()
+    buckets = counted.limit(_MAX_BUCKETS + 1).toArrow().sort_by("_bucket")
     counts = buckets["count"].to_numpy()
     range_rows = counts.sum() // n_ranges + 1
     if not 0 < len(counts) <= _MAX_BUCKETS or counts.max() > max(range_rows, _EASY_TASK_ROWS):
@@ -39,7 +40,9 @@ def number_by_buckets(
 
     before = np.cumsum(counts) - counts
     ranges = (before // range_rows).astype(np.int32)
-    layout = {"_bucket": buckets[0], "_range": ranges, "_before": before[ranges.searchsorted(ranges)]}
+    layout = {
+        "_bucket": buckets[0], "_range": ranges, "_before": before[ranges.searchsorted(ranges)]
+    }
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (
         bucketed.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "_bucket")

@@ -13,6 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import floor_div
+from playmart.sources.scratch import materialise
+
+_STRETCH_ROWS = 2_000_000
+
+
+def with_stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column
+) -> DataFrame:
+    """The distinct rows with a `stretch` to use as their bucket, even if `bucket` is too coarse.
+
+    Where some key has too many rows in one bucket, the stretches are ranges of the whole order.
+    """
+    if rows.groupBy(*keys, bucket).count().where(F.col("count") > _STRETCH_ROWS).isEmpty():
+        return rows.distinct().withColumn("stretch", bucket)
+    in_ranges = rows.distinct().repartitionByRange(*keys, *order)
+    return materialise(in_ranges.withColumn("stretch", F.spark_partition_id()))
 
 
 def with_next(

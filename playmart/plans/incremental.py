@@ -84,7 +84,8 @@ class IncrementalRefresh(Refresh):
             return table.read_folders(folders).select("file_path").distinct()
 
         def lines_of(folders: list[str], how: str) -> DataFrame:
-            return source.lines(materialise(source.listing.join(files_in(folders), "file_path", how)))
+            listed = source.listing.join(files_in(folders), "file_path", how)
+            return source.lines(materialise(listed))
 
         unread, read = split_parts(table.current().folders, UNREAD.__eq__)
         lines = lines_of(read + unread, "left_anti")

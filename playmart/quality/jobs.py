@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.quality import constraints, delivery, profiling, suite
+from playmart.quality import constraints, delivery, key_drift, profiling, suite
 from playmart.sources import datasets
 from playmart.sources.datasets import read_dataset, read_events, read_staged
 from playmart.sources.frames import spread, union_all
@@ -55,6 +55,11 @@ def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return users
 
 
+def play_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored play ids each day's delivery changes through its late plays."""
+    return key_drift.changed_play_ids(*read_staged(spark, data_dir))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys and forbidden nulls for which the template star would be refused."""
     star = key_census(TEMPLATE, *read_staged(spark, data_dir))

@@ -128,3 +128,20 @@ compared AS (
 SELECT *, CASE WHEN baseline = 0 THEN 'no_baseline' WHEN events < baseline / 2 THEN 'low'
                WHEN events > baseline * 2 THEN 'high' ELSE 'normal' END AS status
 FROM compared"""
+
+PLAY_ID_DRIFT = f"""
+WITH fact AS MATERIALIZED (
+    SELECT log_date, {START_TIME} AS start_time, sessionid, row_number() OVER (
+        ORDER BY ts, sessionid, iteminsession, userid, level, song_id, artist_id, location,
+                 useragent, log_date) AS place
+    FROM app_events LEFT JOIN song_catalog ON {EXACT_MATCH} WHERE {KNOWN_PLAY}),
+deliveries AS (
+    SELECT log_date, count(place) AS rows_added, min(place) AS first_place
+    FROM (SELECT DISTINCT log_date FROM app_events) LEFT JOIN fact USING (log_date) GROUP BY 1),
+old AS (
+    SELECT d.log_date, rows_added, place,
+           if(place > first_place AND sessionid IS NOT NULL, start_time, NULL) AS changed
+    FROM deliveries d LEFT JOIN fact ON fact.log_date < d.log_date)
+SELECT log_date, count(place) AS rows_before, rows_added, count(changed) AS ids_changed,
+       count(changed) / nullif(count(place), 0) AS changed_share, min(changed) AS first_changed
+FROM old GROUP BY log_date, rows_added"""

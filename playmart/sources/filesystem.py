@@ -26,7 +26,7 @@ class Folder:
         return system.makeQualified(path).toUri().getPath().rstrip("/")
 
     def uri(self) -> str:
-        """The escaped URI, with scheme and host, by which PyArrow reaches the folder from a task."""
+        """The escaped, absolute URI by which PyArrow reaches the folder from a task."""
         system, path = self._resolve()
         return re.sub("^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 

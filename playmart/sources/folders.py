@@ -1,4 +1,4 @@
-"""List a folder and read its files as numbered lines, in tasks, with no copy or shuffle of the text.
+"""List a folder and read its files as numbered lines, with no copy or shuffle of the text.
 
 Spark's own text source cannot serve here: it numbers no lines, passes over empty files and names
 that start with `_`, and either fails on a damaged file or skips it without saying so. The tasks
@@ -31,7 +31,7 @@ BLOCK_BYTES = 128 << 20
 
 _ENTRIES = "name string, is_folder boolean, bytes bigint, modified bigint"
 _LINES = "name string, line_no bigint, line string"
-_SURVEYED = "name string, start bigint, end bigint, lines bigint, breaks_off boolean, failed boolean"
+_SURVEYED = "name string, start bigint, end bigint, lines bigint, is_cut boolean, failed boolean"
 
 _LEVELS_SPREAD = 2
 _OPEN_COST_BYTES = 1 << 16
@@ -85,7 +85,7 @@ def _numbered_blocks(folder: Folder, files: DataFrame, tasks: int) -> DataFrame:
     earlier = Window.partitionBy("name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
         surveyed.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier)))
-        .withColumn("breaks_before", F.count_if(F.expr("breaks_off OR failed")).over(earlier))
+        .withColumn("breaks_before", F.count_if(F.expr("is_cut OR failed")).over(earlier))
         .where("breaks_before = 0")
         .select("name", "start", "end", "lines_before", "failed")
     )
@@ -113,11 +113,11 @@ def _open_folders(uri: str, recursive: bool, batches: Iterator) -> Iterator[pa.R
 def _survey_blocks(uri: str, batches: Iterator) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
     for block in (block for batch in batches for block in batch.to_pylist()):
-        found = {"lines": 0, "breaks_off": False, "failed": False}
+        found = {"lines": 0, "is_cut": False, "failed": False}
         try:
             for lines in _block_lines(system, root, block):
                 found["lines"] += len(lines)
-                found["breaks_off"] = lines[-1] is None
+                found["is_cut"] = lines[-1] is None
         except OSError:
             found["failed"] = True
         yield pa.RecordBatch.from_pylist([block | found])

@@ -86,7 +86,8 @@ class RawArchive:
     @property
     def listing(self) -> DataFrame:
         """One row per file: `file_path`, and whether the pattern has it `selected`."""
-        return self._rows.select("file_path").distinct().withColumn("selected", self.files.selects())
+        paths = self._rows.select("file_path").distinct()
+        return paths.withColumn("selected", self.files.selects())
 
     def lines(self) -> DataFrame:
         selected = spread(self._rows.where(self.files.selects()))
@@ -94,10 +95,11 @@ class RawArchive:
 
     def stream(self) -> DataFrame:
         """The selected rows of an existing archive, as Parquet files are added to it."""
-        reader = self.folder.spark.readStream.options(**EVERY_NEW_FILE).schema(self.files.archive.ddl)
+        reader = self.folder.spark.readStream.schema(self.files.archive.ddl)
         # A stream accepts a single file only as a glob.
         parent, name = posixpath.split(self.folder.path)
-        return reader.parquet(posixpath.join(parent, f"{{{name}}}")).where(self.files.selects())
+        rows = reader.options(**EVERY_NEW_FILE).parquet(posixpath.join(parent, f"{{{name}}}"))
+        return rows.where(self.files.selects())
 
     def fingerprint(self) -> str:
         """A value that changes whenever a Parquet file is added, removed or rewritten."""

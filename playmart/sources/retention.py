@@ -56,7 +56,8 @@ def expire(warehouse: Warehouse, keep_versions: int = 1) -> Expiry:
 
 
 def _built_by_unfinished_runs(warehouse: Warehouse) -> set[str]:
-    runs = [warehouse.folder / RUNS_FOLDER / name for name in (warehouse.folder / RUNS_FOLDER).names()]
+    records = warehouse.folder / RUNS_FOLDER
+    runs = [records / name for name in records.names()]
     return {
         folder
         for run in runs

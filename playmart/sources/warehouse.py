@@ -134,7 +134,9 @@ class StoredTable:
 
     def versions(self) -> list[Version]:
         """Every published state, oldest first."""
-        return [Version(**self._versions.read_json(name)) for name in self._versions.names("*.json")]
+        return [
+            Version(**self._versions.read_json(name)) for name in self._versions.names("*.json")
+        ]
 
     def exists(self) -> bool:
         return self._versions.has_match("*.json")

@@ -11,12 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import is_known_user
+from playmart.concurrency import run_together
+from playmart.functions.events import is_known_user, is_play
 from playmart.sources.scratch import materialise
 from playmart.star import facts
 from playmart.star.matching import LOGGED_SONG, SongIndex
 from playmart.star.profiles import Profile
 
+_USER_COLUMNS = ("userid", "firstname", "lastname", "gender", "level")
+
 
 def key_census(profile: Profile, events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five tables with their keys and required columns; the fact has its natural key."""
@@ -31,21 +34,26 @@ def null_censuses(
     """Each profile's five tables, of which only the numbers of rows and nulls may be relied on.
 
     Plays of one logged song that lack the same values are folded into one, once for all profiles.
-    The natural key is null for exactly the rows for which the ordinal one is.
+    So are the plays that describe their user alike. The natural key is null for exactly the rows
+    for which the ordinal one is.
     """
     nullable = ("start_time", "sessionid", "userid")
-    folded = materialise(
+    folded = (
         facts.logged_plays(events, anonymous=True)
         .groupBy(*LOGGED_SONG, is_known_user(), *map(F.isnull, nullable))
         .agg(F.count("*").alias("plays"), *[F.min(name).alias(name) for name in nullable])
         .select(*LOGGED_SONG, "plays", *nullable)
     )
+    moment = [F.max(name).alias(name) for name in ("ts", "sessionid", "iteminsession")]
+    one_play_each = events.where(is_play()).groupBy("page", *_USER_COLUMNS).agg(*moment)
+    folded, user_plays = run_together(events.sparkSession, materialise, [folded, one_play_each])
 
     def census(profile: Profile) -> dict[str, DataFrame]:
         plays = folded if profile.anonymous_plays else folded.where(is_known_user())
         matches = SongIndex.of(catalog, profile.rule).count_matches(plays)
         weighted = matches.withColumn("copies", F.col("copies") * F.col("plays"))
-        return _tables(profile, events, catalog, weighted)
+        tables = _tables(profile, events, catalog, weighted)
+        return tables | {"users": once(profile.users(user_plays))}
 
     return {profile.name: census(profile) for profile in profiles}
 

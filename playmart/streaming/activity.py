@@ -159,8 +159,9 @@ def _upgrade_pairs(moments: DataFrame) -> DataFrame:
     upgrades = materialise(moments.where("is_upgrade").select("userid", "ts").distinct()).select(
         "userid", F.col("ts").alias("upgrade_ts"), F.explode(F.array(slot - 1, slot)).alias("slot")
     )
+    plays = moments.where("NOT is_upgrade").withColumn("slot", slot)
     return (
-        lookup(moments.where("NOT is_upgrade").withColumn("slot", slot), upgrades, ["userid", "slot"])
+        lookup(plays, upgrades, ["userid", "slot"])
         .where((F.col("upgrade_ts") - F.col("ts")).between(0, LEAD_UP_MS))
         .selectExpr("userid", "upgrade_ts", "ts AS play_ts", *TRACK)
     )

@@ -37,7 +37,9 @@ def replay(
             pieces.publish(pieces.write(table, maxRecordsPerFile=piece_rows), cut_from=stamp)
         cut = pieces.current()
         if cut.notes.get("cut_from") != source.size_and_time():
-            raise RuntimeError(f"{path} has changed since it was streamed; deliver a folder of files")
+            raise RuntimeError(
+                f"{path} has changed since it was streamed; deliver a folder of files"
+            )
         table, path = pieces.read_folders(cut.folders), pieces.path_of(cut.folders[0])
     limit = max(1, min(batch_bytes, estimated_bytes(table) // _FEWEST_BATCHES))
     reader = spark.readStream.schema(spec.ddl).options(**EVERY_NEW_FILE)

@@ -129,7 +129,9 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, threshold, smallest)
     assert bag(similar_sets(as_holdings(spark, sets), threshold, smallest)) == expected
 
 
-def test_crowds_change_neither_related_artists_nor_the_quality_of_communities(spark, tmp_path, monkeypatch):
+def test_crowds_change_neither_related_artists_nor_the_quality_of_communities(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(crowds, "SMALLEST_CROWD", 5)
     monkeypatch.setattr(artists, "find_shared", partial(crowds.find_shared, common_from=15))
     rng = random.Random(8)

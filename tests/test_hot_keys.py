@@ -76,7 +76,8 @@ def test_three_giant_sessions_with_the_same_artists(spark, tmp_path):
     related = in_time(spark, graphs.related_artists, data)
     assert related.num_rows == 10 * HOT and max(related["related_artist"].to_pylist()) == "00010"
     placed = in_time(spark, graphs.artist_communities, data).drop_columns("artist").to_pylist()
-    assert placed == [{"strength": 3 * (HOT - 1), "community": "00000", "community_size": HOT}] * HOT
+    everyone = {"strength": 3 * (HOT - 1), "community": "00000", "community_size": HOT}
+    assert placed == [everyone] * HOT
 
 
 def test_many_listeners_who_play_only_hits(spark, tmp_path):

@@ -121,6 +121,8 @@ def test_a_backfill_spares_other_dates_and_completes_a_stopped_delivery(spark, w
 
 def test_a_different_delivery_of_the_same_size_is_stored_once(spark, warehouse, tmp_path):
     for users in ([1, 2], [3, 4], [3, 4]):
-        data = write_data_folder(tmp_path / str(users[0]), app_events=[play(userid=u) for u in users])
+        data = write_data_folder(
+            tmp_path / str(users[0]), app_events=[play(userid=u) for u in users]
+        )
         jobs.backfill_late_days(spark, data, warehouse.folder.path)
     assert sorted(row.userid for row in warehouse.read("daily_plays").collect()) == [1, 2, 3, 4]

@@ -11,7 +11,7 @@ import pyarrow.parquet
 import pytest
 
 from playmart.functions.calendar import epoch_ms
-from playmart.models import jobs, matcher, propensity, recommender, sql
+from playmart.models import anomalies, jobs, matcher, propensity, recommender, sql
 from playmart.models.forecast import PLAY_FORECAST
 from playmart.models.segments import SHARES
 from tests.comparing import assert_matches_sql, bag, run_sql
@@ -116,12 +116,17 @@ def test_shelves_find_the_same_tracks_as_scoring_every_track(spark):
     heard = {(user, *track) for user, n in enumerate(counts) for track in rng.sample(tracks, n)}
     genres = {"a": "G1", "b": "G1", "c": "G2"}
     names = [*"abcd", "G1", "G2"]
-    taste = {(user, name): rng.random() for user in range(len(counts)) for name in rng.sample(names, 3)}
+    taste = {
+        (user, name): rng.random() for user in range(len(counts)) for name in rng.sample(names, 3)
+    }
     listeners = Counter(row[1:] for row in heard)
     audiences = Counter(name for _, artist, _ in heard for name in (artist, genres.get(artist)))
 
     def score(user, track):
-        lift = sum(taste.get((user, name), 0) / audiences[name] for name in (track[0], genres.get(track[0])))
+        lift = sum(
+            taste.get((user, name), 0) / audiences[name]
+            for name in (track[0], genres.get(track[0]))
+        )
         return listeners[track] * (lift + recommender.POPULARITY_WEIGHT / len(heard))
 
     expected = Counter()
@@ -130,7 +135,9 @@ def test_shelves_find_the_same_tracks_as_scoring_every_track(spark):
         expected.update((user, place, *track) for place, (_, track) in enumerate(unheard[:3], 1))
 
     plays = frame(spark, "userid int, artist string, song string", heard)
-    shelves = recommender.Shelves(plays, frame(spark, "artist string, genre string", genres.items()), 3)
+    shelves = recommender.Shelves(
+        plays, frame(spark, "artist string, genre string", genres.items()), 3
+    )
     weights = [(*key, weight) for key, weight in taste.items()]
     found = shelves.best_unheard(frame(spark, "userid int, shelf string, weight double", weights))
     assert bag(found.select("userid", "position", *TRACK)) == expected
@@ -186,6 +193,13 @@ def test_the_venue_is_the_most_unusual_account_and_few_are_flagged(spark, large_
     assert scores.userid.is_unique and scores.is_unusual.mean() < 0.03
 
 
+def test_accounts_reviewed_as_bots_or_venues_score_higher(spark, large_sample_data):
+    events = spark.read.parquet(f"{large_sample_data}/partner_events.parquet")
+    reviews = facts("FROM account_reviews WHERE verdict IS NOT NULL", large_sample_data)
+    judged = anomalies.score_listeners(events).toPandas().merge(reviews, on="userid")
+    assert roc_auc(judged.score, judged.verdict != "listener") >= 0.8
+
+
 @pytest.mark.parametrize(
     "job",
     [

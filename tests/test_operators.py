@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playmart.analytics.sessions import play_sequence
+from playmart.operators import numbering, sequences
 from playmart.operators.edit_join import near_pairs
 from playmart.operators.joins import lookup, repeat_rows, salted_join
 from playmart.operators.numbering import number_rows
@@ -14,7 +16,7 @@ from playmart.operators.ranking import ascending
 from playmart.operators.sequences import merge_spans, with_next, with_previous, with_running_totals
 from playmart.streaming.distinct import thin_copies
 from tests.comparing import bag
-from tests.rows import frame
+from tests.rows import events, frame, play
 
 
 def largest_partition_share(rows) -> float:
@@ -133,3 +135,26 @@ def test_near_pairs_equal_comparing_every_text_with_every_other(spark, crowded_f
     probes, targets = texts("probe"), texts("target")
     pairs = probes.join(targets, "block").withColumn("distance", F.levenshtein("probe", "target"))
     assert bag(near_pairs(probes, targets, crowded_from)) == bag(pairs.where("distance <= 2"))
+
+
+def test_a_session_with_too_many_plays_in_one_instant_is_cut_into_ranges(
+    spark, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(sequences, "_STRETCH_ROWS", 50)
+    plays = [play(song=f"{number:03}") for number in range(400)] * 2
+    linked = play_sequence(events(spark, plays)).select("song", "next.song", "stretch").collect()
+    expected = [(f"{number:03}", f"{number + 1:03}") for number in range(399)] + [("399", None)]
+    assert sorted(row[:2] for row in linked) == expected
+    assert len({row.stretch for row in linked}) == 8
+
+
+@pytest.mark.parametrize("easy_rows", [10, 10_000], ids=["hot bucket", "even buckets"])
+def test_numbering_by_buckets_equals_a_global_window(spark, monkeypatch, easy_rows):
+    monkeypatch.setattr(numbering, "_EASY_TASK_ROWS", easy_rows)
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 7, nullif(id % 500, 9) - 100) AS ts", "id % 2 tie"
+    )
+    order = ascending("ts", "tie")
+    numbered = numbering.number_by_buckets(rows, "n", order, F.expr("ts div 10"))
+    assert bag(numbered) == bag(rows.withColumn("n", F.row_number().over(Window.orderBy(*order))))
+    assert bool(numbered.inputFiles()) == (easy_rows == 10)

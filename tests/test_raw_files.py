@@ -6,10 +6,10 @@ import random
 
 import pytest
 
-from playmart.ingest import jobs
+from playmart.ingest import jobs, ledger
 from playmart.ingest.feeds import EVENTS, SONGS
 from playmart.ingest.reports import reconcile
-from playmart.ingest.staging import stage_files
+from playmart.ingest.staging import stage_files, stage_lines
 from playmart.sources import folders
 from playmart.sources.raw_files import EVENT_FILES, SONG_FILES, open_location
 from tests.comparing import bag
@@ -28,7 +28,8 @@ def test_a_folder_and_its_archive_give_the_same_lines_and_counts(spark, tmp_path
     files["song_data/_other/c.json"] = "{}"
     write_files(tmp_path, {path: text.encode() for path, text in files.items()})
     archived = [{"file_path": path, "content": text} for path, text in files.items()]
-    data, folder = write_data_folder(tmp_path / "data", song_files=archived), f"{tmp_path}/song_data"
+    data = write_data_folder(tmp_path / "data", song_files=archived)
+    folder = str(tmp_path / "song_data")
 
     lines = bag(open_location(spark, folder, SONG_FILES).lines())
     assert lines == bag(jobs.scan_song_files(spark, data))
@@ -46,7 +47,9 @@ def test_only_files_that_match_the_pattern_are_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("bad_line", [None, 1500])
-def test_a_large_file_is_numbered_in_blocks_without_shuffling_text(spark, tmp_path, monkeypatch, bad_line):
+def test_a_large_file_is_numbered_in_blocks_without_shuffling_text(
+    spark, tmp_path, monkeypatch, bad_line
+):
     monkeypatch.setattr(folders, "BLOCK_BYTES", 1000)
     monkeypatch.setattr(folders, "_OPEN_COST_BYTES", 0)
     content = ["é" * 1500] + [f"{number}" if number % 7 else "" for number in range(2, 2001)]
@@ -90,7 +93,9 @@ def test_a_file_that_cannot_be_opened_is_reported_and_the_others_load(warehouse,
 def test_a_cut_compressed_file_is_reported(spark, warehouse, tmp_path):
     lines = [raw_play(song=random.Random(number).randbytes(99).hex()) for number in range(10_000)]
     whole = gzip.compress("\n".join(lines).encode())
-    folder = write_files(tmp_path / "logs", {"cut.json.gz": whole[: len(whole) // 2], "b.json.gz": whole})
+    folder = write_files(
+        tmp_path / "logs", {"cut.json.gz": whole[: len(whole) // 2], "b.json.gz": whole}
+    )
     counts = stage_files(warehouse, EVENTS.with_pattern("*.json.gz"), folder)
     assert 10_000 < counts["records_loaded"] < 15_000
     assert (counts["files_unreadable"], counts["lines_rejected"]) == (1, 0)
@@ -113,3 +118,27 @@ def test_no_matching_files_replace_the_table_by_an_empty_one(warehouse, tmp_path
     assert stage_files(warehouse, EVENTS, str(tmp_path / "absent"))["files_found"] == 0
     staged = warehouse.read("staging_events")
     assert staged.columns == list(EVENTS.staging.columns) and staged.isEmpty()
+
+
+def test_the_ledger_accounts_for_every_file_and_notices_lost_lines(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    files = {"_a.json": [raw_play(), "", "{cut"], "b.json": [], "c.json": ["[]"], "d.tmp": ["{}"]}
+    write_files(tmp_path / "log_data", files)
+    write_files(tmp_path / "song_data", {"A/A/A/e.json": ["{}"], "A/A/A/f.json": b"\xff"})
+    assert sorted(bag(jobs.reconcile_delivered_files(spark, str(tmp_path)))) == [
+        ("events", "log_data/_a.json", "partial", 2, 1, 1),
+        ("events", "log_data/b.json", "empty", 0, 0, 0),
+        ("events", "log_data/c.json", "rejected", 1, 0, 1),
+        ("events", "log_data/d.tmp", "ignored", 0, 0, 0),
+        ("songs", "song_data/A/A/A/e.json", "loaded", 1, 1, 0),
+        ("songs", "song_data/A/A/A/f.json", "unreadable", 0, 0, 0),
+    ]
+
+    def lose_a_line(target, feed, lines):
+        stage_lines(target, feed, lines.where("line_no != 3"))
+
+    monkeypatch.setattr(ledger, "stage_lines", lose_a_line)
+    with pytest.raises(ledger.UnbalancedFiles, match="log_data/_a.json"):
+        jobs.reconcile_delivered_files(spark, str(tmp_path), warehouse.folder.path)
+    assert warehouse.table(ledger.FILE_LEDGER).current().notes["failed"]

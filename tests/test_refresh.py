@@ -162,7 +162,9 @@ def test_an_incremental_run_reads_an_archive_once(warehouse, awkward_data):
     assert_matches_sql(warehouse.read("staging_events"), STAGE_EVENTS, awkward_data)
 
 
-def test_a_file_that_breaks_off_for_a_while_is_reported_and_then_staged_once(warehouse, inputs, monkeypatch):
+def test_a_file_that_breaks_off_for_a_while_is_reported_and_then_staged_once(
+    warehouse, inputs, monkeypatch
+):
     write_files(Path(inputs[0]), {"_day-3.json": [raw_play()] * 3})
     block_lines = folders._block_lines
 
@@ -176,7 +178,9 @@ def test_a_file_that_breaks_off_for_a_while_is_reported_and_then_staged_once(war
     def run():
         IncrementalRefresh(warehouse, *inputs, retries=NO_RETRIES).load_through("staging_events")
         unreadable = warehouse.read("rejected_events").where("reason = 'unreadable'")
-        return warehouse.read("staging_events").count(), [row.file_path for row in unreadable.collect()]
+        return warehouse.read("staging_events").count(), [
+            row.file_path for row in unreadable.collect()
+        ]
 
     with monkeypatch.context() as patch:
         patch.setattr(folders, "_block_lines", break_off)

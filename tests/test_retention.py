@@ -15,7 +15,9 @@ IDS = TableSpec("ids", {"id": "int"}, key="id")
 
 def test_only_old_and_refused_loads_of_this_application_go(spark, warehouse):
     table = warehouse.table(IDS)
-    loads = [reload_table(table, frame(spark, "id int", zip(ids))) for ids in ([1], [2], [3], [4, 4])]
+    loads = [
+        reload_table(table, frame(spark, "id int", zip(ids))) for ids in ([1], [2], [3], [4, 4])
+    ]
     first, second, _, refused = (table.path_of(load.folders[0]) for load in loads)
     pending = table.write(frame(spark, "id int", [(5,)]))
 

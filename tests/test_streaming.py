@@ -138,7 +138,9 @@ def test_an_upgrade_after_midnight_finds_the_plays_of_the_day_before(deliver):
         (jobs.stream_users_upsert, "live_users"),
     ],
 )
-def test_a_small_batch_does_not_read_other_dates_or_buckets(spark, warehouse, tmp_path, configure, job, table):
+def test_a_small_batch_does_not_read_other_dates_or_buckets(
+    spark, warehouse, tmp_path, configure, job, table
+):
     configure({"spark.sql.shuffle.partitions": "64"})
     landing = tmp_path / "data" / "app_events.parquet"
     write_table(landing / "0.parquet", APP_EVENTS, [play(userid=1, ts=5 * DAY_MS)])
