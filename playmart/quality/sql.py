@@ -1,6 +1,13 @@
 """What the quality jobs return, in DuckDB SQL."""
 
-from playmart.functions.sql import EXACT_MATCH, HOUR_START, KNOWN_PLAY, KNOWN_USER, UTC_DATE
+from playmart.functions.sql import (
+    EXACT_MATCH,
+    HOUR_START,
+    KNOWN_PLAY,
+    KNOWN_USER,
+    START_TIME,
+    UTC_DATE,
+)
 from playmart.schemas import EVENT_COLUMNS
 from playmart.sources.datasets import APP_EVENTS, SONG_CATALOG
 from playmart.star.sql import LOAD_USERS_DISTINCT, STAR_KEYS, STAR_TABLES
