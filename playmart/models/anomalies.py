@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.analytics.sessions import play_sequence
 from playmart.functions.calendar import hour_of_day, utc_date
 from playmart.functions.events import TRACK, has, is_known_play
 from playmart.sources.scratch import materialise
 
 # Volume, timing, places and repetition.
-SIGNALS = ("plays", "peak_day_plays", "hours_per_day", "locations", "plays_per_track")
+SIGNALS = (
+    *("plays", "peak_day_plays", "plays_per_session"),
+    *("hours_per_day", "regularity"),
+    *("locations", "devices"),
+    "plays_per_track",
+)
 UNUSUAL_FROM = 3.5
 
 # In a normal distribution the 84th percentile lies one standard deviation above the median.
 _ONE_DEVIATION_UP = 0.84
 # Where nearly all accounts are alike, being twice the usual still counts as only two deviations.
 _LEAST_DEVIATION = 0.35
+_PAUSE_STEP_MS = 10_000
 
 
 def listening_signals(events: DataFrame) -> DataFrame:
@@ -33,13 +40,28 @@ def listening_signals(events: DataFrame) -> DataFrame:
             F.avg("hours").alias("hours_per_day"),
         )
     )
-    places = plays.groupBy("userid").agg(F.count_distinct("location").alias("locations"))
+    sessions = F.greatest(F.count_distinct("sessionid"), F.lit(1))
+    places = (
+        plays.groupBy("userid", "location", "useragent", "sessionid")
+        .count()
+        .groupBy("userid")
+        .agg(
+            F.count_distinct("location").alias("locations"),
+            F.count_distinct("useragent").alias("devices"),
+            (F.sum("count") / sessions).alias("plays_per_session"),
+        )
+    )
     repetition = (
         plays.where(has(*TRACK))
         .groupBy("userid")
         .agg((F.count("*") / F.count_distinct(*TRACK)).alias("plays_per_track"))
     )
-    return timing.join(places, "userid").join(repetition, "userid", "left").fillna(0)
+    return (
+        timing.join(places, "userid")
+        .join(repetition, "userid", "left")
+        .join(_regularity(events), "userid", "left")
+        .fillna(0)
+    )
 
 
 def score_listeners(events: DataFrame) -> DataFrame:
@@ -65,3 +87,21 @@ def score_listeners(events: DataFrame) -> DataFrame:
         .withColumn("main_signal", F.when(F.col("score") > 0, greatest["signal"]))
         .withColumn("is_unusual", F.col("score") >= UNUSUAL_FROM)
     )
+
+
+def _regularity(events: DataFrame) -> DataFrame:
+    """The percentage of pairs of a user's pauses between plays that are about equally long.
+
+    A hundred extra pairs, five of them equal, keep a newcomer's value from being extreme.
+    """
+    pause = F.expr(f"try_subtract(next.ts, ts) div {_PAUSE_STEP_MS}")
+    pauses = F.col("count")
+    equal_pairs, pairs = F.sum(pauses * (pauses - 1.0)), F.sum(pauses) * (F.sum(pauses) - 1.0)
+    return (
+        play_sequence(events)
+        .where(has("next"))
+        .groupBy("userid", pause)
+        .count()
+        .groupBy("userid")
+        .agg((100 * (equal_pairs + 5) / (pairs + 100)).alias("regularity"))
+    )
