@@ -80,7 +80,8 @@ class ChosenPath:
 def candidate_groups(sketches: DataFrame, search: ChosenPath) -> DataFrame:
     """From distinct `doc_id` and `sketch`, the members of groups that hold the similar pairs.
 
-    Each row has its `group`, the group's `size` and its least id, `leader`.
+    Each row has its `group`, the group's `size` and its `leader`, the least hash of its ids. Groups
+    with much the same members mostly have the same leader.
     """
     sketches = sketches.select("doc_id", "sketch")
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.runs)).cast("array<bigint>"))
@@ -110,6 +111,7 @@ def candidate_groups(sketches: DataFrame, search: ChosenPath) -> DataFrame:
         lookup(for_tasks, sketches, ["doc_id"])
         .withColumn("lot", F.pmod("path", F.lit(n_lots)).cast("int"))
         .repartitionById(n_lots, "lot")
+        .withColumn("id_hash", F.xxhash64("doc_id"))
         .groupBy("lot")
         .applyInArrow(lambda lot: pa.concat_tables(_recurse(search, lot)), _GROUPS)
     )
@@ -140,10 +142,11 @@ def _split_batches(search: ChosenPath, batches: Iterator) -> Iterator[pa.RecordB
 
 def _recurse(search: ChosenPath, lot: pa.Table) -> Iterator[pa.Table]:
     """The `_GROUPS` of many buckets that fit a task, all worked on together pass by pass."""
-    ids, sketches = lot["doc_id"].to_numpy(), _sketch_matrix(lot)
+    ids, id_hashes = lot["doc_id"].to_numpy(), lot["id_hash"].to_numpy()
+    sketches = _sketch_matrix(lot)
     members, paths = np.arange(len(lot)), lot["path"].to_numpy()
     for passes_done in range(_PASSES):
-        order = np.lexsort([ids[members], paths])
+        order = np.lexsort([id_hashes[members], paths])
         members, paths = members[order], paths[order]
         _, firsts, bucket, sizes = np.unique(paths, True, True, True)
 
@@ -156,7 +159,8 @@ def _recurse(search: ChosenPath, lot: pa.Table) -> Iterator[pa.Table]:
         splits = ~(is_small | is_dense[bucket] | is_last_pass)
 
         leaders = _brute_force(search, sketches, members, paths, np.flatnonzero(is_small))
-        yield _groups(ids[members], np.where(is_small | splits, leaders, firsts[bucket]))
+        leaders = np.where(is_small | splits, leaders, firsts[bucket])
+        yield _groups(ids[members], id_hashes[members], leaders)
         members, paths = _split(search, sketches, members[splits], paths[splits])
         if not len(members):
             break
@@ -183,19 +187,19 @@ def _agreement(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8)
 
 
-def _groups(ids: np.ndarray, leaders: np.ndarray) -> pa.Table:
+def _groups(ids: np.ndarray, id_hashes: np.ndarray, leaders: np.ndarray) -> pa.Table:
     """A group is named after its members, so that the runs which find the same one agree."""
     names = np.zeros(len(ids), np.int64)
-    np.add.at(names, leaders, scramble(scramble(ids) + 1).astype(np.int64))
+    np.add.at(names, leaders, id_hashes)
     sizes = np.bincount(leaders)[leaders]
-    groups = {"group": names[leaders], "doc_id": ids, "size": sizes, "leader": ids[leaders]}
+    groups = {"group": names[leaders], "doc_id": ids, "size": sizes, "leader": id_hashes[leaders]}
     return pa.table(groups).filter(sizes > 1)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that have several, with the bucket's `size` and `leader`."""
     buckets = members.groupBy("path").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("leader")
+        F.count("*").alias("size"), F.min(F.xxhash64("doc_id")).alias("leader")
     )
     return screened_join(members, buckets.where("size > 1"), ["path"], "inner")
 

@@ -1,10 +1,7 @@
 """Link the documents whose sets of word shingles are alike, and group them into classes.
 
 Copies are folded into one set first. The chosen-path join then finds groups of candidates, and
-their texts are compared exactly. Runs find the same pair many times, and a group may be huge, so
-pairs never become rows. Instead each set settles in one *cell*, that of its largest group; cells
-are cut into blocks of bounded size; and two blocks meet once, in a *tile*, if any group spans
-their cells. A tile is a matrix product and returns one row for each of its linked sets.
+their texts are compared exactly (see `chosen_path` and `linking`).
 """
 
 from __future__ import annotations
@@ -17,23 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import least_connected, text_portions
+from playmart.llm.arrays import text_portions
 from playmart.llm.bloom import screened_join
 from playmart.llm.chosen_path import ChosenPath, candidate_groups
 from playmart.llm.documents import keyed, or_empty, unpacked
+from playmart.llm.linking import Similarity, count_links, home_leaders
 from playmart.llm.shingles import Shingles
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
-from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialise
 
 SHINGLE_WORDS = 5
 
 _SKETCHED = "doc_id bigint, text_key int, digest binary, n_shingles bigint, sketch binary"
-_LINKED = "doc_id bigint, root bigint, n_links bigint"
-
-_BLOCK_SHINGLES = 1_000_000
-_BLOCK_SETS = 1_000
 _BYTES_AT_ONCE = 1 << 19
 
 
@@ -80,16 +73,11 @@ def _classes(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFra
     members = materialise(_first_of_each(sketched, "doc_id", count_as="n_rows"))
     sets = materialise(_first_of_each(members.drop("n_rows"), "digest", count_as="copies"))
 
-    seats = materialise(_tile_seats(candidate_groups(sets, search), sets))
-    candidates = sets.select("doc_id", "text_key", "copies").join(seats, "doc_id", "left_semi")
-    candidate_texts = screened_join(texts, candidates, ["doc_id", "text_key"], "inner")
-    linked = materialise(
-        _lower_cased(candidate_texts.dropDuplicates(["doc_id"]))
-        .join(seats, "doc_id")
-        .repartition(shuffle_partitions(docs.sparkSession), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _link_tile(tile, search.threshold, shingle_words), _LINKED)
-    )
+    groups = candidate_groups(sets, search)
+    wanted = sets.drop("digest", "sketch").join(home_leaders(groups, search.small_bucket), "doc_id")
+    candidates = screened_join(texts, wanted, ["doc_id", "text_key"], "inner")
+    candidates = materialise(_lower_cased(candidates.dropDuplicates(["doc_id"])))
+    linked = count_links(candidates, groups, Similarity(search.threshold, shingle_words))
 
     partners = linked.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
     components = connected_components(partners, linked.selectExpr("doc_id AS src", "root AS dst"))
@@ -123,52 +111,3 @@ def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "sketch": [sketch.tobytes() for sketch in shingles.sketches()],
             }
         )
-
-
-def _tile_seats(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each candidate's tiles, and whether it sits on a tile's left side, right side or both."""
-    largest = F.min(F.struct((-F.col("size")).alias("rank"), "leader"))["leader"]
-    weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
-    homes = materialise(
-        groups.groupBy("doc_id")
-        .agg(largest.alias("cell"))
-        .join(sets.select("doc_id", weight.alias("weight")), "doc_id")
-    )
-    cells = homes.groupBy("cell").agg(F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("n_blocks"))
-
-    spanned = groups.join(homes, "doc_id").select("group", "cell").distinct()
-    others = lookup(spanned, cells, ["cell"]).selectExpr("group", "cell other", "n_blocks others")
-    neighbours = lookup(spanned, others, ["group"]).drop("group").distinct()
-
-    own = F.struct("cell", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
-    other = F.struct(F.col("other").alias("cell"), "block")
-    tile = F.struct(F.least(own, other).alias("left"), F.greatest(own, other).alias("right"))
-    return (
-        lookup(homes, lookup(neighbours, cells, ["cell"]), ["cell"])
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1)))
-        .select(
-            "doc_id",
-            tile.alias("tile"),
-            (own <= other).alias("is_left"),
-            (own >= other).alias("is_right"),
-        )
-    )
-
-
-def _link_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
-    """Each linked set's partners in this tile, in documents, and the least id it connects to."""
-    tile = tile.sort_by("is_right")
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    left = slice(0, tile["is_left"].to_numpy().sum())
-    right = slice(len(ids) - tile["is_right"].to_numpy().sum(), len(ids))
-
-    similarities = Shingles.of(tile["text"], shingle_words).similarities(left, right)
-    is_link = (similarities >= threshold) & (ids[left, None] != ids[right])
-    n_links = np.zeros(len(ids), np.int64)
-    n_links[left], n_links[right] = is_link @ copies[right], copies[left] @ is_link
-
-    sorted_ids, places = np.unique(ids, return_inverse=True)
-    on_left, on_right = np.nonzero(is_link)
-    roots = least_connected(len(ids), places[left][on_left], places[right][on_right])
-    linked = {"doc_id": ids, "root": sorted_ids[roots[places]], "n_links": n_links}
-    return pa.table(linked).filter(n_links > 0)

@@ -51,15 +51,17 @@ class Shingles:
         least = [np.minimum.reduceat(values * factor, self.offsets[:-1]) for factor in factors]
         return np.stack(least, axis=1).astype(np.uint16)
 
+    def counts_in(self, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each text's distinct shingles are among `others`, and how many are not."""
+        hashes, texts = self._memberships()
+        held = np.bincount(texts, np.isin(hashes, others))
+        return held, np.bincount(texts) - held
+
     def similarities(self, left: slice, right: slice) -> np.ndarray:
         """The Jaccard similarity of each text of `left` with each of `right`."""
         n_texts = len(self.offsets) - 1
-        order = np.argsort(self.hashes, kind="stable")
-        hashes = self.hashes[order]
-        texts = np.repeat(np.arange(n_texts, dtype=np.int32), np.diff(self.offsets))[order]
+        hashes, texts = self._memberships()
         is_new_shingle = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        is_member = is_new_shingle | np.concatenate([[True], texts[1:] != texts[:-1]])
-        texts, is_new_shingle = texts[is_member], is_new_shingle[is_member]
         sizes = np.bincount(texts)
 
         # A shingle of a single text adds to no intersection, so it needs no column.
@@ -75,6 +77,14 @@ class Shingles:
         common = np.where(places[left, None] == places[right], sizes[right], common)
         return common / (sizes[left, None] + sizes[right] - common)
 
+    def _memberships(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a shingle and a text that holds it, in that order."""
+        order = np.argsort(self.hashes, kind="stable")
+        lengths = np.diff(self.offsets)
+        hashes, texts = self.hashes[order], np.repeat(np.arange(len(lengths)), lengths)[order]
+        is_new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])])
+        return hashes[is_new], texts[is_new]
+
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the number of words in each text."""

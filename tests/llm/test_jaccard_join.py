@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import jaccard_join
+from playmart.llm import linking
 from playmart.llm.chosen_path import ChosenPath, candidate_groups
 from playmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from playmart.llm.shingles import Shingles
@@ -45,7 +45,7 @@ def test_pairs_exactly_at_the_threshold_reach_the_recall(spark, recall):
 
 
 def test_classes_and_links_equal_those_of_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 40)
+    monkeypatch.setattr(linking, "_BLOCK_SETS", 40)
     base, template, long = prose(1, 120), prose(2, 60), prose(4, 60_000)
     chain = prose(3, 500).split()
     texts = [reworded(base, n, n % 4) for n in range(300)]
@@ -60,6 +60,18 @@ def test_classes_and_links_equal_those_of_brute_force(spark, monkeypatch):
     assert {row.doc_id: row[1:] for row in found} == plain.similarity_classes(by_id)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    def refuse(self, tile):
+        raise AssertionError(f"{len(tile)} texts were compared")
+
+    monkeypatch.setattr(linking.Similarity, "link_tile", refuse)
+    base = prose(1, 120)
+    docs = documents(spark, [(n, reworded(base, n, 1)) for n in range(5000)])
+    assert similarity_classes(docs).groupBy("class_id", "n_links").count().collect() == [
+        (0, 4999, 5000)
+    ]
+
+
 def test_one_row_of_each_class_stays(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     staying = [(1, a), (4, b), (5, c), (6, None), (None, a), (None, a)]

@@ -37,6 +37,12 @@ def test_a_shared_line_stays_in_its_first_document_only(spark, monkeypatch, max_
     assert kept_clashing_columns(rows)
 
 
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    own = "\n".join(f"line number {number}" for number in range(300_000))
+    docs = documents(spark, [(1, "a shared line"), (2, f"a shared line\n{own}")])
+    assert drop_repeated_lines(docs).where("doc_id = 2").first().text == own
+
+
 def test_hardly_any_line_but_a_repeat_is_suspected(spark):
     texts = [
         f"{prose(n, 8)}\n{prose(n + 3000, 8)}\nthe same footer everywhere" for n in range(3000)
