@@ -53,7 +53,8 @@ class Text(Field):
         return f"if({surely_fits}, {text}, left({text}, {MAX_TEXT_CHARS}))"
 
     def needs_source_text(self, text: str) -> str:
-        return f"{text} < ':' AND {text} RLIKE {_RESPELT}"
+        may_be_number = f"octet_length({text}) < 32 AND {text} < ':'"
+        return f"{may_be_number} AND {text} RLIKE {_RESPELT}"
 
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         was_cut = f"octet_length({value}) < octet_length({text})"
@@ -77,7 +78,8 @@ class Number(Field):
     def needs_source_text(self, text: str) -> str:
         # Below 1e15 a double holds every half exactly, so it cannot carry a number past one.
         size = f"abs(try_cast({text} AS double))"
-        return f"{text} IS NOT NULL AND coalesce({size} >= 1e15 OR {size} % 1 = 0.5, true)"
+        is_doubtful = f"{size} >= 1e15 OR {size} % 1 = 0.5"
+        return f"if(contains({text}, '.'), {is_doubtful}, contains({text}, 'Infinity'))"
 
     def faults(self, text: str, value: str, is_nested: str) -> dict[str, str]:
         lost = f"{value} IS NULL AND {text} IS NOT NULL"

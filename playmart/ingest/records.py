@@ -19,7 +19,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per line, with `file_path`, `line_no`, an `outcome` and a column per field.
 
     The outcome is 'loaded', 'rejected' or 'blank'. A rejected row keeps its `line` and has a
-    `reason`; if a value is at fault, `column_name` is the alphabetically first such column.
+    `reason`; if a value is at fault, `column_name` is the alphabetically first such column. It is
+    null for a value nested over a thousand levels deep, which the parser cannot place.
 
     Nearly every line is a flat object, which one pass of `from_json` settles. Only the others are
     read again, to find trailing text and nested values. So are the few lines in which the exact

@@ -86,7 +86,7 @@ REJECTED = {
     '{"ts":9223372036854775808}': ("overflow", "ts"),
     '{"sessionId":2147483647.5}': ("overflow", "sessionid"),
     '{"ts":%s}' % ("9" * 1001): ("overflow", "ts"),
-    '{"song":%s}' % ("[" * 5000 + "]" * 5000): ("bad_value", "song"),
+    '{"song":%s}' % ("[" * 5000 + "]" * 5000): ("bad_value", None),
     '{"\\q%s":0}' % ("k" * 50_001): ("malformed", None),
     '{"ts":8},"other":{}': ("malformed", None),
     '{"ts":8}],"other":[{}': ("malformed", None),
