@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from playmart.llm.arrays import expand, offsets_of, portions
+from playmart.llm.arrays import expand, offsets_of, portions, tallied
 from playmart.llm.folding import FoldedTexts
 
 GRAM_CHARS = 8
 
 _SLOTS_PER_GRAM = 8
+_CHARS_AT_ONCE = 1 << 17
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 
@@ -59,24 +60,29 @@ class PassageIndex:
     def search(self, texts: FoldedTexts) -> np.ndarray:
         """Rows of text, passage, edits and the place in `texts.chars` at which the match ends."""
         stride = self.budgets.max() + 1
-        bands, matches = self._promising_bands(texts, stride), [np.zeros((0, 4), np.int64)]
+        starts = range(0, len(texts.chars) + 1, _CHARS_AT_ONCE)
+        bands = np.concatenate([self._promising_bands(texts, start, stride) for start in starts])
+        matches = [np.zeros((0, 4), np.int64)]
         for begin in range(0, len(bands), _BANDS_AT_ONCE):
             matches += self._align(texts, bands[begin : begin + _BANDS_AT_ONCE], 2 * stride)
         return np.concatenate(matches)
 
-    def _promising_bands(self, texts: FoldedTexts, stride: int) -> np.ndarray:
+    def _promising_bands(self, texts: FoldedTexts, start: int, stride: int) -> np.ndarray:
         """Rows of text, passage and first diagonal for the bands that meet the lemma's bound.
 
-        Bands are two strides wide and start at every stride, so any match lies wholly in one.
+        Bands are two strides wide and start at every stride, so any match lies wholly in one. The
+        characters read from `start` reach far enough into the next stretch to hold any match.
         """
-        slots = _gram_slots(texts.chars, len(self.slot_is_used))
+        lead = self.chars.shape[1] + 2 * stride
+        stretch = texts.chars[start : start + _CHARS_AT_ONCE + lead]
+        slots = _gram_slots(stretch, len(self.slot_is_used))
         places = np.flatnonzero(self.slot_is_used.take(slots))
         first_gram = self.slot_offsets[slots[places]]
         n_grams = self.slot_offsets[slots[places] + 1] - first_gram
 
-        # Texts are moved this far apart, so that no band has hits in two of them.
-        lead = self.chars.shape[1] + 2 * stride
+        # Texts are moved apart, so that no band has hits in two of them.
         shifts = lead * np.arange(1, len(texts.offsets))
+        places += start
         places += np.repeat(shifts, np.diff(np.searchsorted(places, texts.offsets)))
         n_strides = (len(texts.chars) + shifts[-1]) // stride + 2
 
@@ -86,7 +92,7 @@ class PassageIndex:
             gram = first_gram[part][hit] + step
             diagonals = places[part][hit] - self.gram_places[gram]
             hit_cells = self.gram_passages[gram] * np.int64(n_strides) + diagonals // stride
-            cells, counts = _tallied(cells, counts, hit_cells)
+            cells, counts = tallied(cells, counts, hit_cells)
 
         in_band = counts + np.append(np.where(np.diff(cells) == 1, counts[1:], 0), 0)[: len(cells)]
         bounds = self.lengths - GRAM_CHARS + 1 - self.budgets * GRAM_CHARS
@@ -132,14 +138,3 @@ def _gram_slots(chars: np.ndarray, n_slots: int) -> np.ndarray:
         hashes += chars[place : place + len(hashes)]
         hashes *= 0x9E3779B1
     return hashes >> (33 - n_slots.bit_length())
-
-
-def _tallied(
-    cells: np.ndarray, counts: np.ndarray, hits: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct cells and their counts, after one more count for each of `hits`."""
-    new_cells, new_counts = np.unique(hits, return_counts=True)
-    if not len(cells):
-        return new_cells, new_counts
-    cells, slots = np.unique(np.append(cells, new_cells), return_inverse=True)
-    return cells, np.bincount(slots, np.append(counts, new_counts)).astype(np.int64)

@@ -140,7 +140,7 @@ def _search_block(
         for batch in text_portions(batches, _BYTES_AT_ONCE):
             folded = FoldedTexts.of(batch["text"].to_pylist(), folding.value)
             text, passage, edits, end = index.value.search(folded).T
-            end = folded.origins[np.minimum(end, folded.offsets[text + 1] - 2)] + 1
+            end = folded.origins(text, np.minimum(end, folded.offsets[text + 1] - 2)) + 1
             found = {"passage_id": passage_ids[passage], "edits": edits, "end": end}
             yield pa.record_batch({name: batch[name].take(text) for name in ROW_KEY} | found)
 

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -25,22 +26,27 @@ def folding_table() -> np.ndarray:
 class FoldedTexts:
     """Texts end to end, each as lower-case words with a space after each.
 
-    `origins` holds each character's place in the text that it came from.
+    `is_kept` marks the characters that remain of the original texts, which begin at `starts`.
     """
 
     chars: np.ndarray
     offsets: np.ndarray
-    origins: np.ndarray
+    is_kept: np.ndarray
+    starts: np.ndarray
 
     @staticmethod
     def of(texts: Sequence[str], folding: np.ndarray) -> FoldedTexts:
-        chars = folding.take(np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32))
+        chars = folding[np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)]
         is_kept = chars != SPACE
         is_kept[1:] |= chars[:-1] != SPACE
-        kept, starts = np.flatnonzero(is_kept), offsets_of([len(text) + 1 for text in texts])
-        offsets = np.searchsorted(kept, starts)
-        return FoldedTexts(chars[kept], offsets, kept - np.repeat(starts[:-1], np.diff(offsets)))
+        starts = offsets_of([len(text) + 1 for text in texts])
+        lengths = [np.count_nonzero(is_kept[start:end]) for start, end in pairwise(starts)]
+        return FoldedTexts(chars[is_kept], offsets_of(lengths), is_kept, starts)
+
+    def origins(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where some of the `chars` stood in the texts that they belong to."""
+        return np.flatnonzero(self.is_kept)[places] - self.starts[texts]
 
     def strings(self) -> list[str]:
         whole = self.chars.tobytes().decode("utf-32-le")
-        return [whole[start:end].rstrip() for start, end in zip(self.offsets, self.offsets[1:])]
+        return [whole[start:end].rstrip() for start, end in pairwise(self.offsets)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from playmart.llm.arrays import flat_bytes, offsets_of, portions, text_portions
+from playmart.llm.arrays import flat_bytes, offsets_of, portions, tallied, text_portions
 from playmart.llm.bloom import screened_join
 from playmart.llm.documents import packed, unpacked, valid_text
 from playmart.llm.folding import SPACE, FoldedTexts, folding_table
@@ -172,19 +172,28 @@ def _count_grams(
     texts: FoldedTexts, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, slot and count of the n-grams within each word and the spaces around it."""
-    chars = np.append(np.uint32(SPACE), texts.chars)
+    spaced = np.append(np.uint32(SPACE), texts.chars)
+    keys, counts = np.zeros((2, 0), np.int64)
+    for start in range(0, len(spaced), _BYTES_AT_ONCE):
+        found = [np.zeros(0, np.int64)]
+        for slots, is_within in _grams(spaced[start : start + _BYTES_AT_ONCE + _GRAM_CHARS.stop]):
+            is_wanted = is_within if wanted is None else is_within & wanted.take(slots)
+            places = np.flatnonzero(is_wanted[:_BYTES_AT_ONCE])
+            per_text = np.diff(np.searchsorted(places, texts.offsets - start))
+            text = np.repeat(np.arange(len(per_text)), per_text)
+            found.append(text << _SLOT_BITS | slots[places])
+        keys, counts = tallied(keys, counts, np.concatenate(found))
+    return keys >> _SLOT_BITS, keys & ((1 << _SLOT_BITS) - 1), counts
+
+
+def _grams(chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the slot of the n-gram at each place, and whether no space is inside it."""
     hashes, is_within = np.zeros(len(chars), np.uint32), np.ones(len(chars), bool)
-    keys = [np.zeros(0, np.int64)]
     for length in range(1, min(_GRAM_CHARS.stop, len(chars) + 1)):
         hashes = (hashes[: len(chars) - length + 1] + chars[length - 1 :]) * 0x9E3779B1
         if length in _GRAM_CHARS:
             is_within = is_within[: len(hashes)] & (chars[length - 2 : -1] != SPACE)
-            slots = hashes >> (32 - _SLOT_BITS)
-            places = np.flatnonzero(is_within if wanted is None else is_within & wanted.take(slots))
-            per_text = np.diff(np.searchsorted(places, texts.offsets))
-            keys.append(np.repeat(np.arange(len(per_text)) << _SLOT_BITS, per_text) | slots[places])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return keys >> _SLOT_BITS, keys & ((1 << _SLOT_BITS) - 1), counts
+            yield hashes >> (32 - _SLOT_BITS), is_within
 
 
 def _count_holders(

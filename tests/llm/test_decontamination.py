@@ -29,7 +29,8 @@ def misspelt(text: str, chance: random.Random, n_edits: int) -> str:
 
 @pytest.mark.parametrize("seed", range(12))
 def test_filter_and_bands_find_what_a_full_alignment_does(seed, monkeypatch):
-    monkeypatch.setattr(alignment, "_HITS_AT_ONCE", 500)
+    monkeypatch.setattr(alignment, "_HITS_AT_ONCE", 50)
+    monkeypatch.setattr(alignment, "_CHARS_AT_ONCE", 170)
     chance = random.Random(seed)
 
     def letters(n: int) -> str:

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from playmart.llm import toxicity
@@ -42,6 +43,13 @@ def test_held_out_texts_of_any_length_are_told_apart(spark, model):
     assert all((score >= 0.5) == is_toxic for is_toxic, score in scored)
 
 
+def test_a_score_does_not_depend_on_how_texts_are_batched_or_cut(model, monkeypatch):
+    texts = pa.array([text(n, 10 * n, n % 2) for n in range(20)])
+    together = model.scores(texts)
+    monkeypatch.setattr(toxicity, "_BYTES_AT_ONCE", 37)
+    assert model.scores(texts) == together
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     clean = [(1, None), (2, ""), (None, "?!"), (3, "a"), (3, "a")]
     docs = with_clashing_columns(documents(spark, [*clean, (4, text(1, 30, True))]))
