@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 from playmart.llm.bloom import screened_join
 from playmart.llm.chat_template import parse_turns, render_turn, unescape
 from playmart.llm.documents import nullable_key, packed, unpacked, valid_text
+from playmart.llm.sharing import limit_arrow_batches
 from playmart.sources.scratch import materialise_measured
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -177,4 +178,5 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterator], Iterator], ddl: st
                 outputs, n_chars = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(outputs, layout))
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(over_batches, ddl)

@@ -34,7 +34,7 @@ _GROUPS = "group bigint, doc_id bigint, size bigint, leader bigint"
 
 _SPLITS_PER_PASS = 3
 _PASSES = 4
-_MEMBERS_PER_LOT = 50_000
+_MEMBERS_PER_LOT = 20_000
 
 
 @dataclass(frozen=True)

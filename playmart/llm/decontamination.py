@@ -22,7 +22,7 @@ from playmart.llm.arrays import text_portions
 from playmart.llm.bloom import screened_join
 from playmart.llm.documents import ROW_KEY, keyed, unpacked, valid_text
 from playmart.llm.folding import FoldedTexts, folding_table
-from playmart.llm.sharing import SharedValue
+from playmart.llm.sharing import SharedValue, limit_arrow_batches
 from playmart.operators.joins import lookup
 from playmart.sources.frames import small_frame, union_all
 from playmart.sources.scratch import materialise, materialise_measured
@@ -85,6 +85,7 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     folding = spark.sparkContext.broadcast(folding_table())
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
     passages, measured = materialise_measured(

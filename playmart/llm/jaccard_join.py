@@ -19,6 +19,7 @@ from playmart.llm.bloom import screened_join
 from playmart.llm.chosen_path import ChosenPath, candidate_groups
 from playmart.llm.documents import keyed, or_empty, unpacked
 from playmart.llm.linking import Similarity, count_links, home_leaders
+from playmart.llm.sharing import limit_arrow_batches
 from playmart.llm.shingles import Shingles
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
@@ -66,6 +67,7 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     texts = keyed(docs.where(F.col("doc_id").isNotNull())).select(
         F.col("doc_key").alias("doc_id"), "text_key", F.col("row.text").alias("text")
     )

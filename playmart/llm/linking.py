@@ -27,9 +27,10 @@ from playmart.sources.scratch import materialise, materialise_measured
 
 _LINKED = "doc_id bigint, root bigint, n_links bigint"
 
-_BLOCK_SHINGLES = 1_000_000
+_BLOCK_SHINGLES = 500_000
 _BLOCK_SETS = 500
 _CONSENSUS_VOTERS = 9
+_BYTES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class Similarity:
         Two sets that lack m of its c shingles between them and add e have a similarity of at
         least (c - m) / (c + e), which reaches t if m + te is at most (1 - t)c.
         """
-        for batch in text_portions(batches, _BLOCK_SHINGLES):
+        for batch in text_portions(batches, _BYTES_AT_ONCE):
             for cell in map(batch.__getitem__, stretches(batch["leader"].to_numpy())):
                 consensus = np.frombuffer(cell["consensus"][0].as_py(), np.uint64)
                 held, added = Shingles.of(cell["text"], self.shingle_words).counts_in(consensus)

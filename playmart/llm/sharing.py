@@ -1,4 +1,4 @@
-"""Broadcast a dataclass of bounded size to executors that do not have its module."""
+"""How rows and models reach the Python workers without straining their memory."""
 
 from __future__ import annotations
 
@@ -8,9 +8,20 @@ from pyspark.sql import SparkSession
 
 Value = TypeVar("Value")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Use small batches from now on, unless the session has chosen their size itself.
+
+    A batch is held several times over outside the executor's heap, where there is little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 class SharedValue(Generic[Value]):
-    """The fields are broadcast once, and the class travels with the functions that use it."""
+    """A broadcast dataclass of bounded size. Its class travels with the functions that use it."""
 
     def __init__(self, spark: SparkSession, value: Value) -> None:
         self._type = type(value)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.bloom import screened_join
 from playmart.llm.documents import ROW_KEY, keyed, or_empty, unpacked
-from playmart.llm.sharing import SharedValue
+from playmart.llm.sharing import SharedValue, limit_arrow_batches
 from playmart.llm.suffix_buckets import (
     MAX_WINDOW,
     PARCELS,
@@ -78,6 +78,7 @@ def _repeated_spans(
     texts: DataFrame, window: int, bucket_suffixes: int, max_sample: int
 ) -> DataFrame:
     spark = texts.sparkSession
+    limit_arrow_batches(spark)
     n_suffixes = F.greatest(F.length("text") - window + 1, F.lit(0))
     total = texts.agg(F.sum(n_suffixes)).first()[0]
     if not total:

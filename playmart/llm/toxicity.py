@@ -25,7 +25,7 @@ from playmart.llm.arrays import flat_bytes, offsets_of, portions, tallied, text_
 from playmart.llm.bloom import screened_join
 from playmart.llm.documents import packed, unpacked, valid_text
 from playmart.llm.folding import SPACE, FoldedTexts, folding_table
-from playmart.llm.sharing import SharedValue
+from playmart.llm.sharing import SharedValue, limit_arrow_batches
 from playmart.sources.scratch import materialise, materialise_measured
 
 TOXIC_FROM = 0.5
@@ -81,6 +81,7 @@ def train(
     Without examples of both kinds, every text gets the same score: low, unless all were toxic.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     examples, counted = materialise_measured(
         _examples(docs, labels, max_examples), all=F.count("*"), toxic=F.count_if("toxic")
     )
@@ -117,6 +118,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     shared = SharedValue(docs.sparkSession, model)
     score = F.arrow_udf(lambda texts: shared.value.scores(texts), "double")
     return packed(docs, score=score(valid_text("text")))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from playmart.llm.bloom import screened_join
 from playmart.llm.documents import or_empty, valid_text
+from playmart.llm.sharing import limit_arrow_batches
 from playmart.llm.warc_records import Fetch, decode_record, encode_record, gzip_members
 from playmart.sources.filesystem import Folder
 
@@ -73,6 +74,7 @@ def write_archives(
         "fetch", "payload", original.alias("original")
     )
 
+    limit_arrow_batches(pages.sparkSession)
     target = Folder(pages.sparkSession, folder)
     write = partial(_write_partition, target.uri(), archive_bytes)
     records.mapInArrow(write, MANIFEST).write.parquet((target / "manifest").path)
