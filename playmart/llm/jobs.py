@@ -93,12 +93,13 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, and its source's target."""
     docs = read_documents(spark, data_dir)
-    sized = materialise(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sized = materialise(docs.select(row_no, "doc_id", "source", mixing.word_count().alias("size")))
     plan = standard_mix(mixing.source_sizes(sized, F.col("size")))
-    taken = mixing.mix_documents(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix_documents(sized, plan).groupBy("row_no").agg(F.sum("size").alias("taken"))
     return (
         mixing.with_plan(sized, plan)
-        .join(taken, "doc_id", "left")
+        .join(taken, "row_no", "left")
         .fillna({"taken": 0})
         .select("doc_id", "size", "source_size", "target", "taken", "source")
     )

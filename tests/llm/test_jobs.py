@@ -154,3 +154,25 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for spec in (DOCUMENTS, LABELS, BENCHMARK):
         small_frame(spark, [], spec.ddl).write.parquet(str(tmp_path / f"{spec.name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_pipeline_on_odd_rows(spark, tmp_path):
+    own, long = prose(1, 80), prose(2, 50_000)
+    rows = [(1, own, None, None), (1, own, None, None), (2, None), (3, ""), (None, long, "xx", "s")]
+    columns = DOCUMENTS.ddl.replace("`", "")
+    tables = {
+        "documents": plain.with_clashing_columns(plain.frame(spark, rows, columns)),
+        "labels": plain.frame(spark, [(1, None), (None, 1), (2, 0)], "doc_id bigint, toxic int"),
+        "benchmark": plain.frame(spark, [(None, None), (1, "")], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialise(stage(spark, docs, str(tmp_path)))
+        kept.append(Counter(row[:2] for row in docs.collect()))
+        docs = plain.with_clashing_columns(docs.select(*DOCUMENTS.columns))
+    assert kept[0] == kept[1] == Counter(row[:2] for row in rows)
+    assert kept[2] == kept[3] == {(1, own): 1, (2, None): 1, (None, long): 1}
+    assert kept[4][1, own] == 2 and kept[4][None, long] in (1, 2)
