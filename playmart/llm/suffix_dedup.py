@@ -31,8 +31,7 @@ from playmart.session import shuffle_partitions
 from playmart.sources.frames import small_frame
 
 WINDOW_BYTES = 200
-
-_SAMPLES_PER_BUCKET = 64
+SAMPLES_PER_BUCKET = 128
 
 
 def remove_repeated_spans(
@@ -85,7 +84,7 @@ def _repeated_spans(
         return small_frame(spark, [], SPANS)
 
     partitions = max(shuffle_partitions(spark), math.ceil(total / bucket_suffixes))
-    stride = math.ceil(total / min(partitions * _SAMPLES_PER_BUCKET, max_sample))
+    stride = math.ceil(total / min(partitions * SAMPLES_PER_BUCKET, max_sample))
     sample = _sample_windows(texts, window, stride).toArrow()
     splitters = SharedValue(
         spark, Splitters.choose(Excerpts.of(sample), window, max(1, len(sample) // partitions))

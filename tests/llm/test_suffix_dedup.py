@@ -6,7 +6,7 @@ import pytest
 
 from playmart.llm.arrays import eight_bytes_at
 from playmart.llm.suffix_buckets import Excerpts, Splitters, pack_suffixes, sort_bucket
-from playmart.llm.suffix_dedup import remove_repeated_spans
+from playmart.llm.suffix_dedup import SAMPLES_PER_BUCKET, remove_repeated_spans
 from playmart.llm.suffixes import multikey_quicksort
 from tests.llm.plain import (
     documents,
@@ -71,7 +71,7 @@ def test_copies_and_common_passages_overload_no_bucket():
         copied if n % 3 == 0 else f"{prose(n, 15)} {passage} {prose(n + 3000, 15)}"
         for n in range(3000)
     ]
-    _, parcels = deal(texts, 200, n_samples=100 * 64, samples_per_bucket=64, seed=1)
+    _, parcels = deal(texts, 200, 100 * SAMPLES_PER_BUCKET, SAMPLES_PER_BUCKET, seed=1)
     sizes = np.bincount(parcels["bucket"], parcels["n_bytes"])
     total = sum(len(text.encode()) for text in texts)
     assert sizes.sum() < 12 * total and sizes.max() < total / 10
