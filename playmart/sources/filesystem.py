@@ -20,11 +20,6 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        system, path = self._resolve()
-        return system.makeQualified(path).toUri().getPath().rstrip("/")
-
     def uri(self) -> str:
         """The escaped, absolute URI by which PyArrow reaches the folder from a task."""
         system, path = self._resolve()
