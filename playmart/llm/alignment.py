@@ -1,134 +1,201 @@
-"""Find the places where texts hold one of many passages with at most a few edits.
+"""Find the places where texts hold a passage of one of many items with at most a few edits.
 
 By the q-gram lemma, a passage of m characters found with k edits keeps at least m - q + 1 - kq of
-its q-grams, and these lie on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only a band that reaches the bound is aligned (Rasmussen, Stoye
-and Myers, 2006). The filter loses no match, and the alignment admits no false one.
+its q-grams, and these lie on k + 1 neighbouring diagonals. So the q-grams of whole items are
+counted in a window that slides along overlapping bands of diagonals, and only a window that reaches
+the bound is aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match, and the
+alignment admits no false one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from playmart.llm.arrays import expand, offsets_of, portions, tallied
+from playmart.llm.arrays import expand, offsets_of, portions
 from playmart.llm.folding import FoldedTexts
 
-GRAM_CHARS = 8
+GRAM_CHARS = 7
 
 _SLOTS_PER_GRAM = 8
-_CHARS_AT_ONCE = 1 << 17
-_HITS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 16
+_HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 1 << 12
 
+# A hit is one number: its band, and in these low bits its place in the items.
+_PLACE_BITS = 31
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Folded passages, each with its edit budget, and their q-grams in a table by hash."""
+    """Folded items end to end, their passages in order of start, and their q-grams by hash.
+
+    For each place in `chars`, `passages_before` counts the passages that start earlier, and
+    `least_hits` is the lowest of the lemma's bounds in its item.
+    """
 
     chars: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
+    passages_before: np.ndarray
+    least_hits: np.ndarray
     slot_offsets: np.ndarray
     slot_is_used: np.ndarray
-    gram_passages: np.ndarray
     gram_places: np.ndarray
+    longest: int
+    stride: int
 
     @staticmethod
-    def of(passages: Sequence[str], error_rate: float) -> PassageIndex:
-        """A passage's budget is `error_rate` of its length, but always spares it one q-gram."""
-        lengths = np.array([len(passage) for passage in passages])
-        chars = np.array(passages).view(np.uint32).reshape(len(passages), -1)
-        budgets = np.minimum(np.floor(lengths * error_rate + 1e-9), lengths // GRAM_CHARS - 1)
-
-        passage, place = expand(lengths - GRAM_CHARS + 1)
+    def of(items: Sequence[str], passages: Sequence[np.ndarray]) -> PassageIndex:
+        """Each item has rows of start, length and edit budget, which must spare one q-gram."""
+        chars = np.frombuffer("".join(items).encode("utf-32-le"), np.uint32)
+        sizes, n_passages = (np.array([*map(len, each)]) for each in (items, passages))
+        owners = np.repeat(np.arange(len(items)), n_passages)
+        starts, lengths, budgets = np.concatenate(passages).T
+        starts = starts + offsets_of(sizes)[owners]
+        bounds = lengths - GRAM_CHARS + 1 - budgets * GRAM_CHARS
+        least_hits = np.minimum.reduceat(bounds, offsets_of(n_passages)[:-1])
+        by_start = np.argsort(starts, kind="stable")
+
+        item, place = expand(sizes - GRAM_CHARS + 1)
+        place += offsets_of(sizes)[item]
         n_slots = 1 << (_SLOTS_PER_GRAM * len(place)).bit_length()
-        slots = _gram_slots(chars.ravel(), n_slots)[passage * chars.shape[1] + place]
-        order, counts = np.argsort(slots), np.bincount(slots, minlength=n_slots)
+        slots = _gram_slots(chars, n_slots)[place]
+        counts = np.bincount(slots, minlength=n_slots)
         return PassageIndex(
             chars,
-            lengths,
-            budgets.astype(np.int64),
+            *(column[by_start].astype(np.int32) for column in (owners, starts, lengths, budgets)),
+            offsets_of(np.bincount(starts, minlength=len(chars))).astype(np.int32),
+            np.repeat(least_hits, sizes).astype(np.int32),
             offsets_of(counts).astype(np.int32),
             counts > 0,
-            passage[order].astype(np.int32),
-            place[order].astype(np.int32),
+            place[np.argsort(slots)].astype(np.int32),
+            int(lengths.max()),
+            int(budgets.max()) + 1,
         )
 
     def search(self, texts: FoldedTexts) -> np.ndarray:
-        """Rows of text, passage, edits and the place in `texts.chars` at which the match ends."""
-        stride = self.budgets.max() + 1
-        starts = range(0, len(texts.chars) + 1, _CHARS_AT_ONCE)
-        bands = np.concatenate([self._promising_bands(texts, start, stride) for start in starts])
-        matches = [np.zeros((0, 4), np.int64)]
-        for begin in range(0, len(bands), _BANDS_AT_ONCE):
-            matches += self._align(texts, bands[begin : begin + _BANDS_AT_ONCE], 2 * stride)
-        return np.concatenate(matches)
-
-    def _promising_bands(self, texts: FoldedTexts, start: int, stride: int) -> np.ndarray:
-        """Rows of text, passage and first diagonal for the bands that meet the lemma's bound.
-
-        Bands are two strides wide and start at every stride, so any match lies wholly in one. The
-        characters read from `start` reach far enough into the next stretch to hold any match.
+        """Rows of text, item, edits and the place in `texts.chars` at which the match ends.
+
+        A text and an item have one row, for the first of their matches with the fewest edits.
         """
-        lead = self.chars.shape[1] + 2 * stride
-        stretch = texts.chars[start : start + _CHARS_AT_ONCE + lead]
-        slots = _gram_slots(stretch, len(self.slot_is_used))
-        places = np.flatnonzero(self.slot_is_used.take(slots))
-        first_gram = self.slot_offsets[slots[places]]
-        n_grams = self.slot_offsets[slots[places] + 1] - first_gram
-
-        # Texts are moved apart, so that no band has hits in two of them.
+        matches, waiting, n_waiting = np.zeros((0, 4), np.int64), [], 0
+        for windows in self._promising_windows(texts):
+            waiting.append(windows)
+            n_waiting += len(windows)
+            if n_waiting >= _HITS_AT_ONCE:
+                matches = self._improved(matches, texts, np.concatenate(waiting))
+                waiting, n_waiting = [], 0
+        return self._improved(matches, texts, np.concatenate(waiting)) if n_waiting else matches
+
+    def _promising_windows(self, texts: FoldedTexts) -> Iterator[np.ndarray]:
+        """Rows of text, passage, first diagonal of a band and the fewest edits its hits allow."""
+        # Texts are moved apart, so that no window has hits in two of them.
+        lead = self.longest + 2 * self.stride
         shifts = lead * np.arange(1, len(texts.offsets))
-        places += start
-        places += np.repeat(shifts, np.diff(np.searchsorted(places, texts.offsets)))
-        n_strides = (len(texts.chars) + shifts[-1]) // stride + 2
-
-        cells, counts = np.zeros((2, 0), np.int64)
-        for part in portions(n_grams, _HITS_AT_ONCE):
-            hit, step = expand(n_grams[part])
-            gram = first_gram[part][hit] + step
-            diagonals = places[part][hit] - self.gram_places[gram]
-            hit_cells = self.gram_passages[gram] * np.int64(n_strides) + diagonals // stride
-            cells, counts = tallied(cells, counts, hit_cells)
-
-        in_band = counts + np.append(np.where(np.diff(cells) == 1, counts[1:], 0), 0)[: len(cells)]
-        bounds = self.lengths - GRAM_CHARS + 1 - self.budgets * GRAM_CHARS
-        passage, band = np.divmod(cells[in_band >= bounds[cells // n_strides]], n_strides)
-        text = np.searchsorted(texts.offsets[:-1] + shifts - lead, band * stride, "right") - 1
-        return np.stack([text, passage, band * stride - shifts[text]], axis=1)
-
-    def _align(self, texts: FoldedTexts, bands: np.ndarray, width: int) -> list[np.ndarray]:
-        """Edit distances within many bands at once, a passage character at a time.
-
-        A band is known by its first stride with hits, so the stride before that is aligned too.
+        reach = self.longest - GRAM_CHARS
+        for hits in self._hits(texts, shifts, lead):
+            last = np.arange(-1, len(hits) - 1) + self.least_hits.take(hits & _PLACE_MASK)
+            dense = np.flatnonzero(hits.take(last, mode="clip") - hits <= reach)
+
+            # A passage is taken up by the first hit at or after its start.
+            places = hits[dense] & _PLACE_MASK
+            gaps = np.where(dense, hits[dense] - hits[dense - 1] - 1, reach).clip(max=reach)
+            first_passage = self.passages_before[(places - gaps).clip(min=0)]
+            n_passages = self.passages_before[places + 1] - first_passage
+            for part in portions(n_passages, _HITS_AT_ONCE):
+                hit, step = expand(n_passages[part])
+                passage, first = first_passage[part][hit] + step, dense[part][hit]
+                place, n_grams = places[part][hit], self.lengths[passage] - GRAM_CHARS + 1
+                beyond = np.searchsorted(hits, hits[first] - place + self.starts[passage] + n_grams)
+                fewest = -((beyond - first - n_grams) // GRAM_CHARS)
+                kept = np.flatnonzero(fewest <= self.budgets[passage])
+
+                diagonal = (hits[first[kept]] >> _PLACE_BITS) * self.stride
+                in_text = diagonal + place[kept] + 2 * self.stride
+                text = np.searchsorted(texts.offsets[:-1] + shifts, in_text) - 1
+                yield np.stack([text, passage[kept], diagonal - shifts[text], fewest[kept]], axis=1)
+
+    def _hits(self, texts: FoldedTexts, shifts: np.ndarray, lead: int) -> Iterator[np.ndarray]:
+        """The sorted distinct hits of stretches of text that overlap enough to hold any match.
+
+        Bands are two strides wide and start at every stride, so any match lies wholly in one.
         """
-        diagonals = np.arange(-width // 2, width, dtype=np.int16)[:, None]
-        places = bands[:, 2] + np.arange(-width // 2, width + self.chars.shape[1])[:, None]
-        text = bands[:, 0]
-        is_inside = (places >= texts.offsets[text]) & (places < texts.offsets[text + 1] - 1)
-        region = np.where(is_inside, texts.chars.take(places, mode="clip"), 0)
-
-        edits, matches = np.zeros((len(diagonals), len(bands)), np.int16), []
-        for place in range(self.chars.shape[1]):
-            passage = bands[:, 1]
-            above = edits
-            edits = above + (region[place : place + len(diagonals)] != self.chars[passage, place])
-            np.minimum(edits[:-1], above[1:] + 1, out=edits[:-1])
-            edits = np.minimum.accumulate(edits - diagonals) + diagonals
-
-            fewest = edits.min(axis=0)
-            is_open, is_whole = fewest <= self.budgets[passage], self.lengths[passage] == place + 1
-            if (is_match := is_open & is_whole).any():
-                ends = bands[:, 2] + place + diagonals[edits.argmin(axis=0), 0]
-                matches.append(np.column_stack([bands[:, :2], fewest, ends])[is_match])
-            if not (goes_on := is_open & ~is_whole).all():
-                bands, edits, region = bands[goes_on], edits[:, goes_on], region[:, goes_on]
-            if not len(bands):
-                break
-        return matches
+        for start in range(0, len(texts.chars), _CHARS_AT_ONCE):
+            stretch = texts.chars[start : start + _CHARS_AT_ONCE + lead]
+            slots = _gram_slots(stretch, len(self.slot_is_used))
+            places = np.flatnonzero(self.slot_is_used.take(slots))
+            first_gram = self.slot_offsets[slots[places]]
+            n_grams = self.slot_offsets[slots[places] + 1] - first_gram
+            places += start
+            places += np.repeat(shifts, np.diff(np.searchsorted(places, texts.offsets)))
+
+            for own in portions(n_grams, _HITS_AT_ONCE):
+                part = slice(own.start, np.searchsorted(places, places[own.stop - 1] + lead))
+                hit, step = expand(n_grams[part])
+                in_items = self.gram_places[first_gram[part][hit] + step]
+                hits = ((places[part][hit] - in_items) // self.stride << _PLACE_BITS) + in_items
+                hits = np.concatenate([hits, hits - (1 << _PLACE_BITS)])
+                hits.sort()
+                yield hits[np.append(True, hits[1:] != hits[:-1])]
+
+    def _improved(self, matches: np.ndarray, texts: FoldedTexts, windows: np.ndarray) -> np.ndarray:
+        """Align each text's likeliest window of an item, then all that could still beat it."""
+        text, passage, diagonal, fewest = windows.T
+        ends = diagonal + self.starts[passage] + self.lengths[passage] - 1
+        hopes = np.stack([text, self.items[passage], fewest, ends], axis=1)
+        matches = np.concatenate([matches, *self._align(texts, windows[_closest(hopes)])])
+        matches = matches[_closest(matches)]
+        if len(matches):
+            best = matches.take(np.searchsorted(_pairs(matches), _pairs(hopes)), 0, mode="clip")
+            is_closer = (fewest < best[:, 2]) | ((fewest == best[:, 2]) & (ends < best[:, 3]))
+            windows = windows[is_closer | (_pairs(best) != _pairs(hopes))]
+        matches = np.concatenate([matches, *self._align(texts, windows)])
+        return matches[_closest(matches)]
+
+    def _align(self, texts: FoldedTexts, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """Edit distances within many bands at once, a passage character at a time."""
+        diagonals = np.arange(2 * self.stride, dtype=np.int16)[:, None]
+        for begin in range(0, len(windows), _BANDS_AT_ONCE):
+            text, passage, diagonal, _ = windows[begin : begin + _BANDS_AT_ONCE].T
+            origin = diagonal + self.starts[passage]
+            places = origin + np.arange(len(diagonals) + self.longest)[:, None]
+            is_inside = (places >= texts.offsets[text]) & (places < texts.offsets[text + 1] - 1)
+            region = np.where(is_inside, texts.chars.take(places, mode="clip"), 0)
+
+            edits = np.zeros((len(diagonals), len(text)), np.int16)
+            for place in range(self.longest):
+                above, wanted = edits, self.chars[self.starts[passage] + place]
+                edits = above + (region[place : place + len(diagonals)] != wanted)
+                np.minimum(edits[:-1], above[1:] + 1, out=edits[:-1])
+                edits = np.minimum.accumulate(edits - diagonals) + diagonals
+
+                fewest = edits.min(axis=0)
+                is_open = fewest <= self.budgets[passage]
+                is_whole = self.lengths[passage] == place + 1
+                if (is_match := is_open & is_whole).any():
+                    ends = origin + place + edits.argmin(axis=0)
+                    yield np.column_stack([text, self.items[passage], fewest, ends])[is_match]
+                if not (goes_on := is_open & ~is_whole).all():
+                    text, passage, origin = text[goes_on], passage[goes_on], origin[goes_on]
+                    edits, region = edits[:, goes_on], region[:, goes_on]
+                if not len(text):
+                    break
+
+
+def _pairs(matches: np.ndarray) -> np.ndarray:
+    return (matches[:, 0] << 32) + matches[:, 1]
+
+
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """For each text and item in order, the number of the row with the least edits and end."""
+    order = np.lexsort(matches.T[::-1])
+    return order[np.diff(_pairs(matches)[order], prepend=-1) != 0]
 
 
 def _gram_slots(chars: np.ndarray, n_slots: int) -> np.ndarray:

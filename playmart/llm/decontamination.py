@@ -1,6 +1,6 @@
 """Find the documents that hold a passage of a benchmark, even reformatted or slightly edited.
 
-Benchmark items are cut into overlapping passages and indexed by character q-grams. Each document
+Benchmark items are indexed by character q-grams, and a passage may start anywhere. Each document
 is searched where it lies, by q-gram lemma filtering and banded alignment (see `alignment`), so
 the corpus is not shuffled. A benchmark too large for one broadcast is searched in blocks.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,37 +28,61 @@ from playmart.operators.joins import lookup
 from playmart.sources.frames import small_frame, union_all
 from playmart.sources.scratch import materialise, materialise_measured
 
-_MATCHES = "doc_key bigint, text_key int, passage_id bigint, edits bigint, end bigint"
+_MATCHES = "doc_key bigint, text_key int, piece_id bigint, edits bigint, end bigint"
 _BYTES_AT_ONCE = 1 << 20
+_PIECE_CHARS = 4000
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as holding a benchmark item. Case, punctuation and spacing never matter.
 
-    An item is cut into passages of `passage_chars` that overlap by three quarters, and any one of
-    them counts if it is found with edits to at most `error_rate` of its characters. A shorter
-    item is one passage, unless it has under `min_chars` and so could turn up by chance.
-    `block_chars` bounds the passages that are indexed and broadcast together.
+    Any passage of `passage_chars` or of `quote_chars` counts, wherever in the item it starts, if
+    it is found with edits to at most `error_rate` of its characters. So do any `quote_words`
+    words in a row, found unchanged. A shorter item is one passage. Nothing under `min_chars`
+    counts, since it could turn up by chance. `block_chars` bounds the text that is indexed and
+    broadcast together.
     """
 
     passage_chars: int = 80
     error_rate: float = 0.1
     min_chars: int = 30
     block_chars: int = 1_000_000
+    quote_chars: int = 50
+    quote_words: int = 10
 
     def __post_init__(self) -> None:
         if not GRAM_CHARS <= self.min_chars <= self.passage_chars:
             raise ValueError(f"min_chars must lie between {GRAM_CHARS} and passage_chars")
         if not 0 <= self.error_rate < 1 / GRAM_CHARS:
             raise ValueError(f"At an error rate of 1/{GRAM_CHARS} no q-gram need survive")
+        if self.quote_words < 1:
+            raise ValueError("quote_words must be positive")
 
-    def passages(self, item: str) -> set[str]:
+    def pieces(self, item: str) -> Iterator[str]:
+        """The item, or if it is long, overlapping runs of its words that hold all its passages."""
         if len(item) < self.min_chars:
-            return set()
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 4), last]
-        return {item[start : start + self.passage_chars] for start in starts}
+            return
+        reach = self.passage_chars
+        for start in range(0, max(len(item) - reach, 0) + 1, _PIECE_CHARS):
+            earliest, end = max(start - reach, 0), start + _PIECE_CHARS + reach
+            before, after = item.rfind(" ", earliest, start), item.find(" ", end, end + reach)
+            yield item[max(before + 1, earliest) : after if after >= 0 else end + reach]
+
+    def passages(self, piece: str) -> np.ndarray:
+        """Rows of start, length and edit budget. A budget always spares its passage one q-gram."""
+        longest = min(self.passage_chars, len(piece))
+        shortest = min(max(self.quote_chars, self.min_chars), longest)
+        rows = []
+        for length in {shortest, longest}:
+            budget = min(math.floor(length * self.error_rate + 1e-9), length // GRAM_CHARS - 1)
+            rows += [(start, length, budget) for start in range(len(piece) - length + 1)]
+
+        # A longer run of words holds one of the passages above.
+        words = [0, *accumulate(len(word) + 1 for word in piece.split(" "))]
+        runs = [(start, end - start - 1) for start, end in zip(words, words[self.quote_words :])]
+        rows += [(start, size, 0) for start, size in runs if self.min_chars <= size < shortest]
+        return np.array(rows, np.int32)
 
 
 def mark_contaminated(
@@ -88,22 +113,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     limit_arrow_batches(spark)
     folding = spark.sparkContext.broadcast(folding_table())
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
-    passages, measured = materialise_measured(
-        items.mapInArrow(
-            lambda rows: _cut(rows, overlap, folding), "item_id bigint, passage string"
-        )
+    pieces, measured = materialise_measured(
+        items.mapInArrow(lambda rows: _cut(rows, overlap, folding), "item_id bigint, piece string")
         .distinct()
-        .withColumn("passage_id", F.xxhash64("passage")),
-        passages=F.count("*"),
+        .withColumn("piece_id", F.xxhash64("piece")),
+        chars=F.sum(F.length("piece")),
     )
 
     texts = keyed(docs).select(*ROW_KEY, valid_text("row.text").alias("text"))
-    n_blocks = math.ceil(measured["passages"] * overlap.passage_chars / overlap.block_chars)
-    blocks = [passages.where(F.pmod("passage_id", F.lit(n_blocks)) == n) for n in range(n_blocks)]
-    matches = [_search_block(texts, block, overlap, folding) for block in blocks or [passages]]
+    n_blocks = math.ceil((measured["chars"] or 0) / overlap.block_chars)
+    blocks = [pieces.where(F.pmod("piece_id", F.lit(n_blocks)) == n) for n in range(n_blocks)]
+    matches = [_search_block(texts, block, overlap, folding) for block in blocks or [pieces]]
     leak = F.struct("item_id", F.col("closest.edits"), F.col("closest.end"))
     return (
-        lookup(union_all(matches), passages.drop("passage"), ["passage_id"])
+        lookup(union_all(matches), pieces.drop("piece"), ["piece_id"])
         .groupBy(*ROW_KEY, "item_id")
         .agg(F.min(F.struct("edits", "end")).alias("closest"))
         .groupBy(*ROW_KEY)
@@ -114,35 +137,34 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 def _cut(
     items: Iterator[pa.RecordBatch], overlap: Overlap, folding: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"item_id": pa.int64(), "passage": pa.string()})
+    schema = pa.schema({"item_id": pa.int64(), "piece": pa.string()})
     for batch in text_portions(items, _BYTES_AT_ONCE):
         folded = FoldedTexts.of(batch["text"].to_pylist(), folding.value).strings()
-        passages = [
-            {"item_id": item_id, "passage": passage}
+        pieces = [
+            {"item_id": item_id, "piece": piece}
             for item_id, item in zip(batch["item_id"].to_pylist(), folded)
-            for passage in overlap.passages(item)
+            for piece in overlap.pieces(item)
         ]
-        yield pa.RecordBatch.from_pylist(passages, schema)
+        yield pa.RecordBatch.from_pylist(pieces, schema)
 
 
 def _search_block(
     texts: DataFrame, block: DataFrame, overlap: Overlap, folding: Broadcast
 ) -> DataFrame:
     """One scan for one block. Its matches are stored, so that its index can be released."""
-    passages = block.select("passage_id", "passage").distinct().toArrow()
-    if not len(passages):
+    stored = block.select("piece_id", "piece").distinct().toArrow()
+    if not len(stored):
         return small_frame(texts.sparkSession, [], _MATCHES)
-    passage_ids = passages["passage_id"].to_numpy()
-    index = SharedValue(
-        texts.sparkSession, PassageIndex.of(passages["passage"].to_pylist(), overlap.error_rate)
-    )
+    piece_ids, pieces = stored["piece_id"].to_numpy(), stored["piece"].to_pylist()
+    passages = [overlap.passages(piece) for piece in pieces]
+    index = SharedValue(texts.sparkSession, PassageIndex.of(pieces, passages))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, _BYTES_AT_ONCE):
             folded = FoldedTexts.of(batch["text"].to_pylist(), folding.value)
-            text, passage, edits, end = index.value.search(folded).T
+            text, piece, edits, end = index.value.search(folded).T
             end = folded.origins(text, np.minimum(end, folded.offsets[text + 1] - 2)) + 1
-            found = {"passage_id": passage_ids[passage], "edits": edits, "end": end}
+            found = {"piece_id": piece_ids[piece], "edits": edits, "end": end}
             yield pa.record_batch({name: batch[name].take(text) for name in ROW_KEY} | found)
 
     matches = materialise(texts.mapInArrow(search, _MATCHES))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from playmart.llm import alignment
+from playmart.llm import alignment, decontamination
 from playmart.llm.alignment import PassageIndex
 from playmart.llm.decontamination import Overlap, drop_contaminated, mark_contaminated
 from playmart.llm.folding import FoldedTexts, folding_table
@@ -46,14 +46,15 @@ def test_filter_and_bands_find_what_a_full_alignment_does(seed, monkeypatch):
         for cut in (0, 3)
     ] + ["", passages[3][:40], passages[3][40:], passages[3][:-8], passages[3][:-9]]
 
-    index, found = PassageIndex.of(passages, 0.1), {}
+    whole = [Overlap(quote_chars=80).passages(passage) for passage in passages]
+    index, found = PassageIndex.of(passages, whole), {}
     for text, passage, edits, _ in index.search(FoldedTexts.of(texts, folding_table())).tolist():
         found[text, passage] = min(edits, found.get((text, passage), edits))
     assert found == {
         (t, p): edits
         for t, text in enumerate(texts)
         for p, passage in enumerate(passages)
-        if (edits := fewest_edits(passage, text)) <= len(passage) // 10 - (len(passage) == 30)
+        if (edits := fewest_edits(passage, text)) <= len(passage) // 10
     }
 
 
@@ -68,7 +69,8 @@ def test_copied_edited_and_partial_items_are_found(spark, block_chars):
         f"{first[70:190]} {second}": [1, 2],
         f"{prose(5, 200_000)} {second}": [2],
         short: [None],
-        f"yes {first[:60]} {prose(6, 50)} {second[-60:]}": [],
+        f"yes {first[:60]} {prose(6, 50)} {second[-60:]}": [1, 2],
+        f"yes {first[:40]} {prose(6, 50)} {second[-40:]}": [],
         " ".join(reversed(first.split())): [],
         "": [],
         None: [],
@@ -82,6 +84,40 @@ def test_copied_edited_and_partial_items_are_found(spark, block_chars):
         assert row.contaminated == bool(row.leaks)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_the_search_equals_brute_force_over_all_offsets(seed, monkeypatch):
+    monkeypatch.setattr(alignment, "_HITS_AT_ONCE", 200)
+    monkeypatch.setattr(alignment, "_CHARS_AT_ONCE", 170)
+    monkeypatch.setattr(decontamination, "_PIECE_CHARS", 11)
+    chance, overlap = random.Random(seed), Overlap()
+    item = "".join(chance.choices("ab" if seed % 2 else "abcdefé", k=200))
+    texts = [
+        misspelt(item[chance.randrange(200 - size) :][:size], chance, chance.randint(2, size // 7))
+        for size in (47, 50, 55, 80, 80, 90)
+    ]
+    pieces, found = list(overlap.pieces(item)), {}
+    index = PassageIndex.of(pieces, [overlap.passages(piece) for piece in pieces])
+    for text, _, edits, _ in index.search(FoldedTexts.of(texts, folding_table())).tolist():
+        found[text] = min(edits, found.get(text, edits))
+
+    passages = [item[at : at + size] for size in (50, 80) for at in range(len(item) - size + 1)]
+    for number, text in enumerate(texts):
+        within = [n for each in passages if (n := fewest_edits(each, text)) <= len(each) // 10]
+        assert found.get(number) == min(within, default=None)
+
+
+def test_edited_excerpts_and_ten_word_quotes_are_found_at_every_offset(spark):
+    item = prose(7, 40).replace(" ", "")
+    words = [word[:3] for word in prose(8, 30).split()] + prose(9, 30).split()
+    # Made-up excerpts whose eight changes lie in every shorter passage of them.
+    leaks = [f"{item[at : at + 36]}00000000{item[at + 44 : at + 80]}" for at in range(120)]
+    leaks += [" ".join(words[at : at + 10]) for at in range(len(words) - 9)]
+    clean = [f"{item[7:43]}000000000{item[52:87]}", " ".join(words[:9])]
+    docs = documents(spark, enumerate(leaks + clean))
+    benchmark = frame(spark, [(1, item), (2, " ".join(words))], ITEMS)
+    assert [row.text for row in sorted(drop_contaminated(docs, benchmark).collect())] == clean
+
+
 def test_a_leak_says_where_it_ends_and_dropping_keeps_the_rest(spark):
     item = "which of these rivers is the longest one"
     rows = [
