@@ -23,27 +23,36 @@ _BY_DATE = f"{DAILY_PLAYS.name}/by_date"
 
 
 def add_log_day(warehouse: Warehouse, events: DataFrame, day: date | None) -> DataFrame:
-    """Store the plays of one log day and of the unfinished days before it; returns the table.
+    """Store the plays of one log day and the missing ones of earlier days; returns the table.
 
     Every stored row keeps its log date, and a delivery is compared row by row with what is stored
     for its days. Repeating one adds nothing, one that stopped midway adds just the missing rows,
-    and one that differs adds its new rows. Finished days are read again only if `day` names them.
+    and one that differs adds its new rows. Each stored day has a fingerprint, so an earlier day is
+    compared only if it is new or its plays have changed.
     """
     table = warehouse.table(DAILY_PLAYS)
     if day is None:
         return table.read()
-    finished = table.current().notes.get("finished_through")
-    is_unfinished = F.col("log_date") > F.lit(finished).cast("date") if finished else F.lit(True)
-    for days in (is_unfinished & (F.col("log_date") < day), F.col("log_date") == day):
-        _append_missing(warehouse, events, days)
-    table.publish([_BY_DATE], finished_through=max(finished or "", day.isoformat()))
+    log_date = F.col("log_date")
+    plays = events.where((log_date <= day) & is_known_play() & has("ts"))
+    stored, delivered = table.current().notes.get("stored_days", {}), _fingerprints(plays)
+    changed = [date.fromisoformat(key) for key in delivered if delivered[key] != stored.get(key)]
+    for days in (log_date.isin(changed) & (log_date < day), log_date == day):
+        _append_missing(warehouse, plays, days)
+    table.publish([_BY_DATE], stored_days=stored | delivered)
     return table.read()
 
 
-def _append_missing(warehouse: Warehouse, events: DataFrame, days: Column) -> None:
-    plays = events.where(days & is_known_play() & has("ts")).select(
-        *APP_EVENTS.columns, utc_date(F.col("ts")).alias("play_date")
-    )
+def _fingerprints(plays: DataFrame) -> dict[str, str]:
+    """For each log date, a value that changes with its plays but not with their order."""
+    # The hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*APP_EVENTS.columns, *map(F.isnull, APP_EVENTS.columns))
+    days = plays.groupBy("log_date").agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
+    return {day.isoformat(): f"{count}:{total}" for day, count, total in days.collect()}
+
+
+def _append_missing(warehouse: Warehouse, plays: DataFrame, days: Column) -> None:
+    plays = plays.where(days).select(*APP_EVENTS.columns, utc_date(F.col("ts")).alias("play_date"))
     folder = warehouse.folder / _BY_DATE
     if folder.exists():
         plays = plays.exceptAll(warehouse.table(DAILY_PLAYS).read_folders([_BY_DATE]).where(days))

@@ -126,3 +126,11 @@ def test_a_different_delivery_of_the_same_size_is_stored_once(spark, warehouse,
         )
         jobs.backfill_late_days(spark, data, warehouse.folder.path)
     assert sorted(row.userid for row in warehouse.read("daily_plays").collect()) == [1, 2, 3, 4]
+
+
+def test_log_days_that_arrive_or_grow_after_a_later_one_are_stored(spark, warehouse, tmp_path):
+    for run, days in enumerate([[3, 5], [3, 4, 5], [3, 3, 4, 5], [3, 3, 4, 5]]):
+        rows = [play(log_date=date(2024, 11, day)) for day in days]
+        data = write_data_folder(tmp_path / str(run), app_events=rows)
+        jobs.backfill_late_days(spark, data, warehouse.folder.path)
+        assert sorted(row.log_date.day for row in warehouse.read("daily_plays").collect()) == days
