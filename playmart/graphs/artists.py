@@ -38,15 +38,19 @@ def most_related(events: DataFrame, size: int = 10) -> DataFrame:
 def communities(events: DataFrame) -> DataFrame:
     """Genre-like groups of the artists that share sessions, weighted by how many.
 
-    A crowd of artists who are all in the same giant sessions is placed as one.
+    Artists in the same giant sessions are placed one by one, unless their edges are all the same.
     """
     shared = find_shared(_appearances(events), MIN_SHARED_SESSIONS)
     if shared.members is None:
         placed = find_communities(shared.pairs.toDF("src", "dst", "weight"))
         return placed.withColumnRenamed("node", "artist")
 
-    homes = find_communities(shared.contracted()).selectExpr("node AS crowd", "community")
-    placed = materialise(lookup(shared.with_crowd(shared.strengths(), "owner"), homes, ["crowd"]))
+    nodes = shared.nodes()
+    edges, blocks = shared.graph(nodes)
+    homes = find_communities(edges, blocks=blocks).select("node", "community")
+    owners = lookup(shared.strengths(), nodes, ["owner"], "left")
+    owners = owners.withColumn("node", F.coalesce("node", "owner"))
+    placed = materialise(lookup(owners, homes, ["node"]))
     return lookup(placed, placed.groupBy("community").count(), ["community"]).selectExpr(
         "owner AS artist", "strength", "community", "count AS community_size"
     )

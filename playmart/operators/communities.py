@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.blocks import Blocks
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialise, materialise_measured
@@ -31,36 +32,50 @@ class _Split:
     promise: float
 
 
-def find_communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
+def find_communities(
+    edges: DataFrame, least_gain: float = 0.005, blocks: Blocks | None = None
+) -> DataFrame:
     """Split a graph of undirected edges, each given once as `src`, `dst` and integer `weight`.
 
     Returns each `node` with its `strength`, its `community`, named by its least node, and the
     `community_size`. Every community is connected. Work stops once it adds less than `least_gain`
-    to the modularity.
+    to the modularity. The weights that `blocks` imply are added to those of `edges`.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    arcs, measured = materialise_measured(both_ways, weight=F.sum("weight"))
-    level = arcs
-    membership = singletons = _singletons(level)
-    while measured["weight"]:
-        moved, gain = _move_nodes(level, singletons, measured["weight"], least_gain)
-        if gain < least_gain:
+    arcs = materialise(both_ways)
+    strengths = arcs.selectExpr("src AS node", "weight AS strength")
+    if blocks:
+        strengths = strengths.unionByName(blocks.strengths())
+    singletons, weight = _singletons(strengths)
+    level, level_blocks, membership = arcs, blocks, singletons
+    while weight:
+        # Pairing up n nodes that are all linked adds only 1/n of what uniting them will.
+        enough = least_gain / level_blocks.parts.count() if blocks else least_gain
+        moved, gain = _move_nodes(level, level_blocks, singletons, weight, least_gain, enough)
+        if gain < enough:
             break
         membership = materialise(_relabel(membership, "community", moved))
         merged = _relabel(_relabel(level, "src", moved), "dst", moved)
         level = materialise(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        singletons = _singletons(level)
+        level_blocks = level_blocks and level_blocks.merged(moved)
+        singletons, _ = _singletons(moved.selectExpr("community AS node", "strength"))
 
     # A community can lose the node that held it together; its pieces score higher than the whole.
     ends = arcs.where("src < dst").selectExpr("src", "dst", "src AS home", "dst AS away")
     inner = _relabel(_relabel(ends, "home", membership), "away", membership).where("home = away")
+    if blocks:
+        inner = inner.select("src", "dst").unionByName(blocks.spanning_edges(membership))
     pieces = connected_components(membership.select("node", "strength"), inner)
     return pieces.toDF("node", "strength", "community", "community_size")
 
 
-def _singletons(arcs: DataFrame) -> DataFrame:
-    strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    return materialise(strengths.withColumn("community", F.col("node")))
+def _singletons(strengths: DataFrame) -> tuple[DataFrame, int | None]:
+    """Each node in a community of its own, and the sum of all strengths."""
+    nodes = strengths.groupBy("node").agg(F.sum("strength").alias("strength"))
+    singletons, measured = materialise_measured(
+        nodes.withColumn("community", F.col("node")), weight=F.sum("strength")
+    )
+    return singletons, measured["weight"]
 
 
 def _relabel(rows: DataFrame, column: str, membership: DataFrame) -> DataFrame:
@@ -69,10 +84,19 @@ def _relabel(rows: DataFrame, column: str, membership: DataFrame) -> DataFrame:
 
 
 def _move_nodes(
-    arcs: DataFrame, singletons: DataFrame, weight: int, least_gain: float
+    arcs: DataFrame,
+    blocks: Blocks | None,
+    singletons: DataFrame,
+    weight: int,
+    least_gain: float,
+    enough: float,
 ) -> tuple[DataFrame, float]:
-    """The best membership that sweeps reach on one level, and the modularity it adds."""
-    best = start = _weigh_moves(arcs, singletons, weight)
+    """The best membership that sweeps reach on one level, and the modularity it adds.
+
+    On a level that promises little, a sweep may add less than `least_gain`, down to `enough`.
+    """
+    best = start = _weigh_moves(arcs, blocks, singletons, weight)
+    least_gain = max(enough, min(least_gain, start.promise / 10))
     shares = list(_MOVING_SHARES)
     for sweep in count():
         if best.promise < least_gain or not shares:
@@ -80,14 +104,16 @@ def _move_nodes(
         lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1000)) / 1000
         choice = F.when(lot < (shares[0] if sweep else 1), F.col("preferred"))
         moved = best.membership.withColumn("community", choice.otherwise(F.col("community")))
-        tried = _weigh_moves(arcs, moved, weight)
+        tried = _weigh_moves(arcs, blocks, moved, weight)
         if tried.modularity < best.modularity + least_gain:
             shares.pop(0)
         best = max(best, tried, key=lambda split: split.modularity)
     return best.membership, best.modularity - start.modularity
 
 
-def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> _Split:
+def _weigh_moves(
+    arcs: DataFrame, blocks: Blocks | None, membership: DataFrame, weight: int
+) -> _Split:
     """Measure a membership, and each node's gain from joining each community next to it.
 
     The gain is the node's `link` weight to that `option`, less what chance would give it.
@@ -105,7 +131,12 @@ def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> _Split:
     )
     gain = f"link - strength / {weight} * (option_total - if(stays, strength, 0))"
     # Of two lone nodes only the weaker may move, or they would swap places.
-    swaps = "is_lone AND total = strength AND (option_total, option) < (total, community)"
+    outranks = "(option_total, option) < (total, community)"
+    if blocks:
+        options, members = _with_blocks(options, membership, blocks)
+        # An anchor is not offered the nodes that it is offered to, so they must come to it.
+        outranks = "(option_is_anchor, option_total, option) < (is_anchor, total, community)"
+    swaps = f"is_lone AND total = strength AND {outranks}"
     weighed, sums = materialise_measured(
         lookup(options, members, ["node"])
         .where(f"NOT ({swaps})")
@@ -122,3 +153,41 @@ def _weigh_moves(arcs: DataFrame, membership: DataFrame, weight: int) -> _Split:
     )
     modularity = sums["inside"] / weight - int(sums["expected"]) / weight**2
     return _Split(weighed, modularity, 2 * float(sums["promise"]) / weight)
+
+
+def _with_blocks(
+    options: DataFrame, membership: DataFrame, blocks: Blocks
+) -> tuple[DataFrame, DataFrame]:
+    """The options with the blocks' weights and the communities they lead to, and the members.
+
+    Among communities that pull equally on a crowd, its members gain most from the lightest. Only
+    that one, an *anchor*, is offered to them all, so a crowd is never paired up.
+    """
+    nodes = membership.select("node", "strength", "community")
+    totals = nodes.groupBy("community").agg(
+        F.sum("strength").alias("total"), (F.count("*") == 1).alias("is_lone")
+    )
+    pulls = blocks.merged(nodes).pulls().withColumnRenamed("node", "community")
+    anchors = materialise(
+        lookup(pulls, totals, ["community"])
+        .groupBy("crowd", "pull")
+        .agg(F.expr("min(struct(total, community)).community AS community"))
+    )
+    marks = anchors.selectExpr("community", "true AS is_anchor").distinct()
+    totals = materialise(totals.join(marks, "community", "left").fillna({"is_anchor": False}))
+
+    listed = options.selectExpr("node", "option AS community", "link")
+    offered = lookup(blocks.parts, anchors, ["crowd"]).selectExpr("node", "community", "0L AS link")
+    own = lookup(blocks.own_pulls, nodes, ["node"]).selectExpr("node", "community", "-weight link")
+    links = listed.unionByName(offered).unionByName(own).groupBy("node", "community")
+    links = lookup(links.agg(F.sum("link").alias("link")), blocks.parts, ["node"], "left")
+    links = (
+        lookup(links, pulls, ["crowd", "community"], "left")
+        .groupBy("node", "community")
+        .agg(F.expr("max(link) + zeroifnull(sum(size * pull)) AS link"))
+    )
+    as_option = {"community": "option", "total": "option_total", "is_anchor": "option_is_anchor"}
+    return (
+        lookup(links, totals, ["community"]).withColumnsRenamed(as_option),
+        lookup(nodes, totals.drop("is_lone"), ["community"]),
+    )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.blocks import Blocks
 from playmart.operators.cooccurrence import count_pairs, count_shared
 from playmart.operators.holders import TILE, with_holders
 from playmart.operators.joins import lookup
@@ -56,16 +57,25 @@ class SharedTokens:
             .agg(F.max("shared").alias("shared"))
         )
 
-    def contracted(self) -> DataFrame:
-        """The edges `src`, `dst`, `weight` of the graph in which each crowd is a single node."""
-        listed = self.pairs.selectExpr("a", "b", "shared - in_block AS weight")
-        for end in ("a", "b"):
-            listed = self.with_crowd(listed, end).withColumn(end, F.col("crowd"))
-            listed = listed.drop("crowd", "size")
-        n_pairs = "if(a = b, size_a * (size_a - 1) div 2, size_a * size_b)"
-        implied = self._sized_blocks().selectExpr("a", "b", f"shared * {n_pairs} AS weight")
-        ends = F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
-        return listed.unionByName(implied).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+    def nodes(self) -> DataFrame:
+        """Each `owner` in a block, with its `crowd` and the `node` that stands for it in a graph.
+
+        An owner with a listed pair is its own node. The other members of a crowd have the very
+        same edges, so the least of them stands for them all.
+        """
+        lone = _ends(self.blocks).join(self.members, "owner", "left_anti")
+        owners = self.members.select("owner", "crowd").union(lone.select("owner", "owner"))
+        twins = owners.join(_ends(self.pairs), "owner", "left_anti")
+        least = twins.groupBy("crowd").agg(F.min("owner").alias("node"))
+        listed = owners.join(_ends(self.pairs), "owner").withColumn("node", F.col("owner"))
+        return materialise(listed.unionByName(lookup(twins, least, ["crowd"])))
+
+    def graph(self, nodes: DataFrame) -> tuple[DataFrame, Blocks]:
+        """Edges `src`, `dst`, `weight` and blocks of `nodes` that together weigh every pair."""
+        edges = self.pairs.selectExpr("a AS src", "b AS dst", "shared - in_block AS weight")
+        parts = nodes.groupBy("node", "crowd").agg(F.count("*").alias("size"))
+        ties = _both_ways(self.blocks).distinct().toDF("crowd", "other", "weight")
+        return edges, Blocks(materialise(parts), materialise(ties))
 
     def strengths(self) -> DataFrame:
         """Each paired `owner` with its `strength`, the sum of `shared` over all its pairs."""
@@ -145,3 +155,7 @@ def _crowd_members(common: DataFrame, at_least: int) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(a, b)) AS owner").distinct()

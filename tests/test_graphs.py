@@ -145,3 +145,24 @@ def test_crowds_change_neither_related_artists_nor_the_quality_of_communities(
     assert bag(jobs.related_artists(spark, data)) == bag(run_sql(sql.RELATED_ARTISTS, data))
     edges = [row[:3] for row in bag(run_sql(sql.SHARED_SESSIONS, data)) if row[0] < row[1]]
     assert_good_split(list(bag(jobs.artist_communities(spark, data))), sorted(edges))
+
+
+def community_sizes(spark, folder, sessions):
+    """The sizes of the communities of made-up sessions, once the split has proved good."""
+    plays = [play(artist=f"{a:03}", sessionid=n) for n, own in enumerate(sessions) for a in own]
+    data = write_data_folder(folder, app_events=plays)
+    rows = list(bag(jobs.artist_communities(spark, data)))
+    shared = Counter(pair for own in sessions for pair in combinations(own, 2))
+    assert_good_split(rows, [(f"{a:03}", f"{b:03}", n) for (a, b), n in shared.items() if n >= 3])
+    return sorted(Counter(community for _, _, community, _ in rows).values())
+
+
+def test_genres_inside_three_giant_sessions_stay_apart(spark, tmp_path):
+    genres = [range(first, first + 30) for first in range(0, 300, 30)]
+    assert community_sizes(spark, tmp_path, genres * 30 + [range(300)] * 3) == [30] * 10
+
+
+def test_crowds_with_only_faint_pairs_inside_are_united(spark, tmp_path):
+    pairs = [range(first, first + 2) for first in range(0, 596, 2)]
+    giants = [range(300), range(300, 600)] * 3
+    assert community_sizes(spark, tmp_path, pairs + giants + [(700, 701)] * 3) == [2, 300, 300]
