@@ -72,5 +72,6 @@ def rows_issued(table: StoredTable) -> int:
 
 def _report_refusal(table: StoredTable, folder: str, verdict: Verdict) -> None:
     log.warning("Refused the load of %s in %s: %s", table.spec.name, folder, verdict)
-    repeats = violations(once(table.read_folders([folder])), table.spec)
-    table.mark_refused(folder, asdict(verdict), repeats if verdict.repeated_keys else None)
+    rows = once(table.read_folders([folder]))
+    repeats = violations(rows, table.spec) if verdict.repeated_keys else None
+    table.mark_refused(folder, asdict(verdict), repeats)

@@ -121,3 +121,11 @@ def test_working_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in name for name in files)
+
+
+def test_a_table_without_a_key_refuses_a_null_and_keeps_its_rows(spark, warehouse):
+    table = warehouse.table(TableSpec("things", THINGS.columns, required=("id",)))
+    reload_table(table, things(spark, (1, "a"), (1, "b")))
+    result = reload_table(table, things(spark, (None, "c"), (2, "d")))
+    assert (result.status, result.built_rows, result.violating_rows) == ("refused", 2, 1)
+    assert bag(table.read()) == {(1, "a"): 1, (1, "b"): 1}
