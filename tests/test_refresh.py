@@ -199,3 +199,11 @@ def test_an_idle_incremental_run_publishes_nothing(warehouse, inputs):
     write_files(Path(inputs[1]), {"A/A/A/new.json": [json.dumps(song(song_id="SO2", title="New"))]})
     run()
     assert warehouse.read("songs").count() == 2
+
+
+def test_an_artist_without_an_id_refuses_only_the_template_artists(warehouse, inputs):
+    nameless = song(song_id="SO2", title="South", artist_id=None)
+    write_files(Path(inputs[1]), {"A/B/C/south.json": [json.dumps(nameless)]})
+    report = Refresh(warehouse, *inputs, "template", retries=NO_RETRIES).run()
+    assert report.failure == "refused artists"
+    assert statuses(report) == dict.fromkeys(CHECKED, "published") | {"artists": "refused"}
