@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
+from playmart.session import tasks_for
 from playmart.sources.scratch import materialise
 
 # monotonically_increasing_id holds the partition above this many bits and the row's index below.
@@ -20,6 +21,53 @@ _MAX_BUCKETS = 1_000_000
 _EASY_TASK_ROWS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """`count` ranges of equal size, made of the values of a bigint `bucket`, null last.
+
+    `layout` has each `_bucket` with its `_range` and the number of rows `_before` that range.
+    """
+
+    bucket: Column
+    layout: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, bucket: Column, copies: Column) -> Ranges | None:
+        """Count the buckets in a narrow pass, each row as its number of `copies`.
+
+        Returns None if one bucket is too hot for a range, or if there are none or too many.
+        """
+        spark, bucket = rows.sparkSession, F.coalesce(bucket, F.lit(2**63 - 1))
+        counted = rows.groupBy(bucket.alias("_bucket")).agg(F.sum(copies).alias("count"))
+        buckets = counted.limit(_MAX_BUCKETS + 1).toArrow().sort_by("_bucket")
+        counts = buckets["count"].to_numpy()
+        n_ranges = tasks_for(spark, int(counts.sum()), _EASY_TASK_ROWS)
+        if not 0 < len(counts) <= _MAX_BUCKETS or counts.max() > _EASY_TASK_ROWS:
+            return None
+
+        before = np.cumsum(counts) - counts
+        ranges = (before // (counts.sum() // n_ranges + 1)).astype(np.int32)
+        layout = {
+            "_bucket": buckets[0], "_range": ranges, "_before": before[ranges.searchsorted(ranges)]
+        }
+        return cls(bucket, spark.createDataFrame(pa.table(layout)), n_ranges)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_range`."""
+        bucketed = rows.withColumn("_bucket", self.bucket)
+        return bucketed.join(F.broadcast(self.layout), "_bucket").drop("_bucket")
+
+    def deal(self, labelled: DataFrame) -> DataFrame:
+        """Give each `_range` a task. Tables dealt alike join on it without another shuffle."""
+        return labelled.repartitionById(self.count, "_range")
+
+    def number(self, dealt: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+        """Number the rows, which by now must hold every copy that was counted."""
+        in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+        return dealt.withColumn(name, F.col("_before") + in_range).drop("_range", "_before")
+
+
 def number_by_buckets(
     rows: DataFrame, name: str, order: Sequence[Column], bucket: Column
 ) -> DataFrame:
@@ -29,27 +77,10 @@ def number_by_buckets(
     numbers. A row's number then follows from its values alone, so a retried task gives the same.
     If one bucket is too hot for a range, or there are too many, `number_rows` takes over.
     """
-    spark, n_ranges = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-    bucketed = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(2**63 - 1)))
-    counted = bucketed.groupBy("_bucket").count()
-    buckets = counted.limit(_MAX_BUCKETS + 1).toArrow().sort_by("_bucket")
-    counts = buckets["count"].to_numpy()
-    range_rows = counts.sum() // n_ranges + 1
-    if not 0 < len(counts) <= _MAX_BUCKETS or counts.max() > max(range_rows, _EASY_TASK_ROWS):
+    ranges = Ranges.of(rows, bucket, F.lit(1))
+    if ranges is None:
         return number_rows(rows, name, order)
-
-    before = np.cumsum(counts) - counts
-    ranges = (before // range_rows).astype(np.int32)
-    layout = {
-        "_bucket": buckets[0], "_range": ranges, "_before": before[ranges.searchsorted(ranges)]
-    }
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        bucketed.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "_bucket")
-        .repartitionById(n_ranges, "_range")
-        .withColumn(name, F.col("_before") + in_range)
-        .drop(*layout)
-    )
+    return ranges.number(ranges.deal(ranges.label(rows)), name, order)
 
 
 def number_rows(

@@ -44,3 +44,8 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep each within `rows_per_task`, and to give every core one."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))

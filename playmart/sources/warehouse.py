@@ -35,6 +35,9 @@ _LOAD = "load-"
 _PART = "part"
 _PART_MARK = f"/{_PART}="
 
+# Snappy, the default, cannot shrink the hexadecimal ids that make up much of a table.
+_WRITER_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -167,7 +170,7 @@ class StoredTable:
         `options` go to the Parquet writer.
         """
         load = self._warehouse.new_load(self.spec.name)
-        target = self._root / load
+        target, options = self._root / load, _WRITER_OPTIONS | options
         if part is None:
             rows.selectExpr(*self.spec.casts).write.options(**options).parquet(target.path)
             return [load]

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, MINUTE_MS, start_time
 from playmart.functions.events import is_known_play, is_play
 from playmart.functions.keys import md5_key
 from playmart.functions.numbers import truncating_div
-from playmart.operators.numbering import number_by_buckets, number_rows
+from playmart.operators.numbering import Ranges, number_by_buckets, number_rows
 from playmart.operators.ranking import ascending
 from playmart.schemas import PLAY_COLUMNS
 from playmart.session import shuffle_partitions
-from playmart.star.matching import LOGGED_SONG, MatchRule, SongIndex
+from playmart.sources.frames import is_broadcastable
+from playmart.star.matching import LOGGED_SONG, MatchRule, SongIndex, join_in_ranges
 
 # Takes the rows of `play_rows` and the number of play ids issued so far.
 KeyAssigner = Callable[[DataFrame, int], DataFrame]
@@ -62,12 +63,25 @@ def ordinal_hash_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
 
     The key is unique even for copies, but a late play changes the keys of all plays after it.
     """
-    # Buckets must be many more than the ranges that are made of them.
-    bucket_ms = max(MINUTE_MS, DAY_MS // shuffle_partitions(rows.sparkSession))
-    bucket = truncating_div(F.col("ts"), bucket_ms)
-    numbered = number_by_buckets(rows, "ordinal", ascending(*PLAY_ORDER), bucket)
-    playid = md5_key("sessionid", "start_time", "ordinal")
-    return numbered.select(playid.alias("playid"), *PLAY_COLUMNS)
+    bucket = _time_bucket(rows.sparkSession)
+    return _hash_ordinals(number_by_buckets(rows, "ordinal", ascending(*PLAY_ORDER), bucket))
+
+
+def ordinal_fact(
+    events: DataFrame, catalog: DataFrame, rule: MatchRule, anonymous: bool = False
+) -> DataFrame:
+    """`play_rows` with `ordinal_hash_keys`, shuffling the plays once even for a large catalogue."""
+    plays, ranges = logged_plays(events, anonymous), None
+    if not is_broadcastable(SongIndex.of(catalog, rule).entries):
+        counted = SongIndex.of_repeats(catalog, rule).count_matches(plays)
+        ranges = Ranges.of(counted, _time_bucket(events.sparkSession), F.col("copies"))
+    if ranges is None:
+        return ordinal_hash_keys(play_rows(events, catalog, rule, anonymous))
+
+    matched = join_in_ranges(plays, catalog, rule, ranges)
+    numbered = ranges.number(matched, "ordinal", ascending(*PLAY_ORDER))
+    # Deriving the start time again keeps it out of the shuffle.
+    return _hash_ordinals(numbered.withColumn("start_time", start_time(F.col("ts"))))
 
 
 def serial_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
@@ -83,3 +97,13 @@ def natural_hash_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
 
 def natural_key() -> Column:
     return md5_key("sessionid", "start_time")
+
+
+def _time_bucket(spark: SparkSession) -> Column:
+    # Buckets must be many more than the ranges that are made of them.
+    return truncating_div(F.col("ts"), max(MINUTE_MS, DAY_MS // shuffle_partitions(spark)))
+
+
+def _hash_ordinals(numbered: DataFrame) -> DataFrame:
+    playid = md5_key("sessionid", "start_time", "ordinal")
+    return numbered.select(playid.alias("playid"), *PLAY_COLUMNS)

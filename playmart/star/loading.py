@@ -62,7 +62,7 @@ def reload_fact(
     table: StoredTable, profile: Profile, events: DataFrame, catalog: DataFrame
 ) -> LoadResult:
     """Build and reload the profile's fact. Serial play ids go on after the last one published."""
-    fact = profile.assign_keys(profile.play_rows(spread(events), catalog), rows_issued(table))
+    fact = profile.fact(spread(events), catalog, rows_issued(table))
     return reload_table(table, fact, matched_by="songid")
 
 

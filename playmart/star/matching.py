@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has
 from playmart.functions.text import normalised
-from playmart.operators.joins import repeat_rows, salted_join
+from playmart.operators.joins import lookup, repeat_rows, salted_join
+from playmart.operators.numbering import Ranges
 from playmart.sources.scratch import materialise
 
 LOGGED_SONG = ("song", "artist", "length")
@@ -87,6 +88,12 @@ class SongIndex:
         keyed = rule.key_catalog(catalog).groupBy(*MATCH_KEY, *ids)
         return cls(rule, keyed.agg(F.count("*").alias("copies")))
 
+    @classmethod
+    def of_repeats(cls, catalog: DataFrame, rule: MatchRule) -> SongIndex:
+        """A small index that gives only each play's `copies`: 1 unless its key has several rows."""
+        keys = rule.key_catalog(catalog).groupBy(*MATCH_KEY).agg(F.count("*").alias("copies"))
+        return cls(rule, keys.where("copies > 1")).stored()
+
     def stored(self) -> SongIndex:
         """The same index, computed now, for use in many joins."""
         return SongIndex(self.rule, materialise(self.entries))
@@ -111,6 +118,26 @@ class SongIndex:
         return repeat_rows(self.count_matches(plays), "copies")
 
 
+def join_in_ranges(
+    plays: DataFrame, catalog: DataFrame, rule: MatchRule, ranges: Ranges
+) -> DataFrame:
+    """The left join of `SongIndex.join`, dealt into `ranges` by the plays' only shuffle.
+
+    Each range is sent the catalogue rows that its plays ask for, so a hot song is no hot key.
+    Ranges ask by hash, which can only fetch a row too many; the join compares the keys themselves.
+    """
+    keyed, key_hash = ranges.label(rule.key_plays(plays)), F.xxhash64(*MATCH_KEY).alias("_hash")
+    entries = rule.key_catalog(catalog).select(
+        key_hash, *MATCH_KEY, F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid")
+    )
+    asked = lookup(entries, keyed.select(key_hash, "_range").distinct(), ["_hash"]).drop("_hash")
+    offered = ranges.deal(asked).hint("shuffle_hash")
+    # A user's plays repeat their device and place, so side by side they compress far better. The
+    # filter passes every row; without it the optimizer would drop a sort that lies below a join.
+    by_user = keyed.sortWithinPartitions("userid").where(F.spark_partition_id() >= 0)
+    return ranges.deal(by_user).join(offered, ["_range", *MATCH_KEY], "left").drop(*MATCH_KEY)
+
+
 def _seconds(name: str) -> Column:
     return F.col(name).cast("bigint")
 

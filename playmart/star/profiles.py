@@ -36,6 +36,12 @@ class Profile:
     def play_rows(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         return facts.play_rows(events, catalog, self.rule, self.anonymous_plays)
 
+    def fact(self, events: DataFrame, catalog: DataFrame, issued: int = 0) -> DataFrame:
+        """The `play_rows` with their keys, given the number of play ids `issued` so far."""
+        if self.assign_keys is facts.ordinal_hash_keys:
+            return facts.ordinal_fact(events, catalog, self.rule, self.anonymous_plays)
+        return self.assign_keys(self.play_rows(events, catalog), issued)
+
     def time(self, fact: DataFrame) -> DataFrame:
         build = dimensions.time_per_play if self.time_per_play else dimensions.distinct_times
         return build(fact)

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from playmart.session import build_session
 from playmart.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_folder
-from tests.plan_rules import AS_IF_LARGE
+from tests.plan_rules import AS_IF_LARGE, shuffled_columns
 from tests.rows import write_data_folder
 
 
@@ -75,3 +76,24 @@ def configure(spark):
 @pytest.fixture
 def no_broadcasts(configure) -> None:
     configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Gains every DataFrame that is written as Parquet during the test."""
+    frames, write_parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.append(writer._df)
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
+@pytest.fixture
+def shuffles(written, no_broadcasts):
+    """Lists the columns of each shuffle in what was written so far and in the given results."""
+    return lambda *results: [
+        columns for rows in (*written, *results) for columns in shuffled_columns(rows)
+    ]

@@ -1,5 +1,8 @@
 """What no physical plan may contain if it is to run on a large cluster."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -23,3 +26,16 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not [operator for operator in FORBIDDEN if operator in plan], plan
     for parent, child in pairwise(plan.splitlines()):
         assert "Exchange SinglePartition" not in child or "Aggregate(" in parent, plan
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def aggregates_before_shuffling(rows: DataFrame, column: str) -> bool:
+    """Whether some task groups all the rows it reads by `column`, ahead of a shuffle."""
+    return bool(re.search(rf"Exchange .*\n.*Aggregate\(keys?=[^]]*{column}#", physical_plan(rows)))
