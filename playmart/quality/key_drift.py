@@ -9,7 +9,7 @@ from playmart.functions.calendar import MINUTE_MS, start_time
 from playmart.functions.events import has, is_known_play
 from playmart.functions.keys import nulls_last_key
 from playmart.functions.numbers import sum_or_zero, truncating_div
-from playmart.sources.scratch import materialise_measured
+from playmart.sources.scratch import materialise
 from playmart.star.facts import PLAY_ORDER
 from playmart.star.matching import EXACT, SongIndex
 
@@ -17,31 +17,16 @@ from playmart.star.matching import EXACT, SongIndex
 def changed_play_ids(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per log date: the fact rows before it, those it adds, and the old rows it renumbers.
 
-    An old row is renumbered if it follows the delivery's first row. Only the minutes that hold
-    such a first row are compared row by row; any other minute of a delivery is compared as one.
+    An old row is renumbered if it follows the delivery's first row.
     """
-    plays = events.where(is_known_play()).withColumnRenamed("useragent", "user_agent")
-    matches = SongIndex.of(catalog, EXACT).count_matches(
-        plays.withColumn("start_time", start_time(F.col("ts")))
-    )
-    fact = matches.select(
-        "log_date",
-        "copies",
-        has("ts", "sessionid").alias("has_id"),
-        nulls_last_key(*PLAY_ORDER).alias("place"),
+    folded = _folded_fact(events, catalog)
+    with_all_days = folded.unionByName(
+        events.select("log_date").distinct(), allowMissingColumns=True
     )
-
-    minute = truncating_div(F.col("place.ts"), MINUTE_MS)
-    with_all_days = fact.unionByName(events.select("log_date"), allowMissingColumns=True)
-    deliveries, measured = materialise_measured(
+    deliveries = materialise(
         with_all_days.groupBy("log_date").agg(
             sum_or_zero("copies").alias("rows_added"), F.min("place").alias("place")
-        ),
-        minutes=F.collect_set(minute),
-    )
-    own_place = F.when(minute.isin(measured["minutes"]), F.col("place"))
-    folded = fact.groupBy("log_date", "has_id", minute, own_place).agg(
-        F.sum("copies").alias("copies"), F.min("place").alias("place")
+        )
     )
 
     # There is one delivery a day, so their list stays small however many plays there are.
@@ -66,3 +51,33 @@ def changed_play_ids(events: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("ids_changed") / F.col("rows_before")).alias("changed_share"),
         start_time(F.col("ts")).alias("first_changed"),
     )
+
+
+def _folded_fact(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fact as `copies` at a `place`, folding rows that no delivery's first row separates.
+
+    Only plays at the very instant of such a first row need their whole place. Time alone places
+    the others: by the instant within a first row's minute, and elsewhere by the minute.
+    """
+    plays = events.where(is_known_play()).withColumnRenamed("useragent", "user_agent")
+    ts, minute = F.col("ts"), truncating_div(F.col("ts"), MINUTE_MS)
+    plays = plays.withColumns({"start_time": start_time(ts), "has_id": has("ts", "sessionid")})
+    firsts = plays.where(has("ts")).groupBy("log_date").agg(F.min(ts), F.min(minute)).collect()
+    is_tied = has("ts") & ts.isin([instant for _, instant, _ in firsts])
+    own_instant = F.when(minute.isin([first_minute for *_, first_minute in firsts]), ts)
+
+    tied = (
+        SongIndex.of(catalog, EXACT)
+        .count_matches(plays.where(is_tied))
+        .groupBy("log_date", "has_id", *PLAY_ORDER)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    others = (
+        SongIndex.of_repeats(catalog, EXACT)
+        .count_matches(plays.where(~is_tied))
+        .groupBy("log_date", "has_id", minute, own_instant)
+        .agg(F.sum("copies").alias("copies"), F.min(ts).alias("ts"))
+        .select("log_date", "has_id", "copies", "ts")
+    )
+    folded = materialise(tied.unionByName(others, allowMissingColumns=True))
+    return folded.select("log_date", "has_id", "copies", nulls_last_key(*PLAY_ORDER).alias("place"))
