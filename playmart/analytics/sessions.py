@@ -10,7 +10,7 @@ from playmart.functions.events import SESSION, TRACK, has, is_known_user, is_pla
 from playmart.functions.keys import nulls_last_key
 from playmart.functions.numbers import sum_or_zero, truncating_div
 from playmart.operators.ranking import ascending, top_per_key
-from playmart.operators.sequences import with_next, with_running_totals, with_stretches
+from playmart.operators.sequences import distinct_with_next, with_next, with_running_totals
 from playmart.sources.scratch import materialise
 
 SKIP_WITHIN_MS = 30_000
@@ -45,8 +45,7 @@ def play_sequence(events: DataFrame) -> DataFrame:
     order = ("ts", "iteminsession", *TRACK)
     plays = session_events(events).where(is_play() & has(*TRACK)).select(*SESSION, *order)
     hour = truncating_div(F.col("ts"), HOUR_MS)
-    plays = with_stretches(plays, SESSION, ascending(*order), hour)
-    return with_next(plays, SESSION, ascending(*order), F.col("stretch"), ["ts", *TRACK])
+    return distinct_with_next(plays, SESSION, ascending(*order), hour, ["ts", *TRACK])
 
 
 def skip_rates(events: DataFrame) -> DataFrame:

@@ -50,9 +50,10 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inn
     """A join whose hot partitions adaptive execution is always free to split. Runs no job.
 
     Spark leaves a skewed join alone if it shares its partitioning with an aggregate just before
-    or after it. Joining on the key's hash as well gives the join exchanges of its own.
+    or after it. Joining on a bit of the key's hash as well gives the join exchanges of its own,
+    and unlike the whole hash adds next to nothing to a compressed row.
     """
-    key_hash = F.xxhash64(*_same_typed(left, right, on))
+    key_hash = F.xxhash64(*_same_typed(left, right, on)).bitwiseAND(1)
     return (
         left.withColumn("_key", key_hash)
         .join(right.withColumn("_key", key_hash), ["_key", *on], how)

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import materialise_measured
+from playmart.operators.numbering import number_rows
+from playmart.sources.scratch import materialise, materialise_measured
 
 _STEPS_PER_CHECKPOINT = 6
 
+# A node's edges travel in lists of about this many, so that a hub is no single huge row.
+_LIST_EDGES = 1024
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
@@ -21,21 +25,15 @@ def pagerank(
     which no step needs a global sum. If a step moves no x by more than e, each is within the share
     e of its limit, so stopping at half of `tolerance` bounds every score's relative error.
     """
-    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    moves = lookup(edges, leaving, ["src"]).selectExpr("src", "dst", "weight / leaving AS share")
-    # A loop without weight keeps every node in each step and carries its previous value along.
-    loops = (
-        nodes.selectExpr("node AS src")
-        .join(leaving, "src", "left")
-        .selectExpr("src", "src AS dst", "0D AS share", "leaving IS NULL AS is_sink")
+    leaving = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("leaving"), F.ceil(F.count("*") / _LIST_EDGES).alias("lists")
     )
-    links, graph = materialise_measured(
-        moves.unionByName(loops, allowMissingColumns=True), nodes=F.count("is_sink")
-    )
-    values = links.where("is_sink IS NOT NULL").selectExpr("src", "1D AS x")
+    numbered = number_rows(nodes.select("node").join(leaving, "node", "left"), "id")
+    links, n_nodes = _links(numbered, edges), numbered.count()
+    values = numbered.selectExpr("id AS src", "1D AS x")
     scale, total = 1 / (1 - damping), 1.0
 
-    while graph["nodes"]:
+    while n_nodes:
         values = values.select("src", (F.col("x") * scale).alias("x"))
         for _ in range(_STEPS_PER_CHECKPOINT):
             values = _step(links, values, damping)
@@ -49,13 +47,31 @@ def pagerank(
         if measured["moved"] <= tolerance / (2 + tolerance):
             break
         # In the limit as much jumps away as lands. Restoring that removes the slowest error.
-        scale = graph["nodes"] / measured["jumping"]
-    return values.select(F.col("src").alias("node"), (F.col("x") / total).alias("score"))
+        scale = n_nodes / measured["jumping"]
+    named = numbered.join(values.withColumnRenamed("src", "id"), "id")
+    return named.select("node", (F.col("x") / total).alias("score"))
+
+
+def _links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """Lists of each `src`'s `targets` and their `weights`, by number, as every step reads them."""
+    targets = numbered.selectExpr("node AS dst", "id AS target")
+    sources = numbered.withColumnRenamed("node", "src")
+    moves = (
+        lookup(lookup(edges, targets, ["dst"]), sources, ["src"])
+        .groupBy("id", "leaving", F.pmod(F.xxhash64("target"), "lists"))
+        .agg(F.collect_list(F.struct("target", "weight")).alias("moves"))
+        .selectExpr("id AS src", "moves.target AS targets", "moves.weight AS weights", "leaving")
+    )
+    # A loop without weight keeps every node in each step and carries its previous value along.
+    loops = numbered.selectExpr("id AS src", "array(id) targets", "array(0) weights", "leaving")
+    return materialise(moves.unionByName(loops))
 
 
 def _step(links: DataFrame, values: DataFrame, damping: float) -> DataFrame:
     return (
         lookup(links, values.select("src", "x"), ["src"])
+        .selectExpr("src", "x", "leaving", "inline(arrays_zip(targets, weights)) AS (dst, weight)")
+        .selectExpr("*", "coalesce(weight / leaving, 0D) AS share", "leaving IS NULL AS is_sink")
         .groupBy("dst")
         .agg(
             F.expr(f"1 + {damping}D * sum(share * x) AS x"),

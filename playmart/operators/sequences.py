@@ -31,6 +31,21 @@ def with_stretches(
     return materialise(in_ranges.withColumn("stretch", F.spark_partition_id()))
 
 
+def distinct_with_next(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    columns: Sequence[str],
+) -> DataFrame:
+    """`with_next` of the distinct rows. Keys that are all far below a stretch take one shuffle."""
+    if rows.groupBy(*keys).count().where(F.col("count") > _STRETCH_ROWS // 100).isEmpty():
+        following = F.lead(F.struct(*columns)).over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.repartition(*keys).distinct().withColumn("next", following)
+    stretches = with_stretches(rows, keys, order, bucket)
+    return with_next(stretches, keys, order, F.col("stretch"), columns)
+
+
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
