@@ -23,6 +23,7 @@ from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_key
 from playmart.schemas import TableSpec
+from playmart.session import tasks_for
 from playmart.sources.scratch import materialise
 from playmart.sources.warehouse import Warehouse
 
@@ -46,28 +47,42 @@ POPULARITY_WEIGHT = 0.5
 # Artists are in lower case, so none can have these names.
 _ALL_TRACKS, _GENRE = "ALL", "GENRE "
 
+# The most candidates that a task scores, and the heard tracks from which a listener is split up.
+_TASK_CANDIDATES = 2_000_000
+_PIECE_TRACKS = 10_000
+
 
 class Shelves:
     """Every track on the shelves of its artist, its `genre` and all tracks, most listeners first.
 
     A shelf is cut into blocks of twice `size` tracks. A listener needs a shelf's next block only
-    after one in which they have heard more than half.
+    after one in which they have heard more than half. Tracks go by their number in name order.
     """
 
     def __init__(self, heard: DataFrame, genres: DataFrame, size: int) -> None:
-        self.heard, self.genres, self.size = heard, genres, size
+        self.genres, self.size = genres, size
         tracks = heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
+        self.tracks = number_rows(tracks, "track", [*map(F.col, TRACK)])
+        self.heard = materialise(lookup(heard, self.tracks, TRACK).select("userid", "track"))
+        pieces = F.ceil(F.count("*") / _PIECE_TRACKS).alias("pieces")
+        self.users = materialise(self.heard.groupBy("userid").agg(pieces))
+
         shelves = F.array_compact(F.array("artist", "genre", F.lit(_ALL_TRACKS)))
-        placed = lookup(tracks, genres, ["artist"], "left").withColumn("shelf", F.explode(shelves))
-        order = [F.col("shelf"), F.desc("listeners"), *map(F.col, TRACK)]
-        ranked = number_rows(placed, "rank", order)
+        placed = lookup(self.tracks, genres, ["artist"], "left").select(
+            F.explode(shelves).alias("shelf"), "listeners", "track"
+        )
+        ranked = number_rows(placed, "rank", [F.col("shelf"), F.desc("listeners"), F.col("track")])
         extent = F.min("rank").alias("top"), F.sum("listeners").alias("total")
         self.totals = materialise(ranked.groupBy("shelf").agg(*extent))
-        self.tracks = lookup(ranked, self.totals, ["shelf"]).selectExpr(
-            "shelf", f"(rank - top) div {2 * size} AS block", *TRACK, "listeners"
+        self.blocks = materialise(
+            lookup(ranked, self.totals, ["shelf"])
+            .groupBy("shelf", F.expr(f"(rank - top) div {2 * size} AS block"))
+            .agg(F.collect_list(F.struct("track", "listeners")).alias("held"))
+            .selectExpr("shelf", "block", "held.track AS tracks", "held.listeners AS audiences")
         )
+        full = self.blocks.where(F.size("tracks") == 2 * size)
         self.deeper = materialise(
-            lookup(heard, self.tracks, TRACK)
+            lookup(self.heard, full.withColumn("track", F.explode("tracks")), ["track"])
             .groupBy("userid", "shelf", "block")
             .count()
             .where(F.col("count") > size)
@@ -77,7 +92,7 @@ class Shelves:
     def best_unheard(self, taste: DataFrame) -> DataFrame:
         """Each user's top tracks, given the `weight` that they put on each `shelf` they like."""
         total = self.totals.where(F.col("shelf") == _ALL_TRACKS).agg(F.max("total")).scalar()
-        everyone = self.heard.select("userid", F.lit(_ALL_TRACKS).alias("shelf")).distinct()
+        everyone = self.users.select("userid", F.lit(_ALL_TRACKS).alias("shelf"))
         liked = lookup(taste, self.totals, ["shelf"]).withColumn("lift", F.expr("weight / total"))
         of_genres = liked.selectExpr("userid", "shelf AS genre", "lift AS inherited")
         lifts = materialise(
@@ -86,17 +101,43 @@ class Shelves:
             .selectExpr("userid", "shelf", "lift + coalesce(inherited, 0) AS lift")
             .unionByName(everyone.withColumn("lift", F.lit(0.0)))
         )
-        blocks = lifts.withColumn("block", F.lit(0)).unionByName(
+        needed = lifts.withColumn("block", F.lit(0)).unionByName(
             lifts.join(self.deeper, ["userid", "shelf"])
         )
-        scored = (
-            lookup(blocks, self.tracks, ["shelf", "block"])
-            .join(self.heard, ["userid", *TRACK], "left_anti")
-            .groupBy("userid", *TRACK, "listeners")
-            .agg(F.max("lift").alias("lift"))
-            .withColumn("score", F.col("listeners") * (F.col("lift") + POPULARITY_WEIGHT / total))
+        offers = lookup(needed, self.blocks, ["shelf", "block"])
+        scored = self._unheard(offers, lifts.count() + self.deeper.count()).withColumn(
+            "score", F.col("listeners") * (F.col("lift") + POPULARITY_WEIGHT / total)
+        )
+        for keys in (["userid", "piece"], ["userid"]):
+            scored = top_per_key(scored, keys, [F.desc("score"), "track"], self.size)
+        named = lookup(scored, self.tracks.drop("listeners"), ["track"])
+        return named.select("userid", *TRACK, "listeners", "lift", "score", "position")
+
+    def _unheard(self, offers: DataFrame, n_offers: int) -> DataFrame:
+        """Each unheard track of the blocks offered to a user, with its greatest `lift`.
+
+        Blocks are unpacked only in the task that knows what the user has heard. The tracks of a
+        user who has heard very many are split by `piece` over several tasks.
+        """
+        heard = self.heard.selectExpr("userid", "array(track) AS tracks")
+        both = offers.unionByName(heard, allowMissingColumns=True)
+        pieces = "if(pieces = 1, array(0L), array_distinct(transform(tracks, t -> t % pieces)))"
+        tasks = tasks_for(offers.sparkSession, n_offers * 2 * self.size, _TASK_CANDIDATES)
+        return (
+            lookup(both, materialise(self.users.where("pieces > 1")), ["userid"], "left")
+            .fillna({"pieces": 1})
+            .withColumn("piece", F.explode(F.expr(pieces)))
+            .repartition(tasks, "userid", "piece")
+            .selectExpr("*", "posexplode(tracks) AS (slot, track)")
+            .where("track % pieces = piece")
+            .groupBy("userid", "piece", "track")
+            .agg(
+                F.expr("max(audiences[slot]) AS listeners"),
+                F.expr("max(lift) AS lift"),
+                F.expr("bool_or(audiences IS NULL) AS is_heard"),
+            )
+            .where("NOT is_heard")
         )
-        return top_per_key(scored, ["userid"], [F.desc("score"), *TRACK], self.size)
 
 
 def recommend(warehouse: Warehouse, events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
