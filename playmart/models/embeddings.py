@@ -2,18 +2,26 @@
 
 Every track starts with a pseudo-random vector. Averaging over each session and then over each
 track's sessions, a few times, draws tracks with the same audience together (iterative random
-projection; Chen et al., CIKM 2019). Unlike word2vec this needs only joins and sums: no session is
-gathered into a list, and no machine holds the vocabulary.
+projection; Chen et al., CIKM 2019). Unlike word2vec this needs only joins and sums, and no machine
+holds the vocabulary.
+
+Sessions are dealt into blocks of bounded size. A block gets each of its tracks' vectors once and
+returns one sum per track, so the sessions' own vectors never travel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SESSION, TRACK, has, is_known_play, normalised_track
 from playmart.operators.joins import lookup
 from playmart.schemas import TableSpec
+from playmart.session import tasks_for
 from playmart.sources.scratch import materialise
 
 TRACK_VECTORS = TableSpec(
@@ -21,6 +29,10 @@ TRACK_VECTORS = TableSpec(
     {"artist": "string", "song": "string", "plays": "bigint", "embedding": "array<double>"},
 )
 
+# The appearances in a block, and the tracks from which a session is spread over tasks instead.
+_BLOCK_ROWS = 2_000_000
+_GIANT_SESSION = 50_000
+
 
 def track_vectors(
     events: DataFrame, dimensions: int = 32, min_plays: int = 5, passes: int = 3
@@ -37,21 +49,78 @@ def track_vectors(
         .agg(F.sum("plays").alias("plays"))
         .where(F.col("plays") >= min_plays)
     )
-    appearances = counted.select("track", "session")
     axes = [f"x{axis}" for axis in range(dimensions)]
+    seeds = [f"sqrt(plays) * hash(track, '{axis}') / {2**31} AS {axis}" for axis in axes]
+    sums_ddl = ", ".join(["track bigint", *(f"{name} double" for name in ("weight", *axes))])
 
-    def average(vectors: DataFrame, of: str, into: str) -> DataFrame:
-        means = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
-        return lookup(appearances, vectors, [of]).groupBy(into).agg(*means)
-
-    vectors = tracks.selectExpr(
-        "track", *[f"sqrt(plays) * hash(track, '{axis}') / {2**31} AS {axis}" for axis in axes]
+    appearances = counted.select("track", "session")
+    sizes = appearances.groupBy("session").count()
+    giants = materialise(sizes.where(F.col("count") >= _GIANT_SESSION))
+    has_giants = not giants.isEmpty()
+    in_giants = lookup(appearances, giants, ["session"], "left_semi")
+    n_blocks = tasks_for(events.sparkSession, counted.count(), _BLOCK_ROWS)
+    in_blocks = lookup(appearances, giants, ["session"], "left_anti").withColumn(
+        "block", F.pmod("session", F.lit(n_blocks)).cast("int")
+    )
+    needs = materialise(
+        in_blocks.groupBy("track")
+        .agg(F.collect_set("block").alias("blocks"))
+        .join(tracks.select("track", "plays"), "track", "left")
     )
-    for _ in range(passes):
-        vectors = average(average(vectors, "track", "session"), "session", "track")
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(n_blocks, "block")
+
+    def send(rows: DataFrame) -> DataFrame:
+        return deal(rows.withColumn("block", F.explode("blocks")).drop("blocks"))
+
+    def average(sums: DataFrame, into: str) -> DataFrame:
+        return sums.groupBy(into).agg(*[F.expr(f"sum({x}) / sum(weight) AS {x}") for x in axes])
+
+    def through_giants(vectors: DataFrame, of: str) -> DataFrame:
+        return lookup(in_giants, vectors, [of]).withColumn("weight", F.lit(1.0))
+
+    vectors = tracks.selectExpr("track", *seeds)
+    # The first vectors follow from the tracks themselves, so they are made where they are needed.
+    offered = send(needs.where(has("plays"))).selectExpr("*", *seeds)
+    for passes_left in reversed(range(passes)):
+        blocks = deal(in_blocks).groupBy("block").cogroup(offered.groupBy("block"))
+        sums = blocks.applyInArrow(_block_sums(axes, is_last=not passes_left), sums_ddl)
+        if has_giants:
+            sessions = average(through_giants(vectors, "track"), "session")
+            sums = sums.unionByName(through_giants(sessions, "session").drop("session"))
+        vectors = average(sums, "track")
+        offered = send(needs.join(vectors, "track"))
     return (
         tracks.join(vectors, "track")
         .selectExpr(*TRACK, "plays", f"array({', '.join(axes)}) AS vector")
         .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
         .selectExpr(*TRACK, "plays", "transform(vector, x -> x / norm) AS embedding")
     )
+
+
+def _block_sums(axes: list[str], is_last: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Per track of a block, the sum of its sessions' mean vectors, and their number as `weight`.
+
+    Rare tracks, which have no `plays`, only carry vectors on, so the last pass leaves them out.
+    """
+
+    def add_up(appearances, offered):
+        tracks, track = np.unique(appearances["track"].to_numpy(), return_inverse=True)
+        _, session = np.unique(appearances["session"].to_numpy(), return_inverse=True)
+        places = tracks.searchsorted(offered["track"].to_numpy())
+
+        def per_session(values):
+            of_tracks = np.zeros(len(tracks))
+            of_tracks[places] = values
+            return np.bincount(session, of_tracks[track])
+
+        sizes = per_session(1)
+        sums = {"track": tracks, "weight": np.bincount(track, np.sign(sizes)[session])}
+        for axis in axes:
+            means = per_session(offered[axis].to_numpy()) / np.maximum(sizes, 1)
+            sums[axis] = np.bincount(track, means[session])
+        frequent = tracks.searchsorted(offered.drop_null()["track"].to_numpy())
+        return pa.table(sums).take(frequent if is_last else np.flatnonzero(sums["weight"]))
+
+    return add_up
