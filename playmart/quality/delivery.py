@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_hour, hour_start, utc_date
 from playmart.functions.events import SESSION, has, is_known_user
+from playmart.operators.copies import group_copies
 from playmart.operators.sequences import with_previous
 from playmart.schemas import EVENT_COLUMNS
 
@@ -24,8 +25,7 @@ def daily_deliveries(events: DataFrame) -> DataFrame:
         F.max(delay).alias("max_delay_days"),
     )
     first_seen = (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg(F.min("log_date").alias("log_date"))
+        group_copies(events, [*EVENT_COLUMNS], F.min("log_date").alias("log_date"))
         .groupBy("log_date")
         .agg(F.count("*").alias("first_seen"))
     )
