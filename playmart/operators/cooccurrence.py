@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.holders import TILE, pair_holders, with_holders
+from playmart.operators.holders import TILE, list_partners, with_holders
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_key
+from playmart.session import tasks_for
 from playmart.sources.scratch import materialise, materialise_measured
 
+# The pairs that a task counts, and the tokens from which an owner's pairs go to several tasks.
+_TASK_PAIRS = 2_000_000
+_BUSY_OWNER = 20_000
+
 
 def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) -> DataFrame:
     """The owners `a` < `b` that share `at_least` tokens, and the number `shared`.
@@ -33,15 +39,41 @@ def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
         aside = materialise(top_per_key(common, ["owner"], commonest_first, at_least - 1))
         rarer = held.drop("holders").join(aside, ["owner", "token"], "left_anti")
         pairs = _add_set_aside(materialise(count_pairs(with_holders(rarer))), aside, common)
-    else:
-        pairs = count_pairs(held)
-    return pairs.where(F.col("shared") >= at_least)
+        return pairs.where(F.col("shared") >= at_least)
+    return count_pairs(held, at_least)
+
 
+def count_pairs(holdings: DataFrame, at_least: int = 1) -> DataFrame:
+    """The owners `a` < `b` with `at_least` tokens `shared`, from rows of `with_holders`.
 
-def count_pairs(holdings: DataFrame) -> DataFrame:
-    """The `shared` tokens of all owners `a` < `b` that share any, from rows of `with_holders`."""
-    pairs = pair_holders(holdings, F.col("owner"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    Most pairs meet just once, so counting before the shuffle would save little. They travel as
+    lists of numbers instead, to the owner with fewer tokens, and only those kept get their names.
+    """
+    owners, measured = materialise_measured(
+        holdings.groupBy("owner").agg(F.expr("count(*) tokens"), F.expr("sum(holders - 1) met")),
+        pairs=F.expr("zeroifnull(sum(met)) div 2"),
+        busy=F.count_if(F.col("tokens") >= _BUSY_OWNER),
+    )
+    numbers = number_rows(owners, "number", [F.desc("tokens"), F.col("owner")])
+    numbers = numbers.selectExpr("owner", "int(number) AS number")
+    numbered = lookup(holdings, numbers, ["owner"]).withColumn("owner", F.col("number"))
+
+    is_busy = F.col("b") <= measured["busy"]
+    pairs = (
+        list_partners(numbered)
+        .withColumn("piece", F.when(is_busy, F.spark_partition_id()))
+        .repartition(tasks_for(holdings.sparkSession, measured["pairs"], _TASK_PAIRS), "b", "piece")
+        .select(F.explode("partners").alias("a"), "b", "piece")
+        .groupBy("a", "b", "piece")
+        .count()
+        .where(is_busy | (F.col("count") >= at_least))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("shared"))
+        .where(F.col("shared") >= at_least)
+    )
+    for end in ("a", "b"):
+        pairs = lookup(pairs, numbers.toDF(f"owner_{end}", end), [end])
+    return pairs.selectExpr("least(owner_a, owner_b) a", "greatest(owner_a, owner_b) b", "shared")
 
 
 def _add_set_aside(pairs: DataFrame, aside: DataFrame, common: DataFrame) -> DataFrame:

@@ -24,10 +24,30 @@ def with_holders(holdings: DataFrame) -> DataFrame:
 
 
 def pair_holders(holdings: DataFrame, member: Column) -> DataFrame:
-    """For each token of `with_holders`, the values `a` < `b` of `member` among its rows.
+    """For each token of `with_holders`, the values `a` < `b` of `member` among its rows."""
+    return (
+        _cells(holdings, member)
+        .selectExpr("low < high AS across", "explode(lows) AS one", "highs")
+        .selectExpr("across", "one", "explode(highs) AS other")
+        .where("across OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+    )
 
-    Every pair of a token's tiles is a cell of its own, so one token's work spreads over tasks.
-    """
+
+def list_partners(holdings: DataFrame) -> DataFrame:
+    """The pairs of owners of `pair_holders`, packed as `b` and a tile's worth of `partners`."""
+    sides = "stack(2, lows, highs, if(low < high, highs, NULL), lows) AS (ones, others)"
+    return (
+        _cells(holdings, F.col("owner"))
+        .selectExpr(sides)
+        .selectExpr("explode(ones) AS b", "others")
+        .where("array_min(others) < b")
+        .selectExpr("b", "filter(others, a -> a < b) AS partners")
+    )
+
+
+def _cells(holdings: DataFrame, member: Column) -> DataFrame:
+    """Every pair of a token's tiles is a cell of its own, so its work spreads over tasks."""
     tiles = F.ceil(F.col("holders") / TILE)
     cell = ("token", "low", "high")
     return (
@@ -46,8 +66,4 @@ def pair_holders(holdings: DataFrame, member: Column) -> DataFrame:
             F.expr("collect_list(member) FILTER (WHERE tile = low) AS lows"),
             F.expr("collect_list(member) FILTER (WHERE tile = high) AS highs"),
         )
-        .selectExpr("low < high AS across", "explode(lows) AS one", "highs")
-        .selectExpr("across", "one", "explode(highs) AS other")
-        .where("across OR one < other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
     )
