@@ -4,9 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from playmart.graphs import jobs, sql
 from playmart.operators import cooccurrence, holders
-from tests.comparing import bag
-from tests.rows import frame
+from tests.comparing import assert_matches_sql, bag
+from tests.rows import frame, play, write_data_folder
 
 
 def test_pairs_travel_as_lists_and_a_busy_owner_loses_none(spark, monkeypatch, shuffles):
@@ -19,3 +20,12 @@ def test_pairs_travel_as_lists_and_a_busy_owner_loses_none(spark, monkeypatch, s
     assert {"b", "partners", "piece"} in shuffles(found)
     shared = Counter(pair for owners in groups for pair in combinations(owners, 2))
     assert bag(found) == Counter((*pair, count) for pair, count in shared.items() if count >= 5)
+
+
+def test_related_artists_are_counted_from_lists_too(spark, tmp_path, shuffles):
+    rng = random.Random(10)
+    plays = [play(artist=a, sessionid=n) for n in range(40) for a in rng.sample("abcdefghijklm", 6)]
+    data = write_data_folder(tmp_path, app_events=plays)
+    related = jobs.related_artists(spark, data)
+    assert {"b", "partners", "piece"} in shuffles(related)
+    assert_matches_sql(related, sql.RELATED_ARTISTS, data)
