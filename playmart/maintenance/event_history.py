@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
-from playmart.operators.merging import missing_rows
+from playmart.operators.merging import distinct_rows, missing_rows
 from playmart.schemas import EVENT_COLUMNS, TableSpec
 from playmart.sources.frames import union_all
 from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
@@ -42,13 +42,15 @@ def write_new_events(table: StoredTable, delivery: DataFrame) -> list[str]:
     and no stored file is rewritten.
     """
     dated = _dated(delivery)
-    fresh = dated.distinct()
     if folders := table.current().folders:
         dates = {row[0] for row in dated.selectExpr(_DATE_PART).distinct().collect()}
         same_dates, _ = split_parts(folders, dates.__contains__)
         fresh = missing_rows(dated, _dated(table.read_folders(same_dates)), ["ts", "userid"])
-    return table.write(fresh.hint("rebalance", "event_date"), part=F.expr(_DATE_PART))
+    else:
+        fresh = distinct_rows(dated)
+    return table.write(fresh, part=F.expr(_DATE_PART))
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    return events.select(*EVENT_COLUMNS, utc_date(F.col("ts")).alias("event_date"))
+    # With the date first, a range of rows falls into few folders.
+    return events.select(utc_date(F.col("ts")).alias("event_date"), *EVENT_COLUMNS)

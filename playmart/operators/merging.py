@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.copies import group_copies
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import materialise
 
@@ -42,15 +43,23 @@ def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     )
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows, in partitions of bounded size that are ranges of the columns."""
+    return group_copies(rows, rows.columns, F.count("*"), in_ranges=True).select(*rows.columns)
+
+
 def missing_rows(candidates: DataFrame, stored: DataFrame, telling: Sequence[str]) -> DataFrame:
-    """The distinct candidates that no stored row equals in every column, nulls being equal.
+    """The `distinct_rows` of the candidates that no stored row equals, nulls being equal.
 
     `telling` names a few narrow columns that nearly identify a row. Only the stored rows that
     agree with a candidate in these are compared in full, so a large table is not shuffled whole.
     """
-    hint = F.xxhash64(*telling).alias("hint")
-    whole = F.struct(*candidates.columns).alias("row")
+    hint, columns = F.xxhash64(*telling).alias("_hint"), candidates.columns
     offered, held = (rows.select(hint).distinct() for rows in (candidates, stored))
-    shared_hints = materialise(offered.join(held, "hint", "left_semi"))
-    suspects = lookup(stored.select(hint, whole), shared_hints, ["hint"], "left_semi")
-    return candidates.distinct().select(whole).join(suspects, "row", "left_anti").select("row.*")
+    shared_hints = materialise(offered.join(held, "_hint", "left_semi"))
+    suspects = lookup(stored.select(hint, *columns), shared_hints, ["_hint"], "left_semi")
+    both = candidates.withColumn("_is_new", F.lit(True)).unionByName(
+        materialise(suspects.drop("_hint")).withColumn("_is_new", F.lit(False))
+    )
+    judged = group_copies(both, columns, F.bool_and("_is_new").alias("_is_new"), in_ranges=True)
+    return judged.where("_is_new").drop("_is_new")

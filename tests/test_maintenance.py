@@ -8,8 +8,10 @@ import pytest
 
 from playmart.functions.calendar import DAY_MS
 from playmart.maintenance import jobs
+from playmart.maintenance.event_history import merge_events
 from tests.comparing import bag
-from tests.rows import SUNDAY, play, song, write_data_folder
+from tests.plan_rules import aggregates_before_shuffling
+from tests.rows import SUNDAY, events, play, song, write_data_folder
 
 
 @pytest.mark.parametrize(
@@ -134,3 +136,11 @@ def test_log_days_that_arrive_or_grow_after_a_later_one_are_stored(spark, wareho
         data = write_data_folder(tmp_path / str(run), app_events=rows)
         jobs.backfill_late_days(spark, data, warehouse.folder.path)
         assert sorted(row.log_date.day for row in warehouse.read("daily_plays").collect()) == days
+
+
+def test_merging_holds_no_whole_split_of_events(spark, warehouse, written):
+    first = [play(), play(), play(ts=None)]
+    merge_events(warehouse, events(spark, first))
+    report = merge_events(warehouse, events(spark, [*first, play(level=None), play(level=None)]))
+    assert not any(aggregates_before_shuffling(rows, "useragent") for rows in written)
+    assert bag(report) == {(date(2024, 11, 3), 1, 4, 1, 2): 1, (None, 1, 1, 0, 1): 1}
