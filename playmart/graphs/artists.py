@@ -22,14 +22,9 @@ def most_related(events: DataFrame, size: int = 10) -> DataFrame:
     """Each artist's closest artists: sessions with both as a share of sessions with either."""
     appearances = _appearances(events)
     sessions = appearances.groupBy("owner").count()
-    pairs = find_shared(appearances, MIN_SHARED_SESSIONS).contenders(sessions, size)
-    for end in ("a", "b"):
-        pairs = lookup(pairs, sessions.toDF(end, f"sessions_{end}"), [end])
+    pairs = find_shared(appearances, MIN_SHARED_SESSIONS, closest=size).contenders(sessions, size)
     related = pairs.selectExpr(
-        "a AS artist",
-        "b AS related_artist",
-        "shared AS shared_sessions",
-        "shared / (sessions_a + sessions_b - shared) AS similarity",
+        "a AS artist", "b AS related_artist", "shared AS shared_sessions", "similarity"
     )
     ranked = top_per_key(related, ["artist"], [F.desc("similarity"), "related_artist"], size)
     return ranked.select("artist", "position", "related_artist", "shared_sessions", "similarity")
@@ -76,4 +71,6 @@ def _appearances(events: DataFrame) -> DataFrame:
     """Each artist as the `owner` of a set of sessions."""
     plays = events.where(is_known_play() & has("sessionid", "artist"))
     distinct = plays.selectExpr("artist AS owner", *SESSION).distinct()
-    return materialise(distinct.select("owner", F.struct(*SESSION).alias("token")))
+    # Runs of one name compress to next to nothing, on disk and in later shuffles.
+    in_runs = distinct.sortWithinPartitions("owner", *SESSION)
+    return materialise(in_runs.select("owner", F.struct(*SESSION).alias("token")))

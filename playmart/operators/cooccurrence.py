@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.holders import TILE, list_partners, with_holders
+from playmart.operators.holders import TILE, TokenSizes, list_partners, with_holders
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_per_key
@@ -17,7 +19,47 @@ _TASK_PAIRS = 2_000_000
 _BUSY_OWNER = 20_000
 
 
-def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) -> DataFrame:
+@dataclass(frozen=True)
+class _Owners:
+    """`numbers` has each `owner` with its `number` and how many `tokens` it holds.
+
+    The numbers up to `busy` are the busy owners. Those up to `leading` include all marked ones.
+    """
+
+    numbers: DataFrame
+    busy: int
+    leading: int
+
+    @classmethod
+    def of(cls, holdings: DataFrame, at_least: int, marked: DataFrame | None = None) -> _Owners:
+        """Number the owners of `at_least` tokens: the busy, the `marked`, then by falling size."""
+        rows = holdings.selectExpr("owner", "false AS marked")
+        if marked is not None:
+            rows = rows.unionByName(marked.selectExpr("owner", "true AS marked"))
+        tokens = F.count_if(~F.col("marked"))
+        leads = F.bool_or("marked") | (tokens >= _BUSY_OWNER)
+        sized = rows.groupBy("owner").agg(tokens.alias("tokens"), leads.alias("leads"))
+        owners, measured = materialise_measured(
+            sized.where(F.col("tokens") >= at_least),
+            busy=F.count_if(F.col("tokens") >= _BUSY_OWNER),
+            leading=F.count_if("leads"),
+        )
+        numbers = number_rows(owners, "number", [F.desc("leads"), F.desc("tokens"), F.col("owner")])
+        return cls(numbers.selectExpr("owner", "int(number) AS number", "tokens"), **measured)
+
+    def number(self, holdings: DataFrame) -> DataFrame:
+        """Replace each `owner` by its number, and drop those that have none."""
+        numbered = lookup(holdings, self.numbers.drop("tokens"), ["owner"])
+        return numbered.drop("owner").withColumnRenamed("number", "owner")
+
+
+def count_shared(
+    holdings: DataFrame,
+    at_least: int,
+    common_from: int = TILE,
+    closest: int | None = None,
+    sizes: TokenSizes | None = None,
+) -> DataFrame:
     """The owners `a` < `b` that share `at_least` tokens, and the number `shared`.
 
     Each owner sets aside its `at_least` - 1 commonest tokens. The rarest token that a qualifying
@@ -25,55 +67,77 @@ def count_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
     tokens are never expanded at all. Only tokens with `common_from` holders or more are worth
     setting aside; that threshold affects nothing but the cost.
 
-    `holdings`, distinct rows of `owner` and `token`, is read several times.
+    With `closest`, all pairs are still counted and ranked, but only those are returned that hold
+    one of an owner's so many closest partners: by Jaccard `similarity`, which is added as a
+    column, and then the least.
+
+    `holdings`, distinct rows of `owner` and `token`, is read several times; once less if its
+    `sizes` are given.
     """
-    eligible = holdings.groupBy("owner").count().where(F.col("count") >= at_least)
-    is_common = F.col("holders") >= common_from
-    held, measured = materialise_measured(
-        with_holders(lookup(holdings, eligible, ["owner"], "left_semi")),
-        common=F.count_if(is_common),
-    )
-    if at_least > 1 and measured["common"]:
-        common = held.where(is_common)
-        commonest_first = [F.desc("holders"), F.desc("token")]
-        aside = materialise(top_per_key(common, ["owner"], commonest_first, at_least - 1))
-        rarer = held.drop("holders").join(aside, ["owner", "token"], "left_anti")
-        pairs = _add_set_aside(materialise(count_pairs(with_holders(rarer))), aside, common)
-        return pairs.where(F.col("shared") >= at_least)
-    return count_pairs(held, at_least)
+    sizes = sizes or TokenSizes.of(holdings, common_from)
+    if at_least > 1 and sizes.has_common:
+        owners = _Owners.of(holdings, at_least, marked=sizes.common(holdings))
+        pairs = _count_setting_aside(holdings, owners, sizes, at_least)
+    else:
+        owners = _Owners.of(holdings, at_least)
+        tiled = sizes.for_tiles(owners.number(holdings))
+        pairs = _count_numbered(tiled, owners, sizes.pairs, F.col("shared") >= at_least)
+    if closest is None:
+        return _named(pairs, owners.numbers)
+    return _closest(pairs, owners.numbers, closest)
+
+
+def count_pairs(holdings: DataFrame, sizes: TokenSizes, involving: DataFrame) -> DataFrame:
+    """The owners `a` < `b` and the number of rare tokens `shared`.
+
+    Every pair with an `owner` of `involving` is returned; most others are not.
+    """
+    rare = sizes.rare(holdings)
+    owners = _Owners.of(rare, 1, marked=involving)
+    tiled = sizes.for_tiles(owners.number(rare))
+    pairs = _count_numbered(tiled, owners, sizes.rare_pairs, F.col("a") <= owners.leading)
+    return _named(pairs, owners.numbers)
 
 
-def count_pairs(holdings: DataFrame, at_least: int = 1) -> DataFrame:
-    """The owners `a` < `b` with `at_least` tokens `shared`, from rows of `with_holders`.
+def _count_numbered(tiled: DataFrame, owners: _Owners, meetings: int, wanted: Column) -> DataFrame:
+    """The `wanted` rows of numbers `a` < `b` and tokens `shared`, out of up to so many `meetings`.
 
     Most pairs meet just once, so counting before the shuffle would save little. They travel as
-    lists of numbers instead, to the owner with fewer tokens, and only those kept get their names.
+    lists of numbers instead, to the owner with the greater number, which is the less busy one.
     """
-    owners, measured = materialise_measured(
-        holdings.groupBy("owner").agg(F.expr("count(*) tokens"), F.expr("sum(holders - 1) met")),
-        pairs=F.expr("zeroifnull(sum(met)) div 2"),
-        busy=F.count_if(F.col("tokens") >= _BUSY_OWNER),
-    )
-    numbers = number_rows(owners, "number", [F.desc("tokens"), F.col("owner")])
-    numbers = numbers.selectExpr("owner", "int(number) AS number")
-    numbered = lookup(holdings, numbers, ["owner"]).withColumn("owner", F.col("number"))
-
-    is_busy = F.col("b") <= measured["busy"]
-    pairs = (
-        list_partners(numbered)
+    is_busy = F.col("b") <= owners.busy
+    return (
+        list_partners(tiled)
         .withColumn("piece", F.when(is_busy, F.spark_partition_id()))
-        .repartition(tasks_for(holdings.sparkSession, measured["pairs"], _TASK_PAIRS), "b", "piece")
+        .repartition(tasks_for(tiled.sparkSession, meetings, _TASK_PAIRS), "b", "piece")
         .select(F.explode("partners").alias("a"), "b", "piece")
         .groupBy("a", "b", "piece")
-        .count()
-        .where(is_busy | (F.col("count") >= at_least))
+        .agg(F.count("*").alias("shared"))
+        .where(is_busy | wanted)
         .groupBy("a", "b")
-        .agg(F.sum("count").alias("shared"))
-        .where(F.col("shared") >= at_least)
+        .agg(F.sum("shared").alias("shared"))
+        .where(wanted)
     )
-    for end in ("a", "b"):
-        pairs = lookup(pairs, numbers.toDF(f"owner_{end}", end), [end])
-    return pairs.selectExpr("least(owner_a, owner_b) a", "greatest(owner_a, owner_b) b", "shared")
+
+
+def _count_setting_aside(
+    holdings: DataFrame, owners: _Owners, sizes: TokenSizes, at_least: int
+) -> DataFrame:
+    """Only two holders of common tokens can gain by what was set aside; other counts are final."""
+    common = materialise(owners.number(sizes.common(holdings)))
+    commonest_first = [F.desc("holders"), F.desc("token")]
+    aside = materialise(top_per_key(common, ["owner"], commonest_first, at_least - 1))
+    kept, measured = materialise_measured(
+        with_holders(common.drop("holders").join(aside, ["owner", "token"], "left_anti")),
+        pairs=F.expr("zeroifnull(sum(holders - 1)) div 2"),
+    )
+    tiled = sizes.for_tiles(sizes.rare(owners.number(holdings))).unionByName(kept)
+
+    may_gain, is_enough = F.col("b") <= owners.leading, F.col("shared") >= at_least
+    meetings = sizes.rare_pairs + measured["pairs"]
+    pairs = materialise(_count_numbered(tiled, owners, meetings, may_gain | is_enough))
+    completed = _add_set_aside(pairs.where(may_gain), aside, common)
+    return pairs.where(~may_gain).unionByName(completed.where(is_enough))
 
 
 def _add_set_aside(pairs: DataFrame, aside: DataFrame, common: DataFrame) -> DataFrame:
@@ -90,3 +154,26 @@ def _add_set_aside(pairs: DataFrame, aside: DataFrame, common: DataFrame) -> Dat
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
     )
+
+
+def _closest(pairs: DataFrame, numbers: DataFrame, limit: int) -> DataFrame:
+    """Name each owner's closest pairs. An owner's `place` among the sorted names breaks ties."""
+    places = number_rows(numbers, "place", [F.col("owner")])
+    for end in ("a", "b"):
+        own = places.selectExpr(f"number {end}", f"place place_{end}", f"tokens tokens_{end}")
+        pairs = lookup(pairs, own, [end])
+    directed = pairs.selectExpr(
+        "stack(2, place_a, place_b, place_b, place_a) AS (a, b)",
+        "shared",
+        "shared / (tokens_a + tokens_b - shared) AS similarity",
+    )
+    best = top_per_key(directed, ["a"], [F.desc("similarity"), "b"], limit)
+    once = best.selectExpr("least(a, b) a", "greatest(a, b) b", "shared", "similarity").distinct()
+    return _named(once, places.selectExpr("owner", "place AS number"))
+
+
+def _named(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    measures = pairs.drop("a", "b").columns
+    for end in ("a", "b"):
+        pairs = lookup(pairs, numbers.selectExpr(f"owner owner_{end}", f"number {end}"), [end])
+    return pairs.selectExpr("least(owner_a, owner_b) a", "greatest(owner_a, owner_b) b", *measures)

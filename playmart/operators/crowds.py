@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.blocks import Blocks
 from playmart.operators.cooccurrence import count_pairs, count_shared
-from playmart.operators.holders import TILE, with_holders
+from playmart.operators.holders import TILE, TokenSizes
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_key
 from playmart.sources.scratch import materialise
@@ -40,22 +40,24 @@ class SharedTokens:
         """Directed pairs `a`, `b`, `shared` that hold each owner's `limit` closest partners.
 
         Among partners that share equally much, those with the fewest tokens (`count` in `sizes`)
-        are closest, and then the least. One more than `limit` allows for the owner itself.
+        are closest, and then the least. One more than `limit` allows for the owner itself. Each
+        pair comes with its Jaccard `similarity`.
         """
-        listed = _both_ways(self.pairs)
         if self.members is None:
-            return listed
+            return _both_ways(_with_similarity(self.pairs, sizes), "similarity")
+        listed = _both_ways(self.pairs)
         units = materialise(self.with_crowd(sizes, "owner"))
         closest_first = ["count", "owner"]
         best = top_per_key(units.withColumnRenamed("crowd", "b"), ["b"], closest_first, limit + 1)
         offered = lookup(_both_ways(self.blocks).distinct(), best, ["b"])
         chosen = top_per_key(offered, ["a", "shared"], closest_first, limit + 1)
         implied = lookup(units, chosen.selectExpr("a AS crowd", "owner AS b", "shared"), ["crowd"])
-        return (
+        pairs = (
             listed.unionByName(implied.selectExpr("owner AS a", "b", "shared").where("a != b"))
             .groupBy("a", "b")
             .agg(F.max("shared").alias("shared"))
         )
+        return _with_similarity(pairs, sizes)
 
     def nodes(self) -> DataFrame:
         """Each `owner` in a block, with its `crowd` and the `node` that stands for it in a graph.
@@ -105,16 +107,21 @@ class SharedTokens:
         return blocks
 
 
-def find_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) -> SharedTokens:
-    """The owners that share `at_least` tokens, from distinct rows of `owner` and `token`."""
-    counts = holdings.groupBy("token").count()
-    common_tokens = materialise(counts.where(F.col("count") >= common_from))
-    common = lookup(holdings, common_tokens, ["token"], "left_semi")
-    if common_tokens.isEmpty() or (members := _crowd_members(common, at_least)).isEmpty():
-        return SharedTokens(count_shared(holdings, at_least, common_from))
+def find_shared(
+    holdings: DataFrame, at_least: int, common_from: int = TILE, closest: int | None = None
+) -> SharedTokens:
+    """The owners that share `at_least` tokens, from distinct rows of `owner` and `token`.
+
+    With `closest`, the result serves only `contenders` up to that limit: a pair of lone owners is
+    left out if both have so many closer partners.
+    """
+    sizes = TokenSizes.of(holdings, common_from)
+    common = sizes.common(holdings)
+    if not sizes.has_common or (members := _crowd_members(common, at_least)).isEmpty():
+        return SharedTokens(count_shared(holdings, at_least, common_from, closest, sizes))
 
     lone = materialise(holdings.join(members, "owner", "left_anti"))
-    found = SharedTokens(count_shared(lone, at_least, common_from), members)
+    found = SharedTokens(count_shared(lone, at_least, common_from, closest), members)
     units = found.with_crowd(common, "owner").where("owner = crowd")
     crowds = units.where("size > 1").selectExpr("token", "owner AS other")
     overlaps = materialise(
@@ -124,7 +131,7 @@ def find_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
         .agg(F.count("*").alias("overlap"))
     )
 
-    rare = count_pairs(with_holders(lookup(holdings, common_tokens, ["token"], "left_anti")))
+    rare = count_pairs(holdings, sizes, involving=members)
     rare = found.with_crowd(rare, "a").withColumnsRenamed({"crowd": "other", "size": "other_size"})
     rare = found.with_crowd(rare, "b").where("size > 1 OR other_size > 1")
     ends = {"low": F.least("crowd", "other"), "high": F.greatest("crowd", "other")}
@@ -136,7 +143,8 @@ def find_shared(holdings: DataFrame, at_least: int, common_from: int = TILE) ->
         )
         .where(F.col("shared") >= at_least)
     )
-    pairs = materialise(in_crowds.unionByName(found.pairs.withColumn("in_block", F.lit(0))))
+    between_lone = found.pairs.selectExpr("a", "b", "shared", "0 AS in_block")
+    pairs = materialise(in_crowds.unionByName(between_lone))
     blocks = overlaps.where(F.col("overlap") >= at_least).toDF("a", "b", "shared")
     return SharedTokens(pairs, members, blocks)
 
@@ -153,8 +161,18 @@ def _crowd_members(common: DataFrame, at_least: int) -> DataFrame:
     return materialise(lookup(signed, crowds, signature).drop(*signature))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+def _with_similarity(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add `similarity`, unless the pairs were ranked while counted and so have it already."""
+    if "similarity" in pairs.columns:
+        return pairs
+    for end in ("a", "b"):
+        pairs = lookup(pairs, sizes.toDF(end, f"tokens_{end}"), [end])
+    similarity = "shared / (tokens_a + tokens_b - shared) AS similarity"
+    return pairs.selectExpr("a", "b", "shared", similarity)
+
+
+def _both_ways(pairs: DataFrame, *more: str) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared", *more)
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

@@ -7,16 +7,68 @@ merely look the commonest up afterwards (prefix filtering; Chaudhuri et al., ICD
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.session import shuffle_partitions
+from playmart.sources.scratch import materialise, materialise_measured
 
 # A token's holders are paired in tiles of about this many, so no task gets an unbounded group.
 TILE = 256
 
 
+@dataclass(frozen=True)
+class TokenSizes:
+    """The few `large` tokens with their `holders`: those that are common or overflow a tile.
+
+    Joining these alone, unlike `with_holders`, seldom shuffles the holdings. `pairs` counts the
+    pairs of holders of all tokens, and `rare_pairs` those of the tokens that are not common.
+    """
+
+    large: DataFrame
+    common_from: int
+    most_holders: int
+    pairs: int
+    rare_pairs: int
+
+    @classmethod
+    def of(cls, holdings: DataFrame, common_from: int) -> TokenSizes:
+        """Count each token's holders. With `common_from` or more it is common."""
+        holders, pairs = F.col("holders"), F.expr("holders * (holders - 1) div 2")
+        counts, measured = materialise_measured(
+            holdings.groupBy("token").agg(F.count("*").alias("holders")),
+            most_holders=F.zeroifnull(F.max(holders)),
+            pairs=F.zeroifnull(F.sum(pairs)),
+            rare_pairs=F.zeroifnull(F.sum(F.when(holders < common_from, pairs))),
+        )
+        large = materialise(counts.where((holders >= common_from) | (holders > TILE)))
+        return cls(large, common_from, **measured)
+
+    @property
+    def has_common(self) -> bool:
+        return self.most_holders >= self.common_from
+
+    def common(self, holdings: DataFrame) -> DataFrame:
+        """The rows of common tokens, with their `holders`."""
+        return lookup(holdings, self._common_tokens(), ["token"])
+
+    def rare(self, holdings: DataFrame) -> DataFrame:
+        """The rows of all other tokens."""
+        return lookup(holdings, self._common_tokens(), ["token"], "left_anti")
+
+    def for_tiles(self, holdings: DataFrame) -> DataFrame:
+        """Add `holders` as pairing needs it: a token that fits one tile may count as filling it."""
+        if self.most_holders <= TILE:
+            return holdings.withColumn("holders", F.lit(TILE))
+        return lookup(holdings, self.large, ["token"], "left").fillna({"holders": TILE})
+
+    def _common_tokens(self) -> DataFrame:
+        return self.large.where(F.col("holders") >= self.common_from)
+
+
 def with_holders(holdings: DataFrame) -> DataFrame:
     """Add `holders`, the number of rows with the same token."""
     counts = holdings.groupBy("token").agg(F.count("*").alias("holders"))

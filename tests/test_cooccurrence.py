@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from playmart.graphs import jobs, sql
 from playmart.operators import cooccurrence, holders
 from tests.comparing import assert_matches_sql, bag
@@ -29,3 +31,34 @@ def test_related_artists_are_counted_from_lists_too(spark, tmp_path, shuffles):
     related = jobs.related_artists(spark, data)
     assert {"b", "partners", "piece"} in shuffles(related)
     assert_matches_sql(related, sql.RELATED_ARTISTS, data)
+
+
+def test_sessions_are_shuffled_by_artist_only_to_number_them(spark, tmp_path, shuffles):
+    plays = [play(artist=artist, sessionid=n) for n in range(3) for artist in "abc"]
+    related = jobs.related_artists(spark, write_data_folder(tmp_path, app_events=plays))
+    assert sum({"owner", "token"} <= columns for columns in shuffles(related)) == 1
+
+
+def test_one_common_token_does_not_get_chance_pairs_stored(spark, written):
+    cells = [(x, y) for x in range(11) for y in range(11)]
+    # Any two cells of this grid share at most one row, column or diagonal.
+    rows = [(11 * x + y, token) for x, y in cells for token in (x, 11 + y, 22 + (x + y) % 11)]
+    rows += [(owner, token) for owner in (0, 1) for token in (40, 41)]
+    rows += [(owner, token) for owner in range(200, 220) for token in (40, owner, -owner)]
+    found = cooccurrence.count_shared(frame(spark, "owner int, token int", rows), 3, 20)
+    assert bag(found) == {(0, 1, 3): 1}
+    assert max(table.count() for table in written) <= len(rows)
+
+
+@pytest.mark.parametrize("common_from", [9, 1000])
+def test_the_closest_pairs_equal_brute_force_with_ties_broken_by_name(spark, common_from):
+    rng = random.Random(11)
+    sets = {name: set(rng.sample(range(12), rng.randint(1, 9))) for name in "aBcDéF🎵hIjＫlMnÖp"}
+    expected = set()
+    for one, own in sets.items():
+        partners = [other for other in sets if other != one and len(own & sets[other]) >= 2]
+        ranked = sorted((-len(own & sets[p]) / len(own | sets[p]), p) for p in partners)
+        expected |= {(*sorted((one, p)), len(own & sets[p]), round(-s, 9)) for s, p in ranked[:3]}
+    rows = [(owner, token) for owner, tokens in sets.items() for token in tokens]
+    holdings = frame(spark, "owner string, token int", rows)
+    assert bag(cooccurrence.count_shared(holdings, 2, common_from, closest=3)) == Counter(expected)
