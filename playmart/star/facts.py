@@ -68,12 +68,16 @@ def ordinal_hash_keys(rows: DataFrame, issued: int = 0) -> DataFrame:
 
 
 def ordinal_fact(
-    events: DataFrame, catalog: DataFrame, rule: MatchRule, anonymous: bool = False
+    events: DataFrame,
+    catalog: DataFrame,
+    rule: MatchRule,
+    anonymous: bool = False,
+    repeats: SongIndex | None = None,
 ) -> DataFrame:
     """`play_rows` with `ordinal_hash_keys`, shuffling the plays once even for a large catalogue."""
     plays, ranges = logged_plays(events, anonymous), None
     if not is_broadcastable(SongIndex.of(catalog, rule).entries):
-        counted = SongIndex.of_repeats(catalog, rule).count_matches(plays)
+        counted = (repeats or SongIndex.of_repeats(catalog, rule)).count_matches(plays)
         ranges = Ranges.of(counted, _time_bucket(events.sparkSession), F.col("copies"))
     if ranges is None:
         return ordinal_hash_keys(play_rows(events, catalog, rule, anonymous))

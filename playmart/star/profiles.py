@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from playmart import schemas
 from playmart.schemas import TableSpec
 from playmart.star import dimensions, facts
-from playmart.star.matching import EXACT, TOLERANT, MatchRule
+from playmart.star.matching import EXACT, TOLERANT, MatchRule, SongIndex
 
 Builder = Callable[[DataFrame], DataFrame]
 
@@ -36,10 +36,19 @@ class Profile:
     def play_rows(self, events: DataFrame, catalog: DataFrame) -> DataFrame:
         return facts.play_rows(events, catalog, self.rule, self.anonymous_plays)
 
-    def fact(self, events: DataFrame, catalog: DataFrame, issued: int = 0) -> DataFrame:
-        """The `play_rows` with their keys, given the number of play ids `issued` so far."""
+    def fact(
+        self,
+        events: DataFrame,
+        catalog: DataFrame,
+        issued: int = 0,
+        repeats: SongIndex | None = None,
+    ) -> DataFrame:
+        """The `play_rows` with their keys, given the number of play ids `issued` so far.
+
+        Several facts built from one catalogue can share its `SongIndex.of_repeats` as `repeats`.
+        """
         if self.assign_keys is facts.ordinal_hash_keys:
-            return facts.ordinal_fact(events, catalog, self.rule, self.anonymous_plays)
+            return facts.ordinal_fact(events, catalog, self.rule, self.anonymous_plays, repeats)
         return self.assign_keys(self.play_rows(events, catalog), issued)
 
     def time(self, fact: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from playmart import schemas
 from playmart.functions.calendar import DAY_MS
 from playmart.star.loading import reload_fact
+from playmart.star.matching import SongIndex
 from playmart.star.profiles import MAIN
 from tests.comparing import bag
 from tests.rows import SUNDAY, catalog, events, play, song
@@ -22,3 +23,14 @@ def test_plays_are_shuffled_once_and_get_the_same_keys(spark, warehouse, shuffle
     assert (result.built_rows, result.violating_rows) == (11 * len(times), 11)
     expected = MAIN.assign_keys(MAIN.play_rows(played, listed), 0)
     assert bag(table.read_folders(result.folders)) == bag(expected)
+
+
+def test_facts_that_share_the_index_of_repeats_get_the_same_keys(spark, written, no_broadcasts):
+    plays = [play(ts=SUNDAY + day * DAY_MS) for day in range(12)]
+    played = events(spark, [*plays, play(song=None), play(ts=None)])
+    listed = catalog(spark, [song(), song(), song(song_id=None), song(title=None)])
+
+    fact = MAIN.fact(played, listed, repeats=SongIndex.of_repeats(listed, MAIN.rule))
+
+    assert len(written) == 1
+    assert bag(fact) == bag(MAIN.fact(played, listed))
