@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import utc_date
+from playmart.functions.calendar import epoch_hour, utc_date
 from playmart.operators.merging import distinct_rows, missing_rows
 from playmart.schemas import EVENT_COLUMNS, TableSpec
 from playmart.sources.frames import union_all
-from playmart.sources.warehouse import StoredTable, Warehouse, split_parts
+from playmart.sources.scratch import materialise_measured
+from playmart.sources.warehouse import StoredTable, Warehouse, part_of, split_parts
 
 EVENT_HISTORY = TableSpec("event_history", {**EVENT_COLUMNS, "event_date": "date"})
 
 _DATE_PART = "coalesce(string(event_date), 'undated')"
+_TELLING = ("ts", "userid")
 
 
 def merge_events(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -41,16 +43,25 @@ def write_new_events(table: StoredTable, delivery: DataFrame) -> list[str]:
     Copies of an event share its date, so only the folders of the delivery's dates are compared,
     and no stored file is rewritten.
     """
-    dated = _dated(delivery)
+    part, same_dates = F.expr(_DATE_PART), []
     if folders := table.current().folders:
-        dates = {row[0] for row in dated.selectExpr(_DATE_PART).distinct().collect()}
-        same_dates, _ = split_parts(folders, dates.__contains__)
-        fresh = missing_rows(dated, _dated(table.read_folders(same_dates)), ["ts", "userid"])
+        on_stored_dates = _dated(delivery).where(part.isin(set(map(part_of, folders))))
+        doubtful, found = materialise_measured(
+            on_stored_dates.select("event_date", *_TELLING), dates=F.collect_set(part)
+        )
+        same_dates, _ = split_parts(folders, set(found["dates"]).__contains__)
+    if same_dates:
+        stored = _hourly(table.read_folders(same_dates))
+        fresh = missing_rows(_hourly(delivery), stored, _TELLING, doubtful)
     else:
-        fresh = distinct_rows(dated)
-    return table.write(fresh, part=F.expr(_DATE_PART))
+        fresh = distinct_rows(_hourly(delivery))
+    return table.write(_dated(fresh), part=part)
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    # With the date first, a range of rows falls into few folders.
     return events.select(utc_date(F.col("ts")).alias("event_date"), *EVENT_COLUMNS)
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    # With the hour first, a range of rows falls into few folders and keeps sessions together.
+    return events.select(epoch_hour(F.col("ts")).alias("event_hour"), *EVENT_COLUMNS)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import truncating_div
 from playmart.session import tasks_for
 from playmart.sources.frames import union_all
 
@@ -20,17 +23,54 @@ def group_copies(
     """The same as `rows.groupBy(*keys).agg(aggregate)`. Reads `rows` more than once.
 
     A plain aggregate holds a whole input split in memory only to merge next to nothing. Here rows
-    are dealt out first, by hash or `in_ranges` of the keys. Only the lots, by hash, in which some
-    row has very many copies are merged before the shuffle, so that those do not meet in one task.
+    are counted and dealt out first, by hash or `in_ranges` of the first key. For ranges that key
+    must be coarse, such as an hour, because its values are collected. Only the lots, by hash, in
+    which some row has very many copies are merged before the shuffle, so that those do not meet in
+    one task.
     """
     lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
-    sizes = dict(rows.groupBy(lot).count().collect())
+    if in_ranges:
+        sizes, spans = _count_lots_and_spans(rows, lot, keys[0])
+    else:
+        sizes = dict(rows.groupBy(lot).count().collect())
     total = sum(sizes.values())
     hot = [number for number, size in sizes.items() if size > total / _LOTS + _TASK_ROWS]
 
     usual = rows.where(~lot.isin(hot)) if hot else rows
-    deal = usual.repartitionByRange if in_ranges else usual.repartition
-    parts = [deal(tasks_for(rows.sparkSession, total, _TASK_ROWS), *keys)]
+    tasks = tasks_for(rows.sparkSession, total, _TASK_ROWS)
+    if in_ranges:
+        if hot:
+            _, spans = _count_lots_and_spans(usual, lot, keys[0])
+        groups = [_deal_in_ranges(usual, keys, spans, tasks).groupBy("_range", *keys)]
+    else:
+        groups = [usual.repartition(tasks, *keys).groupBy(*keys)]
     if hot:
-        parts.append(rows.where(lot.isin(hot)))
-    return union_all(part.groupBy(*keys).agg(aggregate) for part in parts)
+        groups.append(rows.where(lot.isin(hot)).groupBy(*keys))
+    return union_all(group.agg(aggregate).drop("_range") for group in groups)
+
+
+def _count_lots_and_spans(rows: DataFrame, lot: Column, key: str) -> tuple[dict, pa.Table]:
+    """In one pass, the rows per lot and, in order, the `count` of each `_span` or `key` value."""
+    labelled = rows.select(lot.alias("_lot"), F.col(key).alias("_span"))
+    counts = labelled.groupingSets([["_lot"], ["_span"]], "_lot", "_span").count().toArrow()
+    lots, spans = counts.filter(counts["_lot"].is_valid()), counts.filter(counts["_lot"].is_null())
+    return {row["_lot"]: row["count"] for row in lots.to_pylist()}, spans.sort_by("_span")
+
+
+def _deal_in_ranges(rows: DataFrame, keys: Sequence[str], spans: pa.Table, tasks: int) -> DataFrame:
+    """Lay the `spans` end to end and give each task an equal `_range` of them.
+
+    Unlike `repartitionByRange`, this needs no further scans to find the bounds. A row's place in
+    its span follows from its hash, so copies stay together and a large span is shared by tasks.
+    """
+    sizes = spans["count"].to_numpy()
+    layout = rows.sparkSession.createDataFrame(
+        pa.table({"_span": spans["_span"], "_size": sizes, "_before": np.cumsum(sizes) - sizes})
+    )
+    place = F.col("_before") + F.pmod(F.xxhash64(*keys), "_size")
+    task = truncating_div(place, int(sizes.sum()) // tasks + 1).cast("int")
+    return (
+        rows.join(F.broadcast(layout), F.col(keys[0]).eqNullSafe(F.col("_span")), "left")
+        .select(*rows.columns, task.alias("_range"))
+        .repartitionById(tasks, "_range")
+    )

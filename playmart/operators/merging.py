@@ -44,18 +44,25 @@ def upsert(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The distinct rows, in partitions of bounded size that are ranges of the columns."""
+    """The distinct rows, in partitions of bounded size that are ranges of a coarse first column."""
     return group_copies(rows, rows.columns, F.count("*"), in_ranges=True).select(*rows.columns)
 
 
-def missing_rows(candidates: DataFrame, stored: DataFrame, telling: Sequence[str]) -> DataFrame:
+def missing_rows(
+    candidates: DataFrame,
+    stored: DataFrame,
+    telling: Sequence[str],
+    doubtful: DataFrame | None = None,
+) -> DataFrame:
     """The `distinct_rows` of the candidates that no stored row equals, nulls being equal.
 
     `telling` names a few narrow columns that nearly identify a row. Only the stored rows that
     agree with a candidate in these are compared in full, so a large table is not shuffled whole.
+    If only some candidates can be stored already, pass their `telling` columns as `doubtful`.
     """
     hint, columns = F.xxhash64(*telling).alias("_hint"), candidates.columns
-    offered, held = (rows.select(hint).distinct() for rows in (candidates, stored))
+    doubtful = candidates if doubtful is None else doubtful
+    offered, held = (rows.select(hint).distinct() for rows in (doubtful, stored))
     shared_hints = materialise(offered.join(held, "_hint", "left_semi"))
     suspects = lookup(stored.select(hint, *columns), shared_hints, ["_hint"], "left_semi")
     both = candidates.withColumn("_is_new", F.lit(True)).unionByName(

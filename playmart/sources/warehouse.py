@@ -212,6 +212,11 @@ def load_of(folder: str) -> str:
     return folder.partition(_PART_MARK)[0]
 
 
+def part_of(folder: str) -> str:
+    """The value of the `part` that a folder was written with."""
+    return folder.rpartition(_PART_MARK)[2]
+
+
 def split_parts(folders: Sequence[str], wanted: Callable[[str], bool]) -> tuple[list, list]:
     """Divide folders written with a `part` into those whose value is wanted and the others."""
     chosen, others = [], []

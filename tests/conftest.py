@@ -97,3 +97,20 @@ def shuffles(written, no_broadcasts):
     return lambda *results: [
         columns for rows in (*written, *results) for columns in shuffled_columns(rows)
     ]
+
+
+@pytest.fixture
+def count_reads(spark):
+    """Gives a DataFrame's rows, and a counter that gains one whenever one of them is computed."""
+
+    def watch(rows: DataFrame):
+        reads = spark.sparkContext.accumulator(0)
+
+        def note(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(note, rows.schema), reads
+
+    return watch

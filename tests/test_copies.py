@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def test_groups_equal_a_plain_aggregate_and_tasks_stay_small(spark, monkeypatch,
     assert max(bag(grouped.select(F.spark_partition_id())).values()) < 150
 
 
+def test_ranges_share_a_large_first_key_and_need_no_sampling(spark, monkeypatch, count_reads):
+    monkeypatch.setattr(copies, "_TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr("if(id < 2000, NULL, id div 500) AS hour", "id")
+    watched, reads = count_reads(rows)
+    grouped = copies.group_copies(watched, ["hour", "id"], F.count("*"), in_ranges=True)
+    placed = grouped.select("hour", "id", F.spark_partition_id().alias("task")).toArrow()
+    assert reads.value == 2 * 4000
+    assert bag(placed.drop_columns("task")) == bag(rows)
+    assert max(bag(placed.select(["task"])).values()) < 150
+    hours_of_tasks = Counter(task for task, _ in bag(placed.select(["task", "hour"])))
+    assert max(hours_of_tasks.values()) <= 2
+
+
 def test_the_delivery_report_holds_no_whole_split_of_events(spark):
     report = daily_deliveries(events(spark, [play(), play(), play(ts=None)]))
     assert not aggregates_before_shuffling(report, "useragent")

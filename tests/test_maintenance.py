@@ -8,7 +8,8 @@ import pytest
 
 from playmart.functions.calendar import DAY_MS
 from playmart.maintenance import jobs
-from playmart.maintenance.event_history import merge_events
+from playmart.maintenance.event_history import EVENT_HISTORY, merge_events, write_new_events
+from playmart.schemas import EVENT_COLUMNS
 from tests.comparing import bag
 from tests.plan_rules import aggregates_before_shuffling
 from tests.rows import SUNDAY, events, play, song, write_data_folder
@@ -144,3 +145,26 @@ def test_merging_holds_no_whole_split_of_events(spark, warehouse, written):
     report = merge_events(warehouse, events(spark, [*first, play(level=None), play(level=None)]))
     assert not any(aggregates_before_shuffling(rows, "useragent") for rows in written)
     assert bag(report) == {(date(2024, 11, 3), 1, 4, 1, 2): 1, (None, 1, 1, 0, 1): 1}
+
+
+def test_a_delivery_is_read_three_times_and_its_odd_rows_are_stored_once(
+    spark, warehouse, count_reads
+):
+    times = [SUNDAY, None, -1, 2**63 - 1, 9 * 10**15, -9 * 10**15]
+    known = [{}, *(play(ts=ts, userid=user) for ts in times for user in (1, None))]
+    new = [play(ts=SUNDAY + DAY_MS), *(play(ts=ts, song=None) for ts in times)]
+    table = warehouse.table(EVENT_HISTORY)
+    table.publish(write_new_events(table, events(spark, known)))
+
+    delivery, reads = count_reads(events(spark, 2 * (known + new)))
+    added = table.read_folders(write_new_events(table, delivery))
+
+    assert bag(added.select(*EVENT_COLUMNS)) == bag(events(spark, new).select(*EVENT_COLUMNS))
+    assert reads.value == 3 * 2 * len(known + new)
+
+
+def test_an_empty_delivery_adds_nothing(spark, warehouse):
+    table = warehouse.table(EVENT_HISTORY)
+    assert write_new_events(table, events(spark, [])) == []
+    table.publish(write_new_events(table, events(spark, [play()])))
+    assert write_new_events(table, events(spark, [])) == []
