orphan_fact_keys: stop shuffling every play to the catalogue

Symptom: For 12 times the input, shuffle grew from 7 to 194 MB (power 1.32) and CPU from 1.3 to 22.1 s (power 1.13).
Evidence: Once the catalogue was too large to broadcast, all 1.65 million plays were shuffled with title and artist (77 MB). Two more scans looked for hot keys, one of them among plays already grouped by song.
Fix: Join the catalogue once, to the play counts per song. Single plays now meet only the songs that the catalogue repeats, since any other play is one fact row. If those songs are too many to broadcast, a bounded list of their hashes filters the plays first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 350 s, shuffle 1.70 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.69 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 310 -> 122 MB; at 6 GB of input CPU 1834 -> 908 s, shuffle 11.30 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 357 -> 235 MB; with hot keys, at 1 GB of input CPU 567 -> 358 s, shuffle 1.69 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 310 -> 122 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playmart.functions.events import has
 from playmart.functions.numbers import sum_or_zero
 from playmart.schemas import TableSpec
-from playmart.sources.frames import union_all
-from playmart.star.matching import LOGGED_SONG, SongIndex
+from playmart.sources.frames import is_broadcastable, union_all
+from playmart.star.matching import MATCH_KEY, SongIndex
 
 
 @dataclass(frozen=True)
@@ -93,20 +93,23 @@ def orphan_keys(plays: DataFrame, songs: SongIndex, stored: Mapping[str, DataFra
     """The keys of the fact that a dimension lacks, with their fact rows and earliest `ts`.
 
     `stored` has the tables users, songs and artists, each with its key first. The fact is never
-    built: a user's plays meet only the number of their matches, and ids meet only play counts.
+    built: a user's plays meet only the songs that the catalogue repeats, since any other play is
+    one fact row, and ids meet only play counts.
     """
-    per_song = plays.groupBy(*LOGGED_SONG).agg(
-        F.count("*").alias("plays"), *[F.min(name).alias(name) for name in ("ts", "start_time")]
+    per_song = (
+        songs.rule.key_plays(plays)
+        .groupBy(*MATCH_KEY)
+        .agg(F.count("*").alias("plays"), F.min("ts").alias("ts"))
     )
-    song_keys = songs.count_matches(per_song).selectExpr(
+    matches = songs.count_matches(per_song, grouped=True).where("is_matched")
+    played = SongIndex(songs.rule, matches).stored()
+    song_keys = played.entries.selectExpr(
         "stack(2, 'songs', songid, 'artists', artistid) AS (dimension, key_value)",
         "copies * plays AS copies",
         "ts",
     )
-    user_keys = (
-        songs.without_ids()
-        .count_matches(plays)
-        .selectExpr("'users' AS dimension", "string(userid) AS key_value", "copies", "ts")
+    user_keys = _fact_rows_of_users(plays, played.repeats()).selectExpr(
+        "'users' AS dimension", "string(userid) AS key_value", "copies", "ts"
     )
     known = union_all(
         table.selectExpr(f"'{name}' AS dimension", f"string({table.columns[0]}) AS key_value")
@@ -121,6 +124,16 @@ def orphan_keys(plays: DataFrame, songs: SongIndex, stored: Mapping[str, DataFra
     )
 
 
+def _fact_rows_of_users(plays: DataFrame, repeats: SongIndex) -> DataFrame:
+    """Rows with a play's `userid` and `ts`, whose `copies` add up to each user's fact rows."""
+    if is_broadcastable(repeats.entries):
+        return repeats.count_matches(plays)
+    # Every play has a first fact row, so only those that may have more are shuffled for the join.
+    matches = repeats.count_matches(repeats.candidates(plays))
+    further = matches.selectExpr("userid", "ts", "copies - 1 AS copies")
+    return plays.selectExpr("userid", "ts", "1 AS copies").unionByName(further)
+
+
 def _is_surely_sound(rows: DataFrame, spec: TableSpec, row_count: int | None) -> bool:
     """Keys with different hashes differ, so a sound table need not shuffle them as text."""
     hashes = F.count_distinct(F.when(has(*spec.not_null), F.xxhash64(spec.key)))

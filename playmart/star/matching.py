@@ -20,6 +20,9 @@ from playmart.sources.scratch import materialise
 LOGGED_SONG = ("song", "artist", "length")
 MATCH_KEY = ("match_title", "match_artist", "match_seconds")
 
+# Match keys fall into this many lots by hash, which bounds a broadcast of the lots in use.
+_LOTS = 1 << 20
+
 
 class MatchRule(ABC):
     @abstractmethod
@@ -103,15 +106,31 @@ class SongIndex:
         totals = self.entries.groupBy(*MATCH_KEY).agg(F.sum("copies").alias("copies"))
         return SongIndex(self.rule, totals)
 
-    def count_matches(self, plays: DataFrame) -> DataFrame:
+    def repeats(self) -> SongIndex:
+        """What `of_repeats` gives, for a catalogue that is indexed already."""
+        return SongIndex(self.rule, self.without_ids().entries.where("copies > 1")).stored()
+
+    def candidates(self, plays: DataFrame) -> DataFrame:
+        """The plays that match, and the others in their lots, found without shuffling plays."""
+        lot = F.pmod(F.xxhash64(*MATCH_KEY), F.lit(_LOTS))
+        in_use = F.broadcast(self.entries.select(lot.alias("_lot")).distinct())
+        keyed = self.rule.key_plays(plays)
+        return keyed.join(in_use, lot == F.col("_lot"), "left_semi").drop(*MATCH_KEY)
+
+    def count_matches(self, plays: DataFrame, grouped: bool = False) -> DataFrame:
         """One row per play and matching ids, so that a report can add up `copies`.
 
         An unmatched play has one copy and null ids. `is_matched` tells it from a match whose ids
-        are null.
+        are null. Plays already `grouped` by their `MATCH_KEY` keep it, and have no hot keys to
+        look for.
         """
-        keyed = self.rule.key_plays(plays)
-        joined = salted_join(keyed, self.entries, MATCH_KEY, "left", scatter_by=["start_time"])
-        return joined.drop(*MATCH_KEY).withColumn("is_matched", has("copies")).fillna({"copies": 1})
+        if grouped:
+            joined = plays.join(self.entries, [*MATCH_KEY], "left")
+        else:
+            keyed = self.rule.key_plays(plays)
+            joined = salted_join(keyed, self.entries, MATCH_KEY, "left", scatter_by=["start_time"])
+            joined = joined.drop(*MATCH_KEY)
+        return joined.withColumn("is_matched", has("copies")).fillna({"copies": 1})
 
     def join(self, plays: DataFrame) -> DataFrame:
         """The plain left join: a row per matching catalogue row, or one with null ids."""
